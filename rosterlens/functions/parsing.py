@@ -32,9 +32,10 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast(data_type)))
     if isinstance(data_type, IntegralType):
-        # Spreadsheets write whole numbers as '7.0' or '7E3' too; a true fraction does not fit.
+        # Spreadsheets write whole numbers as '7.0' or '7E3' too. A fraction does not fit, however small.
         exact = text.try_cast("decimal(38, 18)")
+        is_whole = (exact == F.floor(exact)) & ((exact != 0) | ~text.rlike(r"\A[^eE]*[1-9]"))
         return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type)).when(
-            text.rlike(DECIMAL_NUMBER) & (exact == F.floor(exact)), exact.try_cast(data_type)
+            text.rlike(DECIMAL_NUMBER) & is_whole, exact.try_cast(data_type)
         )
     return text.try_cast(data_type)

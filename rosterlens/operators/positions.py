@@ -90,9 +90,8 @@ def _find_keys(keys: DataFrame, positions: set[int], key_count: int) -> dict[int
     if not positions:
         return {}
     if key_count <= KEYS_PER_TASK:
-        leading = keys.orderBy("key").limit(max(positions) + 1)
-        numbered = leading.select(F.monotonically_increasing_id().alias("position"), "key")
-        return dict(numbered.where(F.col("position").isin(positions)).collect())
+        leading = keys.orderBy("key").limit(max(positions) + 1).agg(F.expr("sort_array(collect_list(key)) AS keys"))
+        return dict(zip(positions, leading.selectExpr(*(f"keys[{position}]" for position in positions)).first()))
 
     slices = (
         keys.repartitionByRange(min(math.ceil(2 * key_count / KEYS_PER_TASK), MAX_SLICES), "key")

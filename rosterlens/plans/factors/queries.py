@@ -46,6 +46,11 @@ def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorical_bins(_staff(spark, data_dir), study.CATEGORICAL_ATTRIBUTES, "terminated")
 
 
+def optimal_bins_quality(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
+    """The measures of ``binning_quality`` for the optimal bins, to judge whether the agreed bands still serve."""
+    return study.optimal_separation(_staff(spark, data_dir, today))
+
+
 def approx_prebin_cuts(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """Approximate 5% quantiles of age, tenure, pay and hours: candidate cuts from a single pass."""
     return approx_cuts(_staff(spark, data_dir, today), study.NUMERIC_ATTRIBUTES)

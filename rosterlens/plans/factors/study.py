@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import Bands
-from rosterlens.operators.evidence import woe_table
+from rosterlens.operators.evidence import separation, woe_table
+from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.plans.staff.records import clean_staff, with_service
 from rosterlens.sources.tables import literal_table
+from rosterlens.workspace import materialize
 
 # Agreed edges: age and tenure in years, hourly pay, scheduled hours per week.
 STAFF_BANDS = {
@@ -42,6 +44,19 @@ def attribute_evidence(
     return woe_table(staff, levels, "terminated")
 
 
+def optimal_separation(staff: DataFrame) -> DataFrame:
+    """How well the optimal bins of each attribute, the null bin included, separate leavers from stayers."""
+    staff = materialize(staff.select("terminated", *NUMERIC_ATTRIBUTES, *CATEGORICAL_ATTRIBUTES))
+    numeric = numeric_bins(staff, NUMERIC_ATTRIBUTES, "terminated")
+    categorical = categorical_bins(staff, CATEGORICAL_ATTRIBUTES, "terminated")
+    bins = (
+        numeric.unionByName(categorical, allowMissingColumns=True)
+        .groupBy("feature", F.col("bin_no").alias("level"))
+        .agg(F.sum("employees").alias("employees"), F.sum("leavers").alias("leavers"))
+    )
+    return separation(bins)
+
+
 def band_table(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS) -> DataFrame:
     """Every band of every feature with its number, edges, label and staff count, 0 if it is empty."""
     declared = literal_table(

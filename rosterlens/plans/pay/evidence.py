@@ -12,6 +12,7 @@ from rosterlens.workspace import materialize
 
 # Each pay band column, and the column of its evidence.
 ENCODED_BANDS = {"adjustment_band": "woe_adjustment", "market_band": "woe_market"}
+INPUTS = tuple(ENCODED_BANDS.values())
 
 
 def band_evidence(cohort: DataFrame) -> DataFrame:
@@ -36,11 +37,20 @@ def fit_evidence_model(cohort: DataFrame, rows_per_class: int | None = None, see
 
     With ``rows_per_class`` it is trained on a balanced, seeded sample of that many leavers and stayers.
     """
-    inputs = list(ENCODED_BANDS.values())
-    training = encode_bands(cohort).dropna(subset=inputs)
+    return _fit(encode_bands(cohort).dropna(subset=INPUTS), rows_per_class, seed)
+
+
+def fit_balanced_evidence_model(cohort: DataFrame, seed: int = 42) -> DataFrame:
+    """The same model on the largest balanced sample, so that its odds are free of the overall leaver rate."""
+    complete = encode_bands(cohort).dropna(subset=INPUTS)
+    smaller_class = min(complete.selectExpr("count_if(terminated = 0)", "count_if(terminated = 1)").first())
+    return _fit(complete, smaller_class, seed)
+
+
+def _fit(training: DataFrame, rows_per_class: int | None, seed: int) -> DataFrame:
     if rows_per_class is not None:
         training = sample_per_class(training, "terminated", "employee_id", rows_per_class, seed)
-    fit = fit_logistic(training, "terminated", inputs)
-    terms = [*zip(inputs, fit.coefficients), (INTERCEPT, fit.intercept)]
-    coefficients = with_odds(literal_table(cohort.sparkSession, terms, "feature string, coefficient double"))
+    fit = fit_logistic(training, "terminated", INPUTS)
+    terms = [*zip(INPUTS, fit.coefficients), (INTERCEPT, fit.intercept)]
+    coefficients = with_odds(literal_table(training.sparkSession, terms, "feature string, coefficient double"))
     return coefficients.selectExpr("*", f"{fit.training_rows}L AS training_rows")

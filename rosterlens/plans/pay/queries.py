@@ -117,6 +117,11 @@ def woe_model(spark: SparkSession, data_dir: str, rows_per_class: int | None = N
     return evidence.fit_evidence_model(_past_cohort(spark, data_dir), rows_per_class, seed)
 
 
+def woe_model_balanced(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The weight-of-evidence model trained on the whole smaller class and an equally large draw of the other."""
+    return evidence.fit_balanced_evidence_model(_past_cohort(spark, data_dir), seed)
+
+
 def sample_per_class(spark: SparkSession, data_dir: str, size: int = 3, seed: int = 42) -> DataFrame:
     """A balanced random sample of the cohort: exactly ``size`` leavers and as many stayers."""
     drawn = sampling.sample_per_class(_past_cohort(spark, data_dir), "terminated", "employee_id", size, seed)

@@ -11,7 +11,7 @@ from rosterlens.operators.distributions import QUARTILES, describe
 from rosterlens.operators.reshaping import stack_tables, to_long
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.staff import records
-from rosterlens.sources.tables import literal_table, read_table
+from rosterlens.sources.tables import literal_table, read_table, replace_table
 
 EMPLOYEE_KEYS = {"colleagues": "id_win", "past_adjustments": "employee_id", "current_adjustments": "employee_id"}
 CODED_COLUMNS = {
@@ -65,16 +65,25 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_counts(_staff(spark, data_dir), COUNTED_COLUMNS)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str, full_rows: bool = False) -> DataFrame:
-    """Employee ids that repeat in an input, and whether their rows disagree; or those rows themselves."""
-    report = repeated_key_rows if full_rows else repeated_keys
-    reports = {
-        table: report(read_table(spark, data_dir, table), key).withColumnRenamed(key, "employee_id")
-        for table, key in EMPLOYEE_KEYS.items()
-    }
+def duplicate_keys(spark: SparkSession, data_dir: str, rows_prefix: str | None = None) -> DataFrame:
+    """Employee ids that repeat in an input, and whether their rows disagree.
+
+    With ``rows_prefix``, the full rows of these ids are also stored, in the tables ``<rows_prefix><input>``.
+    """
+    reports = {}
+    for table, key in EMPLOYEE_KEYS.items():
+        rows = read_table(spark, data_dir, table)
+        reports[table] = repeated_keys(rows, key).withColumnRenamed(key, "employee_id")
+        if rows_prefix is not None:
+            replace_table(repeated_key_rows(rows, key), f"{rows_prefix}{table}")
     return stack_tables(reports, "table_name")
 
 
+def duplicate_key_rows(spark: SparkSession, data_dir: str, table: str = "colleagues") -> DataFrame:
+    """All rows of the ids that repeat in one input, by default the demographic extract, to compare by eye."""
+    return repeated_key_rows(read_table(spark, data_dir, table), EMPLOYEE_KEYS[table])
+
+
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each optional service date is missing among staff."""
     return profiling.missing_rates(_staff(spark, data_dir), OPTIONAL_DATES)

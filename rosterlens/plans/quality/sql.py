@@ -65,6 +65,8 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
     for table, key in (("colleagues", "id_win"), ("past_adjustments", "employee_id"), ("current_adjustments", "employee_id"))
 )
 
+DUPLICATE_KEY_ROWS_SQL = "SELECT * FROM colleagues QUALIFY count(id_win) OVER (PARTITION BY id_win) > 1"
+
 MISSING_RATES_SQL = f"WITH staff AS ({STAFF_SQL})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS employees, count(*) - count({name}) AS missing,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.operators.cleaning import key_report
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.staff import files, records
-from rosterlens.sources.csv_files import infer_column_types
+from rosterlens.sources.csv_files import infer_column_types, read_inferred
 from rosterlens.sources.landing import restore_folder
 from rosterlens.sources.tables import read_table
 from rosterlens.sources.workbooks import read_workbooks, write_workbooks
@@ -55,6 +55,12 @@ def extract_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(spark, folder)
 
 
+def extract_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the landed extracts under its own headers, typed by inference, for a first look."""
+    folder = restore_folder(spark, data_dir, "extracts", Workspace(spark, "extracts").path("landing"))
+    return read_inferred(spark, folder)
+
+
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed pay-review workbooks into one typed table."""
     workspace = Workspace(spark, "pay_reviews")

@@ -37,8 +37,9 @@ def open_table(spark: SparkSession, source: str) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Python rows as a table that is part of the plan, so reading it starts no Python worker."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+    layout = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], to_arrow_schema(layout))
+    return spark.createDataFrame(table, layout)
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -75,6 +75,7 @@ STATED_IN_SQL = {
     quality.unique_values: quality_sql.UNIQUE_VALUES_SQL,
     quality.value_counts: quality_sql.VALUE_COUNTS_SQL,
     quality.duplicate_keys: quality_sql.DUPLICATE_KEYS_SQL,
+    quality.duplicate_key_rows: quality_sql.DUPLICATE_KEY_ROWS_SQL,
     quality.missing_rates: quality_sql.MISSING_RATES_SQL,
     quality.date_gap_summary: quality_sql.DATE_GAP_SUMMARY_SQL,
     quality.tenure_agreement: quality_sql.TENURE_AGREEMENT_SQL,
