@@ -17,9 +17,9 @@ def strip_token(text: Column | str, token: str) -> Column:
     return F.regexp_replace(F.replace(text, F.lit(token)), r"(?U)\A\s+|(?<!\s)\s++\z", "")
 
 
-def path_segment(path: Column | str, from_end: int) -> Column:
-    """A segment of a '/'-separated path, 1 being the last. Null where the path is too short."""
-    return F.try_element_at(F.split(path, "/"), F.lit(-from_end))
+def parent_segment(path: Column | str) -> Column:
+    """The second-to-last segment of a '/'-separated path, which may be empty. Null without a slash."""
+    return F.when(F.contains(path, F.lit("/")), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def column_name(header: Column | str) -> Column:

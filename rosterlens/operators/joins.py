@@ -11,6 +11,8 @@ from rosterlens.operators.sketches import SMALLEST_SHARE, frequent_values
 
 # A key with fewer rows is never worth spreading.
 HOT_KEY_ROWS = 20_000
+# The share of the key column that is looked at to spot hot keys. It steers placement only, not results.
+PROBED_SHARE = 0.02
 
 
 def salted_join(
@@ -23,7 +25,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or semi join on ``key`` and ``also_on`` that spreads hot keys of ``rows`` over many tasks.
 
-    One scan of the key column finds the keys, null included, that would overfill a shuffle partition.
+    A probe of the key column finds the keys, null included, that would overfill a shuffle partition.
     Their rows are dealt out by a hash of the whole row, and only their partners in ``other`` are
     repeated. The result is that of a plain join. If ``rows`` is costly to compute, name the stored
     table that its keys come from as ``measured_on``. Exact copies of a row stay together; count or
@@ -48,8 +50,12 @@ def salted_join(
 def _hot_key_spread(rows: DataFrame, key: str) -> dict:
     """For each hot key, the number of pieces that brings it down to a quarter of a mean partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(rows, key, max(0.5 / partitions, SMALLEST_SHARE)).collect()
-    return {value: math.ceil(4 * partitions * count / total) for value, count, total in frequent if count >= HOT_KEY_ROWS}
+    probe = rows.select(key).sample(PROBED_SHARE, seed=0)
+    return {
+        value: math.ceil(4 * partitions * count / total)
+        for value, count, total in frequent_values(probe, key, max(0.5 / partitions, SMALLEST_SHARE)).collect()
+        if count >= HOT_KEY_ROWS * PROBED_SHARE
+    }
 
 
 def join_with_suffixes(

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rosterlens.workspace import materialize
 
-# The most keys that one task sorts when looking for a position, and the most slices per narrowing step.
-KEYS_PER_TASK = 200_000
-MAX_SLICES = 20_000
+# The most keys that one task sorts when looking for a position.
+KEYS_PER_TASK = 100_000
+# Pivots chosen among this many random keys narrow a search to about 3% of the keys.
+PIVOT_CANDIDATES = 20_000
 
 _SLICE_KEY = ["_group", "_slice"]
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -77,39 +78,61 @@ def sort_key(*parts: Column) -> Column:
 
 
 def keys_at(rows: DataFrame, key: Column, positions: Sequence[int], row_count: int) -> list[Column]:
-    """The values of a unique :func:`sort_key` at 0-based positions of its order, as literals.
+    """The exact values of a :func:`sort_key` at 0-based positions of its order, as literals.
 
-    Comparing a row's key with them places the row without moving it, so only keys are ever sorted.
+    Comparing a row's key with them places the row without moving it. The search is Floyd and Rivest's
+    selection: it scans and counts, and neither sorts nor shuffles more than a task's worth of keys.
     """
     found = _find_keys(rows.select(key.alias("key")), set(positions), row_count)
     return [_literal_key(found[position]) for position in positions]
 
 
 def _find_keys(keys: DataFrame, positions: set[int], key_count: int) -> dict[int, Row]:
-    """Narrow down to the slices that hold the positions, until a slice is small enough for one task."""
+    """Count the keys between pivots, and go on inside the segments that hold the positions."""
     if not positions:
         return {}
     if key_count <= KEYS_PER_TASK:
-        leading = keys.orderBy("key").limit(max(positions) + 1).agg(F.expr("sort_array(collect_list(key)) AS keys"))
+        leading = _sorted_list(keys.orderBy("key").limit(max(positions) + 1))
         return dict(zip(positions, leading.selectExpr(*(f"keys[{position}]" for position in positions)).first()))
 
-    slices = (
-        keys.repartitionByRange(min(math.ceil(2 * key_count / KEYS_PER_TASK), MAX_SLICES), "key")
-        .groupBy(F.spark_partition_id().alias("slice"))
-        .agg(F.count("*"), F.min("key"), F.max("key"))
-    )
-    found, before = {}, 0
-    for _, size, lowest, highest in sorted(slices.collect()):
-        inside = {position - before for position in positions if before <= position < before + size}
-        if lowest == highest:
-            found |= {before + position: lowest for position in inside}
+    # Segment 2i holds the keys just below pivot i, and segment 2i + 1 those equal to it.
+    pivots, key = _pivots_around(keys, positions, key_count), F.col("key")
+    segment = F.when(F.lit(False), None)
+    for index, pivot in enumerate(map(_literal_key, pivots)):
+        segment = segment.when(key <= pivot, 2 * index + (key == pivot).cast("int"))
+    segmented = keys.withColumn("segment", segment.otherwise(2 * len(pivots)))
+
+    found, open_segments, before = {}, {}, 0
+    for number, size in sorted(segmented.groupBy("segment").count().collect()):
+        inside = {position for position in positions if before <= position < before + size}
+        if number % 2:
+            found |= dict.fromkeys(inside, pivots[number // 2])
         elif inside:
-            narrowed = keys.where(F.col("key").between(_literal_key(lowest), _literal_key(highest)))
-            found |= {before + position: key for position, key in _find_keys(narrowed, inside, size).items()}
+            open_segments[number] = before, {position - before for position in inside}, size
         before += size
+
+    # As a filter this test would be pushed below the projection, computing the key once per pivot.
+    if_open = F.when(F.col("segment").isin(list(open_segments)), F.array(F.struct("segment", "key")))
+    narrowed = materialize(segmented.select(F.inline(if_open)))
+    for number, (before, offsets, size) in open_segments.items():
+        inner = _find_keys(narrowed.where(F.col("segment") == number).select("key"), offsets, size)
+        found |= {before + offset: value for offset, value in inner.items()}
     return found
 
 
+def _pivots_around(keys: DataFrame, positions: set[int], key_count: int) -> list[Row]:
+    """Ascending keys that very likely enclose each position. A miss costs another step, never exactness."""
+    margin = 2 / math.sqrt(PIVOT_CANDIDATES)
+    shares = {min(max(position / key_count + side * margin, 0), 1) for position in positions for side in (-1, 1)}
+    candidates = _sorted_list(keys.sample(PIVOT_CANDIDATES / key_count))
+    pivots = candidates.selectExpr(*(f"get(keys, int({share}D * (size(keys) - 1)))" for share in sorted(shares)))
+    return [pivot for pivot in pivots.first() if pivot is not None]
+
+
+def _sorted_list(few_keys: DataFrame) -> DataFrame:
+    return few_keys.agg(F.expr("sort_array(collect_list(key)) AS keys"))
+
+
 def _literal_key(key: Row) -> Column:
     return sort_key(*map(F.lit, key))
 

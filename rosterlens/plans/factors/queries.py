@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.functions.bands import Bands
 from rosterlens.operators.distributions import auto_histogram
 from rosterlens.operators.estimates import bootstrap_rates
-from rosterlens.operators.evidence import separation
 from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.operators.sketches import approx_cuts
@@ -26,7 +25,7 @@ def attrition_drivers(
 
 def binning_quality(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """The ten attributes compared by information value, Jensen-Shannon divergence, Gini and KS."""
-    return separation(attrition_drivers(spark, data_dir, today))
+    return study.attribute_separation(_staff(spark, data_dir, today))
 
 
 def band_dimension(

@@ -4,11 +4,11 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import Bands
-from rosterlens.operators.evidence import separation, woe_table
+from rosterlens.operators.evidence import level_counts, separation, woe_table
 from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.plans.staff.records import clean_staff, with_service
@@ -34,14 +34,24 @@ def studied_staff(colleagues: DataFrame, today: dt.date) -> DataFrame:
     return with_service(clean_staff(colleagues), today)
 
 
-def attribute_evidence(
-    staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS, pay_groups: Sequence[str] = COMPARED_PAY_GROUPS
-) -> DataFrame:
-    """Weight of evidence for leaving, per band of the numeric attributes and level of the others."""
+def attribute_levels(
+    bands: Mapping[str, Bands] = STAFF_BANDS, pay_groups: Sequence[str] = COMPARED_PAY_GROUPS
+) -> dict[str, Column]:
+    """Each attribute's level: the band of a numeric one, the value of the others. Null means left out."""
     levels = {name: band.label(F.col(name)) for name, band in bands.items()}
     levels |= {name: F.col(name) for name in CATEGORICAL_ATTRIBUTES}
     levels["pay_group"] = F.when(F.col("pay_group").isin(*pay_groups), F.col("pay_group"))
-    return woe_table(staff, levels, "terminated")
+    return levels
+
+
+def attribute_evidence(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS) -> DataFrame:
+    """Weight of evidence for leaving, per attribute and level."""
+    return woe_table(staff, attribute_levels(bands), "terminated")
+
+
+def attribute_separation(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS) -> DataFrame:
+    """How well the levels of each attribute separate leavers from stayers."""
+    return separation(level_counts(staff, attribute_levels(bands), "terminated").where("level IS NOT NULL"))
 
 
 def optimal_separation(staff: DataFrame) -> DataFrame:

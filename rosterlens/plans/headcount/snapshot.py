@@ -1,12 +1,13 @@
 """The weekly snapshot of active distribution-centre staff."""
 
 import datetime as dt
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.text import path_segment, recode, strip_token, yes_or_no
+from rosterlens.functions.text import parent_segment, recode, strip_token, yes_or_no
 from rosterlens.operators.joins import salted_join
 from rosterlens.plans.fiscal import YEAR_AND_WEEK, with_fiscal
 from rosterlens.plans.headcount.history import REPORT_DATE
@@ -47,8 +48,7 @@ def is_active() -> Column:
 
 def department_code() -> Column:
     """The digit that opens the second-to-last segment of a time entry's organisation path, if any."""
-    initial = F.substring(path_segment("bus_strc_path_desc", from_end=2), 1, 1)
-    return recode(initial, {str(code): code for code in range(10)})
+    return recode(F.ascii(parent_segment("bus_strc_path_desc")), {ord(digit): int(digit) for digit in string.digits})
 
 
 def report_dates(history: DataFrame) -> list[dt.date]:

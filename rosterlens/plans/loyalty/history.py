@@ -19,22 +19,29 @@ NO_BASKET, NO_IDENTITY, NO_WALLET, NO_EMPLOYEE, MATCHED = range(len(OUTCOMES))
 def daily_control_totals(baskets: DataFrame, scans: DataFrame, identities: DataFrame, today: dt.date) -> DataFrame:
     """The awards, points and wallets per code that the export would have covered on each day up to today.
 
-    An award is in a day's export if the dates of both basket and scan are. Awards are summed per wallet
-    and span of such days first, so only these sums are repeated for each day.
+    An award is in a day's export if the dates of both basket and scan are. A basket can be in eight
+    exports, so awards are summed into eight columns per identity and basket date, and only these sums
+    are spread over the days.
     """
     purchases = baskets.where(F.col("trans_dt") <= today).select(
         "pos_trans_id", "identity_id", "trans_dt", "bskt_earn_pnt_qty"
     )
-    span = ["scan_cd", "first_run", "last_run"]
+    exports = ", ".join(
+        f"""struct({days} AS days_later,
+            sum(awards) FILTER (WHERE {days} - scan_lag BETWEEN 0 AND {DAYS_BACK}) AS awards,
+            sum(points) FILTER (WHERE {days} - scan_lag BETWEEN 0 AND {DAYS_BACK}) AS points)"""
+        for days in range(DAYS_BACK + 1)
+    )
     return (
         awarded_baskets(purchases, award_scans(scans.where(F.col("trans_dt") <= today), dated=True))
-        .withColumn("first_run", F.greatest("trans_dt", "scan_dt"))
-        .withColumn("last_run", F.least(F.date_add(F.least("trans_dt", "scan_dt"), DAYS_BACK), F.lit(today)))
-        .where("first_run <= last_run")
-        .groupBy("identity_id", *span)
-        .agg(*award_sums())
+        .withColumn("scan_lag", F.datediff("scan_dt", "trans_dt"))
+        .where(F.abs("scan_lag") <= DAYS_BACK)
+        .groupBy("identity_id", "scan_cd", "trans_dt")
+        .agg(F.expr(f"array({exports}) AS exports"))
         .join(identities, "identity_id")
-        .withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
+        .select("cons_wallt_id", "scan_cd", "trans_dt", F.inline("exports"))
+        .withColumn("run_date", F.date_add("trans_dt", "days_later"))
+        .where(F.isnotnull("awards") & (F.col("run_date") <= today))
         .groupBy("run_date", "scan_cd")
         .agg(*award_sums(), F.count_distinct("cons_wallt_id").alias("wallets"))
     )

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a method above this size; Spark then generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression takes longer than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

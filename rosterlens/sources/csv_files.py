@@ -61,13 +61,16 @@ def read_extracts(
         .withColumn("positions", positions)
         .select("file_name", "positions", "records_before", F.posexplode("records").alias("index", "cells"))
     )
-    return records.select(
-        *(
-            parse_as(null_if_missing(F.expr(f"get(cells, positions[{index}])")), field.dataType).alias(field.name)
-            for index, field in enumerate(schema)
-        ),
-        F.col("file_name").alias("src_file_nm"),
-        F.expr("records_before + index + 1").alias("record_no"),
+    # Step by step, each cell is fetched once and the generated code stays small enough for the JIT compiler.
+    cells = [f"cell_{index}" for index in range(len(schema))]
+    return (
+        records.withColumns({cell: F.expr(f"get(cells, get(positions, {index}))") for index, cell in enumerate(cells)})
+        .withColumns({cell: null_if_missing(F.col(cell)) for cell in cells})
+        .select(
+            *(parse_as(F.col(cell), field.dataType).alias(field.name) for cell, field in zip(cells, schema)),
+            F.col("file_name").alias("src_file_nm"),
+            F.expr("records_before + index + 1").alias("record_no"),
+        )
     )
 
 

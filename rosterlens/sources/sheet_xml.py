@@ -70,68 +70,81 @@ def read_first_sheet(stream: BinaryIO) -> Iterator[tuple[int, dict[int, tuple[st
     """
     with zipfile.ZipFile(stream) as archive:
         sheet_part, strings_part = _find_parts(archive)
-        strings = [_rich_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
+        strings = [_rich_text(item) for item in _children(archive, strings_part, "sst")] if strings_part else []
         row_no = 0
-        for row in _elements(archive, sheet_part, "row"):
+        for row in _children(archive, sheet_part, "sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            cells, column = {}, -1
-            for cell in row:
-                column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-                if (value := _cell_value(cell, strings)) is not None:
-                    cells[column] = value
-            yield row_no, cells
+            yield row_no, _row_cells(row, strings)
 
 
 def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
     """The archive members that hold the first sheet and the shared strings."""
     by_id, by_kind = {}, {}
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _children(archive, "xl/_rels/workbook.xml.rels", "Relationships"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         by_id[link.attrib["Id"]] = by_kind[posixpath.basename(link.attrib["Type"])] = part
-    sheets = [dict(sheet.attrib) for sheet in _elements(archive, "xl/workbook.xml", "sheet")]
-    (link_id,) = (value for name, value in sheets[0].items() if name.endswith("}id"))
+    first_sheet, *_ = _children(archive, "xl/workbook.xml", "sheets")
+    (link_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
     return by_id[link_id], by_kind.get("sharedStrings")
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with a tag, in any namespace, releasing each after use."""
-    ending = f"}}{tag}"
+def _children(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of the element with a tag, in any namespace, holding only a few at a time."""
+    builder = ElementTree.TreeBuilder()
+    document, parser, parent = builder.start("document", {}), ElementTree.XMLParser(target=builder), None
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
-
-
-def _cell_value(cell: ElementTree.Element, strings: Sequence[str]) -> tuple[str, bool] | None:
-    namespace, kind = cell.tag.removesuffix("c"), cell.get("t", "n")
-    if (inline := cell.find(f"{namespace}is")) is not None:
-        return _rich_text(inline), False
-    stored = cell.findtext(f"{namespace}v")
-    if not stored or kind == "e":
-        return None
-    if kind == "n":
-        return stored, True
-    if kind == "b":
-        return ("TRUE" if stored == "1" else "FALSE"), False
-    return (strings[int(stored)] if kind == "s" else _decode(stored)), False
+        while data := xml.read(1 << 14):
+            parser.feed(data)
+            parent = document.find(f".//{{*}}{tag}") if parent is None else parent
+            if parent is not None:
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    if parent is None:
+        raise ValueError(f"{part} has no {tag}")
+    yield from parent
+
+
+def _row_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int, tuple[str, bool]]:
+    namespace = row.tag.removesuffix("row")
+    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
+    cells, column = {}, -1
+    for cell in row:
+        address, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+        column = _column_index(address.rstrip("0123456789")) if address else column + 1
+        if not stored:
+            if (inline := cell.find(inline_tag)) is not None:
+                cells[column] = _rich_text(inline), False
+        elif kind == "n":
+            cells[column] = stored, True
+        elif kind == "s":
+            cells[column] = strings[int(stored)], False
+        elif kind == "b":
+            cells[column] = ("TRUE" if stored == "1" else "FALSE"), False
+        elif kind != "e":
+            cells[column] = _decode(stored), False
+    return cells
 
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item: plain or in formatted runs, without phonetic hints."""
-    pieces = (piece for child in item if not child.tag.endswith("}rPh") for piece in child.iter())
-    return _decode("".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t")))
+    text = ""
+    for piece in item:
+        if piece.tag.endswith("}t"):
+            text += _decode(piece.text or "")
+        elif piece.tag.endswith("}r"):
+            text += _rich_text(piece)
+    return text
 
 
 def _decode(text: str) -> str:
-    return _CODED.sub(lambda code: chr(int(code[1], 16)), text)
+    return _CODED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+def _column_index(letters: str) -> int:
+    last = ord(letters[-1]) - ord("A")
+    return last if len(letters) == 1 else 26 * (_column_index(letters[:-1]) + 1) + last
 
 
 def _column_letters(index: int) -> str:

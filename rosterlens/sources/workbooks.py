@@ -1,7 +1,11 @@
 """Folders of Excel workbooks as tables. Spark assigns rows to workbooks; tasks pack and unpack them."""
 
+import hashlib
+import math
 import posixpath
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -50,14 +54,16 @@ def scan_workbooks(
         .mapInArrow(_unpack_workbooks, from_arrow_schema(_CHUNK))
         .withColumn("positions", cell_positions(header_names("header", renames), schema.names))
     )
-    return chunks.select("file_name", "error", "positions", F.inline_outer("rows")).select(
-        *(
-            _typed_cell(F.expr(f"get(cells, positions[{index}])"), field.dataType).alias(field.name)
-            for index, field in enumerate(schema)
-        ),
-        F.col("file_name").alias("src_file_nm"),
-        "sheet_row",
-        "error",
+    cells = [f"cell_{index}" for index in range(len(schema))]
+    return (
+        chunks.select("file_name", "error", "positions", F.inline_outer("rows"))
+        .withColumns({cell: F.expr(f"get(cells, get(positions, {index}))") for index, cell in enumerate(cells)})
+        .select(
+            *(_typed_cell(F.col(cell), field.dataType).alias(field.name) for cell, field in zip(cells, schema)),
+            F.col("file_name").alias("src_file_nm"),
+            "sheet_row",
+            "error",
+        )
     )
 
 
@@ -115,40 +121,44 @@ def write_workbooks(
     by many tasks. ``rows`` is read more than once: materialize it if it is costly.
     """
     spark, columns, capacity = rows.sparkSession, rows.columns, rows_per_sheet - 1
-    total = rows.count()
-    workbook_no = F.lit(1)
+    groups, total = [by] if by else [], rows.count()
     if total > capacity:
-        rows = number_rows(rows, "_place", order=[*order, F.xxhash64(*columns)], by=[by] if by else [], start=0)
-        workbook_no = F.expr(f"_place DIV {capacity} + 1")
+        rows = number_rows(rows, "_place", order=[*order, F.xxhash64(*columns)], by=groups, start=0)
+    rows = rows.withColumn("_number", F.expr(f"_place DIV {capacity} + 1" if total > capacity else "1"))
+    tasks = max(spark.sparkContext.defaultParallelism if by else 1, math.ceil(total / capacity))
+    # A group's workbooks go to neighbouring tasks, so that no two of them queue for the same one.
+    task = F.pmod(F.hash(F.lit(0), *groups).cast("bigint") + F.col("_number"), F.lit(tasks)).cast("int")
 
     with publishing(spark, folder, ".xlsx") as draft:
-        stem = posixpath.basename(posixpath.dirname(draft))
+        prefix = f"{draft}/{posixpath.basename(posixpath.dirname(draft))}"
         if total == 0:
             if not by:
-                with storage.create_file(f"{draft}/{stem}-00001.xlsx") as stream:
+                with storage.create_file(_workbook_uri(prefix, "1", grouped=False)) as stream:
                     sheet_xml.write_sheet(stream, columns, [])
             return 0
-        name = F.concat_ws("-", F.lit(stem), *([_group_tag(by)] if by else []), F.format_string("%05d", workbook_no))
         written = (
-            rows.select(F.concat(F.lit(f"{draft}/"), name, F.lit(".xlsx")).alias("_workbook"), *columns)
-            .repartition(max(spark.sparkContext.defaultParallelism, 2 * total // capacity), "_workbook")
-            .sortWithinPartitions("_workbook", *order)
-            .mapInArrow(_pack_workbooks, "data_rows bigint")
+            rows.repartitionById(tasks, task)
+            .sortWithinPartitions(*groups, "_number", *order)
+            .select(F.concat_ws(":", "_number", *groups).alias("_workbook"), *columns)
+            .mapInArrow(partial(_pack_workbooks, prefix, bool(by)), "data_rows bigint")
         )
         return written.agg(F.sum("data_rows")).first()[0]
 
 
-def _group_tag(by: str) -> Column:
-    """A group's part of a file name: readable, safe on any file system, and unique through a digest."""
-    value = F.col(by).cast("string")
-    readable = F.left(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), F.lit(40))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.left(F.md5(value), F.lit(16))), F.lit("blank"))
+def _workbook_uri(prefix: str, workbook: str, grouped: bool) -> str:
+    """The location for 'number:group'. A group's tag is readable, safe anywhere, and unique by its digest."""
+    number, has_value, value = workbook.partition(":")
+    if has_value:
+        prefix += f"-{re.sub('[^A-Za-z0-9]+', '_', value)[:40]}-{hashlib.sha256(value.encode()).hexdigest()[:16]}"
+    elif grouped:
+        prefix += "-blank"
+    return f"{prefix}-{int(number):05d}.xlsx"
 
 
-def _pack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream rows, sorted by the workbook URI in their first column, into those workbooks."""
-    for (uri, header), pieces in groupby(_runs(batches), key=itemgetter(0, 1)):
-        with storage.create_file(uri) as stream:
+def _pack_workbooks(prefix: str, grouped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream rows, which arrive sorted by the workbook in their first column, into those workbooks."""
+    for (workbook, header), pieces in groupby(_runs(batches), key=itemgetter(0, 1)):
+        with storage.create_file(_workbook_uri(prefix, workbook, grouped)) as stream:
             written = sheet_xml.write_sheet(stream, header, map(itemgetter(2), pieces))
         yield pa.record_batch({"data_rows": [written]})
 
@@ -157,6 +167,6 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], p
     """Cut batches wherever their first column changes: its value, the other names and the rows."""
     for batch in batches:
         runs, rows, start = pc.run_end_encode(batch.column(0)), batch.remove_column(0), 0
-        for uri, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield uri, rows.schema.names, rows.slice(start, end - start)
+        for value, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield value, rows.schema.names, rows.slice(start, end - start)
             start = end

@@ -10,7 +10,7 @@ from rosterlens.functions.bands import Bands
 from rosterlens.functions.dates import in_trailing_days, whole_years
 from rosterlens.functions.numbers import finite, percent, probability
 from rosterlens.functions.parsing import null_if_missing, parse_as
-from rosterlens.functions.text import column_name, path_segment, recode, strip_token, tidy_text, yes_flag
+from rosterlens.functions.text import column_name, parent_segment, recode, strip_token, tidy_text, yes_flag
 from rosterlens.plans.pay.cohort import ADJUSTMENT_BANDS, MARKET_BANDS
 from rosterlens.sources.tables import literal_table
 
@@ -37,7 +37,8 @@ def test_token_is_removed_literally_and_all_white_space_is_trimmed(check):
 
 
 def test_path_segments_count_empty_ones_and_bear_short_paths(check):
-    check(path_segment("x", 2), "string", {"a/b/c": "b", "a/b/": "b", "a//c": "", "abc": None, "": None, None: None})
+    cases = {"a/b/c": "b", "a/b/": "b", "a/b": "a", "a//c": "", "/": "", "abc": None, "": None, None: None}
+    check(parent_segment("x"), "string", cases)
 
 
 def test_headers_become_column_names(check):

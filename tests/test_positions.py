@@ -47,15 +47,23 @@ def test_running_totals_equal_windows_per_group(skewed):
     assert_same_rows(totals.select("id", "score_before", "score_total"), rows_of(expected))
 
 
-@pytest.mark.parametrize("keys_per_task", [1_000, 40])
+@pytest.mark.parametrize("keys_per_task", [1_000, 100])
 def test_keys_are_found_directly_and_by_repeated_narrowing(spark, skewed, monkeypatch, keys_per_task):
     monkeypatch.setattr(positions, "KEYS_PER_TASK", keys_per_task)
-    monkeypatch.setattr(positions, "MAX_SLICES", 6)
+    monkeypatch.setattr(positions, "PIVOT_CANDIDATES", 100)
     ordered, wanted = sorted((-row.score, row.id) for row in skewed.collect()), [999, 0, 500, 501, 500]
     found = keys_at(skewed, sort_key(-F.col("score"), F.col("id")), wanted, 1000)
     assert [tuple(key) for key in spark.range(1).select(*found).first()] == [ordered[position] for position in wanted]
 
 
+def test_a_search_among_equal_keys_ends(spark, skewed, monkeypatch):
+    monkeypatch.setattr(positions, "KEYS_PER_TASK", 40)
+    monkeypatch.setattr(positions, "PIVOT_CANDIDATES", 40)
+    ordered, wanted = sorted(row.score for row in skewed.collect()), [0, 500, 999]
+    found = keys_at(skewed, sort_key(F.col("score")), wanted, 1000)
+    assert [score for (score,) in spark.range(1).select(*found).first()] == [ordered[position] for position in wanted]
+
+
 @pytest.mark.parametrize("row_count", [2, 3, 5, 6, 7, 9, 11, 103])
 def test_ranks_cut_positions_as_pandas_does(spark, row_count):
     rows = spark.range(row_count)
