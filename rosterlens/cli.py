@@ -171,7 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(pay_reviews, landing=FOLDER, table=TABLE)
 
     command = add(prepare_reports, landing=FOLDER, prepared=FOLDER, log=TABLE, checkpoint=FOLDER)
-    command.add_argument("--wait-seconds", type=float, default=WAIT_SECONDS, help="fail if no report comes in this time")
+    command.add_argument(
+        "--wait-seconds", type=float, default=WAIT_SECONDS, help="fail if no report comes in this time"
+    )
     add_dated(follow_reports, **headcount, checkpoint=FOLDER)
     add(follow_departments, entries=FOLDER, table=TABLE, checkpoint=FOLDER)
     add(follow_awards, baskets=FOLDER, scans=FOLDER, identities=INPUT, table=TABLE, checkpoint=FOLDER)

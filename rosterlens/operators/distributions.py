@@ -69,7 +69,9 @@ def auto_histogram(values: DataFrame, series: str) -> DataFrame:
     layouts = []
     for summary in describe(values, [series]).collect():
         span = summary.highest - summary.lowest
-        layouts.append((summary[series], summary.lowest, span, auto_bin_count(summary.n, span, summary.p75 - summary.p25)))
+        layouts.append(
+            (summary[series], summary.lowest, span, auto_bin_count(summary.n, span, summary.p75 - summary.p25))
+        )
     return _count_bins(values, series, layouts)
 
 

@@ -40,7 +40,9 @@ def group_ranges(past: DataFrame, current: DataFrame) -> DataFrame:
     """The size and score range of every risk group, per cohort and ranking."""
     cohorts = {name: rows.select("p_terminate", *RANKINGS) for name, rows in (("past", past), ("current", current))}
     return (
-        to_long(stack_tables(cohorts, "cohort"), list(RANKINGS), ("ranking", "rank_value"), "int", ["cohort", "p_terminate"])
+        to_long(
+            stack_tables(cohorts, "cohort"), list(RANKINGS), ("ranking", "rank_value"), "int", ["cohort", "p_terminate"]
+        )
         .groupBy("cohort", "ranking", "rank_value")
         .agg(
             F.count("*").alias("employees"),

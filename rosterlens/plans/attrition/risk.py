@@ -71,7 +71,9 @@ def rank_rounds(
     spark = past_rows.sparkSession
     past, current = run_together(spark, [partial(Cohort, past_rows), partial(Cohort, current_rows)])
     model = past.train()
-    ranked_past, ranked_current = run_together(spark, [partial(each.ranked, model, rankings) for each in (past, current)])
+    ranked_past, ranked_current = run_together(
+        spark, [partial(each.ranked, model, rankings) for each in (past, current)]
+    )
     return RankedRounds(model, ranked_past.withColumn("split", past.split), ranked_current)
 
 

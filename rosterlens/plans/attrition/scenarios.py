@@ -20,7 +20,9 @@ RAISE_BANDS = Bands((-100, 0.1, 3, 8, 1000), (">=0", ">0 and <=3", ">3 and <=8",
 
 def _in_both_rounds(past: DataFrame, current: DataFrame) -> DataFrame:
     """Current rows with an area, of employees who were in the past round too, with their past figures."""
-    before = past.selectExpr("employee_id", "final_adjustment", "annualized_rate AS past_rate", "risk_rank AS past_rank")
+    before = past.selectExpr(
+        "employee_id", "final_adjustment", "annualized_rate AS past_rate", "risk_rank AS past_rank"
+    )
     return current.where("area IS NOT NULL").join(before, "employee_id")
 
 
@@ -34,7 +36,10 @@ def raise_bands(past: DataFrame, current: DataFrame) -> DataFrame:
     proposals = to_long(
         _in_both_rounds(past, current), raises, ("scenario", "raise_pct"), "double", ["area", "past_rank", "risk_rank"]
     ).withColumns(
-        {"risk_rank": F.expr("if(scenario = 'past', past_rank, risk_rank)"), "band": RAISE_BANDS.label(F.col("raise_pct"))}
+        {
+            "risk_rank": F.expr("if(scenario = 'past', past_rank, risk_rank)"),
+            "band": RAISE_BANDS.label(F.col("raise_pct")),
+        }
     )
     domains = {"scenario": list(raises), "risk_rank": range(RISK_GROUPS), "band": RAISE_BANDS.labels}
     return dense_counts(proposals, ["area"], domains, "employees").select(

@@ -32,7 +32,9 @@ def _kept_cells(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
     kept = F.transform("records", lambda cells: F.transform("positions", lambda at: null_if_missing(F.get(cells, at))))
     return (
         report_blocks(spark, files)
-        .withColumns({"positions": positions, "columns": F.concat(F.array_compact("names"), F.lit(list(AUDIT_COLUMNS)))})
+        .withColumns(
+            {"positions": positions, "columns": F.concat(F.array_compact("names"), F.lit(list(AUDIT_COLUMNS)))}
+        )
         .withColumn("kept", kept)
     )
 
@@ -42,7 +44,9 @@ def _judge(blocks: DataFrame) -> DataFrame:
         "header_fault",
         F.expr("if(size(array_distinct(columns)) < size(columns), 'two columns have the same name', NULL)"),
         "error",
-        F.expr("if(exists(records, cells -> size(cells) != size(header)), 'a record differs in width from the header', NULL)"),
+        F.expr(
+            "if(exists(records, cells -> size(cells) != size(header)), 'a record differs in width from the header', NULL)"
+        ),
     )
     return blocks.groupBy(F.col("file_name").alias("src_file_nm"), F.array_join("columns", ",").alias("header")).agg(
         F.expr("sum(size(records)) AS record_count"),

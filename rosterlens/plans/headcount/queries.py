@@ -77,7 +77,9 @@ def headcount_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def headcount_load_and_refresh(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """The whole weekly run on top of the exported history; returns the snapshot that it leaves."""
     workspace = Workspace(spark, "headcount")
-    return run_weekly_load(spark, _landing(spark, data_dir, workspace), restore_tables(spark, data_dir, workspace), today)
+    return run_weekly_load(
+        spark, _landing(spark, data_dir, workspace), restore_tables(spark, data_dir, workspace), today
+    )
 
 
 def headcount_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:

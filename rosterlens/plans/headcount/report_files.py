@@ -70,7 +70,11 @@ def parse_reports(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame
     records = (
         report_blocks(spark, files)
         .withColumns(
-            {"header_fault": header_fault, "positions": cell_positions("names", schema.names), "width": F.size("header")}
+            {
+                "header_fault": header_fault,
+                "positions": cell_positions("names", schema.names),
+                "width": F.size("header"),
+            }
         )
         .selectExpr("*", "posexplode_outer(if(header_fault IS NULL, records, NULL)) AS (index, cells)")
     )
@@ -104,7 +108,9 @@ def judge_reports(records: DataFrame) -> DataFrame:
         F.expr("min(record_no) FILTER (WHERE misfit_column IS NOT NULL) AS misfit_record"),
         F.expr("min_by(misfit_column, record_no) FILTER (WHERE misfit_column IS NOT NULL) AS misfit_column"),
     )
-    expectations = {index: f"{field.name} is not a valid {field.dataType.typeName()}" for index, field in enumerate(schema)}
+    expectations = {
+        index: f"{field.name} is not a valid {field.dataType.typeName()}" for index, field in enumerate(schema)
+    }
     reason = F.coalesce(
         "header_fault",
         F.expr("if(is_unreadable, 'the records are not well-formed UTF-8 CSV', NULL)"),

@@ -60,7 +60,9 @@ def build_talent_metrics(
     return replace_table(_with_rates(combined), f"{prefix}{ALL_DIVISIONS}")
 
 
-def _cost_center_counts(history: DataFrame, colleagues: DataFrame, divisions: Mapping[str, tuple[str, ...]]) -> DataFrame:
+def _cost_center_counts(
+    history: DataFrame, colleagues: DataFrame, divisions: Mapping[str, tuple[str, ...]]
+) -> DataFrame:
     """The counts per division, report date and cost centre.
 
     An employee reported in several places in one week counts in the first by name, so counts add up.

@@ -25,7 +25,9 @@ def awarded_baskets(baskets: DataFrame, counted_scans: DataFrame) -> DataFrame:
     Every pair of a basket row and an award scan is an award worth the basket's points. Pairs are
     multiplied out as a weight and never listed, however often a transaction was sent or scanned.
     """
-    return salted_join(baskets, counted_scans, "pos_trans_id").withColumn("points", F.expr("bskt_earn_pnt_qty * awards"))
+    return salted_join(baskets, counted_scans, "pos_trans_id").withColumn(
+        "points", F.expr("bskt_earn_pnt_qty * awards")
+    )
 
 
 def award_sums() -> list[Column]:

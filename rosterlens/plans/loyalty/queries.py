@@ -66,7 +66,9 @@ def sample_tables(
 
 def approx_profile_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, null and approximate distinct counts for every column of the large loyalty tables."""
-    return stack_tables({name: approx_profile(read_table(spark, data_dir, name)) for name in LARGE_TABLES}, "table_name")
+    return stack_tables(
+        {name: approx_profile(read_table(spark, data_dir, name)) for name in LARGE_TABLES}, "table_name"
+    )
 
 
 def frequent_scan_codes(spark: SparkSession, data_dir: str, min_share: float = FREQUENT_SHARE) -> DataFrame:

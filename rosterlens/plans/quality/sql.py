@@ -62,7 +62,11 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
         USING ({key})
     GROUP BY {key} HAVING count(*) > 1
     """
-    for table, key in (("colleagues", "id_win"), ("past_adjustments", "employee_id"), ("current_adjustments", "employee_id"))
+    for table, key in (
+        ("colleagues", "id_win"),
+        ("past_adjustments", "employee_id"),
+        ("current_adjustments", "employee_id"),
+    )
 )
 
 DUPLICATE_KEY_ROWS_SQL = "SELECT * FROM colleagues QUALIFY count(id_win) OVER (PARTITION BY id_win) > 1"

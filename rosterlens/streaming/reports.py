@@ -92,7 +92,9 @@ def run_snapshot_refresh(
         refresh_snapshot(spark, tables, today)
 
 
-def _drain_reports(spark: SparkSession, landing: str, checkpoint: str, handle: ReportHandler, files_per_batch: int) -> None:
+def _drain_reports(
+    spark: SparkSession, landing: str, checkpoint: str, handle: ReportHandler, files_per_batch: int
+) -> None:
     """Stream the paths of arriving reports; ``handle`` reads their content in blocks, on all executors."""
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -11,7 +11,9 @@ FILES_PER_BATCH = 10_000
 POLL_SECONDS = 120
 
 
-def arrivals(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", **options: object) -> DataFrame:
+def arrivals(
+    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", **options: object
+) -> DataFrame:
     """The files that arrive in a folder, as a stream with a declared schema."""
     folder = storage.qualify(spark, folder)
     filesystem, path = storage.locate(folder)

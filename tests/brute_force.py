@@ -25,12 +25,16 @@ def separation(stayers_and_leavers: list) -> tuple[float, float, float, float]:
     bins = sorted((left / (stayed + left), stayed / stayers, left / leavers) for stayed, left in stayers_and_leavers)
     iv = sum((stay - leave) * math.log(stay / leave) for _, stay, leave in bins if stay and leave)
     js = sum(share * math.log(2 * share / sum(shares)) for _, *shares in bins for share in shares if share) / 2
-    gini = sum(math.copysign(leave * stay, high - low) for high, _, leave in bins for low, stay, _ in bins if high != low)
+    gini = sum(
+        math.copysign(leave * stay, high - low) for high, _, leave in bins for low, stay, _ in bins if high != low
+    )
     ks = max(abs(gap) for gap in accumulate(stay - leave for _, stay, leave in bins))
     return float(iv), float(js), float(gini), float(ks)
 
 
-def best_division(outcomes: list[int], ends: list[int], totals: Counts, allowed: Callable[[list[Counts]], bool]) -> list[int]:
+def best_division(
+    outcomes: list[int], ends: list[int], totals: Counts, allowed: Callable[[list[Counts]], bool]
+) -> list[int]:
     """The ends of the best bins of ordered outcomes, among all divisions whose every beginning is allowed."""
     leavers = {end: sum(outcomes[:end]) for end in [0, *ends]}
 
@@ -58,9 +62,13 @@ def numeric_bins(observed: list[tuple[float | None, int]]) -> list[tuple]:
     bins = []
     if present:
         cuts = {values[math.ceil(Fraction(j * len(values), 20)) - 1] for j in range(1, 20)}
-        ends = best_division(outcomes, sorted({bisect_left(values, cut) for cut in cuts} | {len(values)}), totals, is_monotone)
+        ends = best_division(
+            outcomes, sorted({bisect_left(values, cut) for cut in cuts} | {len(values)}), totals, is_monotone
+        )
         edges = [None, *(values[end] for end in ends[:-1]), None]
-        bins = [(no, edges[no], edges[no + 1], outcomes[start:end]) for no, (start, end) in enumerate(zip([0, *ends], ends))]
+        bins = [
+            (no, edges[no], edges[no + 1], outcomes[start:end]) for no, (start, end) in enumerate(zip([0, *ends], ends))
+        ]
     if absent := [outcome for value, outcome in observed if value is None]:
         bins.append((-1, None, None, absent))
     return [

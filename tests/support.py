@@ -66,7 +66,9 @@ def _fit_attrition_model(db: duckdb.DuckDBPyConnection) -> pa.Table:
     training = cohort[cohort.split == "train"]
     inputs = np.column_stack([training[feature] == level for feature, level in terms])
     names, levels = zip(("intercept", "intercept"), *terms)
-    return pa.table({"feature": names, "level": levels, "coefficient": ridge_logistic(inputs, training.terminated.values)})
+    return pa.table(
+        {"feature": names, "level": levels, "coefficient": ridge_logistic(inputs, training.terminated.values)}
+    )
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -17,7 +17,9 @@ def ago(days):
 
 
 def baskets_of(spark, *rows):
-    baskets = literal_table(spark, rows, "pos_trans_id bigint, identity_id bigint, trans_dt date, bskt_earn_pnt_qty bigint")
+    baskets = literal_table(
+        spark, rows, "pos_trans_id bigint, identity_id bigint, trans_dt date, bskt_earn_pnt_qty bigint"
+    )
     return baskets.selectExpr("*", "'10:30:00' AS drvd_trans_tm")
 
 
@@ -29,7 +31,9 @@ def scans_of(spark, *rows):
 def identities(spark):
     """Identities 1 and 2 share a wallet; 3 and 4 have their own."""
     rows = [(number, max(number, 2) * 10, None, f"600{card}") for number, card in CARDS.items()]
-    return literal_table(spark, rows, "identity_id bigint, cons_wallt_id bigint, hse_hld_wallt_id bigint, identity_num string")
+    return literal_table(
+        spark, rows, "identity_id bigint, cons_wallt_id bigint, hse_hld_wallt_id bigint, identity_num string"
+    )
 
 
 @pytest.fixture
@@ -39,7 +43,9 @@ def cards(spark):
 
 
 def test_export_covers_eight_dates_and_counts_each_scan_and_card(spark, identities, cards):
-    baskets = baskets_of(spark, (1, 1, ago(7), 100), (2, 3, ago(8), 5), (3, 4, TODAY, None), (4, 3, TODAY, 5), (5, 9, TODAY, 5))
+    baskets = baskets_of(
+        spark, (1, 1, ago(7), 100), (2, 3, ago(8), 5), (3, 4, TODAY, None), (4, 3, TODAY, 5), (5, 9, TODAY, 5)
+    )
     scans = scans_of(spark, (1, ago(7)), (1, ago(6)), (2, ago(7)), (3, TODAY), (4, ago(-1)), (5, TODAY))
     export = payroll_rows(baskets, scans, identities, cards, TODAY)
     assert_same_rows(
@@ -56,7 +62,9 @@ def test_each_daily_run_replaces_all_rows(spark, identities, cards, table_name):
 
 
 def test_a_transaction_under_several_identities_counts_once_per_employee(spark, identities, cards):
-    baskets = baskets_of(spark, (1, 1, TODAY, 10), (1, 2, TODAY, 10), (1, 3, TODAY, 10), (2, 1, TODAY, 1), (2, 1, TODAY, 1))
+    baskets = baskets_of(
+        spark, (1, 1, TODAY, 10), (1, 2, TODAY, 10), (1, 3, TODAY, 10), (2, 1, TODAY, 1), (2, 1, TODAY, 1)
+    )
     calendar = literal_table(spark, [(TODAY, 2024, 1)], "cal_dt date, yr_num bigint, pd_of_yr_num bigint")
     totals = employee_totals(baskets, scans_of(spark, (1, None), (2, TODAY)), identities, cards, calendar)
     assert rows_of(totals) == [("E", 2024, 1, "8727", 5, 2, 32)]

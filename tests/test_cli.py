@@ -39,7 +39,13 @@ def test_headcount_jobs_build_on_each_other(spark, tmp_path, table_name):
     landing, history = tmp_path / "landing", table_name("history")
     inputs = {"history": history, "timekeeping": source("timekeeping"), "calendar": source("fiscal_calendar")}
     land(landing, {"a.csv": report(1, 2)})
-    run("prepare-reports", landing=landing, prepared=tmp_path / "out", log=table_name("log"), checkpoint=tmp_path / "one")
+    run(
+        "prepare-reports",
+        landing=landing,
+        prepared=tmp_path / "out",
+        log=table_name("log"),
+        checkpoint=tmp_path / "one",
+    )
     run("weekly-load", landing=landing, snapshot=table_name("latest"), **inputs)
     land(landing, {"b.csv": report(3)})
     run("follow-reports", landing=landing, snapshot=table_name("latest"), checkpoint=tmp_path / "two", **inputs)
@@ -65,9 +71,26 @@ def test_the_other_jobs_fill_their_tables(spark, tmp_path, table_name):
     tills = {name: source(name) for name in ("baskets", "scans", "identities")}
     run("award-export", **tills, cards=source("employee_cards"), destination=table_name("export"), today="2024-01-27")
     rounds = {"past": source("past_adjustments"), "current": source("current_adjustments")}
-    run("attrition-study", **rounds, colleagues=source("colleagues"), subsidiary=source("subsidiary_roster"), output=tmp_path)
-    run("follow-scores", arrivals=arrivals("current_adjustments"), model=tmp_path / "attrition_model.json", **outputs("scores"))
+    run(
+        "attrition-study",
+        **rounds,
+        colleagues=source("colleagues"),
+        subsidiary=source("subsidiary_roster"),
+        output=tmp_path,
+    )
+    run(
+        "follow-scores",
+        arrivals=arrivals("current_adjustments"),
+        model=tmp_path / "attrition_model.json",
+        **outputs("scores"),
+    )
     run("follow-departments", entries=arrivals("timekeeping"), **outputs("departments"))
-    run("follow-awards", baskets=arrivals("baskets"), scans=arrivals("scans"), identities=tills["identities"], **outputs("points"))
+    run(
+        "follow-awards",
+        baskets=arrivals("baskets"),
+        scans=arrivals("scans"),
+        identities=tills["identities"],
+        **outputs("points"),
+    )
     for name in ("extracts", "reviews", "export", "scores", "departments", "points"):
         assert not spark.table(table_name(name)).isEmpty()

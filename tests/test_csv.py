@@ -56,7 +56,14 @@ def test_blocks_of_any_size_give_every_record_once_and_in_place(spark, tmp_path,
 def test_export_and_load_lose_nothing(spark, tmp_path):
     chance, ddl = random.Random(5), "id bigint, a string, b string, day date, at timestamp_ntz, pay double"
     rows = [
-        (key, random_text(chance), random_text(chance), dt.date(1500, 3, 1), dt.datetime(2024, 3, 10, 2, 30, 0, key), 0.1 * key)
+        (
+            key,
+            random_text(chance),
+            random_text(chance),
+            dt.date(1500, 3, 1),
+            dt.datetime(2024, 3, 10, 2, 30, 0, key),
+            0.1 * key,
+        )
         for key in range(600)
     ] + [(None,) * 6, (-1, "long " * 50_000, None, None, None, 1e-300)]
     write_csv(literal_table(spark, rows, ddl), str(tmp_path / "out"))
@@ -83,7 +90,13 @@ def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "content", ["id,day\n1,2024-01-01,extra\n", "id,day\n1\n", "id,day\n1,soon\n", "id,day\n,2024-01-01\n", "id,other\n1,\n"]
+    "content", [
+        "id,day\n1,2024-01-01,extra\n",
+        "id,day\n1\n",
+        "id,day\n1,soon\n",
+        "id,day\n,2024-01-01\n",
+        "id,other\n1,\n",
+    ]
 )
 def test_load_fails_on_what_does_not_fit_the_declared_schema(spark, tmp_path, content):
     fields = [{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "day", "type": "date"}]
@@ -98,7 +111,11 @@ def test_load_fails_on_what_does_not_fit_the_declared_schema(spark, tmp_path, co
 
 @pytest.mark.parametrize(
     "fields",
-    [[{"name": "a", "type": "RECORD"}], [{"name": "a", "type": "DATE", "mode": "REPEATED"}], [{"name": "a", "type": "DATE"}] * 2],
+    [
+        [{"name": "a", "type": "RECORD"}],
+        [{"name": "a", "type": "DATE", "mode": "REPEATED"}],
+        [{"name": "a", "type": "DATE"}] * 2,
+    ],
 )
 def test_unsupported_declarations_are_refused(fields):
     with pytest.raises(ValueError, match="field 'a'"):

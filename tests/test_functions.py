@@ -28,7 +28,11 @@ def check(spark):
 
 
 def test_free_text_is_lowered_and_squeezed(check):
-    check(tidy_text("x"), "string", {" Front\t\nEND ": "front end", "ÉTÉ": "été", " \t": "", "a\xa0b": "a\xa0b", None: None})
+    check(
+        tidy_text("x"),
+        "string",
+        {" Front\t\nEND ": "front end", "ÉTÉ": "été", " \t": "", "a\xa0b": "a\xa0b", None: None},
+    )
 
 
 def test_token_is_removed_literally_and_all_white_space_is_trimmed(check):
@@ -65,7 +69,13 @@ def test_probability_bears_extreme_log_odds(check):
 
 
 def test_years_round_half_to_even_and_ignore_days(check):
-    ends = {dt.date(2020, 7, 1): 0, dt.date(2021, 7, 1): 2, dt.date(2022, 7, 31): 2, dt.date(2018, 7, 1): -2, None: None}
+    ends = {
+        dt.date(2020, 7, 1): 0,
+        dt.date(2021, 7, 1): 2,
+        dt.date(2022, 7, 31): 2,
+        dt.date(2018, 7, 1): -2,
+        None: None,
+    }
     check(whole_years(F.lit(dt.date(2020, 1, 31)), "x"), "date", ends)
 
 
@@ -75,16 +85,26 @@ def test_trailing_days_include_both_ends(check):
 
 
 def test_missing_tokens_are_matched_exactly(check):
-    check(null_if_missing(F.col("x")), "string", {"": None, "NA": None, "N/A": None, "NULL": None, "na": "na", " ": " "})
+    check(
+        null_if_missing(F.col("x")), "string", {"": None, "NA": None, "N/A": None, "NULL": None, "na": "na", " ": " "}
+    )
 
 
 @pytest.mark.parametrize(
     ("data_type", "fitting", "misfits"),
     [
-        (LongType(), {"7": 7, "+007": 7, "7.0": 7, "7E3": 7000, "9007199254740993": 2**53 + 1}, ["7.5", "x", " 7", "9" * 20]),
+        (
+            LongType(),
+            {"7": 7, "+007": 7, "7.0": 7, "7E3": 7000, "9007199254740993": 2**53 + 1},
+            ["7.5", "x", " 7", "9" * 20],
+        ),
         (IntegerType(), {"-1": -1}, ["3000000000", "1e999", "1e-999"]),
         (DoubleType(), {".5": 0.5, "1.": 1.0, "-2e-1": -0.2}, ["0,5", "50%", "1f", "NaN", "1e999", "1\n", "٣"]),
-        (DateType(), {"2020-02-29": dt.date(2020, 2, 29)}, ["2021-02-29", "2020", "2020-1-5", "0000-01-01", "2020-01-01T"]),
+        (
+            DateType(),
+            {"2020-02-29": dt.date(2020, 2, 29)},
+            ["2021-02-29", "2020", "2020-1-5", "0000-01-01", "2020-01-01T"],
+        ),
     ],
 )
 def test_text_must_have_the_form_of_its_type(check, data_type, fitting, misfits):

@@ -24,7 +24,9 @@ def landing(tmp_path):
 @pytest.fixture
 def tables(spark, table_name):
     names = HeadcountTables(*map(table_name, ("history", "snapshot", "timekeeping", "calendar")))
-    entries = literal_table(spark, [("1", TODAY, "a/400 Freezer/b")], "emple_id string, appl_dt date, bus_strc_path_desc string")
+    entries = literal_table(
+        spark, [("1", TODAY, "a/400 Freezer/b")], "emple_id string, appl_dt date, bus_strc_path_desc string"
+    )
     entries.createTempView(names.timekeeping)
     literal_table(spark, [(TODAY, 2024, 4)], "cal_dt date, yr_num bigint, wk_of_yr_num bigint").createTempView(names.calendar)
     return names
@@ -51,7 +53,10 @@ def test_each_fault_is_named_without_quoting_anybody(spark, landing):
         "latin.csv": (report(1) + b"\xe9\n", "bad_record", None, "UTF-8"),
         "bad date.csv": (bad_date, "bad_date", None, "record 1: hire_date is not a valid date"),
     }
-    land(landing, {name: case[0] for name, case in cases.items()} | {"a.csv.tmp": b"", "Processed/b.csv": b"", "c.CSV": b""})
+    land(
+        landing,
+        {name: case[0] for name, case in cases.items()} | {"a.csv.tmp": b"", "Processed/b.csv": b"", "c.CSV": b""},
+    )
     records = parse_reports(spark, waiting_reports(spark, str(landing)))
     verdicts = judge_reports(records).collect()
     assert {row.src_file_nm: (row.status, row.record_count) for row in verdicts} == {name: case[1:3] for name, case in cases.items()}
@@ -61,11 +66,17 @@ def test_each_fault_is_named_without_quoting_anybody(spark, landing):
 
 
 def test_weekly_run_loads_refreshes_and_archives(spark, landing, tables):
-    arrived = {"new (v2+) 100%.csv": report(1, 2, 2), "late.csv": report(3, date="2024-01-20"), "bad.csv": report(4, date="soon")}
+    arrived = {
+        "new (v2+) 100%.csv": report(1, 2, 2),
+        "late.csv": report(3, date="2024-01-20"),
+        "bad.csv": report(4, date="soon"),
+    }
     land(landing, arrived | {"Processed/late.csv": b"earlier", "upload.csv.tmp": report(5)})
     snapshot = run_weekly_load(spark, str(landing), tables, TODAY)
 
-    assert_same_rows(snapshot.select("employee_id", "week", "category"), [("1", 4, "Frozen"), ("2", 4, "Not applicable")])
+    assert_same_rows(
+        snapshot.select("employee_id", "week", "category"), [("1", 4, "Frozen"), ("2", 4, "Not applicable")]
+    )
     assert employees(spark, tables.history) == [1, 2, 2, 3]
     stored = spark.table(tables.history).where("employee_id = '1'").first()
     assert (stored.src_file_nm, stored.job_profile, stored.location) == ("new (v2+) 100%.csv", RECORD["Job Profile"], " Yard ")
@@ -112,7 +123,9 @@ def test_a_half_committed_append_is_completed(spark, landing, tables, monkeypatc
     land(landing, {"a.csv": report(1, 1, 1, 2)})
     append = history.add_to_history
     with monkeypatch.context() as patch:
-        patch.setattr(history, "add_to_history", lambda rows, table: append(rows.orderBy("employee_id").limit(2), table))
+        patch.setattr(
+            history, "add_to_history", lambda rows, table: append(rows.orderBy("employee_id").limit(2), table)
+        )
         history.append_reports(spark, waiting_reports(spark, str(landing)), tables.history)
     assert employees(spark, tables.history) == [1, 1]
     run_weekly_load(spark, str(landing), tables, TODAY)
@@ -123,7 +136,10 @@ def test_merge_replaces_by_name_across_dates_and_survives_a_stop(spark, landing,
     first = {"moved.csv": report(1, date="2024-01-06"), "emptied.csv": report(2, date=""), "refused.csv": report(3, 3)}
     land(landing, first | {"other.csv": report(4, date="2024-01-13")})
     run_weekly_load(spark, str(landing), tables, TODAY, replace_redelivered=True)
-    land(landing, {"moved.csv": report(5, date="2024-01-13"), "emptied.csv": report(), "refused.csv": b"", "new.csv": report(6)})
+    land(
+        landing,
+        {"moved.csv": report(5, date="2024-01-13"), "emptied.csv": report(), "refused.csv": b"", "new.csv": report(6)},
+    )
     files = waiting_reports(spark, str(landing))
 
     run_sql, swaps = spark.sql, []
@@ -149,7 +165,9 @@ def test_merge_replaces_by_name_across_dates_and_survives_a_stop(spark, landing,
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(report_files, "read_csv_blocks", lambda *args: csv_blocks.read_csv_blocks(*args, block_bytes=2_000))
+    monkeypatch.setattr(
+        report_files, "read_csv_blocks", lambda *args: csv_blocks.read_csv_blocks(*args, block_bytes=2_000)
+    )
 
 
 def test_a_fault_in_any_block_rejects_the_whole_file(spark, landing, tables, small_blocks):
@@ -163,7 +181,9 @@ def test_stream_loads_each_file_once_across_stops_and_reused_names(spark, landin
     def run():
         run_history_ingest(spark, str(landing), tables.history, str(tmp_path / "checkpoint"), files_per_batch=2)
 
-    land(landing, {"a [1].csv": report(1, 1), "b.csv": report(1), "fixed.csv": report(2, date="soon"), "empty.csv": b""})
+    land(
+        landing, {"a [1].csv": report(1, 1), "b.csv": report(1), "fixed.csv": report(2, date="soon"), "empty.csv": b""}
+    )
     stop_once(monkeypatch, report_streams, "archive_reports", after=True)
     with pytest.raises(Exception, match="stopped for the test"):
         run()
@@ -201,7 +221,11 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
 
     with pytest.raises(TimeoutError):
         run()
-    arrived = {"a,b.csv": report(1, date="soon"), "clash.csv": report(1, header=[*RECORD, "Src File Nm"]), "none.csv": report()}
+    arrived = {
+        "a,b.csv": report(1, date="soon"),
+        "clash.csv": report(1, header=[*RECORD, "Src File Nm"]),
+        "none.csv": report(),
+    }
     land(landing, arrived)
     stop_once(monkeypatch, report_streams, "append_table", after=True)
     with pytest.raises(Exception, match="stopped for the test"):

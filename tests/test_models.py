@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, ridge_logistic, rows_of
 
 
 def staff_with(spark, stayers_and_leavers):
-    rows = [(level, left) for level, counts in stayers_and_leavers.items() for left in (0, 1) for _ in range(counts[left])]
+    rows = [
+        (level, left) for level, counts in stayers_and_leavers.items() for left in (0, 1) for _ in range(counts[left])
+    ]
     return literal_table(spark, rows, "shift string, left int")
 
 
@@ -48,10 +50,14 @@ def test_optimal_bins_equal_an_exhaustive_search(spark, row_count, leaver_share)
         features[f"f{number}"] = [
             None if chance.random() < 0.05 else chance.randrange(spread) + effect * left for left in outcomes
         ]
-    rows = literal_table(spark, zip(outcomes, *features.values()), ", ".join(f"{name} int" for name in ["left", *features]))
+    rows = literal_table(
+        spark, zip(outcomes, *features.values()), ", ".join(f"{name} int" for name in ["left", *features])
+    )
 
     def searched(search, convert):
-        observed = {name: [None if value is None else convert(value) for value in values] for name, values in features.items()}
+        observed = {
+            name: [None if value is None else convert(value) for value in values] for name, values in features.items()
+        }
         return [(name, *row) for name, values in observed.items() for row in search(list(zip(values, outcomes)))]
 
     assert_same_rows(numeric_bins(rows, list(features), "left"), searched(brute_force.numeric_bins, float))
@@ -85,7 +91,9 @@ def test_training_needs_both_outcomes(spark, counts):
 
 
 def test_unseen_and_null_levels_contribute_nothing(spark, tmp_path):
-    model = Scorecard.fit(staff_with(spark, {"A": (9, 1), "B": (2, 5), None: (3, 3)}), "left", {"shift": ["A", "B", "C"]})
+    model = Scorecard.fit(
+        staff_with(spark, {"A": (9, 1), "B": (2, 5), None: (3, 3)}), "left", {"shift": ["A", "B", "C"]}
+    )
     assert model.coefficients["shift"]["C"] == 0
     model.save(spark, str(tmp_path / "model.json"))
     reloaded = Scorecard.load(spark, str(tmp_path / "model.json"))
@@ -113,7 +121,9 @@ def test_vocabulary_is_ordered_by_code_point_and_bounded(spark, monkeypatch):
 def test_tied_coefficients_are_placed_by_name_on_both_sides(spark):
     model = Scorecard(9.0, {"market_band": {"<80": 0.0}, "adjustment_band": {">3": 0.0}})
     placed = strongest_levels(model.table(spark)).select("side", "place", "label")
-    assert_same_rows(placed, [(side, *row) for side in ("top", "bottom") for row in [(1, ">3"), (2, "Less than 80% Market Ratio")]])
+    assert_same_rows(
+        placed, [(side, *row) for side in ("top", "bottom") for row in [(1, ">3"), (2, "Less than 80% Market Ratio")]]
+    )
 
 
 def test_model_learns_a_planted_signal_from_training_rows_alone(spark):

@@ -134,7 +134,9 @@ def test_approximate_profile_is_exact_but_for_distinct_counts(spark, data_dir, d
 
 
 def test_frequent_codes_lie_between_their_thresholds(spark, data_dir, db):
-    counts = Counter(dict(db.sql("SELECT scan_cd, count(*) FROM scans WHERE scan_cd IS NOT NULL GROUP BY ALL").fetchall()))
+    counts = Counter(
+        dict(db.sql("SELECT scan_cd, count(*) FROM scans WHERE scan_cd IS NOT NULL GROUP BY ALL").fetchall())
+    )
     total, found = counts.total(), rows_of(loyalty.frequent_scan_codes(spark, data_dir))
     assert {code for code, count in counts.items() if count >= 0.005 * total} <= {code for code, _, _ in found}
     for code, estimate, total_scans in found:

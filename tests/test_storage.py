@@ -20,7 +20,9 @@ def test_working_data_goes_to_the_sessions_checkpoint_folder(spark):
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
     folders = [None]
-    context = SimpleNamespace(getCheckpointDir=lambda: folders[-1], setCheckpointDir=lambda path: folders.append(f"file:{path}"))
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: folders[-1], setCheckpointDir=lambda path: folders.append(f"file:{path}")
+    )
     session = SimpleNamespace(conf={}, sparkContext=context)
     context.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

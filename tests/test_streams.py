@@ -34,7 +34,9 @@ def test_latest_department_bears_late_rows_and_a_replayed_batch(spark, tmp_path,
     with pytest.raises(Exception, match="stopped for the test"):
         run(("a", day(4), "x/2/y"), ("b", day(5), "x/1/y"), ("b", day(5), "none"))
     run(("c", day(6), "x/3/y"))
-    assert_same_rows(spark.table(table), [("a", 1, day(5), 1), ("b", 1, day(5), 2), ("b", None, day(5), 1), ("c", 3, day(6), 1)])
+    assert_same_rows(
+        spark.table(table), [("a", 1, day(5), 1), ("b", 1, day(5), 2), ("b", None, day(5), 1), ("c", 3, day(6), 1)]
+    )
 
 
 def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, table_name, monkeypatch):
@@ -42,7 +44,12 @@ def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, ta
     identities = literal_table(spark, [(1, 10), (2, None)], "identity_id bigint, cons_wallt_id bigint")
 
     def run(baskets, scans):
-        deliver(spark, tmp_path / "baskets", awards.BASKET_SCHEMA, *((key, card, day(at), None, 5) for key, card, at in baskets))
+        deliver(
+            spark,
+            tmp_path / "baskets",
+            awards.BASKET_SCHEMA,
+            *((key, card, day(at), None, 5) for key, card, at in baskets),
+        )
         deliver(spark, tmp_path / "scans", awards.SCAN_SCHEMA, *((key, day(at), "8727") for key, at in scans))
         folders = str(tmp_path / "baskets"), str(tmp_path / "scans")
         awards.run_award_points(spark, *folders, identities, totals, str(tmp_path / "checkpoint"))
@@ -53,7 +60,9 @@ def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, ta
     stop_once(monkeypatch, awards, "overwrite_partitions", after=True)
     with pytest.raises(Exception, match="stopped for the test"):
         run(baskets=[(2, 2, 8)], scans=[(1, 14), (1, 14), (3, 15)])
-    assert_same_rows(run(baskets=[(1, 1, 7)], scans=[]), [(10, day(7), 4, 20), (None, day(8), 1, 5), (10, day(200), 1, 5)])
+    assert_same_rows(
+        run(baskets=[(1, 1, 7)], scans=[]), [(10, day(7), 4, 20), (None, day(8), 1, 5), (10, day(200), 1, 5)]
+    )
 
 
 def test_scoring_appends_each_row_once_across_restarts(spark, tmp_path, table_name):

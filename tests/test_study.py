@@ -47,7 +47,10 @@ def test_a_rerun_after_a_stop_leaves_every_output_complete_and_once(spark, data_
     for name, file_format, row_count in listing:
         records, expected = published_records(tmp_path / name), db.sql(OUTPUT_SQL[name])
         readers = {column: CONVERSIONS[str(kind)] for column, kind in zip(expected.columns, expected.types)}
-        rows = [[read(record[column]) if column in record else None for column, read in readers.items()] for record in records]
+        rows = [
+            [read(record[column]) if column in record else None for column, read in readers.items()]
+            for record in records
+        ]
         assert_same_rows(rows, expected.fetchall())
         assert row_count == len(rows) and all(file.endswith(file_format) for file in files_in(tmp_path / name))
 
@@ -74,6 +77,8 @@ def test_a_missing_column_fails_the_study_before_anything_is_written(spark, tmp_
 
 def test_the_needed_columns_are_enough(spark, tmp_path):
     tables = read_tables(spark, sample_folder("sf0.001"), *study.NEEDED_COLUMNS)
-    past, colleagues, current, roster = (rows.select(*names) for rows, names in zip(tables, study.NEEDED_COLUMNS.values()))
+    past, colleagues, current, roster = (
+        rows.select(*names) for rows, names in zip(tables, study.NEEDED_COLUMNS.values())
+    )
     listing = study.run_study(past, colleagues, current, roster.limit(0), str(tmp_path))
     assert [row.output_name for row in listing.where("row_count = 0").collect()] == ["subsidiary_backtest"]

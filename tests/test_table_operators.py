@@ -53,7 +53,16 @@ def test_shared_columns_get_suffixes(spark):
 
 @pytest.fixture
 def repeats(spark):
-    rows = [(5, 1, "late"), (2, 1, None), (7, 1, None), (1, None, "x"), (3, None, "x"), (4, 2, "a"), (6, 2, "a"), (8, 3, "b")]
+    rows = [
+        (5, 1, "late"),
+        (2, 1, None),
+        (7, 1, None),
+        (1, None, "x"),
+        (3, None, "x"),
+        (4, 2, "a"),
+        (6, 2, "a"),
+        (8, 3, "b"),
+    ]
     return literal_table(spark, rows, "row_no int, id int, note string")
 
 
@@ -76,7 +85,9 @@ def test_type_map_casts_keeps_categories_and_tidies_the_rest(spark):
 
 
 def test_dense_counts_fill_every_combination_of_occurring_groups(spark):
-    rows = literal_table(spark, [("a", 0, "x"), ("a", 0, "x"), ("a", 1, "z"), ("b", None, "y")], "area string, rank int, band string")
+    rows = literal_table(
+        spark, [("a", 0, "x"), ("a", 0, "x"), ("a", 1, "z"), ("b", None, "y")], "area string, rank int, band string"
+    )
     counts = dense_counts(rows, ["area"], {"rank": [0, 1], "band": ["x", "y"]}, "n")
     cells = [(area, rank, band) for area in "ab" for rank in (0, 1) for band in "xy"]
     assert_same_rows(counts, [(*cell, 2 * (cell == ("a", 0, "x"))) for cell in cells])
@@ -84,7 +95,9 @@ def test_dense_counts_fill_every_combination_of_occurring_groups(spark):
 
 
 def test_matrix_tells_an_empty_cell_from_a_zero(spark):
-    rows = literal_table(spark, [("r", "A", 0), ("s", "other", 1), (None, "B", 1)], "index string, level string, value int")
+    rows = literal_table(
+        spark, [("r", "A", 0), ("s", "other", 1), (None, "B", 1)], "index string, level string, value int"
+    )
     assert rows_of(mean_matrix(rows, "index", "level", {"A": "a", "B": "b"}, "value")) == [("r", 0.0, None)]
 
 
@@ -95,9 +108,17 @@ def series_table(spark, series):
 
 def test_summaries_equal_numpy_even_far_from_zero(spark):
     random = np.random.default_rng(1)
-    series = {"ties": random.integers(0, 9, 700) * 1.0, "offset": 1e9 + random.normal(size=302), None: np.array([1.0, 4.0])}
+    series = {
+        "ties": random.integers(0, 9, 700) * 1.0,
+        "offset": 1e9 + random.normal(size=302),
+        None: np.array([1.0, 4.0]),
+    }
     expected = [
-        (name, len(values), *map(float, (values.mean(), values.std(ddof=1), *np.percentile(values, [0, 25, 50, 75, 100]))))
+        (
+            name,
+            len(values),
+            *map(float, (values.mean(), values.std(ddof=1), *np.percentile(values, [0, 25, 50, 75, 100]))),
+        )
         for name, values in series.items()
     ]
     described = describe(series_table(spark, series | {"one": [3.0], "none": []}), ["name"])
@@ -107,9 +128,14 @@ def test_summaries_equal_numpy_even_far_from_zero(spark):
 def test_histograms_equal_numpy(spark):
     values = np.random.default_rng(2).lognormal(size=500)
     table = series_table(spark, {"pay": values, "none": []})
-    for histogram, bins in ((fixed_histogram, 10), (auto_histogram, auto_bin_count(500, np.ptp(values), np.ptp(np.percentile(values, [25, 75]))))):
+    for histogram, bins in (
+        (fixed_histogram, 10),
+        (auto_histogram, auto_bin_count(500, np.ptp(values), np.ptp(np.percentile(values, [25, 75])))),
+    ):
         counts, edges = (part.tolist() for part in np.histogram(values, bins))
-        assert_same_rows(histogram(table, "name"), [("pay", no, edges[no], edges[no + 1], counts[no]) for no in range(bins)])
+        assert_same_rows(
+            histogram(table, "name"), [("pay", no, edges[no], edges[no + 1], counts[no]) for no in range(bins)]
+        )
 
 
 def test_constant_series_have_a_histogram(spark):
@@ -118,7 +144,9 @@ def test_constant_series_have_a_histogram(spark):
     assert_same_rows(fixed_histogram(table, "name").where("employees > 0"), [("flat", 5, 2.0, 2.1, 2)])
 
 
-@pytest.mark.parametrize(("span", "quartile_range", "bins"), [(1, 1, 11), (4, 1, 21), (1000, 1, 64), (1, 0, 64), (0, 0, 1)])
+@pytest.mark.parametrize(
+    ("span", "quartile_range", "bins"), [(1, 1, 11), (4, 1, 21), (1000, 1, 64), (1, 0, 64), (0, 0, 1)]
+)
 def test_bin_count_has_a_floor_and_a_ceiling(span, quartile_range, bins):
     assert auto_bin_count(1024, span, quartile_range) == bins
 

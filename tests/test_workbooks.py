@@ -46,7 +46,9 @@ def text_cell(text, address=None):
 
 
 def data_rows(path):
-    return [[text for _, text in cells.values()] for row_no, cells in sheet_cells(path.read_bytes()).items() if row_no > 1]
+    return [
+        [text for _, text in cells.values()] for row_no, cells in sheet_cells(path.read_bytes()).items() if row_no > 1
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -124,7 +126,11 @@ def test_pay_reviews_bear_odd_cells_and_set_damaged_files_aside(spark, tmp_path,
     sound = handmade_workbook(rows_xml, rich_text)
     (tmp_path / "sound.xlsx").write_bytes(sound)
     # Deliberately damaged files, made up for this test.
-    damaged = {"cut.xlsx": sound[:400], "empty.xlsx": b"", "late fault.xlsx": handmade_workbook(rows_xml + "<row>", rich_text)}
+    damaged = {
+        "cut.xlsx": sound[:400],
+        "empty.xlsx": b"",
+        "late fault.xlsx": handmade_workbook(rows_xml + "<row>", rich_text),
+    }
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
 
