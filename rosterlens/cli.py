@@ -10,15 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.plans.attrition.study import run_study
+from rosterlens.plans.headcount.report_files import judge_reports, manifest, parse_reports, waiting_reports
 from rosterlens.plans.headcount.snapshot import backfill_snapshots
 from rosterlens.plans.headcount.talent import build_talent_metrics
 from rosterlens.plans.headcount.weekly import HeadcountTables, run_weekly_load
 from rosterlens.plans.loyalty.export import run_daily_export
 from rosterlens.plans.pay.cohort import PAST_ROUND_START
-from rosterlens.plans.staff.files import load_extracts, load_pay_reviews
+from rosterlens.plans.staff.files import import_rows, load_extracts, load_pay_reviews
 from rosterlens.session import start_session
-from rosterlens.sources.csv_files import write_csv
-from rosterlens.sources.tables import open_table, replace_table
+from rosterlens.sources import copies, csv_files
+from rosterlens.sources.folders import file_table
+from rosterlens.sources.schemas import read_schema
+from rosterlens.sources.storage import list_files
+from rosterlens.sources.tables import append_table, open_table, replace_table
 from rosterlens.sources.workbooks import write_workbooks
 from rosterlens.streaming.awards import run_award_points
 from rosterlens.streaming.departments import run_latest_department
@@ -40,6 +44,7 @@ QUERY_PACKAGES = (
 INPUT = "a catalog table, or a Parquet location if it has a slash"
 TABLE = "a catalog table that the job writes"
 FOLDER = "a folder on shared storage"
+SCHEMA = "a JSON file that lists the fields with name, type and mode"
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -59,7 +64,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     dated = args.today and "today" in inspect.signature(function).parameters
     result = function(spark, args.data, **({"today": args.today} if dated else {}))
     if args.csv:
-        write_csv(result, args.csv)
+        csv_files.write_csv(result, args.csv)
     elif args.xlsx:
         write_workbooks(result, args.xlsx)
     elif args.table:
@@ -68,6 +73,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def check_reports(spark: SparkSession, args: Namespace) -> None:
+    """List the files in the headcount landing folder and say which reports would load. Nothing is moved."""
+    verdicts = judge_reports(parse_reports(spark, waiting_reports(spark, args.landing)))
+    findings = verdicts.selectExpr("src_file_nm AS file_name", "status", "record_count", "reason")
+    listed = manifest(file_table(spark, list_files(spark, args.landing)))
+    replace_table(listed.join(findings, "file_name", "left"), args.table).groupBy("status").count().show()
+
+
 def weekly_load(spark: SparkSession, args: Namespace) -> None:
     """Load the landed headcount reports, rebuild the snapshot and archive the files."""
     run_weekly_load(spark, args.landing, _headcount_tables(args), args.today, args.replace_redelivered)
@@ -105,6 +118,27 @@ def pay_reviews(spark: SparkSession, args: Namespace) -> None:
     load_pay_reviews(spark, args.landing, args.table)
 
 
+def import_files(spark: SparkSession, args: Namespace) -> None:
+    """Turn a folder of workbooks or CSV extracts into an input table of the attrition study."""
+    import_rows(spark, args.folder, args.format, read_schema(spark, args.schema), args.table)
+
+
+def load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Append a folder of CSV files to a table, or nothing if any record does not fit the declared schema."""
+    append_table(csv_files.load_csv(spark, args.folder, read_schema(spark, args.schema)), args.table)
+
+
+def copy_table(spark: SparkSession, args: Namespace) -> None:
+    """Create or replace a table as a full copy of another."""
+    copies.copy_table(spark, args.source, args.destination)
+
+
+def check_access(spark: SparkSession, args: Namespace) -> None:
+    """Prove that catalog tables can be read by copying a few rows of each."""
+    sources = {name.replace(".", "_"): spark.table(name) for name in args.tables}
+    copies.copy_samples(sources, args.prefix, args.today, args.rows)
+
+
 def prepare_reports(spark: SparkSession, args: Namespace) -> None:
     """Wait for headcount reports and write a shareable copy of each new one."""
     run_report_preparation(spark, args.landing, args.prepared, args.log, args.checkpoint, args.wait_seconds)
@@ -159,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=20, help="show this many rows")
 
     headcount = {"landing": FOLDER, "history": TABLE, "snapshot": TABLE, "timekeeping": INPUT, "calendar": INPUT}
+    add(check_reports, landing=FOLDER, table=TABLE)
     command = add_dated(weekly_load, **headcount)
     command.add_argument("--replace-redelivered", action="store_true", help="a file replaces the rows of its name")
     command = add(backfill, history=INPUT, timekeeping=INPUT, calendar=INPUT, snapshots=TABLE)
@@ -169,6 +204,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--leavers-since", default=PAST_ROUND_START, help="the first exit date that counts", **date)
     add(extracts, landing=FOLDER, table=TABLE)
     add(pay_reviews, landing=FOLDER, table=TABLE)
+    command = add(import_files, folder=FOLDER, schema=f"{SCHEMA}, and header where that differs", table=TABLE)
+    command.add_argument("--format", choices=["xlsx", "csv"], default="xlsx")
+    add(load_csv, folder=FOLDER, schema=SCHEMA, table=TABLE)
+    add(copy_table, source=INPUT, destination=TABLE)
+    command = add_dated(check_access, prefix="the start of the names of the sample tables")
+    command.add_argument("tables", nargs="+", metavar="TABLE", help="dated tables are read for --today only")
+    command.add_argument("--rows", type=int, default=10, help="copy this many rows of each")
 
     command = add(prepare_reports, landing=FOLDER, prepared=FOLDER, log=TABLE, checkpoint=FOLDER)
     command.add_argument(

@@ -61,11 +61,11 @@ def key_report(rows: DataFrame, key: str) -> KeyReport:
 def repeated_keys(rows: DataFrame, key: str, order: str = "row_no") -> DataFrame:
     """Non-null keys with several rows: ``row_count``, different ``versions``, first and last ``order``.
 
-    Versions compare every column but ``order``. Only rows of repeated keys are compared in full.
+    Versions compare every column but ``order``. Grouping by version first spreads a key with many rows.
     """
     first, last = f"first_{order}", f"last_{order}"
     return (
-        repeated_key_rows(rows, key)
+        rows.dropna(subset=[key])
         .groupBy(*(name for name in rows.columns if name != order))
         .agg(F.count("*").alias("_copies"), F.min(order).alias(first), F.max(order).alias(last))
         .groupBy(key)
@@ -75,6 +75,7 @@ def repeated_keys(rows: DataFrame, key: str, order: str = "row_no") -> DataFrame
             F.min(first).alias(first),
             F.max(last).alias(last),
         )
+        .where("row_count > 1")
     )
 
 

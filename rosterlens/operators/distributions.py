@@ -22,14 +22,16 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     Spark's ``percentile`` gathers a group's distinct values in one task. Here equal values are
     counted first, and each quartile is read off where the running count passes its position.
     """
-    counts = (
-        values.where("value IS NOT NULL")
-        .groupBy(*by, "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("mass", F.expr("n * value"))
-    )
+    return _describe_counts(_count_values(values, by), by)
+
+
+def _count_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.count("*").alias("n"))
+
+
+def _describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
-        running_totals(counts, ["n", "mass"], order=["value"], by=by)
+        running_totals(counts.withColumn("mass", F.expr("n * value")), ["n", "mass"], order=["value"], by=by)
         .groupBy(*by)
         .agg(
             F.sum("n").alias("n"),
@@ -60,19 +62,18 @@ def fixed_histogram(values: DataFrame, series: str, bins: int = 10) -> DataFrame
         if lowest == highest:
             lowest, highest = lowest - 0.5, highest + 0.5
         layouts.append((name, lowest, highest - lowest, bins))
-    return _count_bins(values, series, layouts)
+    return _count_bins(values.withColumn("n", F.lit(1)), series, layouts)
 
 
 def auto_histogram(values: DataFrame, series: str) -> DataFrame:
     """Counts in equal bins whose number :func:`auto_bin_count` chooses, for each of a few named series."""
-    values = materialize(values.where("value IS NOT NULL"))
+    counts = materialize(_count_values(values, [series]))
     layouts = []
-    for summary in describe(values, [series]).collect():
+    for summary in _describe_counts(counts, [series]).collect():
         span = summary.highest - summary.lowest
-        layouts.append(
-            (summary[series], summary.lowest, span, auto_bin_count(summary.n, span, summary.p75 - summary.p25))
-        )
-    return _count_bins(values, series, layouts)
+        bins = auto_bin_count(summary.n, span, summary.p75 - summary.p25)
+        layouts.append((summary[series], summary.lowest, span, bins))
+    return _count_bins(counts, series, layouts)
 
 
 def auto_bin_count(n: int, span: float, interquartile_range: float) -> int:
@@ -84,10 +85,11 @@ def auto_bin_count(n: int, span: float, interquartile_range: float) -> int:
 
 
 def _count_bins(values: DataFrame, series: str, layouts: Iterable[tuple[str, float, float, int]]) -> DataFrame:
-    """Every bin of every series with its edges and count. The last bin includes its upper edge."""
+    """Every bin of every series with its edges and the sum of ``n``. The last bin includes its upper edge."""
     layout = literal_table(values.sparkSession, layouts, f"{series} string, origin double, span double, bins int")
     bin_no = F.expr("int(least(bins - 1, floor(try_divide((value - origin) * bins, span)))) AS bin_no")
-    counts = values.join(F.broadcast(layout), series).groupBy(series, bin_no).agg(F.count("*").alias("n"))
+    # The layout has one row per series.
+    counts = values.join(F.broadcast(layout), series).groupBy(series, bin_no).agg(F.sum("n").alias("n"))
     return (
         layout.withColumn("bin_no", F.expr("explode(sequence(0, bins - 1))"))
         .join(counts, [series, "bin_no"], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlens.operators.positions import running_totals
 from rosterlens.operators.reshaping import to_long
 
-# These read the columns that with_shares adds.
+# These read the columns stayer_share and leaver_share.
 WOE = "if(stayer_share > 0 AND leaver_share > 0, ln(stayer_share / leaver_share), NULL)"
 INFORMATION_VALUE = f"(stayer_share - leaver_share) * {WOE}"
 JENSEN_SHANNON = """(
@@ -41,19 +41,26 @@ def with_shares(counts: DataFrame) -> DataFrame:
     )
 
 
-def woe_table(rows: DataFrame, features: Mapping[str, Column] | Sequence[str], outcome: str) -> DataFrame:
+def woe_table(
+    rows: DataFrame, features: Mapping[str, Column] | Sequence[str], outcome: str, smoothing: float = 0
+) -> DataFrame:
     """Counts, ``woe`` and ``iv`` per feature and occurring level.
 
     Rows with a null level are left out of that feature and its totals. A level that lacks leavers or
-    stayers has no finite evidence, and gets nulls.
+    stayers has no finite evidence and gets nulls, unless ``smoothing`` adds that many of both to every level.
     """
-    counts = level_counts(rows, features, outcome).where("level IS NOT NULL")
-    totals = counts.groupBy("feature").agg(
-        F.sum("employees").alias("employees_total"), F.sum("leavers").alias("leavers_total")
+    counts = (
+        level_counts(rows, features, outcome)
+        .where("level IS NOT NULL")
+        .withColumns({"stayed": F.expr("employees - leavers") + smoothing, "left": F.col("leavers") + smoothing})
     )
+    totals = counts.groupBy("feature").agg(F.sum("stayed").alias("all_stayed"), F.sum("left").alias("all_left"))
+    shares = {"stayer_share": F.try_divide("stayed", "all_stayed"), "leaver_share": F.try_divide("left", "all_left")}
     # There is one row of totals per feature.
-    return with_shares(counts.join(F.broadcast(totals), "feature")).selectExpr(
-        "feature", "level", "employees", "leavers", f"{WOE} AS woe", f"{INFORMATION_VALUE} AS iv"
+    return (
+        counts.join(F.broadcast(totals), "feature")
+        .withColumns(shares)
+        .selectExpr("feature", "level", "employees", "leavers", f"{WOE} AS woe", f"{INFORMATION_VALUE} AS iv")
     )
 
 

@@ -1,16 +1,20 @@
-"""Joins that stay balanced when a few keys, such as a courtesy card or an agency id, hold many rows."""
+"""Joins that stay balanced when a few keys, such as a courtesy card or an agency id, hold many rows.
 
-import math
-from collections.abc import Sequence
+The rows of a hot key are dealt out over several salts, and its partners on the other side are repeated
+for each salt. The result is always that of a plain join.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlens.functions.text import recode
-from rosterlens.operators.sketches import SMALLEST_SHARE, frequent_values
 
-# A key with fewer rows is never worth spreading.
+# A key that brings a task more rows than this, read or produced, is spread.
 HOT_KEY_ROWS = 20_000
+# Only the heaviest keys are spread. Any other has less than one part in this many of the work.
+MOST_HOT_KEYS = 1_000
 # The share of the key column that is looked at to spot hot keys. It steers placement only, not results.
 PROBED_SHARE = 0.02
 
@@ -23,39 +27,48 @@ def salted_join(
     also_on: Sequence[str] = (),
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join on ``key`` and ``also_on`` that spreads hot keys of ``rows`` over many tasks.
+    """Join ``rows``, in which any key or null may be hot, to a side that has few rows per key.
 
-    A probe of the key column finds the keys, null included, that would overfill a shuffle partition.
-    Their rows are dealt out by a hash of the whole row, and only their partners in ``other`` are
-    repeated. The result is that of a plain join. If ``rows`` is costly to compute, name the stored
-    table that its keys come from as ``measured_on``. Exact copies of a row stay together; count or
-    drop them first.
+    The join is on ``key`` and ``also_on``. If ``rows`` is costly to compute, name the stored table that
+    its keys come from as ``measured_on``.
     """
-    if how not in ("inner", "left", "semi"):
-        raise ValueError(f"a salted join is inner, left or semi, not {how}")
-    spread = _hot_key_spread(rows if measured_on is None else measured_on, key)
-    if not spread:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a salted join is inner, left, semi or anti, not {how}")
+    probe = (rows if measured_on is None else measured_on).select(key).sample(PROBED_SHARE, seed=0)
+    hot = _hot_keys(probe.groupBy(key).agg((F.count("*") / PROBED_SHARE).alias("_work")))
+    if not hot:
         return rows.join(other, [key, *also_on], how)
 
-    ways_for_null = spread.pop(None, 1)
-    ways = F.when(F.col(key).isNull(), ways_for_null)
-    if spread:
-        ways = ways.when(F.col(key).isin(list(spread)), recode(key, spread))
-    ways = ways.otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
-    repeated = other.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt, repeated = _salted(rows, other.dropna(subset=[key]), key, {row[key]: row["_salts"] for row in hot}, "_salt")
     return dealt.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
-def _hot_key_spread(rows: DataFrame, key: str) -> dict:
-    """For each hot key, the number of pieces that brings it down to a quarter of a mean partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(key).sample(PROBED_SHARE, seed=0)
-    return {
-        value: math.ceil(4 * partitions * count / total)
-        for value, count, total in frequent_values(probe, key, max(0.5 / partitions, SMALLEST_SHARE)).collect()
-        if count >= HOT_KEY_ROWS * PROBED_SHARE
-    }
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of two stored tables that may both have many rows per key.
+
+    Two moderate groups can make a vast number of pairs, which adaptive execution does not foresee. So
+    keys are weighed by the rows that they read and produce, and a heavy key's larger side is dealt out.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a many-to-many join is inner or left, not {how}")
+    right = right.dropna(subset=[key])
+    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    hot = _hot_keys(
+        sides.groupBy(key)
+        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+        .withColumn("_work", F.expr("(_left + 1D) * (_right + 1D)"))
+    )
+    if not hot:
+        return left.join(right, key, how)
+
+    hot_left = {row[key]: row["_salts"] for row in hot if row["_left"] >= row["_right"]}
+    hot_right = {row[key]: row["_salts"] for row in hot if row["_left"] < row["_right"]}
+    left, right = _salted(left, right, key, hot_left, "_left_salt")
+    right, left = _salted(right, left, key, hot_right, "_right_salt")
+    joined = left.join(right.withColumn("_is_match", F.lit(True)), [key, "_left_salt", "_right_salt"], how)
+    # A repeated left row is known to have partners, though perhaps not under each of its salts.
+    is_wanted = F.col("_is_match") | (_salt_count(key, hot_right) == 1)
+    return joined.where(is_wanted).drop("_left_salt", "_right_salt", "_is_match")
 
 
 def join_with_suffixes(
@@ -67,4 +80,28 @@ def join_with_suffixes(
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes)
     )
-    return salted_join(left, right, key)
+    return many_to_many_join(left, right, key)
+
+
+def _hot_keys(weighed: DataFrame) -> list[Row]:
+    """The keys with the most ``_work``, each with its number of ``_salts``: at most four per partition."""
+    partitions = int(weighed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("_work") / HOT_KEY_ROWS), F.lit(4 * partitions))
+    return weighed.withColumn("_salts", salts).where("_salts > 1").orderBy(F.desc("_work")).take(MOST_HOT_KEYS)
+
+
+def _salted(rows: DataFrame, partners: DataFrame, key: str, salts: Mapping, name: str) -> tuple[DataFrame, DataFrame]:
+    """Give each of ``rows`` one of its key's salts, and repeat each of ``partners`` for all of them."""
+    count = _salt_count(key, salts)
+    # The partition parts exact copies of a row. Unlike a random salt, it is the same when a task is retried.
+    draw = F.hash(F.spark_partition_id(), *rows.columns)
+    return (
+        rows.withColumn(name, F.pmod(draw, count)),
+        partners.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1))),
+    )
+
+
+def _salt_count(key: str, salts: Mapping) -> Column:
+    named = {value: count for value, count in salts.items() if value is not None}
+    count = F.when(F.isnull(key), salts.get(None, 1)).when(F.col(key).isin(list(named)), recode(key, named))
+    return count.otherwise(1)

@@ -5,8 +5,9 @@ This is the problem of Navas-Palencia, "Optimal binning: mathematical programmin
 merges neighbouring pre-bins, for each feature in a task of its own.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,15 +21,39 @@ from rosterlens.workspace import materialize
 NULL_BIN = -1
 # Information values closer than this count as equal, so that rounding does not break a tie.
 TIE_TOLERANCE = 1e-13
-
-
-def numeric_bins(rows: DataFrame, features: Sequence[str], outcome: str, prebins: int = 20) -> DataFrame:
+# The ways in which leaver rates may run from bin to bin: stretches that rise (1) or fall (-1), in order.
+TRENDS = {
+    "rising": [(1,)],
+    "falling": [(-1,)],
+    "monotone": [(1,), (-1,)],
+    "peak": [(1, -1)],
+    "valley": [(-1, 1)],
+    "turning": [(1, -1), (-1, 1)],
+}
+
+_COUNT_COLUMNS = "employees bigint, leavers bigint, employees_total bigint, leavers_total bigint"
+_BIN_MEASURES = (
+    "employees",
+    "leavers",
+    "leavers / employees AS leaver_rate",
+    f"{WOE} AS woe",
+    f"{INFORMATION_VALUE} AS iv",
+    f"if({WOE} IS NULL, NULL, {JENSEN_SHANNON}) AS js",
+)
+
+
+def numeric_bins(
+    rows: DataFrame, features: Sequence[str], outcome: str, prebins: int = 20, trend: str = "monotone"
+) -> DataFrame:
     """The best ``[lower_edge, upper_edge)`` bins of each numeric feature, with counts and evidence.
 
     Candidate cuts are the exact ``prebins``-quantiles. Every bin must hold both classes, and leaver
-    rates must strictly rise or strictly fall; a single bin is always allowed. Ties prefer fewer cuts,
-    then lower ones. Outer edges are null, and null values form bin -1, outside these rules.
+    rates must strictly follow the ``trend``, one of ``TRENDS``. A peak or valley may lie at either end,
+    and a single bin is always allowed. Ties prefer fewer cuts, then lower ones. Outer edges are null,
+    and null values form bin -1, outside these rules.
     """
+    if trend not in TRENDS:
+        raise ValueError(f"the trend is one of {', '.join(TRENDS)}, not {trend!r}")
     counts = level_counts(rows, features, outcome, level_type="double").withColumn("is_null", F.isnull("level"))
     ordered = running_totals(counts, ["employees"], order=["level"], by=["feature", "is_null"])
     # Cut j is the value at position ceil(j * n / prebins), so this counts the cuts at or below a value.
@@ -38,23 +63,11 @@ def numeric_bins(rows: DataFrame, features: Sequence[str], outcome: str, prebins
         .agg(F.min("level").alias("lowest"), F.sum("employees").alias("employees"), F.sum("leavers").alias("leavers"))
         .groupBy("feature")
         .applyInPandas(
-            _merge_numeric,
-            "feature string, bin_no int, lower_edge double, upper_edge double, "
-            "employees bigint, leavers bigint, employees_total bigint, leavers_total bigint",
+            lambda feature: _merge_numeric(feature, TRENDS[trend]),
+            f"feature string, bin_no int, lower_edge double, upper_edge double, {_COUNT_COLUMNS}",
         )
     )
-    return with_shares(bins).selectExpr(
-        "feature",
-        "bin_no",
-        "lower_edge",
-        "upper_edge",
-        "employees",
-        "leavers",
-        "leavers / employees AS leaver_rate",
-        f"{WOE} AS woe",
-        f"{INFORMATION_VALUE} AS iv",
-        f"if({WOE} IS NULL, NULL, {JENSEN_SHANNON}) AS js",
-    )
+    return with_shares(bins).selectExpr("feature", "bin_no", "lower_edge", "upper_edge", *_BIN_MEASURES)
 
 
 def categorical_bins(
@@ -69,25 +82,41 @@ def categorical_bins(
     Levels of equal rate stay together, so a task sees one row per distinct rate and never the levels.
     Different rates need different counts, which keeps them few even for free text.
     """
+    levels = materialize(_rated_levels(rows, features, outcome))
+    ranges = _rate_ranges(levels, max_bins).selectExpr(
+        "feature", "bin_no", "lowest_rate", "highest_rate", f"{WOE} AS bin_woe"
+    )
+    # A feature has at most max_bins + 1 ranges.
+    return (
+        levels.join(F.broadcast(ranges), "feature")
+        .where(f"if(level IS NULL, bin_no = {NULL_BIN}, rate >= lowest_rate AND rate <= highest_rate)")
+        .select("feature", "level", "employees", "leavers", "bin_no", "bin_woe")
+    )
+
+
+def categorical_bin_table(
+    rows: DataFrame, features: Mapping[str, Column] | Sequence[str], outcome: str, max_bins: int = 20
+) -> DataFrame:
+    """The bins of :func:`categorical_bins`, a row each: the range of their levels' rates, counts and evidence."""
+    bins = _rate_ranges(_rated_levels(rows, features, outcome), max_bins)
+    return bins.selectExpr("feature", "bin_no", "lowest_rate", "highest_rate", *_BIN_MEASURES)
+
+
+def _rated_levels(rows: DataFrame, features: Mapping[str, Column] | Sequence[str], outcome: str) -> DataFrame:
     rate = F.expr("if(level IS NULL, NULL, leavers / employees)")
-    levels = materialize(level_counts(rows, features, outcome).withColumn("rate", rate))
-    bins = (
+    return level_counts(rows, features, outcome).withColumn("rate", rate)
+
+
+def _rate_ranges(levels: DataFrame, max_bins: int) -> DataFrame:
+    return with_shares(
         levels.groupBy("feature", "rate")
         .agg(F.sum("employees").alias("employees"), F.sum("leavers").alias("leavers"))
         .groupBy("feature")
         .applyInPandas(
             lambda rates: _merge_categorical(rates, max_bins),
-            "feature string, bin_no int, lowest_rate double, highest_rate double, "
-            "employees bigint, leavers bigint, employees_total bigint, leavers_total bigint",
+            f"feature string, bin_no int, lowest_rate double, highest_rate double, {_COUNT_COLUMNS}",
         )
     )
-    ranges = with_shares(bins).selectExpr("feature", "bin_no", "lowest_rate", "highest_rate", f"{WOE} AS bin_woe")
-    # A feature has at most max_bins + 1 ranges.
-    return (
-        levels.join(F.broadcast(ranges), "feature")
-        .where(f"if(level IS NULL, bin_no = {NULL_BIN}, rate >= lowest_rate AND rate <= highest_rate)")
-        .select("feature", "level", "employees", "leavers", "bin_no", "bin_woe")
-    )
 
 
 class Prebins:
@@ -124,11 +153,11 @@ def _preferred(divisions: Sequence[Division]) -> Division:
     return min(equals, key=lambda division: (len(division[1]), division[1]))
 
 
-def best_monotone_bounds(prebins: Prebins) -> tuple[int, ...]:
-    """The best division whose leaver rates strictly rise or strictly fall.
+def best_shaped_bounds(prebins: Prebins, shapes: Sequence[tuple[int, ...]]) -> tuple[int, ...]:
+    """The best division whose leaver rates strictly follow one of the shapes of a trend.
 
-    Whether a bin may follow depends only on the bin before it, so the best division is kept for
-    every possible last bin.
+    Whether a bin may follow depends only on the bin before it and on the stretch reached, so the best
+    division is kept for every possible last bin and stretch.
     """
 
     def rate_change(before: tuple[int, int], after: tuple[int, int]) -> int:
@@ -136,19 +165,21 @@ def best_monotone_bounds(prebins: Prebins) -> tuple[int, ...]:
         return leavers * employees_before - leavers_before * employees
 
     complete = [(-np.inf, (0, prebins.count))]
-    for direction in (1, -1):
-        ending_at: list[list[Division]] = [[(0.0, (0,))]] + [[] for _ in range(prebins.count)]
-        for end in range(1, prebins.count + 1):
-            for start in range(end):
-                gain = float(prebins.information(start, end))
+    for shape in shapes:
+        ending_at: dict[tuple[int, int], list[Division]] = defaultdict(list, {(0, 0): [(0.0, (0,))]})
+        for start, end in combinations(range(prebins.count + 1), 2):
+            gain = float(prebins.information(start, end))
+            for stretch, direction in enumerate(shape):
                 extended = [
                     (value + gain, (*bounds, end))
-                    for value, bounds in ending_at[start]
+                    for reached in range(stretch + 1)
+                    for value, bounds in ending_at[start, reached]
                     if start == 0 or direction * rate_change(bounds[-2:], (start, end)) > 0
                 ]
                 if extended and gain > -np.inf:
-                    ending_at[end].append(_preferred(extended))
-        complete += ending_at[-1]
+                    ending_at[end, stretch].append(_preferred(extended))
+        for stretch in range(len(shape)):
+            complete += ending_at[prebins.count, stretch]
     return _preferred(complete)[1]
 
 
@@ -169,11 +200,11 @@ def best_sized_bounds(prebins: Prebins, max_bins: int) -> tuple[int, ...]:
     return bounds_from[0]
 
 
-def _merge_numeric(feature: pd.DataFrame) -> pd.DataFrame:
+def _merge_numeric(feature: pd.DataFrame, shapes: Sequence[tuple[int, ...]]) -> pd.DataFrame:
     ordered = feature[feature.prebin != NULL_BIN].sort_values("prebin")
     prebins = Prebins(ordered, feature)
     edges = [None, *ordered.lowest.iloc[1:], None]
-    spans = pairwise(best_monotone_bounds(prebins)) if prebins.count else []
+    spans = pairwise(best_shaped_bounds(prebins, shapes)) if prebins.count else []
     bins = [(edges[start], edges[end], *prebins.counts(start, end)) for start, end in spans]
     return _bin_frame(bins, ["lower_edge", "upper_edge"], feature, feature[feature.prebin == NULL_BIN])
 

@@ -6,11 +6,12 @@ lies in the slices before it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterlens.functions.text import recode
 from rosterlens.workspace import materialize
 
 # The most keys that one task sorts when looking for a position.
@@ -68,7 +69,7 @@ def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return rows.withColumns({"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()})
 
 
-def _sum_over(amount: str, window: Window) -> Column:
+def _sum_over(amount: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(window), F.lit(0))
 
 
@@ -77,63 +78,76 @@ def sort_key(*parts: Column) -> Column:
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
-def keys_at(rows: DataFrame, key: Column, positions: Sequence[int], row_count: int) -> list[Column]:
+def keys_at(
+    rows: DataFrame, key: Column, positions: Sequence[int], row_count: int, pivots: Sequence[tuple] = ()
+) -> list[Column]:
     """The exact values of a :func:`sort_key` at 0-based positions of its order, as literals.
 
     Comparing a row's key with them places the row without moving it. The search is Floyd and Rivest's
-    selection: it scans and counts, and neither sorts nor shuffles more than a task's worth of keys.
+    selection: it scans and counts, and sorts only the few keys around each position. A caller who knows
+    how the keys are spread saves a scan by giving ascending ``pivots`` that likely enclose the positions.
     """
-    found = _find_keys(rows.select(key.alias("key")), set(positions), row_count)
+    found = _find_keys(rows.select(key.alias("key")), set(positions), row_count, pivots)
     return [_literal_key(found[position]) for position in positions]
 
 
-def _find_keys(keys: DataFrame, positions: set[int], key_count: int) -> dict[int, Row]:
+def _find_keys(keys: DataFrame, positions: set[int], key_count: int, pivots: Sequence[tuple] = ()) -> dict[int, tuple]:
     """Count the keys between pivots, and go on inside the segments that hold the positions."""
-    if not positions:
-        return {}
     if key_count <= KEYS_PER_TASK:
-        leading = _sorted_list(keys.orderBy("key").limit(max(positions) + 1))
-        return dict(zip(positions, leading.selectExpr(*(f"keys[{position}]" for position in positions)).first()))
+        return _sort_and_pick(keys.withColumn("segment", F.lit(0)), {0: 0}, positions)
 
     # Segment 2i holds the keys just below pivot i, and segment 2i + 1 those equal to it.
-    pivots, key = _pivots_around(keys, positions, key_count), F.col("key")
+    pivots, key = pivots or _pivots_around(keys, positions, key_count), F.col("key")
     segment = F.when(F.lit(False), None)
     for index, pivot in enumerate(map(_literal_key, pivots)):
         segment = segment.when(key <= pivot, 2 * index + (key == pivot).cast("int"))
     segmented = keys.withColumn("segment", segment.otherwise(2 * len(pivots)))
 
-    found, open_segments, before = {}, {}, 0
+    found, small, large, start = {}, {}, {}, 0
     for number, size in sorted(segmented.groupBy("segment").count().collect()):
-        inside = {position for position in positions if before <= position < before + size}
-        if number % 2:
-            found |= dict.fromkeys(inside, pivots[number // 2])
-        elif inside:
-            open_segments[number] = before, {position - before for position in inside}, size
-        before += size
+        if inside := {position for position in positions if start <= position < start + size}:
+            if number % 2:
+                found |= dict.fromkeys(inside, pivots[number // 2])
+            elif size <= KEYS_PER_TASK:
+                small[number] = start
+            else:
+                large[number] = start, {position - start for position in inside}, size
+        start += size
+
+    narrowed = _only_segments(segmented, [*small, *large])
+    if large:
+        narrowed = materialize(narrowed)
+    for number, (start, offsets, size) in large.items():
+        inner = _find_keys(narrowed.where(F.col("segment") == number).select("key"), offsets, size)
+        found |= {start + offset: value for offset, value in inner.items()}
+    return found | _sort_and_pick(narrowed, small, positions - found.keys())
 
+
+def _only_segments(segmented: DataFrame, numbers: list[int]) -> DataFrame:
     # As a filter this test would be pushed below the projection, computing the key once per pivot.
-    if_open = F.when(F.col("segment").isin(list(open_segments)), F.array(F.struct("segment", "key")))
-    narrowed = materialize(segmented.select(F.inline(if_open)))
-    for number, (before, offsets, size) in open_segments.items():
-        inner = _find_keys(narrowed.where(F.col("segment") == number).select("key"), offsets, size)
-        found |= {before + offset: value for offset, value in inner.items()}
-    return found
+    return segmented.select(F.inline(F.when(F.col("segment").isin(numbers), F.array(F.struct("segment", "key")))))
 
 
-def _pivots_around(keys: DataFrame, positions: set[int], key_count: int) -> list[Row]:
+def _sort_and_pick(segmented: DataFrame, starts: Mapping[int, int], positions: Collection[int]) -> dict[int, tuple]:
+    """The keys at positions inside segments that each fit a task, given the position at which each starts."""
+    if not positions:
+        return {}
+    offset = F.row_number().over(Window.partitionBy("segment").orderBy("key")) - 1
+    position = recode("segment", starts).cast("bigint") + offset
+    placed = segmented.where(F.col("segment").isin(list(starts))).select(position.alias("position"), "key")
+    return dict(placed.where(F.col("position").isin(list(positions))).collect())
+
+
+def _pivots_around(keys: DataFrame, positions: set[int], key_count: int) -> list[tuple]:
     """Ascending keys that very likely enclose each position. A miss costs another step, never exactness."""
     margin = 2 / math.sqrt(PIVOT_CANDIDATES)
     shares = {min(max(position / key_count + side * margin, 0), 1) for position in positions for side in (-1, 1)}
-    candidates = _sorted_list(keys.sample(PIVOT_CANDIDATES / key_count))
+    candidates = keys.sample(PIVOT_CANDIDATES / key_count).agg(F.expr("sort_array(collect_list(key)) AS keys"))
     pivots = candidates.selectExpr(*(f"get(keys, int({share}D * (size(keys) - 1)))" for share in sorted(shares)))
     return [pivot for pivot in pivots.first() if pivot is not None]
 
 
-def _sorted_list(few_keys: DataFrame) -> DataFrame:
-    return few_keys.agg(F.expr("sort_array(collect_list(key)) AS keys"))
-
-
-def _literal_key(key: Row) -> Column:
+def _literal_key(key: tuple) -> Column:
     return sort_key(*map(F.lit, key))
 
 

@@ -1,14 +1,17 @@
 """Exact descriptions of a table's columns, for judging an extract before it is used."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FractionalType, NumericType, StructField
+from pyspark.sql.types import DataType, DateType, NumericType
 
 from rosterlens.functions.numbers import percent
 from rosterlens.operators.positions import number_rows
 from rosterlens.operators.reshaping import stack_tables, to_long
+from rosterlens.sources.tables import literal_table
 
 _COLUMN_AND_VALUE = ("column_name", "value")
 
@@ -16,38 +19,38 @@ _COLUMN_AND_VALUE = ("column_name", "value")
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: type, present, missing and distinct values, and the range of numbers and dates.
 
-    Numbers also get their mean and sample deviation. What does not apply to a type is null.
+    Numbers also get their mean and sample deviation. What does not apply to a type is null. Columns of
+    one type share an aggregation, so each is read once and no value is converted to text.
     """
-    summaries = rows.selectExpr(f"array({', '.join(map(_summary, rows.schema))}) AS columns").selectExpr("inline(columns)")
-    # Adding zero turns -0.0 into 0.0, which as text would otherwise be a value of its own.
-    values = {
-        field.name: F.col(field.name) + 0 if isinstance(field.dataType, FractionalType) else F.col(field.name)
-        for field in rows.schema
-    }
-    distinct = (
-        to_long(rows, values, _COLUMN_AND_VALUE, "string")
-        .distinct()
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        by_type[field.dataType].append(f"`{field.name}`")
+    measured = reduce(DataFrame.union, (_measure(rows, names, data_type) for data_type, names in by_type.items()))
+    columns = literal_table(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
+    return columns.join(measured, "column_name", "left").fillna(0, ["present", "missing", "distinct_values"])
+
+
+def _measure(rows: DataFrame, columns: list[str], data_type: DataType) -> DataFrame:
+    """The statistics of columns of one type, with the same fields whatever that type is."""
+    number_measures = {"min_value": F.min, "max_value": F.max, "mean": F.avg, "stddev": F.stddev}
+    date_measures = {"min_date": F.min, "max_date": F.max}
+    measures = [
+        (measure("value") if isinstance(data_type, family) else F.lit(None)).cast(result_type).alias(name)
+        for family, result_type, named in ((NumericType, "double", number_measures), (DateType, "date", date_measures))
+        for name, measure in named.items()
+    ]
+    return (
+        rows.unpivot([], columns, *_COLUMN_AND_VALUE)
         .groupBy("column_name")
-        .agg(F.count("value").alias("distinct_values"))
-    )
-    return summaries.join(distinct, "column_name", "left").selectExpr(
-        "column_name", "data_type", "present", "missing", "coalesce(distinct_values, 0) AS distinct_values",
-        "min_value", "max_value", "mean", "stddev", "min_date", "max_date",
+        .agg(
+            F.count("value").alias("present"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.count_distinct("value").alias("distinct_values"),
+            *measures,
+        )
     )
 
 
-def _summary(field: StructField) -> str:
-    """The SQL for one column's statistics, with the same fields whatever its type."""
-    value = f"`{field.name}`"
-    number = f"CAST({value if isinstance(field.dataType, NumericType) else 'NULL'} AS double)"
-    date = f"CAST({value if isinstance(field.dataType, DateType) else 'NULL'} AS date)"
-    return f"""struct(
-        {field.name!r} AS column_name, '{field.dataType.simpleString()}' AS data_type,
-        count({value}) AS present, count(*) - count({value}) AS missing,
-        min({number}) AS min_value, max({number}) AS max_value, avg({number}) AS mean, stddev({number}) AS stddev,
-        min({date}) AS min_date, max({date}) AS max_date)"""
-
-
 def unique_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct values, as text, of every column of the named tables; ``place`` sorts them, null last."""
     values = {name: to_long(rows, rows.columns, _COLUMN_AND_VALUE, "string") for name, rows in tables.items()}

@@ -21,8 +21,7 @@ def to_long(
     """
     if not isinstance(values, Mapping):
         values = {name: F.col(name) for name in values}
-    pairs = [part for name, value in values.items() for part in (F.lit(name), value.cast(value_type))]
-    return rows.select(F.stack(F.lit(len(values)), *pairs).alias(*names), *keep)
+    return rows.unpivot(list(keep), [value.cast(value_type).alias(name) for name, value in values.items()], *names)
 
 
 def stack_tables(tables: Mapping[str, DataFrame], name: str) -> DataFrame:

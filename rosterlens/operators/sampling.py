@@ -4,6 +4,7 @@ A row's draw is a hash of the seed and its key, so results depend on neither row
 partitioning, and a retried task draws the same rows.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +43,10 @@ def nested_split(
 def _among_first(rows: DataFrame, draw: Column, size: int, row_count: int) -> Column:
     if size >= row_count:
         return F.lit(True)
-    (first_left_out,) = keys_at(rows, draw, [size], row_count)
+    # Digests are uniform, so the one sought lies within six standard deviations of its share of their range.
+    shares = (size / row_count + side * 3 / math.sqrt(row_count) for side in (-1, 1))
+    pivots = [(f"{int(share * 16**32):032x}", None) for share in shares if 0 < share < 1]
+    (first_left_out,) = keys_at(rows, draw, [size], row_count, pivots)
     return draw < first_left_out
 
 

@@ -15,35 +15,54 @@ SMALLEST_SHARE = 0.001
 QUANTILE_ACCURACY = 10_000
 # The number of places at which a run of equal scores can be divided.
 TIE_STEPS = 1_000
+# The sketches of a large table's tasks are merged in this many groups first, so no task receives them all.
+MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
 
 
 def approx_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: exact ``row_count`` and ``missing``, and ``approx_distinct`` values."""
 
-    def describe(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # Hashing gives the sketch one input type, and keeps it from ignoring the empty string.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        return F.struct(F.count(name).alias("present"), F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("values"))
+
+    def describe(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("missing"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)).alias("approx_distinct"),
+            F.zeroifnull(F.sum("_rows")).alias("row_count"),
+            F.zeroifnull(F.sum(F.col("_rows") - F.col(name)["present"])).alias("missing"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["values"])).alias("approx_distinct"),
         )
 
-    return rows.agg(F.array(*map(describe, rows.columns)).alias("columns")).select(F.inline("columns"))
+    return (
+        rows.groupBy(_merge_group())
+        .agg(F.count("*").alias("_rows"), *(sketch(name).alias(name) for name in rows.columns))
+        .agg(F.array(*map(describe, rows.columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values, null included, that fill about ``min_share`` of the rows or more.
+    """The non-null values that fill about ``min_share`` of the rows with a value, or more.
 
     Gives ``approx_count`` and the exact ``total_rows``, on at most ``2 / min_share`` rows.
     """
     if not SMALLEST_SHARE <= min_share <= 1:
         raise ValueError(f"min_share must lie between {SMALLEST_SHARE} and 1")
-    leaders = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(2 / min_share)), F.lit(TRACKED_VALUES))
     return (
-        rows.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias(column, "approx_count"), "total_rows")
+        rows.dropna(subset=[column])
+        .groupBy(_merge_group())
+        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {TRACKED_VALUES}) AS sketch"), F.expr("count(*) AS rows"))
+        # Without a group, no rows would still give a sketch, and one of no type cannot be read.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"), F.expr("sum(rows) AS total_rows"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total_rows")
+        .toDF(column, "approx_count", "total_rows")
         .where(F.col("approx_count") >= F.col("total_rows") * min_share)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.functions.bands import Bands
 from rosterlens.operators.distributions import auto_histogram
 from rosterlens.operators.estimates import bootstrap_rates
-from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
+from rosterlens.operators.optimal_bins import categorical_bin_table, categorical_bins, numeric_bins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.operators.sketches import approx_cuts
 from rosterlens.plans import EXPORT_DATE
@@ -40,11 +40,21 @@ def optimal_bins_numeric(spark: SparkSession, data_dir: str, today: dt.date = EX
     return numeric_bins(_staff(spark, data_dir, today), study.NUMERIC_ATTRIBUTES, "terminated")
 
 
+def optimal_bins_turning(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
+    """The best cut points when attrition may turn once, as when both the young and the old leave more."""
+    return numeric_bins(_staff(spark, data_dir, today), study.NUMERIC_ATTRIBUTES, "terminated", trend="turning")
+
+
 def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of six staff attributes, grouped into bins of similar attrition."""
     return categorical_bins(_staff(spark, data_dir), study.CATEGORICAL_ATTRIBUTES, "terminated")
 
 
+def optimal_bins_categorical_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, attrition and evidence of each bin that the levels of six staff attributes are grouped into."""
+    return categorical_bin_table(_staff(spark, data_dir), study.CATEGORICAL_ATTRIBUTES, "terminated")
+
+
 def optimal_bins_quality(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """The measures of ``binning_quality`` for the optimal bins, to judge whether the agreed bands still serve."""
     return study.optimal_separation(_staff(spark, data_dir, today))

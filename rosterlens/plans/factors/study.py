@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import Bands
 from rosterlens.operators.evidence import level_counts, separation, woe_table
-from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
+from rosterlens.operators.optimal_bins import categorical_bin_table, numeric_bins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.plans.staff.records import clean_staff, with_service
 from rosterlens.sources.tables import literal_table
@@ -44,9 +44,9 @@ def attribute_levels(
     return levels
 
 
-def attribute_evidence(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS) -> DataFrame:
-    """Weight of evidence for leaving, per attribute and level."""
-    return woe_table(staff, attribute_levels(bands), "terminated")
+def attribute_evidence(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS, smoothing: float = 0) -> DataFrame:
+    """Weight of evidence for leaving, per attribute and level. ``smoothing`` gives rare levels a value too."""
+    return woe_table(staff, attribute_levels(bands), "terminated", smoothing)
 
 
 def attribute_separation(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS) -> DataFrame:
@@ -58,13 +58,9 @@ def optimal_separation(staff: DataFrame) -> DataFrame:
     """How well the optimal bins of each attribute, the null bin included, separate leavers from stayers."""
     staff = materialize(staff.select("terminated", *NUMERIC_ATTRIBUTES, *CATEGORICAL_ATTRIBUTES))
     numeric = numeric_bins(staff, NUMERIC_ATTRIBUTES, "terminated")
-    categorical = categorical_bins(staff, CATEGORICAL_ATTRIBUTES, "terminated")
-    bins = (
-        numeric.unionByName(categorical, allowMissingColumns=True)
-        .groupBy("feature", F.col("bin_no").alias("level"))
-        .agg(F.sum("employees").alias("employees"), F.sum("leavers").alias("leavers"))
-    )
-    return separation(bins)
+    categorical = categorical_bin_table(staff, CATEGORICAL_ATTRIBUTES, "terminated")
+    bins = numeric.unionByName(categorical, allowMissingColumns=True).withColumnRenamed("bin_no", "level")
+    return separation(materialize(bins))
 
 
 def band_table(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BANDS) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.operators.joins import salted_join
 from rosterlens.plans.headcount.report_files import history_schema, judge_reports, parse_reports
 from rosterlens.sources.folders import PROCESSED, REJECTED, file_away
 from rosterlens.sources.storage import StoredFile
@@ -52,9 +53,9 @@ def append_reports(spark: SparkSession, files: Sequence[StoredFile], history: st
     append_table(verdicts.where("logged_at IS NULL").drop("logged_at"), log)
 
     rows = _history_rows(records, verdicts)
-    begun = verdicts.where("status = 'ok' AND logged_at IS NOT NULL")
+    begun = verdicts.where("status = 'ok' AND logged_at IS NOT NULL").select("src_file_nm", "rec_cre_tms")
     if spark.catalog.tableExists(history) and not begun.isEmpty():
-        loaded = spark.table(history).join(begun, ["src_file_nm", "rec_cre_tms"], "semi")
+        loaded = salted_join(spark.table(history), begun, "src_file_nm", "semi", also_on=["rec_cre_tms"])
         rows = rows.exceptAll(loaded.select(*rows.columns))
     add_to_history(rows, history)
     return verdicts.drop("logged_at")
@@ -72,11 +73,12 @@ def merge_reports(spark: SparkSession, files: Sequence[StoredFile], history: str
     if not spark.catalog.tableExists(history):
         add_to_history(incoming.limit(0), history)
 
-    stored, accepted = spark.table(history), verdicts.where("status = 'ok'")
+    stored, accepted = spark.table(history), verdicts.where("status = 'ok'").select("src_file_nm")
     outgoing = materialize(stored.select("src_file_nm", REPORT_DATE).distinct().join(accepted, "src_file_nm", "semi"))
+    # The calendar bounds the number of dates.
     dates = [date for (date,) in outgoing.select(REPORT_DATE).union(incoming.select(REPORT_DATE)).distinct().collect()]
     touched = F.col(REPORT_DATE).isin([date for date in dates if date]) | (F.isnull(REPORT_DATE) & (None in dates))
-    kept = stored.where(touched).join(accepted, "src_file_nm", "anti")
+    kept = salted_join(stored.where(touched), accepted, "src_file_nm", "anti")
     swap_date_partitions(kept.unionByName(incoming), history, REPORT_DATE, dates)
 
     known = outgoing.selectExpr("src_file_nm", "'replaced' AS action").distinct()
@@ -104,4 +106,4 @@ def contents_by_file(history: DataFrame, merged: DataFrame) -> DataFrame:
 
 def _history_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     stamps = verdicts.where("status = 'ok'").select("src_file_nm", "rec_cre_tms")
-    return records.where("record_no IS NOT NULL").join(stamps, "src_file_nm").select(*history_schema().names)
+    return salted_join(records.where("record_no IS NOT NULL"), stamps, "src_file_nm").select(*history_schema().names)

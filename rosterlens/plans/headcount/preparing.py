@@ -21,8 +21,9 @@ def prepare_reports(spark: SparkSession, files: Sequence[StoredFile], folder: st
     Reports are read once to be judged and once to be copied, which spares shuffling their records.
     """
     outcomes = materialize(_judge(_kept_cells(spark, files)))
-    sound = {row.src_file_nm for row in outcomes.where("reason IS NULL").select("src_file_nm").collect()}
-    write_files(_as_csv(_kept_cells(spark, [file for file in files if file.file_name in sound])), folder)
+    # These are some of the names that the caller has listed.
+    refused = {name for (name,) in outcomes.where("reason IS NOT NULL").select("src_file_nm").collect()}
+    write_files(_as_csv(_kept_cells(spark, [file for file in files if file.file_name not in refused])), folder)
     return outcomes
 
 
@@ -42,17 +43,18 @@ def _kept_cells(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
 def _judge(blocks: DataFrame) -> DataFrame:
     reason = F.coalesce(
         "header_fault",
-        F.expr("if(size(array_distinct(columns)) < size(columns), 'two columns have the same name', NULL)"),
+        F.when(F.expr("size(array_distinct(columns)) < size(columns)"), "two columns have the same name"),
         "error",
-        F.expr(
-            "if(exists(records, cells -> size(cells) != size(header)), 'a record differs in width from the header', NULL)"
-        ),
+        F.when(F.expr("exists(records, cells -> size(cells) != size(header))"), "a record has the wrong width"),
     )
-    return blocks.groupBy(F.col("file_name").alias("src_file_nm"), F.array_join("columns", ",").alias("header")).agg(
+    findings = blocks.groupBy("file_name", F.array_join("columns", ",").alias("header")).agg(
         F.expr("sum(size(records)) AS record_count"),
         F.expr("sum(size(filter(flatten(kept), cell -> cell IS NULL))) AS missing_cells"),
         F.min(reason).alias("reason"),
     )
+    # A refused report's header is not kept: under a short banner, that line is somebody's record.
+    details = (f"if(reason IS NULL, {name}, NULL) AS {name}" for name in ("header", "record_count", "missing_cells"))
+    return findings.selectExpr("file_name AS src_file_nm", *details, "reason")
 
 
 def _as_csv(blocks: DataFrame) -> DataFrame:

@@ -3,21 +3,23 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterlens.operators.positions import number_rows
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.headcount import history, snapshot, summaries
-from rosterlens.plans.headcount.report_files import history_schema, judge_reports, parse_reports, waiting_reports
+from rosterlens.plans.headcount.report_files import (
+    history_schema,
+    judge_reports,
+    manifest,
+    parse_reports,
+    waiting_reports,
+)
 from rosterlens.plans.headcount.talent import build_talent_metrics
 from rosterlens.plans.headcount.weekly import restore_tables, run_weekly_load
 from rosterlens.sources.copies import copy_table
 from rosterlens.sources.csv_files import load_csv, write_csv
-from rosterlens.sources.folders import file_table
-from rosterlens.sources.landing import restore_folder
-from rosterlens.sources.storage import list_files
+from rosterlens.sources.landing import landed_listing, restore_folder
 from rosterlens.sources.tables import append_table, read_table, read_tables, replace_table, table_path
-from rosterlens.workspace import Workspace
+from rosterlens.workspace import Workspace, materialize
 
 SNAPSHOT_INPUTS = ("headcount", "timekeeping", "fiscal_calendar")
 
@@ -52,11 +54,7 @@ def talent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files directly in the headcount landing folder, with their sizes, numbered in name order."""
-    landing = _landing(spark, data_dir, Workspace(spark, "headcount"))
-    listing = file_table(spark, list_files(spark, landing)).select(
-        "file_name", "size_bytes", F.col("file_name").endswith(".csv").alias("is_csv")
-    )
-    return number_rows(listing, "place", order=["file_name"])
+    return manifest(materialize(landed_listing(spark, data_dir, "headcount")))
 
 
 def headcount_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

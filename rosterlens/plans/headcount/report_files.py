@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from rosterlens.functions.parsing import null_if_missing, parse_as
 from rosterlens.functions.text import column_name, recode
+from rosterlens.operators.positions import number_rows
 from rosterlens.sources.csv_blocks import read_csv_blocks
 from rosterlens.sources.headers import cell_positions
 from rosterlens.sources.schemas import parse_schema
@@ -37,6 +38,12 @@ def waiting_reports(spark: SparkSession, landing: str) -> list[StoredFile]:
     return list_files(spark, landing, ".csv")
 
 
+def manifest(files: DataFrame) -> DataFrame:
+    """A listing's ``file_name`` and ``size_bytes``, whether each file is a report, and its ``place`` by name."""
+    listed = files.select("file_name", "size_bytes", F.col("file_name").endswith(".csv").alias("is_csv"))
+    return number_rows(listed, "place", order=["file_name"])
+
+
 def report_blocks(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
     """The CSV blocks of reports, with their headers examined.
 

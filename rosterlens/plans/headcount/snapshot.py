@@ -107,7 +107,8 @@ def backfill_snapshots(
     """Store the snapshots of ``dates``, by default all, each as it stood on its date. Other weeks stay."""
     spark = history.sparkSession
     dates = report_dates(history) if dates is None else dates
-    rows = snapshots(history, timekeeping, calendar, dates)
+    # Otherwise every task would write a file into every week.
+    rows = snapshots(history, timekeeping, calendar, dates).hint("rebalance", REPORT_DATE)
     if spark.catalog.tableExists(table):
         swap_date_partitions(rows, table, REPORT_DATE, dates)
     else:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import in_trailing_days
 from rosterlens.operators.positions import number_rows
-from rosterlens.plans.loyalty.matching import AWARD_CODES, award_scans, awarded_baskets, card_links
+from rosterlens.plans.loyalty.matching import (
+    AWARD_CODES,
+    PURCHASE_COLUMNS,
+    award_scans,
+    awarded_baskets,
+    card_links,
+    for_each_holder,
+)
 from rosterlens.sources.tables import refresh_table
 
 # The export covers today and this many days before it.
@@ -47,20 +54,19 @@ def payroll_rows(
     a wallet that no employee holds appear once, without an employee.
     """
     recent = in_trailing_days("trans_dt", today, DAYS_BACK)
-    purchases = baskets.where(recent).selectExpr(
-        "pos_trans_id", "identity_id", "bskt_earn_pnt_qty", "concat(string(trans_dt), ' ', drvd_trans_tm) AS trans_date_time"
-    )
+    purchases = baskets.where(recent).select(*PURCHASE_COLUMNS, "drvd_trans_tm")
+    moment = F.expr("concat(string(trans_dt), ' ', drvd_trans_tm) AS trans_date_time")
     # Summing before the identity join leaves even the courtesy card at most one row per code and second.
     points = (
         awarded_baskets(purchases, award_scans(scans.where(recent), codes))
-        .groupBy("identity_id", "scan_cd", "trans_date_time")
+        .groupBy("identity_id", "scan_cd", moment)
         .agg(F.sum("points").alias("points"))
         .join(identities, "identity_id")
         .groupBy("cons_wallt_id", "hse_hld_wallt_id", "identity_num", "scan_cd", "trans_date_time")
         .agg(F.sum("points").alias("points"))
     )
     holders = card_links(employee_cards, identities, ["cons_wallt_id"]).drop("card_num")
-    return number_rows(points.join(holders, "cons_wallt_id", "left"), "row_id").selectExpr(*PAYROLL_LAYOUT)
+    return number_rows(for_each_holder(points, holders, "left"), "row_id").selectExpr(*PAYROLL_LAYOUT)
 
 
 def run_daily_export(

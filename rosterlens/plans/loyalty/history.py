@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from rosterlens.operators.joins import salted_join
 from rosterlens.plans.fiscal import YEAR_AND_PERIOD, with_fiscal
 from rosterlens.plans.loyalty.export import DAYS_BACK
-from rosterlens.plans.loyalty.matching import award_scans, award_sums, awarded_baskets, card_links, card_number
+from rosterlens.plans.loyalty.matching import (
+    PURCHASE_COLUMNS,
+    award_scans,
+    award_sums,
+    awarded_baskets,
+    card_links,
+    card_number,
+    for_each_holder,
+)
 from rosterlens.workspace import materialize
 
 # How far an award scan can be traced, from least to furthest.
@@ -19,29 +27,21 @@ NO_BASKET, NO_IDENTITY, NO_WALLET, NO_EMPLOYEE, MATCHED = range(len(OUTCOMES))
 def daily_control_totals(baskets: DataFrame, scans: DataFrame, identities: DataFrame, today: dt.date) -> DataFrame:
     """The awards, points and wallets per code that the export would have covered on each day up to today.
 
-    An award is in a day's export if the dates of both basket and scan are. A basket can be in eight
-    exports, so awards are summed into eight columns per identity and basket date, and only these sums
-    are spread over the days.
+    An award is in a day's export if the dates of both basket and scan are, so in up to eight consecutive
+    exports. Awards are summed per identity and run of days, and only these sums are spread over the days.
     """
-    purchases = baskets.where(F.col("trans_dt") <= today).select(
-        "pos_trans_id", "identity_id", "trans_dt", "bskt_earn_pnt_qty"
-    )
-    exports = ", ".join(
-        f"""struct({days} AS days_later,
-            sum(awards) FILTER (WHERE {days} - scan_lag BETWEEN 0 AND {DAYS_BACK}) AS awards,
-            sum(points) FILTER (WHERE {days} - scan_lag BETWEEN 0 AND {DAYS_BACK}) AS points)"""
-        for days in range(DAYS_BACK + 1)
-    )
+    so_far = F.col("trans_dt") <= today
+    first_run = F.greatest("trans_dt", "scan_dt")
+    last_run = F.least(F.date_add(F.least("trans_dt", "scan_dt"), DAYS_BACK), F.lit(today))
     return (
-        awarded_baskets(purchases, award_scans(scans.where(F.col("trans_dt") <= today), dated=True))
-        .withColumn("scan_lag", F.datediff("scan_dt", "trans_dt"))
-        .where(F.abs("scan_lag") <= DAYS_BACK)
-        .groupBy("identity_id", "scan_cd", "trans_dt")
-        .agg(F.expr(f"array({exports}) AS exports"))
+        awarded_baskets(baskets.where(so_far).select(*PURCHASE_COLUMNS), award_scans(scans.where(so_far), dated=True))
+        .withColumns({"first_run": first_run, "later_runs": F.datediff(last_run, first_run)})
+        .where("later_runs >= 0")
+        .groupBy("identity_id", "scan_cd", "first_run", "later_runs")
+        .agg(*award_sums())
         .join(identities, "identity_id")
-        .select("cons_wallt_id", "scan_cd", "trans_dt", F.inline("exports"))
-        .withColumn("run_date", F.date_add("trans_dt", "days_later"))
-        .where(F.isnotnull("awards") & (F.col("run_date") <= today))
+        .withColumn("days_later", F.expr("explode(sequence(0, later_runs))"))
+        .withColumn("run_date", F.date_add("first_run", "days_later"))
         .groupBy("run_date", "scan_cd")
         .agg(*award_sums(), F.count_distinct("cons_wallt_id").alias("wallets"))
     )
@@ -57,7 +57,7 @@ def employee_totals(
     one that was sent under several identities keeps its id, to be counted once per employee at the end.
     """
     period = [*YEAR_AND_PERIOD, "scan_cd"]
-    purchases = baskets.select("pos_trans_id", "identity_id", "trans_dt", "bskt_earn_pnt_qty")
+    purchases = baskets.select(*PURCHASE_COLUMNS)
     awarded = with_fiscal(awarded_baskets(purchases, award_scans(scans)), calendar, "trans_dt", YEAR_AND_PERIOD)
     visits = materialize(awarded.groupBy("pos_trans_id", "identity_id", *period).agg(*award_sums()))
     shared = (
@@ -80,7 +80,7 @@ def employee_totals(
         .distinct()
     )
     return (
-        per_wallet.join(holders, "cons_wallt_id")
+        for_each_holder(per_wallet, holders)
         .groupBy("employee_id", *period)
         .agg(*award_sums(), F.expr("sum(unshared) + count(DISTINCT shared_id) AS transactions"))
         .select("employee_id", *period, "awards", "transactions", "points")

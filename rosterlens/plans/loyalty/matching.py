@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.operators.joins import salted_join
+from rosterlens.operators.joins import many_to_many_join, salted_join
+from rosterlens.workspace import materialize_together
 
 # The codes that a cashier scans for a staff award.
 AWARD_CODES = ("19277", "8727")
 # An identity number is a prefix followed by a card number of this length.
 CARD_NUMBER_LENGTH = 13
+# What an award needs to know of its basket.
+PURCHASE_COLUMNS = ("pos_trans_id", "identity_id", "trans_dt", "bskt_earn_pnt_qty")
 
 
 def award_scans(scans: DataFrame, codes: Sequence[str] = AWARD_CODES, dated: bool = False) -> DataFrame:
@@ -39,13 +42,22 @@ def card_links(employee_cards: DataFrame, identities: DataFrame, columns: Sequen
     """The distinct combinations of some identity ``columns`` with a declared ``emple_id`` and ``card_num``.
 
     A card matches an identity whose number ends in it. The comparison is exact, so a number that lost
-    its leading zeros or kept its prefix finds nothing. Both sides are made distinct before they meet.
+    its leading zeros or kept its prefix finds nothing. Both sides are made distinct and then shuffled
+    anew, which lets adaptive execution split a number that many employees or identities share.
     """
     declared = employee_cards.select("emple_id", "card_num").distinct()
     issued = identities.select(*columns, card_number().alias("card_num")).distinct()
     return issued.join(declared, "card_num").select(*columns, "emple_id", "card_num")
 
 
+def for_each_holder(amounts: DataFrame, holders: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows of each wallet, repeated for its holders.
+
+    The courtesy card's wallet has both many rows and many holders, so its pairs are shared between tasks.
+    """
+    return many_to_many_join(*materialize_together(amounts, holders), "cons_wallt_id", how)
+
+
 def card_number() -> Column:
     """The card number within ``identity_num``; an old, shorter number is taken whole."""
     return F.right("identity_num", F.lit(CARD_NUMBER_LENGTH))

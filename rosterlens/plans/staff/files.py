@@ -1,15 +1,19 @@
 """Loading the staff files that arrive by hand: demographic CSV extracts and pay-review workbooks."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlens.functions.text import tidy_text
 from rosterlens.operators.cleaning import first_per_key
+from rosterlens.operators.positions import number_rows
 from rosterlens.sources.csv_files import read_extracts
 from rosterlens.sources.folders import REJECTED, file_away
+from rosterlens.sources.schemas import declared_headers
 from rosterlens.sources.tables import replace_table
-from rosterlens.sources.workbooks import scan_workbooks
+from rosterlens.sources.workbooks import all_readable, scan_workbooks
 from rosterlens.workspace import materialize
 
 EXTRACT_SCHEMA = """
@@ -51,3 +55,19 @@ def load_pay_reviews(spark: SparkSession, folder: str, table: str) -> DataFrame:
     )
     file_away(unreadable, folder)
     return stored
+
+
+def import_rows(
+    spark: SparkSession, folder: str, file_format: Literal["csv", "xlsx"], schema: StructType, table: str
+) -> DataFrame:
+    """Replace ``table`` by every row of a folder's files, as an input for the attrition study.
+
+    Nothing is cleaned or left out, and an unreadable file fails the import. ``row_no`` follows file name
+    and place in the file, which lets later jobs tell an employee's first row from the others.
+    """
+    if file_format == "csv":
+        rows, place = read_extracts(spark, folder, schema, declared_headers(schema)), "record_no"
+    else:
+        rows, place = all_readable(scan_workbooks(spark, folder, schema, declared_headers(schema))), "sheet_row"
+    numbered = number_rows(materialize(rows), "row_no", order=["src_file_nm", place])
+    return replace_table(numbered.select("row_no", *schema.names), table)

@@ -23,7 +23,7 @@ from rosterlens.sources import storage
 from rosterlens.sources.folders import file_table, task_count
 from rosterlens.sources.storage import StoredFile
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 _LONGEST_CELL = 2**31 - 1
 
 _BLOCK = pa.schema(
@@ -67,15 +67,17 @@ def read_csv_blocks(
             with _BlockReader(block["uri"], block["block_no"], block_bytes, banner_lines) as reader:
                 yield pa.RecordBatch.from_pylist([block | reader.parse(block["parity"])], _BLOCK)
 
-    tasks = task_count(spark, files)
-    block_no = F.explode(F.expr(f"sequence(0L, greatest(size_bytes - 1, 0) DIV {block_bytes})"))
-    blocks = file_table(spark, files).select("uri", "file_name", block_no.alias("block_no"))
-    if any(file.size_bytes > block_bytes for file in files):
-        counts = blocks.repartition(tasks).mapInArrow(count_blocks, from_arrow_schema(_BLOCK_COUNTS))
-        blocks = _with_starting_state(counts)
-    else:
-        blocks = blocks.withColumns({"parity": F.lit(0), "records_before": F.lit(0)})
-    return blocks.repartition(tasks, "uri", "block_no").mapInArrow(parse_blocks, from_arrow_schema(_BLOCK))
+    whole = file_table(spark, [file for file in files if file.size_bytes <= block_bytes])
+    blocks = whole.selectExpr("uri", "file_name", "0L AS block_no", "0 AS parity", "0L AS records_before")
+    if large := [file for file in files if file.size_bytes > block_bytes]:
+        counts = (
+            file_table(spark, large)
+            .selectExpr("uri", "file_name", f"explode(sequence(0L, (size_bytes - 1) DIV {block_bytes})) AS block_no")
+            .repartition(task_count(spark, large))
+            .mapInArrow(count_blocks, from_arrow_schema(_BLOCK_COUNTS))
+        )
+        blocks = blocks.union(_with_starting_state(counts).select(*blocks.columns))
+    return blocks.repartition(task_count(spark, files)).mapInArrow(parse_blocks, from_arrow_schema(_BLOCK))
 
 
 def _with_starting_state(counts: DataFrame) -> DataFrame:

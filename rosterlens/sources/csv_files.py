@@ -55,10 +55,10 @@ def read_extracts(
 
     Cells that are absent, missing or not of their column's type are null; surplus cells are ignored.
     """
-    positions = cell_positions(header_names("header", renames), schema.names)
     records = (
         _readable_blocks(spark, folder)
-        .withColumn("positions", positions)
+        .withColumn("names", header_names("header", renames))
+        .withColumn("positions", cell_positions("names", schema.names))
         .select("file_name", "positions", "records_before", F.posexplode("records").alias("index", "cells"))
     )
     # Step by step, each cell is fetched once and the generated code stays small enough for the JIT compiler.

@@ -1,5 +1,6 @@
 """Work on whole folders of files: spreading them over tasks, writing, moving and publishing them."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,9 +17,8 @@ from rosterlens.sources.tables import literal_table
 # Where files go, within their landing folder, once they have been dealt with.
 PROCESSED, REJECTED = "Processed", "Rejected"
 
-BYTES_PER_TASK = 64 << 20
-# Opening a file takes about as long as parsing this many bytes.
-OPEN_COST_BYTES = 64 << 10
+# A task's worth of reading: this much text, or this many small files.
+BYTES_PER_TASK, FILES_PER_TASK = 64 << 20, 1_000
 # The job id in the name of a file that Spark wrote.
 _JOB_ID = re.compile(r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -28,10 +28,10 @@ def file_table(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
     return literal_table(spark, files, "uri string, file_name string, size_bytes bigint")
 
 
-def task_count(spark: SparkSession, files: Sequence[StoredFile]) -> int:
+def task_count(spark: SparkSession, files: Sequence[StoredFile], bytes_per_task: int = BYTES_PER_TASK) -> int:
     """How many tasks should share the reading of ``files``: every core, and more for more bytes."""
-    work = sum(file.size_bytes + OPEN_COST_BYTES for file in files)
-    return max(spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
+    work = sum(file.size_bytes / bytes_per_task + 1 / FILES_PER_TASK for file in files)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work))
 
 
 def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
@@ -72,7 +72,9 @@ def file_away(files: DataFrame, folder: str) -> None:
                 storage.write_bytes(f"{target}.reason.txt", f"{reason}\n".encode())
             storage.move_file(f"{root}/{file_name}", target)
 
-    _for_each_row(files.select("file_name", "subfolder", "reason"), move)
+    # The rows are tiny, but on an object store each move is a copy.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    _for_each_row(files.select("file_name", "subfolder", "reason").repartition(tasks, "file_name"), move)
 
 
 @contextmanager

@@ -13,6 +13,7 @@ def header_names(header: Column | str, renames: Mapping[str, str] | None = None)
     return F.transform(header, lambda cell: F.coalesce(recode(cell, renames or {}), column_name(cell)))
 
 
-def cell_positions(names: Column | str, wanted: Sequence[str]) -> Column:
-    """Where each wanted column stands among ``names``, from 0; -1, which ``get`` reads as null, if absent."""
-    return F.transform(F.lit(list(wanted)), lambda name: (F.array_position(names, name) - 1).cast("int"))
+def cell_positions(names: str, wanted: Sequence[str]) -> Column:
+    """Where each wanted column stands in the array ``names``, from 0; -1, which ``get`` reads as null, if absent."""
+    places = F.array(*(F.array_position(names, name) for name in wanted)).cast("array<int>")
+    return F.transform(places, lambda place: place - 1)

@@ -9,7 +9,19 @@ from rosterlens.sources.tables import read_table
 
 def landed_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The ``file_path``, ``arrived_at`` and ``content`` of everything under one folder of the landing area."""
-    return read_table(spark, data_dir, "landing_files").where(F.col("file_path").startswith(f"{folder}/"))
+    path = F.col("file_path")
+    # Object stores list a folder itself as an empty file whose name ends in a slash.
+    return read_table(spark, data_dir, "landing_files").where(path.startswith(f"{folder}/") & ~path.endswith("/"))
+
+
+def landed_listing(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The ``file_name`` and ``size_bytes`` of the files directly in one folder, without restoring it."""
+    name = F.substr("file_path", F.lit(len(folder) + 2))
+    return (
+        landed_files(spark, data_dir, folder)
+        .where(~name.contains("/"))
+        .select(name.alias("file_name"), F.length("content").cast("bigint").alias("size_bytes"))
+    )
 
 
 def restore_folder(spark: SparkSession, data_dir: str, folder: str, root: str) -> str:

@@ -25,7 +25,10 @@ DECLARED_TYPES = {
 
 
 def parse_schema(declaration: str | bytes) -> T.StructType:
-    """The schema of a JSON list of fields with ``name``, ``type`` and ``mode`` (NULLABLE or REQUIRED)."""
+    """The schema of a JSON list of fields with ``name``, ``type`` and ``mode`` (NULLABLE or REQUIRED).
+
+    A field may also give the ``header`` that files show it under; see :func:`declared_headers`.
+    """
     schema = T.StructType()
     for field in json.loads(declaration):
         type_name, mode = field["type"].upper(), field.get("mode", "NULLABLE").upper()
@@ -33,10 +36,16 @@ def parse_schema(declaration: str | bytes) -> T.StructType:
             raise ValueError(f"field {field['name']!r}: {mode} {type_name} is not supported")
         if field["name"] in schema.names:
             raise ValueError(f"field {field['name']!r} is declared twice")
-        schema.add(field["name"], DECLARED_TYPES[type_name], nullable=mode == "NULLABLE")
+        metadata = {"header": field["header"]} if "header" in field else None
+        schema.add(field["name"], DECLARED_TYPES[type_name], nullable=mode == "NULLABLE", metadata=metadata)
     return schema
 
 
+def declared_headers(schema: T.StructType) -> dict[str, str]:
+    """The column name for each file header that a declaration spells out."""
+    return {field.metadata["header"]: field.name for field in schema if "header" in field.metadata}
+
+
 def read_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema declared in a JSON file."""
     with storage.open_file(storage.qualify(spark, path)) as stream:

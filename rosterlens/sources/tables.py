@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterlens.session import setting
+
 # The folder name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Where rewritten rows go within a table's own folder. Reading that folder passes over the name.
+VERSIONS = "_versions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,15 +46,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(table, layout)
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Create or replace a table, definition and all, and return it as stored."""
-    _clustered(rows, partition_by).write.saveAsTable(table, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.saveAsTable(table, mode="overwrite")
     return rows.sparkSession.table(table)
 
 
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append rows by column name, creating the table if needed, and return it as stored."""
-    spark, rows = rows.sparkSession, _clustered(rows, partition_by)
+    """Append rows by column name, creating the table if needed, and return it as stored.
+
+    Each task writes a file per partition that it has rows for. Rebalance rows that are mixed over many.
+    """
+    spark = rows.sparkSession
     if spark.catalog.tableExists(table):
         _in_table_order(rows, table).write.insertInto(table)
     else:
@@ -73,13 +80,8 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
     if not spark.catalog.tableExists(table):
         append_table(rows, table, partition_by)
         return
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "dynamic")
-    try:
-        _in_table_order(_clustered(rows, partition_by), table).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(setting, before)
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        _in_table_order(rows, table).write.insertInto(table, overwrite=True)
 
 
 def swap_date_partitions(rows: DataFrame, table: str, column: str, dates: Iterable[dt.date | None]) -> None:
@@ -90,8 +92,9 @@ def swap_date_partitions(rows: DataFrame, table: str, column: str, dates: Iterab
     whole, in its old or its new state. The old files stay in place for readers still using them.
     """
     spark = rows.sparkSession
-    version = _version_folder(spark, table, uuid.uuid4().hex)
-    _in_table_order(_clustered(rows, [column]), table).write.parquet(version, partitionBy=column)
+    home, _ = _home_and_version(spark, table)
+    version = f"{home}/{VERSIONS}/{uuid.uuid4().hex}"
+    _in_table_order(rows, table).write.parquet(version, partitionBy=column)
     for date in dates:
         partition = f"PARTITION (`{column}` = {repr(date.isoformat()) if date else 'null'})"
         folder = f"{version}/{column}={date or NULL_PARTITION}"
@@ -100,30 +103,26 @@ def swap_date_partitions(rows: DataFrame, table: str, column: str, dates: Iterab
 
 
 def fold_batch(changes: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Upsert a stream's batch: the table becomes ``merge`` of its rows before that batch plus ``changes``.
+    """Upsert a stream's batch exactly once: the table becomes ``merge`` of its rows plus ``changes``.
 
-    Batches write to two folders in turn, each reading the other, and the catalog is then pointed at
-    the new one. A replayed batch therefore starts from the same rows again and counts nothing twice.
+    The result goes to a new folder named after the batch, and one catalog change then points the table
+    there. So readers never see half a batch, and a replayed batch finds that it is in the table already.
     """
-    spark = changes.sparkSession
+    spark, prefix = changes.sparkSession, f"batch-{batch_id}-"
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, source="parquet", schema=changes.schema)
-    before, after = (_version_folder(spark, table, f"turn-{number % 2}") for number in (batch_id - 1, batch_id))
-    rows = changes.unionByName(spark.read.schema(changes.schema).parquet(before)) if batch_id else changes
-    merge(rows).write.parquet(after, mode="overwrite")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=after)
+    home, version = _home_and_version(spark, table)
+    if not version.startswith(prefix):
+        folder = f"{home}/{VERSIONS}/{prefix}{uuid.uuid4().hex}"
+        merge(spark.table(table).unionByName(changes)).write.parquet(folder)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
 
 
-def _version_folder(spark: SparkSession, table: str, name: str) -> str:
-    """A folder within the table's own, which reading the table's folder passes over."""
+def _home_and_version(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The folder in which a table was created, and the version within it that the table points to, if any."""
     description = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0]
-    home = unquote(json.loads(description)["location"]).partition("/_versions/")[0]
-    return f"{home}/_versions/{name}"
-
-
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows, so that not every task writes a file into it. Large ones are split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    home, _, version = unquote(json.loads(description)["location"]).partition(f"/{VERSIONS}/")
+    return home, version
 
 
 def _in_table_order(rows: DataFrame, table: str) -> DataFrame:

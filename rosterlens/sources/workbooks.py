@@ -7,8 +7,9 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,23 +20,23 @@ from pyspark.sql.types import DataType, DateType, StructType
 from rosterlens.functions.parsing import parse_as
 from rosterlens.operators.positions import number_rows
 from rosterlens.sources import sheet_xml, storage
-from rosterlens.sources.folders import file_table, publishing, task_count
+from rosterlens.sources.folders import publishing, task_count
 from rosterlens.sources.headers import cell_positions, header_names
+from rosterlens.sources.tables import literal_table
 
 # The format's limit, header included. It also bounds what one task reads or writes for a workbook.
 ROWS_PER_SHEET = 1_048_576
 # The day serials of 0001-01-01 and 9999-12-31.
 _FIRST_SERIAL, _LAST_SERIAL = -693_593, 2_958_465
-_ROWS_PER_CHUNK = 5_000
+# Small chunks are gone before Python's garbage collector has looked at them twice.
+_ROWS_PER_CHUNK = 500
+# A workbook unpacks to about ten times its size.
+_PACKED_BYTES_PER_TASK = 2 << 20
 
 _CELL = pa.struct({"text": pa.string(), "is_number": pa.bool_()})
+_ROW = pa.struct({"sheet_row": pa.int32(), "cells": pa.list_(_CELL)})
 _CHUNK = pa.schema(
-    {
-        "file_name": pa.string(),
-        "header": pa.list_(pa.string()),
-        "rows": pa.list_(pa.struct({"sheet_row": pa.int32(), "cells": pa.list_(_CELL)})),
-        "error": pa.string(),
-    }
+    {"file_name": pa.string(), "header": pa.list_(pa.string()), "rows": pa.list_(_ROW), "error": pa.string()}
 )
 
 
@@ -47,12 +48,16 @@ def scan_workbooks(
     Rows carry ``src_file_nm``, ``sheet_row`` and ``error``. An unreadable workbook gives a single row,
     whose ``error`` says why. Absent cells, error cells and cells not of their column's type are null.
     """
-    files = storage.list_files(spark, folder, ".xlsx")
+    # A workbook cannot be split. Dealing them out by falling size gives each large one a task of its own.
+    files = sorted(storage.list_files(spark, folder, ".xlsx"), key=attrgetter("size_bytes"), reverse=True)
+    tasks = task_count(spark, files, _PACKED_BYTES_PER_TASK)
+    dealt = [(file.uri, file.file_name, place % tasks) for place, file in enumerate(files)]
     chunks = (
-        file_table(spark, files)
-        .repartition(task_count(spark, files), "uri")
+        literal_table(spark, dealt, "uri string, file_name string, task int")
+        .repartitionById(tasks, "task")
         .mapInArrow(_unpack_workbooks, from_arrow_schema(_CHUNK))
-        .withColumn("positions", cell_positions(header_names("header", renames), schema.names))
+        .withColumn("names", header_names("header", renames))
+        .withColumn("positions", cell_positions("names", schema.names))
     )
     cells = [f"cell_{index}" for index in range(len(schema))]
     return (
@@ -70,7 +75,12 @@ def scan_workbooks(
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of workbooks whose headers are the names of ``schema``. An unreadable one fails the read."""
     rows = scan_workbooks(spark, folder, schema, renames={name: name for name in schema.names})
-    return rows.where("if(error IS NULL, true, raise_error(src_file_nm || ': ' || error))").select(*schema.names)
+    return all_readable(rows).select(*schema.names)
+
+
+def all_readable(scanned: DataFrame) -> DataFrame:
+    """Scanned rows without ``error``; reading them fails if any workbook has one."""
+    return scanned.where("if(error IS NULL, true, raise_error(src_file_nm || ': ' || error))").drop("error")
 
 
 def _typed_cell(cell: Column, data_type: DataType) -> Column:
@@ -101,10 +111,19 @@ def _sheet_chunks(file: dict) -> Iterator[pa.RecordBatch]:
         header = {}
         while chunk := list(islice(sheet, _ROWS_PER_CHUNK)):
             header = next((cells for row_no, cells in chunk if row_no == 1), header)
-            rows = [(row_no, [cells.get(column) for column in header]) for row_no, cells in chunk if row_no > 1]
-            if rows:
+            if rows := [(row_no, cells) for row_no, cells in chunk if row_no > 1]:
                 titles = [text for text, _ in header.values()]
-                yield pa.RecordBatch.from_pylist([file | {"header": titles, "rows": rows}], _CHUNK)
+                nested = pa.ListArray.from_arrays([0, len(rows)], _row_array(rows, list(header)))
+                yield pa.record_batch([[file["file_name"]], [titles], nested, [None]], schema=_CHUNK)
+
+
+def _row_array(rows: Sequence[tuple[int, dict]], columns: Sequence[int]) -> pa.StructArray:
+    """Sheet rows with their cells of the given columns. Arrow converts flat lists much faster than nested ones."""
+    flat = [cells.get(column, (None, None)) for _, cells in rows for column in columns]
+    parts = [pa.array([cell[index] for cell in flat], field.type) for index, field in enumerate(_CELL)]
+    offsets = np.arange(len(rows) + 1) * len(columns)
+    cells = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, fields=list(_CELL)))
+    return pa.StructArray.from_arrays([pa.array([row_no for row_no, _ in rows], pa.int32()), cells], fields=list(_ROW))
 
 
 def write_workbooks(

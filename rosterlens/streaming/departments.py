@@ -15,7 +15,8 @@ def run_latest_department(spark: SparkSession, entries_dir: str, table: str, che
     """Upsert arrived time entries into ``table``: per employee, the departments of their newest day.
 
     A late entry for an older day changes nothing, and one for the newest day adds to its ``entries``.
-    The table is the only state, so state follows the number of employees and needs no watermark.
+    The table is the only state, so state follows the number of employees and needs no watermark. A day's
+    entries concern most employees, which makes rewriting the table cheaper than finding the files to change.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -39,15 +39,14 @@ def run_report_preparation(
 
     def prepare(files: Sequence[StoredFile]) -> None:
         if spark.catalog.tableExists(log):
-            logged = spark.table(log).selectExpr("src_file_nm AS file_name")
-            unlogged = file_table(spark, files).join(logged, "file_name", "anti")
-            files = [StoredFile(**row.asDict()) for row in unlogged.collect()]
-        append_table(prepare_reports(spark, files, prepared_dir), log)
+            offered = file_table(spark, files).selectExpr("file_name AS src_file_nm")
+            logged = {row.src_file_nm for row in spark.table(log).join(offered, "src_file_nm", "semi").collect()}
+            files = [file for file in files if file.file_name not in logged]
+        if files:
+            append_table(prepare_reports(spark, files, prepared_dir), log)
 
     wait_for_files(spark, landing, ".csv", wait_seconds)
     _drain_reports(spark, landing, checkpoint, prepare, files_per_batch)
-    if unannounced := [file for file in waiting_reports(spark, landing) if file.file_name.startswith(("_", "."))]:
-        prepare(unannounced)
 
 
 def run_history_ingest(
@@ -69,8 +68,8 @@ def run_history_ingest(
         archive_reports(verdicts, landing)
 
     _drain_reports(spark, landing, checkpoint, load, files_per_batch)
-    # Spark announces a path only once, and never one that starts with '_' or '.'. What is still in the
-    # folder is such a file, typically a corrected report under the name of a rejected one.
+    # Spark announces a path only once. What is still in the folder came under a name that was used
+    # before, typically a corrected report under the name of a rejected one.
     unannounced = waiting_reports(spark, landing)
     if unannounced or not spark.catalog.tableExists(history):
         load(unannounced)
@@ -95,14 +94,23 @@ def run_snapshot_refresh(
 def _drain_reports(
     spark: SparkSession, landing: str, checkpoint: str, handle: ReportHandler, files_per_batch: int
 ) -> None:
-    """Stream the paths of arriving reports; ``handle`` reads their content in blocks, on all executors."""
+    """Stream the names of arriving reports; ``handle`` reads their content in blocks, on all executors.
+
+    Spark's file source passes over empty files and names that start with '_' or '.'. These go with the
+    first batch, or on their own if there is none.
+    """
+    waiting = waiting_reports(spark, landing)
+    overlooked = {file.file_name: file for file in waiting if not file.size_bytes or file.file_name[0] in "_."}
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        announced = {posixpath.basename(path) for (path,) in batch.collect()}
-        # An empty file starts a batch without appearing in it. A replayed batch may name files that are gone.
-        files = [file for file in waiting_reports(spark, landing) if file.file_name in announced or not file.size_bytes]
-        if files:
-            handle(files)
+        # A batch has at most files_per_batch names.
+        announced = (StoredFile(path, posixpath.basename(path), length) for path, length in batch.collect())
+        if files := overlooked | {file.file_name: file for file in announced}:
+            handle(list(files.values()))
+        overlooked.clear()
 
     options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
-    drain(arrivals(spark, landing, FILE_SCHEMA, "binaryFile", **options).select("path"), checkpoint, handle_batch)
+    names = arrivals(spark, landing, FILE_SCHEMA, "binaryFile", **options).select("path", "length")
+    drain(names, checkpoint, handle_batch)
+    if overlooked:
+        handle(list(overlooked.values()))

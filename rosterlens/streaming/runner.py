@@ -2,9 +2,12 @@
 
 import time
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from rosterlens.session import setting
 from rosterlens.sources import storage
 
 FILES_PER_BATCH = 10_000
@@ -25,8 +28,25 @@ def arrivals(
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand every outstanding batch to ``handle``, then return. After a stop the last batch comes again."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _coarse_file_checks(stream.sparkSession):
+        _catching_up(stream, checkpoint).foreachBatch(handle).start().awaitTermination()
+
+
+def drain_into_table(stream: DataFrame, checkpoint: str, table: str) -> None:
+    """Append all outstanding rows to a table, then return. Spark's file sink commits each batch once."""
+    with _coarse_file_checks(stream.sparkSession):
+        _catching_up(stream, checkpoint).toTable(table, format="parquet").awaitTermination()
+    stream.sparkSession.catalog.refreshTable(table)
+
+
+def _catching_up(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+
+
+def _coarse_file_checks(spark: SparkSession) -> AbstractContextManager:
+    """Look a batch's files up in one task per core. Spark would start a task for every single file."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def wait_for_files(

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from rosterlens.operators.scorecard import Scorecard
 from rosterlens.plans.attrition.risk import predicted_to_leave
 from rosterlens.plans.pay.cohort import with_current_levels
-from rosterlens.streaming.runner import arrivals
+from rosterlens.streaming.runner import arrivals, drain_into_table
 
 PAY_ROUND_SCHEMA = (
     "row_no bigint, employee_id bigint, area string, performance string, potential int, market_ratio double, "
@@ -16,13 +16,11 @@ PAY_ROUND_SCHEMA = (
 def run_cohort_scoring(spark: SparkSession, rows_dir: str, model_path: str, table: str, checkpoint: str) -> None:
     """Append a score and a 0/1 prediction to ``table`` for each arrived row that names an employee.
 
-    Scoring keeps no state, and Spark's file sink commits each batch once.
+    A score depends on its own row alone, so the stream keeps no state.
     """
     scores = (
         with_current_levels(arrivals(spark, rows_dir, PAY_ROUND_SCHEMA).where("employee_id IS NOT NULL"))
         .select("row_no", "employee_id", Scorecard.load(spark, model_path).probability().alias("p_terminate"))
         .withColumn("predicted", predicted_to_leave().cast("int"))
     )
-    writer = scores.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.toTable(table, format="parquet").awaitTermination()
-    spark.catalog.refreshTable(table)
+    drain_into_table(scores, checkpoint, table)

@@ -1,12 +1,14 @@
 """Working space on the cluster's shared storage, the folder named by ``spark.checkpoint.dir``."""
 
 import atexit
+import contextlib
 import functools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlens.session import run_together
 from rosterlens.sources import storage
 
 
@@ -28,7 +30,12 @@ def _staging_folder(shared: str) -> str:
     folder = f"{shared}/rosterlens-staging-{uuid.uuid4().hex}"
     filesystem, path = storage.locate(folder)
     filesystem.create_dir(path)
-    atexit.register(filesystem.delete_dir, path)
+
+    @atexit.register
+    def remove() -> None:
+        with contextlib.suppress(FileNotFoundError):
+            filesystem.delete_dir(path)
+
     return folder
 
 
@@ -44,6 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_together(*results: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return run_together(results[0].sparkSession, [functools.partial(materialize, rows) for rows in results])
+
+
 class Workspace:
     """Fresh folders and tables for the outputs of one run, for callers who name no destination."""
 

@@ -1,10 +1,11 @@
 """Optimal bins by trying every division."""
 
 import math
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 Counts = tuple[int, int]
 
@@ -49,12 +50,15 @@ def best_division(
     return min(divisions([0], []), default=(0, 0, [len(outcomes)]))[2]
 
 
-def numeric_bins(observed: list[tuple[float | None, int]]) -> list[tuple]:
-    """bin_no, edges, employees, leavers, rate, woe, iv and js for one feature's values and outcomes."""
+def numeric_bins(observed: list[tuple[float | None, int]], course: str = "u*|d*") -> list[tuple]:
+    """bin_no, edges, employees, leavers, rate, woe, iv and js for one feature's values and outcomes.
 
-    def is_monotone(bins: list[Counts]) -> bool:
-        rates = [Fraction(leavers, employees) for employees, leavers in bins[-3:]]
-        return len(set(rates)) == len(rates) and rates in (sorted(rates), sorted(rates, reverse=True))
+    ``course`` is a pattern for the steps of the leaver rate from bin to bin: 'u' for up and 'd' for down.
+    """
+
+    def follows_course(bins: list[Counts]) -> bool:
+        changes = (after[1] * before[0] - before[1] * after[0] for before, after in pairwise(bins))
+        return bool(re.fullmatch(course, "".join("u" if change > 0 else "d" if change else "=" for change in changes)))
 
     totals = len(observed), sum(outcome for _, outcome in observed)
     present = sorted(pair for pair in observed if pair[0] is not None)
@@ -62,9 +66,8 @@ def numeric_bins(observed: list[tuple[float | None, int]]) -> list[tuple]:
     bins = []
     if present:
         cuts = {values[math.ceil(Fraction(j * len(values), 20)) - 1] for j in range(1, 20)}
-        ends = best_division(
-            outcomes, sorted({bisect_left(values, cut) for cut in cuts} | {len(values)}), totals, is_monotone
-        )
+        possible_ends = sorted({bisect_left(values, cut) for cut in cuts} | {len(values)})
+        ends = best_division(outcomes, possible_ends, totals, follows_course)
         edges = [None, *(values[end] for end in ends[:-1]), None]
         bins = [
             (no, edges[no], edges[no + 1], outcomes[start:end]) for no, (start, end) in enumerate(zip([0, *ends], ends))

@@ -1,11 +1,16 @@
+import json
 import shutil
 
 import pytest
 
 from rosterlens.cli import available_queries, main
+from rosterlens.plans.attrition.study import NEEDED_COLUMNS
+from rosterlens.plans.pay.cohort import past_cohort
+from rosterlens.sources.csv_files import write_csv
+from rosterlens.sources.workbooks import write_workbooks
 from tests.plain_readers import csv_records, landed
-from tests.reports import land, report
-from tests.support import sample_folder
+from tests.reports import files_in, land, report
+from tests.support import assert_same_rows, rows_of, sample_folder
 
 
 def source(table):
@@ -94,3 +99,41 @@ def test_the_other_jobs_fill_their_tables(spark, tmp_path, table_name):
     )
     for name in ("extracts", "reviews", "export", "scores", "departments", "points"):
         assert not spark.table(table_name(name)).isEmpty()
+
+
+def test_checking_reports_moves_nothing(spark, tmp_path, table_name):
+    land(tmp_path, {"a.csv": report(1, 2), "b.csv": b"", "c.csv.tmp": b"x"})
+    run("check-reports", landing=tmp_path, table=table_name("findings"))
+    assert_same_rows(
+        spark.table(table_name("findings")).select("place", "file_name", "status", "record_count"),
+        [(1, "a.csv", "ok", 2), (2, "b.csv", "bad_header", None), (3, "c.csv.tmp", None, None)],
+    )
+    assert files_in(tmp_path) == ["a.csv", "b.csv", "c.csv.tmp"]
+
+
+def test_a_csv_load_is_copied_and_sampled(spark, tmp_path, table_name):
+    fields = [{"name": "id", "type": "INTEGER"}, {"name": "trans_dt", "type": "DATE"}]
+    land(tmp_path, {"schema.json": json.dumps(fields).encode(), "a.csv": b"id,trans_dt\n1,2024-01-01\n2,2024-01-02\n"})
+    run("load-csv", folder=tmp_path, schema=tmp_path / "schema.json", table=table_name("loaded"))
+    run("copy-table", source=table_name("loaded"), destination=table_name("copy"))
+    run("check-access", table_name("copy"), prefix="sample_", today="2024-01-02")
+    assert [row.id for row in spark.table(f"sample_{table_name('copy')}").collect()] == [2]
+
+
+def test_imported_files_give_the_cohort_of_the_tables_that_they_came_from(spark, tmp_path, table_name):
+    declared_types = {"bigint": "INTEGER", "int": "INTEGER", "double": "FLOAT", "string": "STRING", "date": "DATE"}
+
+    def through_files(table, file_format):
+        rows = spark.read.parquet(source(table)).select(*NEEDED_COLUMNS[table])
+        fields = [{"name": name, "type": declared_types[kind], "header": f"The {name}"} for name, kind in rows.dtypes]
+        displayed, folder = rows.toDF(*(field["header"] for field in fields)), tmp_path / table
+        if file_format == "csv":
+            write_csv(displayed.orderBy("The row_no"), str(folder))
+        else:
+            write_workbooks(displayed, str(folder), order=["The row_no"], rows_per_sheet=100)
+        (folder / "schema.json").write_text(json.dumps(fields[1:]))
+        run("import-files", folder=folder, format=file_format, schema=folder / "schema.json", table=table_name(table))
+        return rows, spark.table(table_name(table))
+
+    original, imported = zip(through_files("past_adjustments", "xlsx"), through_files("colleagues", "csv"))
+    assert_same_rows(past_cohort(*imported).drop("row_no"), rows_of(past_cohort(*original).drop("row_no")))

@@ -181,9 +181,8 @@ def test_stream_loads_each_file_once_across_stops_and_reused_names(spark, landin
     def run():
         run_history_ingest(spark, str(landing), tables.history, str(tmp_path / "checkpoint"), files_per_batch=2)
 
-    land(
-        landing, {"a [1].csv": report(1, 1), "b.csv": report(1), "fixed.csv": report(2, date="soon"), "empty.csv": b""}
-    )
+    land(landing, {"a [1] 100%25.csv": report(1, 1), "b 10:30.csv": report(1)})
+    land(landing, {"fixed.csv": report(2, date="soon"), "empty.csv": b""})
     stop_once(monkeypatch, report_streams, "archive_reports", after=True)
     with pytest.raises(Exception, match="stopped for the test"):
         run()
@@ -225,6 +224,7 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
         "a,b.csv": report(1, date="soon"),
         "clash.csv": report(1, header=[*RECORD, "Src File Nm"]),
         "none.csv": report(),
+        "short banner.csv": report(1, 2, banner=BANNER.split("\n", 1)[1]),
     }
     land(landing, arrived)
     stop_once(monkeypatch, report_streams, "append_table", after=True)
@@ -246,4 +246,5 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
         spark.table(log).where("reason IS NULL").select("src_file_nm", "record_count", "missing_cells"),
         [("a,b.csv", 1, 3), ("none.csv", 0, 0), ("_large.csv", 30, 90)],
     )
+    assert "private" not in str(spark.table(log).collect()).lower()
     assert all((landing / name).read_bytes() == content for name, content in arrived.items())

@@ -1,5 +1,6 @@
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -40,6 +41,12 @@ def test_levels_and_features_that_lack_a_class_have_no_evidence(spark):
     assert rows_of(separation(nobody_left)) == [("shift", 1, None, None, None, None)]
 
 
+def test_smoothing_gives_pure_levels_finite_evidence_and_leaves_their_counts(spark):
+    table = woe_table(staff_with(spark, {"A": (3, 0), "B": (0, 3)}), ["shift"], "left", smoothing=0.5)
+    woe = math.log(7)
+    assert_same_rows(table, [("shift", "A", 3, 0, woe, 0.75 * woe), ("shift", "B", 3, 3, -woe, 0.75 * woe)])
+
+
 @pytest.mark.parametrize(("row_count", "leaver_share"), [(12, 0.5), (60, 0.4), (300, 0.2), (20, 0.0)])
 def test_optimal_bins_equal_an_exhaustive_search(spark, row_count, leaver_share):
     chance = random.Random(row_count)
@@ -61,6 +68,9 @@ def test_optimal_bins_equal_an_exhaustive_search(spark, row_count, leaver_share)
         return [(name, *row) for name, values in observed.items() for row in search(list(zip(values, outcomes)))]
 
     assert_same_rows(numeric_bins(rows, list(features), "left"), searched(brute_force.numeric_bins, float))
+    for trend, course in {"rising": "u*", "peak": "u*d*", "turning": "u*d*|d*u*"}.items():
+        expected = searched(partial(brute_force.numeric_bins, course=course), float)
+        assert_same_rows(numeric_bins(rows, list(features), "left", trend=trend), expected)
     assert_same_rows(categorical_bins(rows, list(features), "left"), searched(brute_force.categorical_bins, str))
 
 

@@ -56,6 +56,13 @@ def test_keys_are_found_directly_and_by_repeated_narrowing(spark, skewed, monkey
     assert [tuple(key) for key in spark.range(1).select(*found).first()] == [ordered[position] for position in wanted]
 
 
+def test_pivots_that_miss_the_position_do_not_change_the_result(spark, skewed, monkeypatch):
+    monkeypatch.setattr(positions, "KEYS_PER_TASK", 500)
+    monkeypatch.setattr(positions, "PIVOT_CANDIDATES", 400)
+    (found,) = keys_at(skewed, sort_key(F.col("id")), [700], 1000, pivots=[(10,), (20,)])
+    assert spark.range(1).select(found).first()[0] == (700,)
+
+
 def test_a_search_among_equal_keys_ends(spark, skewed, monkeypatch):
     monkeypatch.setattr(positions, "KEYS_PER_TASK", 40)
     monkeypatch.setattr(positions, "PIVOT_CANDIDATES", 40)
@@ -91,8 +98,12 @@ def drawn(ids, seed):
     return sorted(ids, key=lambda key: hashlib.md5(f"{seed}:{key}".encode()).hexdigest())
 
 
-@pytest.mark.parametrize(("row_count", "partitions"), [(1000, 1), (1000, 7), (7, 2), (4, 2), (3, 2), (0, 1)])
-def test_split_has_exact_sizes_under_any_partitioning(spark, row_count, partitions):
+@pytest.mark.parametrize(
+    ("row_count", "partitions", "keys_per_task"),
+    [(1000, 1, 1000), (1000, 7, 1000), (1000, 7, 250), (7, 2, 1000), (4, 2, 1000), (3, 2, 1000), (0, 1, 1000)],
+)
+def test_split_has_exact_sizes_under_any_partitioning(spark, monkeypatch, row_count, partitions, keys_per_task):
+    monkeypatch.setattr(positions, "KEYS_PER_TASK", keys_per_task)
     rows = spark.range(row_count).repartition(partitions)
     held = drawn(drawn(range(row_count), 100)[: 3 * row_count // 10], 101)
     parts = {key: "train" if place < 4 * len(held) // 5 else "validation" for place, key in enumerate(held)}

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pytest
 
 from rosterlens.plans.attrition import queries as attrition
 from rosterlens.plans.attrition.sql import ATTRITION_RISK_SQL
@@ -26,10 +27,13 @@ def by_feature(db, sql):
     return observed
 
 
-def test_numeric_bins_equal_an_exhaustive_search(spark, data_dir, db):
+@pytest.mark.parametrize(
+    ("query", "course"), [(factors.optimal_bins_numeric, "u*|d*"), (factors.optimal_bins_turning, "u*d*|d*u*")]
+)
+def test_numeric_bins_equal_an_exhaustive_search(spark, data_dir, db, query, course):
     features = by_feature(db, NUMERIC_VALUES_SQL)
-    expected = [(name, *row) for name, observed in features.items() for row in brute_force.numeric_bins(observed)]
-    assert_same_rows(factors.optimal_bins_numeric(spark, data_dir), expected)
+    expected = [(name, *row) for name, pairs in features.items() for row in brute_force.numeric_bins(pairs, course)]
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_categorical_bins_equal_an_exhaustive_search(spark, data_dir, db):
@@ -38,6 +42,19 @@ def test_categorical_bins_equal_an_exhaustive_search(spark, data_dir, db):
     assert_same_rows(factors.optimal_bins_categorical(spark, data_dir), expected)
 
 
+def test_the_table_of_categorical_bins_adds_up_their_levels(spark, data_dir, db):
+    expected = []
+    for name, observed in by_feature(db, CATEGORY_LEVELS_SQL).items():
+        bins, totals = defaultdict(list), (len(observed), sum(left for _, left in observed))
+        for _, employees, leavers, bin_no, _ in brute_force.categorical_bins(observed):
+            bins[bin_no].append((employees, leavers))
+        for bin_no, levels in bins.items():
+            rates, (employees, leavers) = [left / size for size, left in levels], map(sum, zip(*levels))
+            evidence = brute_force.evidence((employees, leavers), totals)
+            expected.append((name, bin_no, min(rates), max(rates), employees, leavers, leavers / employees, *evidence))
+    assert_same_rows(factors.optimal_bins_categorical_table(spark, data_dir), expected)
+
+
 def test_quality_of_optimal_bins_follows_from_their_counts(spark, data_dir, db):
     bins = defaultdict(lambda: defaultdict(lambda: np.zeros(2)))
     for name, observed in by_feature(db, NUMERIC_VALUES_SQL).items():

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType
 from rosterlens.operators import joins, profiling
 from rosterlens.operators.cleaning import apply_types, first_per_key, key_report, repeated_keys
 from rosterlens.operators.distributions import auto_bin_count, auto_histogram, describe, fixed_histogram
-from rosterlens.operators.joins import join_with_suffixes, salted_join
+from rosterlens.operators.joins import join_with_suffixes, many_to_many_join, salted_join
 from rosterlens.operators.reshaping import dense_counts, mean_matrix
 from rosterlens.operators.sketches import approx_cuts, approx_profile, frequent_values
 from rosterlens.sources.tables import literal_table
@@ -20,29 +20,58 @@ def facts(spark, monkeypatch, settings):
     """Rows of which a third have the key 7 and a third no key, in a session that never broadcasts."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    return spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS card", "id")
+    rows = spark.range(6000, numPartitions=24)
+    return rows.selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS card", "id")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, facts, how):
     other = literal_table(spark, [(7, "a"), (7, "b"), (10, "c"), (None, "d"), (-1, "e")], "card bigint, holder string")
     assert_same_rows(salted_join(facts, other, "card", how), rows_of(facts.join(other, "card", how)))
 
 
-def test_salted_join_spreads_hot_and_null_keys(spark, facts):
-    other = spark.range(500).selectExpr("id AS card", "-id AS holder")
+def largest_share(joined):
+    """The share of a join's rows that its busiest task produces."""
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("holder")).collect()]
+    return max(per_task) / sum(per_task)
 
-    def largest_share(joined):
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("holder")).collect()
-        return max(row[1] for row in per_task) / 6000
 
-    assert largest_share(facts.join(other, "card", "left")) > 1 / 3
-    assert largest_share(salted_join(facts, other, "card", "left")) < 1 / 4
+@pytest.mark.parametrize("columns", [["card", "id"], ["card"]], ids=["different rows", "exact copies"])
+def test_salted_join_spreads_hot_and_null_keys(spark, facts, columns):
+    rows, other = facts.select(columns), spark.range(500).selectExpr("id AS card", "-id AS holder")
+    assert largest_share(rows.join(other, "card", "left")) > 1 / 3
+    assert largest_share(salted_join(rows, other, "card", "left")) < 1 / 4
+
+
+def cards_of(spark, sizes, column):
+    rows = [(card, number) for card, size in sizes.items() for number in range(size)]
+    return literal_table(spark, rows, f"card bigint, {column} int")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("most_hot_keys", [1_000, 2])
+def test_many_to_many_join_equals_a_plain_join(spark, facts, monkeypatch, how, most_hot_keys):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", most_hot_keys)
+    left = cards_of(spark, {1: 90, 2: 2, 3: 9, 4: 50, 6: 1, 7: 1, None: 40}, "id")
+    right = cards_of(spark, {1: 2, 2: 90, 3: 10, 5: 50, 6: 1, None: 60}, "holder")
+    assert_same_rows(many_to_many_join(left, right, "card", how), rows_of(left.join(right, "card", how)))
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(1, 6000), (6000, 1), (70, 80)])
+def test_many_to_many_join_spreads_a_key_with_many_pairs(spark, facts, left_rows, right_rows):
+    ordinary = dict.fromkeys(range(1, 2000), 1)
+    left = cards_of(spark, ordinary | {0: left_rows}, "id")
+    right = cards_of(spark, ordinary | {0: right_rows}, "holder")
+    assert largest_share(left.join(right, "card", "left")) > 2 / 3
+    assert largest_share(many_to_many_join(left, right, "card", "left")) < 1 / 4
 
 
 def test_salting_refuses_joins_that_would_repeat_rows(facts):
-    with pytest.raises(ValueError, match="inner, left or semi"):
+    with pytest.raises(ValueError, match="inner, left, semi or anti"):
         salted_join(facts, facts, "card", "full")
+    with pytest.raises(ValueError, match="inner or left"):
+        many_to_many_join(facts, facts, "card", "semi")
 
 
 def test_shared_columns_get_suffixes(spark):
