@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators.positions import running_totals
 from rosterlens.operators.reshaping import to_long
+from rosterlens.workspace import materialize
 
 # These read the columns stayer_share and leaver_share.
 WOE = "if(stayer_share > 0 AND leaver_share > 0, ln(stayer_share / leaver_share), NULL)"
@@ -49,7 +50,7 @@ def woe_table(
     Rows with a null level are left out of that feature and its totals. A level that lacks leavers or
     stayers has no finite evidence and gets nulls, unless ``smoothing`` adds that many of both to every level.
     """
-    counts = (
+    counts = materialize(
         level_counts(rows, features, outcome)
         .where("level IS NOT NULL")
         .withColumns({"stayed": F.expr("employees - leavers") + smoothing, "left": F.col("leavers") + smoothing})

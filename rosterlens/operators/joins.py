@@ -9,8 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rosterlens.functions.text import recode
-
 # A key that brings a task more rows than this, read or produced, is spread.
 HOT_KEY_ROWS = 20_000
 # Only the heaviest keys are spread. Any other has less than one part in this many of the work.
@@ -19,27 +17,33 @@ MOST_HOT_KEYS = 1_000
 PROBED_SHARE = 0.02
 
 
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys, null included, that have too many rows for one task, each with its number of salts."""
+    probe = rows.select(key).sample(PROBED_SHARE, seed=0)
+    weighed = probe.groupBy(key).agg((F.count("*") / PROBED_SHARE).alias("_work"))
+    return {row[key]: row["_salts"] for row in _heaviest(weighed)}
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
     key: str,
     how: str = "inner",
     also_on: Sequence[str] = (),
-    measured_on: DataFrame | None = None,
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key or null may be hot, to a side that has few rows per key.
 
-    The join is on ``key`` and ``also_on``. If ``rows`` is costly to compute, name the stored table that
-    its keys come from as ``measured_on``.
+    The join is on ``key`` and ``also_on``. If ``rows`` is costly to compute, pass the :func:`hot_keys` of
+    the stored table that its keys come from.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how}")
-    probe = (rows if measured_on is None else measured_on).select(key).sample(PROBED_SHARE, seed=0)
-    hot = _hot_keys(probe.groupBy(key).agg((F.count("*") / PROBED_SHARE).alias("_work")))
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(other, [key, *also_on], how)
 
-    dealt, repeated = _salted(rows, other.dropna(subset=[key]), key, {row[key]: row["_salts"] for row in hot}, "_salt")
+    dealt, repeated = _salted(rows, other.dropna(subset=[key]), key, hot, "_salt")
     return dealt.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
@@ -53,7 +57,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "i
         raise ValueError(f"a many-to-many join is inner or left, not {how}")
     right = right.dropna(subset=[key])
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
-    hot = _hot_keys(
+    hot = _heaviest(
         sides.groupBy(key)
         .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
         .withColumn("_work", F.expr("(_left + 1D) * (_right + 1D)"))
@@ -83,11 +87,13 @@ def join_with_suffixes(
     return many_to_many_join(left, right, key)
 
 
-def _hot_keys(weighed: DataFrame) -> list[Row]:
+def _heaviest(weighed: DataFrame) -> list[Row]:
     """The keys with the most ``_work``, each with its number of ``_salts``: at most four per partition."""
     partitions = int(weighed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("_work") / HOT_KEY_ROWS), F.lit(4 * partitions))
-    return weighed.withColumn("_salts", salts).where("_salts > 1").orderBy(F.desc("_work")).take(MOST_HOT_KEYS)
+    # Powers of two leave few different numbers, so a row finds its own in a few set lookups.
+    needed = F.pow(2, F.ceil(F.log2(F.col("_work") / HOT_KEY_ROWS)))
+    hot = weighed.where(F.col("_work") > HOT_KEY_ROWS).orderBy(F.desc("_work"))
+    return hot.withColumn("_salts", F.least(needed, F.lit(4 * partitions)).cast("int")).take(MOST_HOT_KEYS)
 
 
 def _salted(rows: DataFrame, partners: DataFrame, key: str, salts: Mapping, name: str) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +108,8 @@ def _salted(rows: DataFrame, partners: DataFrame, key: str, salts: Mapping, name
 
 
 def _salt_count(key: str, salts: Mapping) -> Column:
-    named = {value: count for value, count in salts.items() if value is not None}
-    count = F.when(F.isnull(key), salts.get(None, 1)).when(F.col(key).isin(list(named)), recode(key, named))
-    return count.otherwise(1)
+    cases = F.when(F.isnull(key), salts.get(None, 1))
+    for count in sorted(set(salts.values()), reverse=True):
+        keys = [value for value in salts if value is not None and salts[value] == count]
+        cases = cases.when(F.col(key).isin(keys), count)
+    return cases.otherwise(1)

@@ -99,7 +99,9 @@ def categorical_bin_table(
 ) -> DataFrame:
     """The bins of :func:`categorical_bins`, a row each: the range of their levels' rates, counts and evidence."""
     bins = _rate_ranges(_rated_levels(rows, features, outcome), max_bins)
-    return bins.selectExpr("feature", "bin_no", "lowest_rate", "highest_rate", *_BIN_MEASURES)
+    # The null level takes no part in the search, and is alone in its bin.
+    rates = (f"coalesce({name}, leavers / employees) AS {name}" for name in ("lowest_rate", "highest_rate"))
+    return bins.selectExpr("feature", "bin_no", *rates, *_BIN_MEASURES)
 
 
 def _rated_levels(rows: DataFrame, features: Mapping[str, Column] | Sequence[str], outcome: str) -> DataFrame:
@@ -184,19 +186,38 @@ def best_shaped_bounds(prebins: Prebins, shapes: Sequence[tuple[int, ...]]) -> t
 
 
 def best_sized_bounds(prebins: Prebins, max_bins: int) -> tuple[int, ...]:
-    """The best division in which each bin has at least one ``max_bins``-th of the employees."""
+    """The best division of pre-bins with rising rates in which each bin has a ``max_bins``-th of the employees.
+
+    With rising rates, a bin that starts later never does best by ending earlier (the Monge property). So
+    the best end for one start bounds the search on both sides of it, and k pre-bins take k log k steps.
+    """
     last = prebins.count
     smallest_bin = -(-prebins.employees[last] // max_bins)
     earliest_ends = np.searchsorted(prebins.employees, prebins.employees + smallest_bin)
     value_from = np.r_[np.full(last, -np.inf), 0.0]
     bounds_from = {0: (0, last), last: (last,)}
-    for start in reversed(range(last)):
-        ends = np.arange(earliest_ends[start], last + 1)
+
+    def solve(starts: range, lowest_end: int, highest_end: int) -> None:
+        if not starts:
+            return
+        start = starts[len(starts) // 2]
+        ends = np.arange(max(lowest_end, earliest_ends[start]), highest_end + 1)
         values = prebins.information(start, ends) + value_from[ends]
+        # If no division starts here, none starts later either.
         if np.isfinite(values).any():
             leading = values >= values.max() - TIE_TOLERANCE
             divisions = [(value, (start, *bounds_from[end])) for value, end in zip(values[leading], ends[leading])]
             value_from[start], bounds_from[start] = _preferred(divisions)
+            solve(range(start + 1, starts.stop), ends[leading][0], highest_end)
+            highest_end = ends[leading][-1]
+        solve(range(starts.start, start), lowest_end, highest_end)
+
+    # Each pass takes the starts whose every possible end has been solved already.
+    solved = last
+    while solved > 0:
+        first = int(np.searchsorted(earliest_ends, solved))
+        solve(range(first, solved), solved, last)
+        solved = first
     return bounds_from[0]
 
 

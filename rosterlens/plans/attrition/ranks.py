@@ -39,10 +39,9 @@ def current_roster(current_adjustments: DataFrame, current: DataFrame) -> DataFr
 def group_ranges(past: DataFrame, current: DataFrame) -> DataFrame:
     """The size and score range of every risk group, per cohort and ranking."""
     cohorts = {name: rows.select("p_terminate", *RANKINGS) for name, rows in (("past", past), ("current", current))}
+    both = stack_tables(cohorts, "cohort")
     return (
-        to_long(
-            stack_tables(cohorts, "cohort"), list(RANKINGS), ("ranking", "rank_value"), "int", ["cohort", "p_terminate"]
-        )
+        to_long(both, list(RANKINGS), ("ranking", "rank_value"), "int", keep=["cohort", "p_terminate"])
         .groupBy("cohort", "ranking", "rank_value")
         .agg(
             F.count("*").alias("employees"),
@@ -80,7 +79,8 @@ def outcomes(past: DataFrame, current: DataFrame, colleagues: DataFrame, since:
         "past": past.select("risk_rank", "terminated"),
         "current": followed.select("risk_rank", yes_flag("terminated").alias("terminated")),
     }
-    return stack_tables(cohorts, "cohort").groupBy("cohort", "risk_rank", "terminated").agg(F.count("*").alias("employees"))
+    both = stack_tables(cohorts, "cohort")
+    return both.groupBy("cohort", "risk_rank", "terminated").agg(F.count("*").alias("employees"))
 
 
 def raises(past: DataFrame) -> DataFrame:

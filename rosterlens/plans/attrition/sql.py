@@ -46,10 +46,14 @@ GROUP BY cohort, employee_id
 # The chance of leaving for a row that has the four features.
 P_TERMINATE_SQL = """1 / (1 + exp(-(
     (SELECT coefficient FROM attrition_model WHERE feature = 'intercept')
-    + coalesce((SELECT coefficient FROM attrition_model WHERE feature = 'market_band' AND level = market_band), 0)
-    + coalesce((SELECT coefficient FROM attrition_model WHERE feature = 'adjustment_band' AND level = adjustment_band), 0)
-    + coalesce((SELECT coefficient FROM attrition_model WHERE feature = 'potential_level' AND level = potential_level), 0)
-    + coalesce((SELECT coefficient FROM attrition_model WHERE feature = 'performance' AND level = performance), 0))))"""
+    + coalesce((SELECT coefficient FROM attrition_model
+        WHERE feature = 'market_band' AND level = market_band), 0)
+    + coalesce((SELECT coefficient FROM attrition_model
+        WHERE feature = 'adjustment_band' AND level = adjustment_band), 0)
+    + coalesce((SELECT coefficient FROM attrition_model
+        WHERE feature = 'potential_level' AND level = potential_level), 0)
+    + coalesce((SELECT coefficient FROM attrition_model
+        WHERE feature = 'performance' AND level = performance), 0))))"""
 
 RANKED_PAST_SQL, RANKED_CURRENT_SQL = (
     f"""
@@ -67,10 +71,13 @@ RANKED_PAST_SQL, RANKED_CURRENT_SQL = (
 
 ACTIVE_SCORES_SQL = f"SELECT * FROM ({RANKED_PAST_SQL}) WHERE terminated = 0"
 
-ATTRITION_RISK_SQL = f"SELECT employee_id, terminated, p_terminate, p_stay, risk_rank, stay_rank FROM ({RANKED_PAST_SQL})"
+ATTRITION_RISK_SQL = f"""
+SELECT employee_id, terminated, p_terminate, p_stay, risk_rank, stay_rank FROM ({RANKED_PAST_SQL})
+"""
 
 SCORE_NEW_COHORT_SQL = f"""
-SELECT employee_id, market_band, adjustment_band, potential_level, performance, p_terminate, p_stay, risk_rank, stay_rank
+SELECT employee_id, market_band, adjustment_band, potential_level, performance,
+    p_terminate, p_stay, risk_rank, stay_rank
 FROM ({RANKED_CURRENT_SQL})
 """
 
@@ -107,7 +114,9 @@ SELECT c.*, risk_rank FROM current_adjustments c JOIN ({RANKED_CURRENT_SQL}) USI
 RANK_ADJUSTMENT_REPORT_SQL = f"""
 SELECT risk_rank, terminated, received_adjustment, count(*) AS employees,
     avg(raise_pct) AS mean_raise_pct, min(raise_pct) AS min_raise_pct, max(raise_pct) AS max_raise_pct
-FROM (SELECT *, (final_salary - annualized_rate) / nullif(annualized_rate, 0) * 100 AS raise_pct FROM ({RANKED_PAST_SQL}))
+FROM (
+    SELECT *, (final_salary - annualized_rate) / nullif(annualized_rate, 0) * 100 AS raise_pct
+    FROM ({RANKED_PAST_SQL}))
 WHERE received_adjustment IS NOT NULL GROUP BY ALL
 """
 
@@ -136,7 +145,8 @@ FROM ({RANKED_PAST_SQL}) p JOIN ({RANKED_CURRENT_SQL}) c USING (employee_id) GRO
 
 SUBSIDIARY_BACKTEST_SQL = f"""
 SELECT r.row_no, employee_id, p_terminate, if(s.terminated = 'Yes', 1, 0) AS terminated
-FROM subsidiary_roster r JOIN ({RANKED_CURRENT_SQL}) USING (employee_id) LEFT JOIN ({STAFF_SQL}) s ON id_win = employee_id
+FROM subsidiary_roster r JOIN ({RANKED_CURRENT_SQL}) USING (employee_id)
+LEFT JOIN ({STAFF_SQL}) s ON id_win = employee_id
 WHERE termination_category IS DISTINCT FROM 'Involuntary'
 """
 
@@ -151,7 +161,8 @@ grid AS (
     SELECT *, unnest(['>=0', '>0 and <=3', '>3 and <=8', '>8']) AS band,
         unnest([-100, 0.1, 3, 8]) AS lower_edge, unnest([0.1, 3, 8, 1000]) AS upper_edge
     FROM (SELECT DISTINCT scenario, area, unnest([0, 1, 2, 3, 4]) AS risk_rank FROM raises))
-SELECT scenario, area, risk_rank, band, count(*) FILTER (raise_pct > lower_edge AND raise_pct <= upper_edge) AS employees
+SELECT scenario, area, risk_rank, band,
+    count(*) FILTER (raise_pct > lower_edge AND raise_pct <= upper_edge) AS employees
 FROM grid LEFT JOIN raises USING (scenario, area, risk_rank) GROUP BY ALL
 """
 
@@ -194,7 +205,9 @@ FROM ({ACTIVE_SCORES_SQL}) WHERE potential IS NOT NULL GROUP BY potential
 HAVING coalesce(developing_contributor, exceptional_contributor, not_performing, successful_contributor) IS NOT NULL
 """
 
-SCORE_CURVE_SQL = f"SELECT row_number() OVER (ORDER BY p_terminate DESC) - 1 AS place, p_terminate FROM ({ACTIVE_SCORES_SQL})"
+SCORE_CURVE_SQL = f"""
+SELECT row_number() OVER (ORDER BY p_terminate DESC) - 1 AS place, p_terminate FROM ({ACTIVE_SCORES_SQL})
+"""
 
 PROBABILITY_BANDS_SQL = f"""
 SELECT band_no, band, count(p_terminate) AS employees

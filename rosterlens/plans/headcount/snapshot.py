@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.text import parent_segment, recode, strip_token, yes_or_no
-from rosterlens.operators.joins import salted_join
+from rosterlens.operators.joins import hot_keys, salted_join
 from rosterlens.plans.fiscal import YEAR_AND_WEEK, with_fiscal
 from rosterlens.plans.headcount.history import REPORT_DATE
 from rosterlens.sources.tables import append_table, literal_table, swap_date_partitions
@@ -91,9 +91,9 @@ def snapshots(
         yes_or_no(service_days <= FIRST_YEAR_DAYS).alias("first_year"),
     )
     # Distinct staff rows times their distinct categories need no further deduplication.
-    placed = salted_join(
-        described.distinct(), _last_categories(timekeeping, dates), "employee_id", "left", [REPORT_DATE], members
-    ).withColumn("category", F.explode(F.coalesce("categories", F.lit([NOT_APPLICABLE]))))
+    worked, hot = _last_categories(timekeeping, dates), hot_keys(members, "employee_id")
+    matched = salted_join(described.distinct(), worked, "employee_id", "left", also_on=[REPORT_DATE], hot=hot)
+    placed = matched.withColumn("category", F.explode(F.coalesce("categories", F.lit([NOT_APPLICABLE]))))
     return with_fiscal(placed, calendar, REPORT_DATE, YEAR_AND_WEEK).select(REPORT_DATE, *SNAPSHOT_COLUMNS)
 
 

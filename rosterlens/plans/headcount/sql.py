@@ -100,3 +100,15 @@ SELECT coalesce(own_division, 'all') AS division, report_effective_date, count(*
     leavers / heads * 100 AS turnover_pct
 FROM careers GROUP BY report_effective_date, ROLLUP (own_division)
 """
+
+LANDING_MANIFEST_SQL = """
+SELECT split_part(file_path, '/', 2) AS file_name, octet_length(content) AS size_bytes,
+    ends_with(file_path, '.csv') AS is_csv, row_number() OVER (ORDER BY file_path) AS place
+FROM landing_files WHERE regexp_full_match(file_path, 'headcount/[^/]+')
+"""
+
+RELOADED_HISTORY_SQL = """
+SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END FROM headcount
+"""
+
+COPIED_TIME_ENTRIES_SQL = "SELECT * FROM timekeeping"

@@ -1,7 +1,5 @@
 """Head counts for dashboards: the latest week by department, and movement from week to week."""
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,24 +39,39 @@ def movement(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     dates = report_dates(history)
     # One row per report date.
-    successors = literal_table(
-        history.sparkSession, zip_longest(dates, dates[1:]), f"{REPORT_DATE} date, next_date date"
+    neighbours = literal_table(
+        history.sparkSession,
+        zip(dates, [None, *dates], [*dates[1:], None]),
+        f"{REPORT_DATE} date, previous_date date, next_date date",
     )
-    # A member is present on their report's date, and a former member on the next.
+    # A member gathers each report date once at most.
     presence = (
         history.where(is_active())
         .dropna(subset=["cost_center_id", "employee_id"])
-        .join(F.broadcast(successors), REPORT_DATE)
-        .unpivot(["cost_center_id", "employee_id"], [REPORT_DATE, "next_date"], "source", "date")
-        .dropna(subset=["date"])
-        .groupBy(F.col("date").alias(REPORT_DATE), "cost_center_id", "employee_id")
-        .agg(F.expr("any(source != 'next_date') AS is_member"), F.expr("any(source = 'next_date') AS was_member"))
+        .groupBy("cost_center_id", "employee_id")
+        .agg(F.sort_array(F.collect_set(REPORT_DATE)).alias("dates"))
+        .select("cost_center_id", "dates", F.posexplode("dates").alias("index", REPORT_DATE))
+        .withColumn("seen_before", F.expr("get(dates, index - 1)"))
+    )
+    weekly = (
+        presence.join(F.broadcast(neighbours), REPORT_DATE)
+        .groupBy("cost_center_id", REPORT_DATE, "next_date")
+        .agg(F.count("*").alias("heads"), F.expr("count_if(seen_before = previous_date) AS stayed"))
+    )
+    # Each week speaks for itself, and hands its heads on to the next.
+    own, handed_on = f"{REPORT_DATE}, heads, stayed, 0L", "next_date, 0L, 0L, heads"
+    entries = weekly.selectExpr(
+        "cost_center_id", f"stack(2, {own}, {handed_on}) AS ({REPORT_DATE}, heads, stayed, before)"
     )
     has_previous = F.col(REPORT_DATE) > F.lit(min(dates, default=None))
-    totals = presence.groupBy(REPORT_DATE, "cost_center_id").agg(
-        F.count_if("is_member").alias("heads"),
-        F.when(has_previous, F.expr("count_if(NOT was_member)")).alias("arrivals"),
-        F.when(has_previous, F.expr("count_if(NOT is_member)")).alias("departures"),
+    totals = (
+        entries.dropna(subset=[REPORT_DATE])
+        .groupBy(REPORT_DATE, "cost_center_id")
+        .agg(
+            F.sum("heads").alias("heads"),
+            F.when(has_previous, F.expr("sum(heads - stayed)")).alias("arrivals"),
+            F.when(has_previous, F.expr("sum(before - stayed)")).alias("departures"),
+        )
     )
     return with_fiscal(totals, calendar, REPORT_DATE, YEAR_AND_WEEK).select(
         REPORT_DATE, "cost_center_id", "year", "week", "heads", "arrivals", "departures"

@@ -23,12 +23,13 @@ DIVISIONS = {
 ALL_DIVISIONS = "all"
 
 _LEAVES_THAT_WEEK = f"terminated = 'Yes' AND datediff(termination_date, {REPORT_DATE}) BETWEEN 1 AND 7"
+_MOVED_THAT_YEAR = f"datediff({REPORT_DATE}, position_date) BETWEEN 0 AND {FIRST_YEAR_DAYS}"
 # What is counted among the active employees of a report.
 COUNTS = {
     "heads": "true",
     "new_hires": f"datediff({REPORT_DATE}, hire_date) BETWEEN 0 AND {THREE_MONTHS_DAYS}",
     "on_leave_heads": "is_on_leave",
-    "promoted": f"position_date > original_hire_date AND datediff({REPORT_DATE}, position_date) BETWEEN 0 AND {FIRST_YEAR_DAYS}",
+    "promoted": f"position_date > original_hire_date AND {_MOVED_THAT_YEAR}",
     "leavers": _LEAVES_THAT_WEEK,
     "voluntary_leavers": f"{_LEAVES_THAT_WEEK} AND termination_category = 'Voluntary'",
     "unmatched_heads": "id_win IS NULL",

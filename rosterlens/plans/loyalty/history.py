@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.operators.joins import salted_join
+from rosterlens.operators.joins import hot_keys, salted_join
 from rosterlens.plans.fiscal import YEAR_AND_PERIOD, with_fiscal
 from rosterlens.plans.loyalty.export import DAYS_BACK
 from rosterlens.plans.loyalty.matching import (
@@ -13,6 +13,7 @@ from rosterlens.plans.loyalty.matching import (
     award_scans,
     award_sums,
     awarded_baskets,
+    awarded_within,
     card_links,
     card_number,
     for_each_holder,
@@ -34,9 +35,8 @@ def daily_control_totals(baskets: DataFrame, scans: DataFrame, identities: DataF
     first_run = F.greatest("trans_dt", "scan_dt")
     last_run = F.least(F.date_add(F.least("trans_dt", "scan_dt"), DAYS_BACK), F.lit(today))
     return (
-        awarded_baskets(baskets.where(so_far).select(*PURCHASE_COLUMNS), award_scans(scans.where(so_far), dated=True))
+        awarded_within(baskets.where(so_far).select(*PURCHASE_COLUMNS), scans.where(so_far), DAYS_BACK)
         .withColumns({"first_run": first_run, "later_runs": F.datediff(last_run, first_run)})
-        .where("later_runs >= 0")
         .groupBy("identity_id", "scan_cd", "first_run", "later_runs")
         .agg(*award_sums())
         .join(identities, "identity_id")
@@ -91,8 +91,9 @@ def match_audit(baskets: DataFrame, scans: DataFrame, identities: DataFrame, emp
     """Award scans per day, code and outcome: the furthest that any of a scan's baskets can be traced."""
     counted = materialize(award_scans(scans, dated=True))
     shown = salted_join(baskets.select("pos_trans_id", "identity_id"), counted, "pos_trans_id", "semi").distinct()
+    reach = _identity_outcomes(identities, employee_cards)
     furthest = (
-        salted_join(shown, _identity_outcomes(identities, employee_cards), "identity_id", "left", measured_on=baskets)
+        salted_join(shown, reach, "identity_id", "left", hot=hot_keys(baskets, "identity_id"))
         .groupBy("pos_trans_id")
         .agg(F.max(F.coalesce("reached", F.lit(NO_IDENTITY))).alias("reached"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.operators.joins import many_to_many_join, salted_join
+from rosterlens.operators.joins import hot_keys, many_to_many_join, salted_join
 from rosterlens.workspace import materialize_together
 
 # The codes that a cashier scans for a staff award.
@@ -22,17 +22,42 @@ def award_scans(scans: DataFrame, codes: Sequence[str] = AWARD_CODES, dated: boo
     return scans.where(F.col("scan_cd").isin(*codes)).groupBy(*keys).agg(F.count("*").alias("awards"))
 
 
-def awarded_baskets(baskets: DataFrame, counted_scans: DataFrame) -> DataFrame:
-    """Baskets beside their counted award scans, with the ``points`` that these pairs add up to.
+def awarded_baskets(baskets: DataFrame, counted_scans: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Baskets beside their counted award scans, with the ``awards`` and ``points`` that they add up to.
 
     Every pair of a basket row and an award scan is an award worth the basket's points. Pairs are
     multiplied out as a weight and never listed, however often a transaction was sent or scanned.
     """
-    return salted_join(baskets, counted_scans, "pos_trans_id").withColumn(
-        "points", F.expr("bskt_earn_pnt_qty * awards")
+    purchases = baskets.withColumnRenamed("bskt_earn_pnt_qty", "points").withColumn("sent", F.lit(1))
+    # Summing repeats costs a shuffle, which pays only for the transactions that have very many.
+    if hot := hot_keys(baskets, "pos_trans_id"):
+        is_hot = F.col("pos_trans_id").isin([key for key in hot if key is not None])
+        repeats = purchases.where(is_hot).groupBy(*purchases.drop("points", "sent").columns)
+        summed = repeats.agg(F.sum("points").alias("points"), F.sum("sent").alias("sent"))
+        purchases = purchases.where(~is_hot).unionByName(summed)
+    return (
+        salted_join(purchases, counted_scans, "pos_trans_id", also_on=also_on, hot=hot)
+        .withColumns({"points": F.expr("points * awards"), "awards": F.expr("sent * awards")})
+        .drop("sent")
     )
 
 
+def awarded_within(baskets: DataFrame, scans: DataFrame, days: int) -> DataFrame:
+    """The :func:`awarded_baskets` whose ``trans_dt`` and ``scan_dt`` are at most ``days`` apart.
+
+    Both sides also join on a period of twice that length, and a scan is offered to the two periods within
+    its reach. So a transaction id that recurs for years never meets its partners of other weeks.
+    """
+
+    def period(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) / (2 * days))
+
+    first_period = period(F.date_sub("scan_dt", days))
+    offered = award_scans(scans, dated=True).withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    paired = awarded_baskets(baskets.withColumn("period", period("trans_dt")), offered, also_on=["period"])
+    return paired.where(F.abs(F.datediff("trans_dt", "scan_dt")) <= days).drop("period")
+
+
 def award_sums() -> list[Column]:
     """The aggregates that roll ``awards`` and ``points`` up. Points are null if all of them are."""
     return [F.sum("awards").alias("awards"), F.sum("points").alias("points")]

@@ -55,3 +55,5 @@ SELECT
         AS involuntary_leavers
 FROM (VALUES (0), (1), (2)) AS years(years_back)
 """
+
+EXPORTED_PAY_ROUND_SQL = "SELECT * FROM current_adjustments"

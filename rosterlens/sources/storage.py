@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 # Hadoop's names for stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The file system of each store in use. Connecting anew for every file would take longer than reading it.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 class StoredFile(NamedTuple):
@@ -46,8 +48,10 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     parts = _URI.fullmatch(uri)
     if parts is None or parts["scheme"] == "file":
         return fs.LocalFileSystem(), parts["path"] if parts else uri
-    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    filesystem, root = fs.FileSystem.from_uri(f"{scheme}://{parts['host'] or ''}/")
+    store = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['host'] or ''}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    filesystem, root = _connections[store]
     return filesystem, root.rstrip("/") + parts["path"]
 
 

@@ -102,20 +102,23 @@ def swap_date_partitions(rows: DataFrame, table: str, column: str, dates: Iterab
         spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {{folder}}", folder=folder)
 
 
-def fold_batch(changes: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+def fold_batch(changes: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> str | None:
     """Upsert a stream's batch exactly once: the table becomes ``merge`` of its rows plus ``changes``.
 
-    The result goes to a new folder named after the batch, and one catalog change then points the table
-    there. So readers never see half a batch, and a replayed batch finds that it is in the table already.
+    The result goes to a new folder named after the batch, which is returned, and one catalog change then
+    points the table there. So readers never see half a batch, and a replayed batch finds that it is in
+    the table already and writes nothing.
     """
     spark, prefix = changes.sparkSession, f"batch-{batch_id}-"
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, source="parquet", schema=changes.schema)
     home, version = _home_and_version(spark, table)
-    if not version.startswith(prefix):
-        folder = f"{home}/{VERSIONS}/{prefix}{uuid.uuid4().hex}"
-        merge(spark.table(table).unionByName(changes)).write.parquet(folder)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+    if version.startswith(prefix):
+        return None
+    folder = f"{home}/{VERSIONS}/{prefix}{uuid.uuid4().hex}"
+    merge(spark.table(table).unionByName(changes)).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+    return folder
 
 
 def _home_and_version(spark: SparkSession, table: str) -> tuple[str, str]:

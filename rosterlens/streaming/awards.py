@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.plans.loyalty.matching import AWARD_CODES, award_scans, award_sums, awarded_baskets
+from rosterlens.plans.loyalty.matching import AWARD_CODES, PURCHASE_COLUMNS, award_sums, awarded_within
 from rosterlens.sources.tables import overwrite_partitions
 from rosterlens.streaming.runner import arrivals, drain
 
@@ -47,7 +47,7 @@ def run_award_points(
     both = (
         baskets.unionByName(scans, allowMissingColumns=True)
         .where("trans_dt IS NOT NULL")
-        .select("pos_trans_id", "trans_dt", "identity_id", "bskt_earn_pnt_qty", "scan_cd")
+        .select(*PURCHASE_COLUMNS, "scan_cd")
         .withColumn("week", F.trunc("trans_dt", "week"))
     )
     drain(both, checkpoint, apply)
@@ -55,12 +55,11 @@ def run_award_points(
 
 def _weekly_totals(entries: DataFrame, identities: DataFrame, weeks: list[dt.date]) -> DataFrame:
     """The totals for baskets of the given weeks. Ledger rows without a code are baskets."""
-    baskets = entries.where(F.col("week").isin(weeks) & F.isnull("scan_cd")).drop("scan_cd")
-    scans = award_scans(entries.where(F.col("week").isin(_with_neighbours(weeks))), dated=True)
+    baskets = entries.where(F.col("week").isin(weeks) & F.isnull("scan_cd")).select(*PURCHASE_COLUMNS, "week")
+    scans = entries.where(F.col("week").isin(_with_neighbours(weeks)))
     day = ["trans_dt", "scan_cd", "week"]
     return (
-        awarded_baskets(baskets, scans)
-        .where(F.abs(F.datediff("trans_dt", "scan_dt")) <= MAX_DAYS_APART)
+        awarded_within(baskets, scans, MAX_DAYS_APART)
         .groupBy("identity_id", *day)
         .agg(*award_sums())
         .join(identities, "identity_id")

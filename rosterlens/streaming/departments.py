@@ -4,26 +4,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.plans.headcount.snapshot import department_code
+from rosterlens.sources import storage
 from rosterlens.sources.tables import fold_batch
-from rosterlens.streaming.runner import arrivals, drain
+from rosterlens.streaming.runner import FILES_PER_BATCH, arrivals, drain
 
 TIME_ENTRY_SCHEMA = "emple_id string, appl_dt date, bus_strc_path_desc string, rec_cre_tms timestamp_ntz"
 _ENTRY = ("emple_id", "department_code", "appl_dt")
 
 
-def run_latest_department(spark: SparkSession, entries_dir: str, table: str, checkpoint: str) -> None:
+def run_latest_department(
+    spark: SparkSession, entries_dir: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Upsert arrived time entries into ``table``: per employee, the departments of their newest day.
 
     A late entry for an older day changes nothing, and one for the newest day adds to its ``entries``.
     The table is the only state, so state follows the number of employees and needs no watermark. A day's
     entries concern most employees, which makes rewriting the table cheaper than finding the files to change.
     """
+    written_in_this_run: list[str] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(batch, table, batch_id, _newest_day)
+        if folder := fold_batch(batch, table, batch_id, _newest_day):
+            written_in_this_run.append(folder)
+        # A long catch-up keeps only the table's version and the one before, which may still have readers.
+        if len(written_in_this_run) > 2:
+            filesystem, path = storage.locate(written_in_this_run.pop(0))
+            filesystem.delete_dir(path)
 
     entries = (
-        arrivals(spark, entries_dir, TIME_ENTRY_SCHEMA)
+        arrivals(spark, entries_dir, TIME_ENTRY_SCHEMA, maxFilesPerTrigger=files_per_batch)
         .dropna(subset=["emple_id", "appl_dt"])
         .withColumn("department_code", department_code())
         .selectExpr(*_ENTRY, "1L AS entries")

@@ -30,7 +30,8 @@ REPLAY_WAIT_SECONDS = 5
 def stream_report_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each weekly report as it lands; returns the header and counts of every prepared copy."""
     workspace = Workspace(spark, "prepare")
-    prepared, log, checkpoint = workspace.path("prepared"), workspace.table("preparations"), workspace.path("checkpoint")
+    prepared, checkpoint = workspace.path("prepared"), workspace.path("checkpoint")
+    log = workspace.table("preparations")
     files = landed_files(spark, data_dir, "headcount").where(F.col("file_path").rlike(r"\Aheadcount/[^/]*\.csv\z"))
     for landing in _land_reports(files, workspace):
         reports.run_report_preparation(spark, landing, prepared, log, checkpoint, REPLAY_WAIT_SECONDS)

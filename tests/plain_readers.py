@@ -89,5 +89,6 @@ def sheet_cells(content: bytes) -> dict[int, dict[str, tuple[str, str]]]:
         cells = rows[int(row.getAttribute("r"))] = {}
         for cell in row.getElementsByTagName("c"):
             kind, text = cell.getAttribute("t") or "n", text_of(cell, "v") or text_of(cell, "t")
-            cells[cell.getAttribute("r").rstrip("0123456789")] = kind, text_of(shared[int(text)], "t") if kind == "s" else text
+            letters = cell.getAttribute("r").rstrip("0123456789")
+            cells[letters] = kind, text_of(shared[int(text)], "t") if kind == "s" else text
     return rows

@@ -2,10 +2,12 @@ import datetime as dt
 
 import pytest
 
+from rosterlens.operators import joins
+from rosterlens.plans.loyalty import queries, sql
 from rosterlens.plans.loyalty.export import payroll_rows, run_daily_export
 from rosterlens.plans.loyalty.history import employee_totals
 from rosterlens.sources.tables import literal_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 TODAY = dt.date(2024, 1, 27)
 # Card numbers made up for these tests.
@@ -55,9 +57,9 @@ def test_export_covers_eight_dates_and_counts_each_scan_and_card(spark, identiti
 
 
 def test_each_daily_run_replaces_all_rows(spark, identities, cards, table_name):
-    inputs = baskets_of(spark, (1, 3, ago(9), 1), (2, 3, TODAY, 2)), scans_of(spark, (1, ago(9)), (2, TODAY)), identities, cards
+    baskets, scans = baskets_of(spark, (1, 3, ago(9), 1), (2, 3, TODAY, 2)), scans_of(spark, (1, ago(9)), (2, TODAY))
     for today, expected in ((ago(5), [(1, 1)]), (TODAY, [(1, 2)]), (ago(-20), [])):
-        run_daily_export(*inputs, table_name("export"), today)
+        run_daily_export(baskets, scans, identities, cards, table_name("export"), today)
         assert rows_of(spark.table(table_name("export")).select("row_id", "points_award")) == expected
 
 
@@ -71,9 +73,18 @@ def test_a_transaction_under_several_identities_counts_once_per_employee(spark,
 
 
 def test_pairs_of_a_much_repeated_transaction_are_never_listed(spark, identities, cards):
-    copies = spark.range(300_000)
-    baskets = copies.selectExpr(
-        "1L AS pos_trans_id", "3L AS identity_id", f"DATE '{TODAY}' AS trans_dt", "2L AS bskt_earn_pnt_qty", "'' AS drvd_trans_tm"
-    )
-    scans = copies.selectExpr("1L AS pos_trans_id", f"DATE '{TODAY}' AS trans_dt", "'19277' AS scan_cd")
+    copies = spark.range(300_000).selectExpr("1L AS pos_trans_id", f"DATE '{TODAY}' AS trans_dt")
+    baskets = copies.selectExpr("*", "3L AS identity_id", "2L AS bskt_earn_pnt_qty", "'' AS drvd_trans_tm")
+    scans = copies.selectExpr("*", "'19277' AS scan_cd")
     assert rows_of(payroll_rows(baskets, scans, identities, cards, TODAY).select("points_award")) == [(2 * 300_000**2,)]
+
+
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_results_stay_the_same_when_many_keys_count_as_hot(spark, data_dir, db, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 50)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    assert_matches_sql(queries.loyalty_awards(spark, data_dir).drop("row_id"), db, sql.UNNUMBERED_AWARD_EXPORT_SQL)
+    assert_matches_sql(queries.loyalty_daily_backfill(spark, data_dir), db, sql.LOYALTY_DAILY_BACKFILL_SQL)
+    assert_matches_sql(queries.employee_award_totals(spark, data_dir), db, sql.EMPLOYEE_AWARD_TOTALS_SQL)
+    assert_matches_sql(queries.loyalty_match_audit(spark, data_dir), db, sql.LOYALTY_MATCH_AUDIT_SQL)

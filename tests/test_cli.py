@@ -57,7 +57,8 @@ def test_headcount_jobs_build_on_each_other(spark, tmp_path, table_name):
     run("backfill", snapshots=table_name("weeks"), weeks="2024-01-27", **inputs)
     run("talent-metrics", history=history, colleagues=source("colleagues"), prefix=table_name("talent_"))
     assert (tmp_path / "out" / "a.csv").exists()
-    assert [spark.table(table_name(name)).count() for name in ("history", "latest", "weeks", "talent_all")] == [3, 3, 3, 2]
+    sizes = [spark.table(table_name(name)).count() for name in ("history", "latest", "weeks", "talent_all")]
+    assert sizes == [3, 3, 3, 2]
 
 
 def test_the_other_jobs_fill_their_tables(spark, tmp_path, table_name):

@@ -90,13 +90,14 @@ def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "content", [
+    "content",
+    [
         "id,day\n1,2024-01-01,extra\n",
         "id,day\n1\n",
         "id,day\n1,soon\n",
         "id,day\n,2024-01-01\n",
         "id,other\n1,\n",
-    ]
+    ],
 )
 def test_load_fails_on_what_does_not_fit_the_declared_schema(spark, tmp_path, content):
     fields = [{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "day", "type": "date"}]

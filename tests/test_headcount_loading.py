@@ -28,7 +28,8 @@ def tables(spark, table_name):
         spark, [("1", TODAY, "a/400 Freezer/b")], "emple_id string, appl_dt date, bus_strc_path_desc string"
     )
     entries.createTempView(names.timekeeping)
-    literal_table(spark, [(TODAY, 2024, 4)], "cal_dt date, yr_num bigint, wk_of_yr_num bigint").createTempView(names.calendar)
+    calendar = literal_table(spark, [(TODAY, 2024, 4)], "cal_dt date, yr_num bigint, wk_of_yr_num bigint")
+    calendar.createTempView(names.calendar)
     return names
 
 
@@ -59,7 +60,8 @@ def test_each_fault_is_named_without_quoting_anybody(spark, landing):
     )
     records = parse_reports(spark, waiting_reports(spark, str(landing)))
     verdicts = judge_reports(records).collect()
-    assert {row.src_file_nm: (row.status, row.record_count) for row in verdicts} == {name: case[1:3] for name, case in cases.items()}
+    found = {row.src_file_nm: (row.status, row.record_count) for row in verdicts}
+    assert found == {name: case[1:3] for name, case in cases.items()}
     for row in verdicts:
         assert row.reason is None if row.status == "ok" else cases[row.src_file_nm][3] in row.reason
     assert "private" not in str(records.collect() + verdicts).lower()
@@ -79,7 +81,8 @@ def test_weekly_run_loads_refreshes_and_archives(spark, landing, tables):
     )
     assert employees(spark, tables.history) == [1, 2, 2, 3]
     stored = spark.table(tables.history).where("employee_id = '1'").first()
-    assert (stored.src_file_nm, stored.job_profile, stored.location) == ("new (v2+) 100%.csv", RECORD["Job Profile"], " Yard ")
+    assert stored.src_file_nm == "new (v2+) 100%.csv"
+    assert (stored.job_profile, stored.location) == (RECORD["Job Profile"], " Yard ")
     assert files_in(landing) == [
         "Processed/late (2).csv",
         "Processed/late.csv",
@@ -238,7 +241,8 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
     header, (record,) = csv_records(first_copy)
     cells = dict(zip(header, record, strict=True))
     assert header == [*REPORT_COLUMNS, "rec_cre_tms", "src_file_nm"]
-    assert (cells["job_profile"], cells["store_support_colleague"], cells["src_file_nm"]) == (RECORD["Job Profile"], "", "a,b.csv")
+    assert (cells["job_profile"], cells["store_support_colleague"]) == (RECORD["Job Profile"], "")
+    assert cells["src_file_nm"] == "a,b.csv"
     parts = [csv_records(path.read_bytes()) for path in sorted(prepared.glob("_large*.csv"))]
     assert len(parts) > 1 and [int(record[0]) for _, records in parts for record in records] == list(range(30))
     assert not (prepared / "clash.csv").exists() and csv_records((prepared / "none.csv").read_bytes()) == (header, [])

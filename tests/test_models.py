@@ -3,13 +3,14 @@ import random
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.operators import logistic, scorecard
 from rosterlens.operators.evidence import separation, woe_table
 from rosterlens.operators.logistic import fit_logistic
-from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
+from rosterlens.operators.optimal_bins import Prebins, best_sized_bounds, categorical_bins, numeric_bins
 from rosterlens.operators.scorecard import Scorecard, indicators, learn_vocabulary
 from rosterlens.plans.attrition.diagnostics import confusion_by_split, strongest_levels
 from rosterlens.plans.attrition.risk import Cohort
@@ -74,6 +75,25 @@ def test_optimal_bins_equal_an_exhaustive_search(spark, row_count, leaver_share)
     assert_same_rows(categorical_bins(rows, list(features), "left"), searched(brute_force.categorical_bins, str))
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_the_narrowed_search_for_bin_ends_equals_trying_them_all(seed):
+    chance = np.random.default_rng(seed)
+    employees = chance.zipf(1.3, size=chance.choice([30, 600])).clip(max=3000)
+    levels = pd.DataFrame(
+        {"employees": employees, "leavers": chance.binomial(employees, chance.beta(1, 3, len(employees)))}
+    )
+    rates = levels.groupby(levels.leavers / levels.employees).sum()
+    prebins, max_bins = Prebins(rates, rates), chance.choice([3, 20, 50])
+
+    best = {prebins.count: (0.0, (prebins.count,))}
+    for start in reversed(range(prebins.count)):
+        ends = [end for end in best if max_bins * prebins.counts(start, end)[0] >= employees.sum()]
+        gains = prebins.information(start, np.array(ends, dtype=int))
+        options = [(gain + best[end][0], (start, *best[end][1])) for gain, end in zip(gains, ends)]
+        best[start] = max(options, default=(-math.inf, ()))
+    assert best_sized_bounds(prebins, max_bins) == best[0][1]
+
+
 @pytest.mark.parametrize(("direct_cells", "tolerance"), [(10**6, 1e-9), (30, 1e-5)])
 def test_both_solvers_find_the_row_wise_optimum(spark, monkeypatch, direct_cells, tolerance):
     monkeypatch.setattr(logistic, "DIRECT_SOLVE_CELLS", direct_cells)

@@ -9,7 +9,7 @@ from rosterlens.operators.sampling import sample_per_class
 from rosterlens.plans.attrition.risk import Cohort
 from rosterlens.plans.headcount.history import add_to_history
 from rosterlens.plans.headcount.snapshot import latest_snapshot
-from rosterlens.plans.loyalty.matching import award_scans
+from rosterlens.plans.loyalty.matching import award_scans, card_links
 from rosterlens.plans.pay.cohort import past_cohort
 from rosterlens.plans.pay.queries import talent_matrix
 from rosterlens.plans.staff.records import staff
@@ -74,3 +74,16 @@ def test_the_snapshot_reads_one_history_partition_and_one_week_of_entries(spark,
 def test_award_codes_are_filtered_in_the_scan_and_counted_before_the_shuffle(spark, sample, plan_of):
     plan = plan_of(award_scans(read_table(spark, sample, "scans")))
     assert "In(scan_cd, [19277,8727])" in plan and "partial_count" in plan
+
+
+def test_adaptive_execution_can_split_a_card_that_many_employees_declare(spark, plan_of, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    cards = spark.range(30_000).selectExpr("string(id) AS emple_id", "string(if(id < 500, id, 0)) AS card_num")
+    identities = spark.range(500).selectExpr("id AS cons_wallt_id", "string(id) AS identity_num")
+    links = card_links(cards, identities, ["cons_wallt_id"])
+    assert len(links.collect()) == 30_000 and "skew=true" in plan_of(links)

@@ -26,6 +26,7 @@ STATED_IN_SQL = {
     headcount.headcount_dashboard: headcount_sql.HEADCOUNT_DASHBOARD_SQL,
     headcount.headcount_movement: headcount_sql.HEADCOUNT_MOVEMENT_SQL,
     headcount.talent_metrics: headcount_sql.TALENT_METRICS_SQL,
+    headcount.landing_manifest: headcount_sql.LANDING_MANIFEST_SQL,
     loyalty.employee_wallet_map: loyalty_sql.EMPLOYEE_WALLET_MAP_SQL,
     loyalty.loyalty_daily_backfill: loyalty_sql.LOYALTY_DAILY_BACKFILL_SQL,
     loyalty.employee_award_totals: loyalty_sql.EMPLOYEE_AWARD_TOTALS_SQL,

@@ -145,7 +145,8 @@ def test_approximate_profile_is_exact_but_for_distinct_counts(spark, data_dir, d
     columns = [(table, column) for table in ("baskets", "identities", "scans") for column in db.table(table).columns]
     assert_same_rows([row[:2] for row in profile], columns)
     for table, column, row_count, missing, estimate in profile:
-        ((rows, present, distinct),) = db.sql(f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+        exact = db.sql(f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}")
+        ((rows, present, distinct),) = exact.fetchall()
         assert (row_count, missing) == (rows, rows - present)
         assert abs(estimate - distinct) <= max(0.05 * distinct, 2)
 

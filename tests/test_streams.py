@@ -1,5 +1,7 @@
 import datetime as dt
 import threading
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -39,6 +41,17 @@ def test_latest_department_bears_late_rows_and_a_replayed_batch(spark, tmp_path,
     )
 
 
+def test_a_long_catch_up_keeps_two_of_its_versions_and_all_of_earlier_runs(spark, tmp_path, table_name):
+    table, entries = table_name("departments"), tmp_path / "entries"
+    for days in ([1], [2, 3, 3, 1]):
+        for number in days:
+            deliver(spark, entries, departments.TIME_ENTRY_SCHEMA, ("a", day(number), "x/1/y"))
+        departments.run_latest_department(spark, str(entries), table, str(tmp_path / "checkpoint"), files_per_batch=1)
+    assert rows_of(spark.table(table)) == [("a", 1, day(3), 2)]
+    versions = Path(urlparse(spark.table(table).inputFiles()[0]).path).parents[1]
+    assert sorted(folder.name.split("-")[1] for folder in versions.iterdir()) == ["0", "3", "4"]
+
+
 def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, table_name, monkeypatch):
     totals = table_name("totals")
     identities = literal_table(spark, [(1, 10), (2, None)], "identity_id bigint, cons_wallt_id bigint")

@@ -106,9 +106,8 @@ def test_repeats_are_counted_and_compared(repeats):
 
 
 def test_type_map_casts_keeps_categories_and_tidies_the_rest(spark):
-    rows = literal_table(
-        spark, [(" 0.5 ", " Yes", " Front  END", 2**40), ("tbd", None, None, 3)], "fte string, flag string, job string, n bigint"
-    )
+    cells = [(" 0.5 ", " Yes", " Front  END", 2**40), ("tbd", None, None, 3)]
+    rows = literal_table(spark, cells, "fte string, flag string, job string, n bigint")
     typed = apply_types(rows, {"fte": DoubleType(), "flag": StringType(), "n": IntegerType(), "absent": DateType()})
     assert_same_rows(typed, [(0.5, " Yes", "front end", None), (None, None, None, 3)])
 
@@ -197,7 +196,8 @@ def test_a_tied_mismatch_answers_false(spark):
 
 def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     codes = spark.range(400_000, numPartitions=7).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN '' WHEN id % 120 = 1 THEN 'rare' WHEN id % 300 = 2 THEN 'rarer' ELSE string(id) END AS code"
+        "CASE WHEN id % 3 = 0 THEN '' WHEN id % 120 = 1 THEN 'rare' "
+        "WHEN id % 300 = 2 THEN 'rarer' ELSE string(id) END AS code"
     )
     exact = dict(codes.groupBy("code").count().where("count > 1").collect())
     found = {code: count for code, count, _ in frequent_values(codes, "code", 0.0045).collect()}

@@ -20,13 +20,15 @@ from tests.support import assert_same_rows, rows_of
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def handmade_workbook(rows_xml, shared_xml=""):
     """A workbook whose first sheet is stored second, as after reordering sheets."""
     parts = {
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+        "xl/workbook.xml": f"""<workbook {MAIN} xmlns:r="{LINKS}">
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
+        "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{PACKAGE_LINKS}">
             <Relationship Id="a" Type="{LINKS}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
             <Relationship Id="c" Type="{LINKS}/sharedStrings" Target="strings.xml"/></Relationships>""",
@@ -65,7 +67,8 @@ def test_any_text_and_number_survive_a_sheet(rows):
 def test_columns_beyond_z_are_addressed_in_order():
     content, names = io.BytesIO(), [f"c{number}" for number in range(54)]
     write_sheet(content, names, [])
-    assert list(sheet_cells(content.getvalue())[1])[25:28] + list(sheet_cells(content.getvalue())[1])[-1:] == ["Z", "AA", "AB", "BB"]
+    letters = list(sheet_cells(content.getvalue())[1])
+    assert letters[25:28] + letters[-1:] == ["Z", "AA", "AB", "BB"]
     assert list(read_first_sheet(content)) == [(1, {index: (name, False) for index, name in enumerate(names)})]
 
 
