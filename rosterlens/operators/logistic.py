@@ -5,21 +5,26 @@ penalised and inputs are not scaled. Rows with equal inputs contribute equal ter
 aggregation replaces the scan per iteration that a row-wise fit would need.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import probability
 from rosterlens.workspace import materialize
 
-# Patterns are solved for directly while their matrix has at most this many cells, else by Spark ML.
-DIRECT_SOLVE_CELLS = 2_000_000
+# Up to this many patterns and coefficients, the counts are solved for directly. Spark ML fits the rest.
+DIRECT_PATTERNS, DIRECT_COEFFICIENTS = 100_000, 2_500
 NEWTON_STEPS = 100
 CONVERGED_STEP = 1e-10
 
+# The levels of each categorical feature that have a coefficient, in the coefficients' order.
+Vocabulary = Mapping[str, Sequence[str]]
+
 
 class LogisticFit(NamedTuple):
     """The optimum, and the number of rows behind it."""
@@ -30,28 +35,20 @@ class LogisticFit(NamedTuple):
 
 
 def fit_logistic(
-    rows: DataFrame, outcome: str, columns: Sequence[str], inputs: Sequence[Column] | None = None
+    rows: DataFrame, outcome: str, numeric: Sequence[str] = (), vocabulary: Vocabulary | None = None
 ) -> LogisticFit:
-    """Fit a 0/1 ``outcome`` on non-null ``inputs``: expressions over ``columns``, by default those themselves.
+    """Fit a 0/1 ``outcome`` on non-null ``numeric`` columns, followed by an indicator per vocabulary level.
 
-    Raises ``ValueError`` unless both outcomes occur.
+    A null or unlisted level sets no indicator. Raises ``ValueError`` unless both outcomes occur.
     """
-    inputs = [F.col(name) for name in columns] if inputs is None else inputs
-    patterns = (
-        rows.groupBy(*columns, outcome)
-        .count()
-        .select(F.array(*inputs).cast("array<double>").alias("inputs"), F.col(outcome).alias("label"), "count")
-    )
-    most = DIRECT_SOLVE_CELLS // (len(inputs) + 1)
-    gathered = patterns.limit(most + 1).collect()
-    if len(gathered) > most:
-        return _fit_distributed(materialize(patterns))
-
-    _require_both_outcomes({pattern.label for pattern in gathered})
-    # Sorting fixes the order of the sums, so equal data gives bit-equal coefficients.
-    matrix, labels, counts = map(np.array, zip(*sorted(gathered)))
-    intercept, *coefficients = _newton(np.column_stack([np.ones(len(matrix)), matrix]), labels, counts).tolist()
-    return LogisticFit(intercept, coefficients, int(counts.sum()))
+    vocabulary = vocabulary or {}
+    patterns = rows.groupBy(*numeric, *vocabulary, F.col(outcome).alias("_label")).agg(F.count("*").alias("_rows"))
+    if len(numeric) + sum(map(len, vocabulary.values())) <= DIRECT_COEFFICIENTS:
+        gathered = patterns.take(DIRECT_PATTERNS + 1)
+        if len(gathered) <= DIRECT_PATTERNS:
+            # Sorting fixes the order of the sums, so equal data gives bit-equal coefficients.
+            return _fit_directly(sorted(gathered, key=str), numeric, vocabulary)
+    return _fit_distributed(materialize(patterns), numeric, vocabulary)
 
 
 def with_odds(coefficients: DataFrame) -> DataFrame:
@@ -64,38 +61,63 @@ def _require_both_outcomes(outcomes: set) -> None:
         raise ValueError(f"training needs both outcomes, 0 and 1, but found {sorted(outcomes, key=str)}")
 
 
-def _newton(matrix: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Damped Newton steps. Full sets of indicators leave directions too flat for first-order methods."""
-    ridge = np.r_[0.0, np.ones(matrix.shape[1] - 1)]
+def _fit_distributed(patterns: DataFrame, numeric: Sequence[str], vocabulary: Vocabulary) -> LogisticFit:
+    totals = dict(patterns.groupBy("_label").sum("_rows").collect())
+    _require_both_outcomes(set(totals))
+    training_rows, inputs = sum(totals.values()), list(numeric)
+    if terms := [f"{name}={level}" for name, levels in vocabulary.items() for level in levels]:
+        own_terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in vocabulary)))
+        encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_indicators")
+        patterns = encoder.transform(patterns.withColumn("_terms", own_terms))
+        inputs.append("_indicators")
+    # Spark ML minimises the mean loss, so the penalty is divided by the number of rows.
+    estimator = LogisticRegression(
+        labelCol="_label", weightCol="_rows", regParam=1 / training_rows, standardization=False, tol=1e-14, maxIter=1000
+    )
+    model = estimator.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(patterns))
+    return LogisticFit(model.intercept, model.coefficients.toArray().tolist(), training_rows)
+
+
+def _fit_directly(patterns: Sequence[Row], numeric: Sequence[str], vocabulary: Vocabulary) -> LogisticFit:
+    _require_both_outcomes({pattern["_label"] for pattern in patterns})
+    terms = [(name, level) for name, levels in vocabulary.items() for level in levels]
+    slot_of = {term: slot for slot, term in enumerate(terms, start=1 + len(numeric))}
+    slots, values = [], []
+    for pattern in patterns:
+        # An unlisted level adds nothing to the intercept's slot.
+        level_slots = [slot_of.get((name, pattern[name]), 0) for name in vocabulary]
+        slots.append([*range(1 + len(numeric)), *level_slots])
+        values.append([1, *pattern[: len(numeric)], *(slot > 0 for slot in level_slots)])
+    labels, counts = (np.array([pattern[name] for pattern in patterns]) for name in ("_label", "_rows"))
+    weights = _newton(np.array(slots), np.array(values, float), labels, counts, size=1 + len(numeric) + len(terms))
+    return LogisticFit(float(weights[0]), weights[1:].tolist(), int(counts.sum()))
+
+
+def _newton(slots: np.ndarray, values: np.ndarray, labels: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The weights for patterns that are given as their few ``values`` and the weights' ``slots`` for them.
+
+    Steps are damped Newton steps. Full sets of indicators leave directions too flat for first-order methods.
+    """
+    ridge = np.r_[0.0, np.ones(size - 1)]
+    pair_slots = (slots[:, :, None] * size + slots[:, None, :]).ravel()
+    pair_values = values[:, :, None] * values[:, None, :]
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return (weights[slots] * values).sum(axis=1)
 
     def loss(weights: np.ndarray) -> float:
-        margins = matrix @ weights
-        return counts @ (np.logaddexp(0, margins) - labels * margins) + ridge @ weights**2 / 2
+        return counts @ np.logaddexp(0, (1 - 2 * labels) * margins(weights)) + ridge @ weights**2 / 2
 
-    weights = np.zeros(matrix.shape[1])
+    weights = np.zeros(size)
     for _ in range(NEWTON_STEPS):
-        chances = np.exp(-np.logaddexp(0, -matrix @ weights))
-        gradient = matrix.T @ (counts * (chances - labels)) + ridge * weights
-        curvature = (matrix.T * (counts * chances * (1 - chances))) @ matrix + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
+        chances = np.exp(-np.logaddexp(0, -margins(weights)))
+        errors, variances = counts * (chances - labels), counts * chances * (1 - chances)
+        gradient = np.bincount(slots.ravel(), (values * errors[:, None]).ravel(), size) + ridge * weights
+        curvature = np.bincount(pair_slots, (pair_values * variances[:, None, None]).ravel(), size * size)
+        step = np.linalg.solve(curvature.reshape(size, size) + np.diag(ridge), gradient)
         while loss(weights - step) > loss(weights) * (1 + 1e-12):
             step /= 2
         weights -= step
         if np.abs(step).max() < CONVERGED_STEP:
             break
     return weights
-
-
-def _fit_distributed(patterns: DataFrame) -> LogisticFit:
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    totals = dict(patterns.groupBy("label").sum("count").collect())
-    _require_both_outcomes(set(totals))
-    training_rows = sum(totals.values())
-    # Spark ML minimises the mean loss, so the penalty is divided by the number of rows.
-    estimator = LogisticRegression(
-        weightCol="count", regParam=1 / training_rows, standardization=False, tol=1e-14, maxIter=1_000
-    )
-    model = estimator.fit(patterns.withColumn("features", array_to_vector("inputs")))
-    return LogisticFit(model.intercept, model.coefficients.toArray().tolist(), training_rows)

@@ -4,42 +4,64 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import probability
 from rosterlens.functions.text import recode
-from rosterlens.operators.logistic import fit_logistic, with_odds
+from rosterlens.operators.logistic import Vocabulary, fit_logistic, with_odds
 from rosterlens.operators.reshaping import to_long
 from rosterlens.sources import storage
 from rosterlens.sources.tables import literal_table
 
-# Levels become part of every scoring plan. More than this is free text or an id, and is refused.
-MAX_LEVELS = 5_000
+# Every executor gets a copy of a model. More levels than this are free text or an id, and are refused.
+MAX_LEVELS = 200_000
+# A feature with up to this many levels is looked up in an expression, any other through a join.
+INLINE_LEVELS = 64
 INTERCEPT = "intercept"
 
-Vocabulary = Mapping[str, Sequence[str]]
-
 
 def learn_vocabulary(rows: DataFrame, features: Sequence[str]) -> Vocabulary:
     """The non-null levels of each feature, ascending by code point."""
     levels = to_long(rows, features, ("feature", "level"), "string").where("level IS NOT NULL").distinct()
-    found = levels.limit(MAX_LEVELS + 1).collect()
+    found = levels.take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{', '.join(features)} have more than {MAX_LEVELS} levels; group them into bins first")
     return {name: sorted(level for feature, level in found if feature == name) for name in features}
 
 
-def indicators(vocabulary: Vocabulary) -> list[Column]:
-    """A 0/1 value per vocabulary entry. A null or unknown level sets none of its feature's."""
-    return [F.col(name).eqNullSafe(level).cast("int") for name, levels in vocabulary.items() for level in levels]
+def with_indicators(rows: DataFrame, vocabulary: Vocabulary, name: str) -> DataFrame:
+    """Add an array with a 0/1 value per vocabulary entry. A null or unknown level sets none of its feature's."""
+    places = {feature: {level: at for at, level in enumerate(levels)} for feature, levels in vocabulary.items()}
+    placed, columns = _look_up(rows, places, "int")
+    stretches = [
+        F.coalesce(
+            F.expr(f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {len(levels) - 1} - {place}))"),
+            F.expr(f"array_repeat(0, {len(levels)})"),
+        )
+        for place, levels in zip(columns, vocabulary.values())
+    ]
+    return placed.select(*rows.columns, F.concat(*stretches).alias(name))
+
+
+def _look_up(rows: DataFrame, by_feature: Mapping[str, Mapping], value_type: str) -> tuple[DataFrame, list[str]]:
+    """The rows with a further column per feature, holding their level's value or null, and these columns' names."""
+    columns = [f"_value_{index}" for index in range(len(by_feature))]
+    for column, (feature, values) in zip(columns, by_feature.items()):
+        if len(values) <= INLINE_LEVELS:
+            rows = rows.withColumn(column, recode(feature, values).cast(value_type))
+        else:
+            # A vocabulary has at most MAX_LEVELS entries.
+            table = literal_table(rows.sparkSession, values.items(), f"`{feature}` string, {column} {value_type}")
+            rows = rows.join(F.broadcast(table), feature, "left")
+    return rows, columns
 
 
 @dataclass(frozen=True)
 class Scorecard:
     """Log-odds as an intercept plus the coefficient of the row's level of each feature.
 
-    Scoring is a plain column expression, so it needs no shuffle and works on streams.
+    Scoring only looks levels up, so it needs no shuffle and works on streams.
     """
 
     intercept: float
@@ -48,14 +70,15 @@ class Scorecard:
     @classmethod
     def fit(cls, training: DataFrame, outcome: str, vocabulary: Vocabulary) -> "Scorecard":
         """Fit with an indicator for every level. A level that no training row has gets 0."""
-        fit = fit_logistic(training, outcome, list(vocabulary), indicators(vocabulary))
+        fit = fit_logistic(training, outcome, vocabulary=vocabulary)
         values = iter(fit.coefficients)
         return cls(fit.intercept, {name: dict(zip(levels, values)) for name, levels in vocabulary.items()})
 
-    def probability(self) -> Column:
-        """The chance of the outcome. Null and unknown levels contribute nothing, so it is never null."""
-        terms = (F.coalesce(recode(name, levels), F.lit(0.0)) for name, levels in self.coefficients.items())
-        return probability(sum(terms, F.lit(self.intercept)))
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the chance of the outcome. Null and unknown levels contribute nothing, so it is never null."""
+        weighed, terms = _look_up(rows, self.coefficients, "double")
+        log_odds = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.intercept))
+        return weighed.select(*rows.columns, probability(log_odds).alias(name))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """A row per feature and level, and one for the intercept: coefficient, odds and probability."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.operators.reshaping import stack_tables
-from rosterlens.operators.scorecard import Scorecard, indicators, learn_vocabulary
+from rosterlens.operators.scorecard import Scorecard, learn_vocabulary, with_indicators
 from rosterlens.operators.sketches import approx_rank
 from rosterlens.plans.attrition import diagnostics, ranks, scenarios, study
 from rosterlens.plans.attrition.risk import FEATURES, RANKINGS, RISK_GROUPS, Cohort, RankedRounds, rank_rounds
@@ -35,9 +35,9 @@ def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both pay rounds as arrays of 0/1 model inputs, over the levels of the past round."""
     past = materialize(_past(spark, data_dir))
-    encoded = F.array(*indicators(learn_vocabulary(past, FEATURES))).cast("array<int>")
     cohorts = stack_tables({"past": past, "current": _current(spark, data_dir)}, "cohort")
-    return cohorts.select("cohort", "employee_id", encoded.alias("indicators"))
+    encoded = with_indicators(cohorts, learn_vocabulary(past, FEATURES), "indicators")
+    return encoded.select("cohort", "employee_id", "indicators")
 
 
 def attrition_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def rank_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def subsidiary_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current scores of a subsidiary's staff beside their actual outcomes."""
     model = Cohort(_past(spark, data_dir)).train()
-    scored = _current(spark, data_dir).withColumn("p_terminate", model.probability())
+    scored = model.score(_current(spark, data_dir), "p_terminate")
     roster, colleagues = read_tables(spark, data_dir, "subsidiary_roster", "colleagues")
     return _published("subsidiary_backtest", ranks.backtest(roster, scored, colleagues))
 

@@ -44,7 +44,7 @@ class Cohort:
 
     def scored(self, model: Scorecard) -> DataFrame:
         """The rows with ``p_terminate`` and ``p_stay``."""
-        return self.rows.withColumn("p_terminate", model.probability()).withColumn("p_stay", 1 - F.col("p_terminate"))
+        return model.score(self.rows, "p_terminate").withColumn("p_stay", 1 - F.col("p_terminate"))
 
     def ranked(self, model: Scorecard, rankings: Sequence[str] = RISK_RANK_ONLY) -> DataFrame:
         """The scored rows in five equal groups per ranking. Equal scores are told apart by employee id."""

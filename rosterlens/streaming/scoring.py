@@ -18,9 +18,7 @@ def run_cohort_scoring(spark: SparkSession, rows_dir: str, model_path: str, tabl
 
     A score depends on its own row alone, so the stream keeps no state.
     """
-    scores = (
-        with_current_levels(arrivals(spark, rows_dir, PAY_ROUND_SCHEMA).where("employee_id IS NOT NULL"))
-        .select("row_no", "employee_id", Scorecard.load(spark, model_path).probability().alias("p_terminate"))
-        .withColumn("predicted", predicted_to_leave().cast("int"))
-    )
+    rows = with_current_levels(arrivals(spark, rows_dir, PAY_ROUND_SCHEMA).where("employee_id IS NOT NULL"))
+    scored = Scorecard.load(spark, model_path).score(rows, "p_terminate")
+    scores = scored.select("row_no", "employee_id", "p_terminate", predicted_to_leave().cast("int").alias("predicted"))
     drain_into_table(scores, checkpoint, table)

@@ -11,7 +11,7 @@ from rosterlens.operators import logistic, scorecard
 from rosterlens.operators.evidence import separation, woe_table
 from rosterlens.operators.logistic import fit_logistic
 from rosterlens.operators.optimal_bins import Prebins, best_sized_bounds, categorical_bins, numeric_bins
-from rosterlens.operators.scorecard import Scorecard, indicators, learn_vocabulary
+from rosterlens.operators.scorecard import Scorecard, learn_vocabulary, with_indicators
 from rosterlens.plans.attrition.diagnostics import confusion_by_split, strongest_levels
 from rosterlens.plans.attrition.risk import Cohort
 from rosterlens.sources.tables import literal_table
@@ -94,15 +94,19 @@ def test_the_narrowed_search_for_bin_ends_equals_trying_them_all(seed):
     assert best_sized_bounds(prebins, max_bins) == best[0][1]
 
 
-@pytest.mark.parametrize(("direct_cells", "tolerance"), [(10**6, 1e-9), (30, 1e-5)])
-def test_both_solvers_find_the_row_wise_optimum(spark, monkeypatch, direct_cells, tolerance):
-    monkeypatch.setattr(logistic, "DIRECT_SOLVE_CELLS", direct_cells)
+@pytest.mark.parametrize("levels", [[], ["A", "B", "unseen"]], ids=["numbers", "numbers and levels"])
+@pytest.mark.parametrize(("direct_patterns", "tolerance"), [(10**6, 1e-9), (10, 1e-5)])
+def test_both_solvers_find_the_row_wise_optimum(spark, monkeypatch, direct_patterns, tolerance, levels):
+    monkeypatch.setattr(logistic, "DIRECT_PATTERNS", direct_patterns)
     chance = np.random.default_rng(3)
     inputs = chance.normal(size=(400, 2)).round(1)
     labels = (chance.random(400) < 1 / (1 + np.exp(1 - inputs @ [2, -1]))).astype(int)
-    rows = literal_table(spark, zip(*inputs.T.tolist(), labels.tolist()), "a double, b double, left int")
-    fit = fit_logistic(rows, "left", ["a", "b"])
-    assert [fit.intercept, *fit.coefficients] == pytest.approx(ridge_logistic(inputs, labels), abs=tolerance)
+    shifts = chance.choice(["A", "B", "unlisted", None], size=400)
+    cells = zip(*inputs.T.tolist(), shifts, labels.tolist())
+    rows = literal_table(spark, cells, "a double, b double, shift string, left int")
+    fit = fit_logistic(rows, "left", ["a", "b"], {"shift": levels})
+    expected = ridge_logistic(np.column_stack([inputs, *(shifts == level for level in levels)]), labels)
+    assert [fit.intercept, *fit.coefficients] == pytest.approx(expected, abs=tolerance)
     assert fit.training_rows == 400
 
 
@@ -120,7 +124,12 @@ def test_training_needs_both_outcomes(spark, counts):
         Scorecard.fit(staff_with(spark, counts), "left", {"shift": ["A"]})
 
 
-def test_unseen_and_null_levels_contribute_nothing(spark, tmp_path):
+@pytest.fixture(params=[64, 0], ids=["inline", "joined"])
+def either_lookup(request, monkeypatch):
+    monkeypatch.setattr(scorecard, "INLINE_LEVELS", request.param)
+
+
+def test_unseen_and_null_levels_contribute_nothing(spark, tmp_path, either_lookup):
     model = Scorecard.fit(
         staff_with(spark, {"A": (9, 1), "B": (2, 5), None: (3, 3)}), "left", {"shift": ["A", "B", "C"]}
     )
@@ -128,21 +137,22 @@ def test_unseen_and_null_levels_contribute_nothing(spark, tmp_path):
     model.save(spark, str(tmp_path / "model.json"))
     reloaded = Scorecard.load(spark, str(tmp_path / "model.json"))
     assert reloaded == model
-    scores = staff_with(spark, {"C": (1, 0), "new": (1, 0), None: (1, 0)}).select(reloaded.probability())
+    scores = reloaded.score(staff_with(spark, {"C": (1, 0), "new": (1, 0), None: (1, 0)}), "p").select("p")
     assert_same_rows(scores, [(1 / (1 + math.exp(-model.intercept)),)] * 3)
 
 
 def test_a_model_without_levels_is_its_intercept(spark):
     rows = staff_with(spark, {None: (3, 1)})
     model = Scorecard.fit(rows, "left", learn_vocabulary(rows, ["shift"]))
-    assert_same_rows(rows.select(model.probability()), [(0.25,)] * 4)
+    assert_same_rows(model.score(rows, "p").select("p"), [(0.25,)] * 4)
 
 
-def test_vocabulary_is_ordered_by_code_point_and_bounded(spark, monkeypatch):
+def test_vocabulary_is_ordered_by_code_point_and_bounded(spark, monkeypatch, either_lookup):
     rows = staff_with(spark, dict.fromkeys(["b", "𝒳", "ﬀ", "B", "", None], (1, 0)))
     vocabulary = learn_vocabulary(rows, ["shift"])
     assert vocabulary == {"shift": ["", "B", "b", "ﬀ", "𝒳"]}
-    assert_same_rows(rows.select(*indicators(vocabulary)), np.eye(6, 5, dtype=int).tolist())
+    expected = zip([*vocabulary["shift"], None], np.eye(6, 5, dtype=int).tolist())
+    assert_same_rows(with_indicators(rows, vocabulary, "indicators").drop("left"), expected)
     monkeypatch.setattr(scorecard, "MAX_LEVELS", 4)
     with pytest.raises(ValueError, match="more than 4 levels"):
         learn_vocabulary(rows, ["shift"])

@@ -78,9 +78,11 @@ def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, ta
     )
 
 
-def test_scoring_appends_each_row_once_across_restarts(spark, tmp_path, table_name):
+@pytest.mark.parametrize("ratings", [0, 500])
+def test_scoring_appends_each_row_once_across_restarts(spark, tmp_path, table_name, ratings):
     model_path, table = str(tmp_path / "model.json"), table_name("scores")
-    Scorecard(0.0, {"potential_level": {"High Potential": 1000.0}}).save(spark, model_path)
+    performance = {f"rating {number}": 1.0 for number in range(ratings)}
+    Scorecard(0.0, {"potential_level": {"High Potential": 1000.0}, "performance": performance}).save(spark, model_path)
 
     def run():
         scoring.run_cohort_scoring(spark, str(tmp_path / "rows"), model_path, table, str(tmp_path / "checkpoint"))
