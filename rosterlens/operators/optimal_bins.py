@@ -6,7 +6,7 @@ merges neighbouring pre-bins, for each feature in a task of its own.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.operators.evidence import INFORMATION_VALUE, JENSEN_SHANNON, WOE, level_counts, with_shares
-from rosterlens.operators.positions import running_totals
+from rosterlens.operators.prebinning import NULL_BIN, quantile_prebins
 from rosterlens.workspace import materialize
 
-NULL_BIN = -1
 # Information values closer than this count as equal, so that rounding does not break a tie.
 TIE_TOLERANCE = 1e-13
 # The ways in which leaver rates may run from bin to bin: stretches that rise (1) or fall (-1), in order.
@@ -43,24 +42,24 @@ _BIN_MEASURES = (
 
 
 def numeric_bins(
-    rows: DataFrame, features: Sequence[str], outcome: str, prebins: int = 20, trend: str = "monotone"
+    rows: DataFrame,
+    features: Sequence[str],
+    outcome: str,
+    prebins: int = 20,
+    trend: str = "monotone",
+    prebinning: Callable[[DataFrame, int], DataFrame] = quantile_prebins,
 ) -> DataFrame:
     """The best ``[lower_edge, upper_edge)`` bins of each numeric feature, with counts and evidence.
 
-    Candidate cuts are the exact ``prebins``-quantiles. Every bin must hold both classes, and leaver
-    rates must strictly follow the ``trend``, one of ``TRENDS``. A peak or valley may lie at either end,
-    and a single bin is always allowed. Ties prefer fewer cuts, then lower ones. Outer edges are null,
-    and null values form bin -1, outside these rules.
+    Candidate cuts come from ``prebinning``, by default the exact ``prebins``-quantiles. Every bin must
+    hold both classes, and leaver rates must strictly follow the ``trend``, one of ``TRENDS``. A peak or
+    valley may lie at either end, and a single bin is always allowed. Ties prefer fewer cuts, then lower
+    ones. Outer edges are null, and null values form bin -1, outside these rules.
     """
     if trend not in TRENDS:
         raise ValueError(f"the trend is one of {', '.join(TRENDS)}, not {trend!r}")
-    counts = level_counts(rows, features, outcome, level_type="double").withColumn("is_null", F.isnull("level"))
-    ordered = running_totals(counts, ["employees"], order=["level"], by=["feature", "is_null"])
-    # Cut j is the value at position ceil(j * n / prebins), so this counts the cuts at or below a value.
-    cuts_passed = f"least({prebins - 1}, (employees_before + employees) * {prebins} DIV employees_total)"
     bins = (
-        ordered.groupBy("feature", F.expr(f"if(is_null, {NULL_BIN}, {cuts_passed}) AS prebin"))
-        .agg(F.min("level").alias("lowest"), F.sum("employees").alias("employees"), F.sum("leavers").alias("leavers"))
+        prebinning(level_counts(rows, features, outcome, level_type="double"), prebins)
         .groupBy("feature")
         .applyInPandas(
             lambda feature: _merge_numeric(feature, TRENDS[trend]),

@@ -18,7 +18,11 @@ WINDOW_LIMIT_ROWS = 1_000
 
 def seeded_draw(key: str, seed: int) -> Column:
     """A sort key that shuffles rows: the MD5 of 'seed:key', then the key itself."""
-    return sort_key(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), F.col(key))
+    return sort_key(_digest(key, seed), F.col(key))
+
+
+def _digest(key: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
 def nested_split(
@@ -52,9 +56,10 @@ def _among_first(rows: DataFrame, draw: Column, size: int, row_count: int) -> Co
 
 def sample_per_class(rows: DataFrame, label: str, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` random rows of each class, numbered by ``draw_no``; a smaller class comes whole."""
-    draw = seeded_draw(key, seed)
+    # As a column, the digest is computed once per row and not in every comparison of the sort.
+    shuffled, order = rows.withColumn("_digest", _digest(key, seed)), ["_digest", key]
     if size <= WINDOW_LIMIT_ROWS:
-        drawn = rows.withColumn("draw_no", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
+        drawn = shuffled.withColumn("draw_no", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
     else:
-        drawn = number_rows(rows, "draw_no", order=[draw], by=[label])
-    return drawn.where(F.col("draw_no") <= size).withColumn("draw_no", F.col("draw_no").cast("int"))
+        drawn = number_rows(shuffled, "draw_no", order, by=[label])
+    return drawn.where(F.col("draw_no") <= size).select(*rows.columns, F.col("draw_no").cast("int"))

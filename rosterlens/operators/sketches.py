@@ -58,7 +58,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         rows.dropna(subset=[column])
         .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {TRACKED_VALUES}) AS sketch"), F.expr("count(*) AS rows"))
-        # Without a group, no rows would still give a sketch, and one of no type cannot be read.
+        # Without a group, a task that has no rows would emit an empty sketch, which Spark cannot serialise.
         .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"), F.expr("sum(rows) AS total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total_rows")

@@ -143,7 +143,8 @@ def active_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean risk, talent-flag shares and mean raise of remaining staff per segment; their scores go to workbooks."""
     active = _active(spark, data_dir, "potential", "adjustment_pct", *TALENT_FLAGS)
     scores = active.select("employee_id", "performance", "potential", "p_terminate")
-    write_workbooks(scores, f"{_output_dir(spark)}/active_scores", order=["employee_id"])
+    folder = f"{_output_dir(spark)}/active_scores"
+    write_workbooks(scores, folder, order=["employee_id"], rows_per_sheet=study.ROSTER_ROWS)
     return by_talent_segment(active, F.avg("p_terminate").alias("mean_risk"))
 
 

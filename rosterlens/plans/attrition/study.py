@@ -30,18 +30,20 @@ NEEDED_COLUMNS = {
 }
 
 SCORE_FILES = ("attrition_risk", "score_new_cohort")
+# Lists of employees come in workbooks that open quickly and are written side by side.
+ROSTER_ROWS = 100_000
 # How each report is laid out: the order of its rows, and the column that divides it into workbooks.
 WORKBOOK_LAYOUTS = {
     "attrition_model_fit": {"order": ["feature", "level"]},
     "model_validation": {"order": ["split"]},
-    "ranked_past_roster": {"order": ["risk_rank", "employee_id"]},
-    "ranked_current_roster": {"order": ["row_no"]},
+    "ranked_past_roster": {"order": ["risk_rank", "employee_id"], "rows_per_sheet": ROSTER_ROWS},
+    "ranked_current_roster": {"order": ["row_no"], "rows_per_sheet": ROSTER_ROWS},
     "rank_adjustment_report": {"order": ["risk_rank", "terminated", "received_adjustment"]},
     "rank_outcomes": {"order": ["cohort", "risk_rank", "terminated"]},
     "scenario_bands": {"order": ["area", "risk_rank", "band"], "by": "scenario"},
     "scenario_costs": {"order": ["area", "risk_rank"]},
     "area_risk_profile": {"order": ["place"]},
-    "subsidiary_backtest": {"order": ["row_no"]},
+    "subsidiary_backtest": {"order": ["row_no"], "rows_per_sheet": ROSTER_ROWS},
 }
 
 

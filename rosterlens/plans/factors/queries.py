@@ -9,6 +9,7 @@ from rosterlens.functions.bands import Bands
 from rosterlens.operators.distributions import auto_histogram
 from rosterlens.operators.estimates import bootstrap_rates
 from rosterlens.operators.optimal_bins import categorical_bin_table, categorical_bins, numeric_bins
+from rosterlens.operators.prebinning import tree_prebins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.operators.sketches import approx_cuts
 from rosterlens.plans import EXPORT_DATE
@@ -45,6 +46,12 @@ def optimal_bins_turning(spark: SparkSession, data_dir: str, today: dt.date = EX
     return numeric_bins(_staff(spark, data_dir, today), study.NUMERIC_ATTRIBUTES, "terminated", trend="turning")
 
 
+def optimal_bins_tree(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
+    """The best cut points, with one turn allowed, among those of a classification tree instead of quantiles."""
+    staff = _staff(spark, data_dir, today)
+    return numeric_bins(staff, study.NUMERIC_ATTRIBUTES, "terminated", trend="turning", prebinning=tree_prebins)
+
+
 def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of six staff attributes, grouped into bins of similar attrition."""
     return categorical_bins(_staff(spark, data_dir), study.CATEGORICAL_ATTRIBUTES, "terminated")

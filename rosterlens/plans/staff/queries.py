@@ -2,8 +2,10 @@
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from rosterlens.operators.cleaning import key_report
 from rosterlens.plans import EXPORT_DATE
@@ -17,11 +19,13 @@ from rosterlens.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def clean_colleagues(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_colleagues(
+    spark: SparkSession, data_dir: str, types: Mapping[str, DataType] = records.COLLEAGUE_TYPES
+) -> DataFrame:
     """The demographic extract as one typed, tidy row per employee. Null and repeated ids are logged."""
     colleagues = read_table(spark, data_dir, "colleagues")
     _report_keys(colleagues, "id_win", "colleagues")
-    return records.clean_staff(colleagues)
+    return records.clean_staff(colleagues, types)
 
 
 def clean_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,13 @@ def landed_listing(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
     )
 
 
+def restore_files(files: DataFrame, root: str) -> None:
+    """Write rows of the landing area to their paths under ``root``, byte for byte."""
+    # Thousands of small files pack into one row group, which a single task would have to write out.
+    write_files(files.hint("rebalance"), root)
+
+
 def restore_folder(spark: SparkSession, data_dir: str, folder: str, root: str) -> str:
-    """Write one folder of the landing area under ``root``, byte for byte, and return its location."""
-    write_files(landed_files(spark, data_dir, folder), root)
+    """Restore one folder of the landing area under ``root``, and return its location."""
+    restore_files(landed_files(spark, data_dir, folder), root)
     return f"{root}/{folder}"

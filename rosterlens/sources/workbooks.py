@@ -142,7 +142,9 @@ def write_workbooks(
     spark, columns, capacity = rows.sparkSession, rows.columns, rows_per_sheet - 1
     groups, total = [by] if by else [], rows.count()
     if total > capacity:
-        rows = number_rows(rows, "_place", order=[*order, F.xxhash64(*columns)], by=groups, start=0)
+        # The hash lets rows that the order leaves tied be shared between tasks.
+        hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+        rows = number_rows(hashed, "_place", order=[*order, "_hash"], by=groups, start=0)
     rows = rows.withColumn("_number", F.expr(f"_place DIV {capacity} + 1" if total > capacity else "1"))
     tasks = max(spark.sparkContext.defaultParallelism if by else 1, math.ceil(total / capacity))
     # A group's workbooks go to neighbouring tasks, so that no two of them queue for the same one.

@@ -16,8 +16,7 @@ from rosterlens.plans.attrition.study import MODEL_FILE
 from rosterlens.plans.headcount.history import read_history
 from rosterlens.plans.headcount.weekly import restore_tables
 from rosterlens.plans.pay.cohort import past_cohort
-from rosterlens.sources.folders import write_files
-from rosterlens.sources.landing import landed_files
+from rosterlens.sources.landing import landed_files, restore_files
 from rosterlens.sources.tables import read_table, read_tables
 from rosterlens.streaming import awards, departments, reports, scoring
 from rosterlens.streaming.replay import deliveries
@@ -90,7 +89,7 @@ def _land_reports(files: DataFrame, workspace: Workspace) -> Iterator[str]:
     """Restore the files one delivery at a time, yielding the headcount landing folder after each."""
     root = workspace.path("landing")
     for delivery in deliveries(files, "arrived_at"):
-        write_files(delivery, root)
+        restore_files(delivery, root)
         yield f"{root}/headcount"
 
 

@@ -50,7 +50,30 @@ def best_division(
     return min(divisions([0], []), default=(0, 0, [len(outcomes)]))[2]
 
 
-def numeric_bins(observed: list[tuple[float | None, int]], course: str = "u*|d*") -> list[tuple]:
+def quantile_cuts(values: list[float], outcomes: list[int]) -> set[float]:
+    return {values[math.ceil(Fraction(j * len(values), 20)) - 1] for j in range(1, 20)}
+
+
+def tree_cuts(values: list[float], outcomes: list[int]) -> set[float]:
+    """The cuts of a classification tree over sorted values, grown recursively with exact Gini impurities."""
+    leavers = [0, *accumulate(outcomes)]
+
+    def impurity(start: int, stop: int) -> Fraction:
+        left = leavers[stop] - leavers[start]
+        return Fraction(left * (stop - start - left), stop - start)
+
+    def grow(start: int, stop: int) -> set[float]:
+        places = [at for at in range(start + 1, stop) if values[at - 1] < values[at]]
+        sizeable = [at for at in places if 20 * min(at - start, stop - at) >= len(values)]
+        lowest, at = min(((impurity(start, at) + impurity(at, stop), at) for at in sizeable), default=(math.inf, 0))
+        return {values[at]} | grow(start, at) | grow(at, stop) if lowest < impurity(start, stop) else set()
+
+    return grow(0, len(values))
+
+
+def numeric_bins(
+    observed: list[tuple[float | None, int]], course: str = "u*|d*", find_cuts: Callable = quantile_cuts
+) -> list[tuple]:
     """bin_no, edges, employees, leavers, rate, woe, iv and js for one feature's values and outcomes.
 
     ``course`` is a pattern for the steps of the leaver rate from bin to bin: 'u' for up and 'd' for down.
@@ -65,7 +88,7 @@ def numeric_bins(observed: list[tuple[float | None, int]], course: str = "u*|d*"
     values, outcomes = [value for value, _ in present], [outcome for _, outcome in present]
     bins = []
     if present:
-        cuts = {values[math.ceil(Fraction(j * len(values), 20)) - 1] for j in range(1, 20)}
+        cuts = find_cuts(values, outcomes)
         possible_ends = sorted({bisect_left(values, cut) for cut in cuts} | {len(values)})
         ends = best_division(outcomes, possible_ends, totals, follows_course)
         edges = [None, *(values[end] for end in ends[:-1]), None]

@@ -11,6 +11,7 @@ from rosterlens.operators import logistic, scorecard
 from rosterlens.operators.evidence import separation, woe_table
 from rosterlens.operators.logistic import fit_logistic
 from rosterlens.operators.optimal_bins import Prebins, best_sized_bounds, categorical_bins, numeric_bins
+from rosterlens.operators.prebinning import tree_prebins
 from rosterlens.operators.scorecard import Scorecard, learn_vocabulary, with_indicators
 from rosterlens.plans.attrition.diagnostics import confusion_by_split, strongest_levels
 from rosterlens.plans.attrition.risk import Cohort
@@ -72,6 +73,8 @@ def test_optimal_bins_equal_an_exhaustive_search(spark, row_count, leaver_share)
     for trend, course in {"rising": "u*", "peak": "u*d*", "turning": "u*d*|d*u*"}.items():
         expected = searched(partial(brute_force.numeric_bins, course=course), float)
         assert_same_rows(numeric_bins(rows, list(features), "left", trend=trend), expected)
+    expected = searched(partial(brute_force.numeric_bins, find_cuts=brute_force.tree_cuts), float)
+    assert_same_rows(numeric_bins(rows, list(features), "left", prebinning=tree_prebins), expected)
     assert_same_rows(categorical_bins(rows, list(features), "left"), searched(brute_force.categorical_bins, str))
 
 

@@ -28,11 +28,16 @@ def by_feature(db, sql):
 
 
 @pytest.mark.parametrize(
-    ("query", "course"), [(factors.optimal_bins_numeric, "u*|d*"), (factors.optimal_bins_turning, "u*d*|d*u*")]
+    ("query", "rules"),
+    [
+        (factors.optimal_bins_numeric, ("u*|d*", brute_force.quantile_cuts)),
+        (factors.optimal_bins_turning, ("u*d*|d*u*", brute_force.quantile_cuts)),
+        (factors.optimal_bins_tree, ("u*d*|d*u*", brute_force.tree_cuts)),
+    ],
 )
-def test_numeric_bins_equal_an_exhaustive_search(spark, data_dir, db, query, course):
+def test_numeric_bins_equal_an_exhaustive_search(spark, data_dir, db, query, rules):
     features = by_feature(db, NUMERIC_VALUES_SQL)
-    expected = [(name, *row) for name, pairs in features.items() for row in brute_force.numeric_bins(pairs, course)]
+    expected = [(name, *row) for name, pairs in features.items() for row in brute_force.numeric_bins(pairs, *rules)]
     assert_same_rows(query(spark, data_dir), expected)
 
 
