@@ -4,6 +4,7 @@ import argparse
 import datetime as dt
 import importlib
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -29,6 +30,8 @@ from rosterlens.streaming.departments import run_latest_department
 from rosterlens.streaming.reports import WAIT_SECONDS, run_report_preparation, run_snapshot_refresh
 from rosterlens.streaming.scoring import run_cohort_scoring
 
+log = logging.getLogger(__name__)
+
 QUERY_PACKAGES = (
     "plans.headcount",
     "plans.loyalty",
@@ -229,8 +232,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, function in available_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-    else:
-        args.job(start_session(), args)
+        return
+    spark = start_session()
+    if args.command != "query" and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the session's catalog is in memory: later runs will not find the tables that this one writes")
+    args.job(spark, args)
 
 
 def _inputs(spark: SparkSession, *sources: str) -> list[DataFrame]:

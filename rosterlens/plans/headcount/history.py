@@ -12,7 +12,7 @@ from rosterlens.operators.joins import salted_join
 from rosterlens.plans.headcount.report_files import history_schema, judge_reports, parse_reports
 from rosterlens.sources.folders import PROCESSED, REJECTED, file_away
 from rosterlens.sources.storage import StoredFile
-from rosterlens.sources.tables import append_table, swap_date_partitions
+from rosterlens.sources.tables import append_table, ensure_table, swap_date_partitions
 from rosterlens.workspace import materialize
 
 REPORT_DATE = "report_effective_date"
@@ -70,8 +70,7 @@ def merge_reports(spark: SparkSession, files: Sequence[StoredFile], history: str
     records = materialize(parse_reports(spark, files))
     verdicts = materialize(judge_reports(records).withColumn("rec_cre_tms", F.localtimestamp()))
     incoming = _history_rows(records, verdicts)
-    if not spark.catalog.tableExists(history):
-        add_to_history(incoming.limit(0), history)
+    ensure_table(incoming, history, partition_by=[REPORT_DATE])
 
     stored, accepted = spark.table(history), verdicts.where("status = 'ok'").select("src_file_nm")
     outgoing = materialize(stored.select("src_file_nm", REPORT_DATE).distinct().join(accepted, "src_file_nm", "semi"))

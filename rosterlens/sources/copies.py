@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.sources.tables import open_table, replace_table
+from rosterlens.sources.tables import append_table, open_table, replace_table, reset_table
 
 
 def copy_table(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Create or replace ``destination`` as a full copy of ``source``, and read it back by name."""
-    return replace_table(open_table(spark, source), destination)
+    rows = open_table(spark, source)
+    # The rows are stored already, so there is nothing to compute before the earlier table goes.
+    reset_table(rows, destination)
+    return append_table(rows, destination)
 
 
 def copy_samples(

@@ -19,6 +19,8 @@ PROCESSED, REJECTED = "Processed", "Rejected"
 
 # A task's worth of reading: this much text, or this many small files.
 BYTES_PER_TASK, FILES_PER_TASK = 64 << 20, 1_000
+# Up to this many files are moved without starting a job for it.
+DIRECT_MOVES = 32
 # The job id in the name of a file that Spark wrote.
 _JOB_ID = re.compile(r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -72,9 +74,12 @@ def file_away(files: DataFrame, folder: str) -> None:
                 storage.write_bytes(f"{target}.reason.txt", f"{reason}\n".encode())
             storage.move_file(f"{root}/{file_name}", target)
 
-    # The rows are tiny, but on an object store each move is a copy.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    _for_each_row(files.select("file_name", "subfolder", "reason").repartition(tasks, "file_name"), move)
+    _for_each_row(_on_all_cores(files.select("file_name", "subfolder", "reason")), move)
+
+
+def _on_all_cores(moves: DataFrame) -> DataFrame:
+    """Spread rows that name files to move. They are tiny, but on an object store each move is a copy."""
+    return moves.repartition(moves.sparkSession.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -91,11 +96,24 @@ def publishing(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
     filesystem.create_dir(draft_path)
     try:
         yield draft
-        written = {_JOB_ID.sub("", file.file_name): file for file in storage.list_files(spark, draft, suffix)}
-        for earlier in storage.list_files(spark, folder, suffix):
-            if earlier.file_name not in written:
-                storage.move_file(earlier.uri, storage.unused_name(f"{folder}/_superseded", earlier.file_name))
-        for name, file in written.items():
-            storage.move_file(file.uri, f"{folder}/{name}")
+        _promote(spark, draft, folder, suffix)
     finally:
         filesystem.delete_dir(draft_path)
+
+
+def _promote(spark: SparkSession, draft: str, folder: str, suffix: str) -> None:
+    def move(file_name: str, successor: str | None) -> None:
+        place = f"{folder}/{file_name}"
+        if successor is None:
+            if storage.exists(place):
+                storage.move_file(place, storage.unused_name(f"{folder}/_superseded", file_name))
+        elif storage.exists(successor):
+            storage.move_file(successor, place)
+
+    successors = dict.fromkeys(file.file_name for file in storage.list_files(spark, folder, suffix))
+    successors |= {_JOB_ID.sub("", file.file_name): file.uri for file in storage.list_files(spark, draft, suffix)}
+    if len(successors) > DIRECT_MOVES:
+        _for_each_row(_on_all_cores(literal_table(spark, successors.items(), "name string, successor string")), move)
+    else:
+        for file_name, successor in successors.items():
+            move(file_name, successor)

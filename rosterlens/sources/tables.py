@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterlens.session import setting
+from rosterlens.workspace import materialize
 
 # The folder name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,10 +47,31 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(table, layout)
 
 
+def ensure_table(like: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table with the columns of ``like``, unless it exists.
+
+    Spark's create-as-select registers a table only after writing it. Stopped in between, it leaves a
+    folder that makes every rerun fail.
+    """
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    columns = like.schema.toNullable().toDDL()
+    like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning}")
+
+
+def reset_table(like: DataFrame, table: str) -> None:
+    """Create or replace a table as an empty one with the columns of ``like``, which must not read from it."""
+    like.limit(0).write.saveAsTable(table, format="parquet", mode="overwrite")
+
+
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Create or replace a table, definition and all, and return it as stored."""
-    rows.write.saveAsTable(table, mode="overwrite")
-    return rows.sparkSession.table(table)
+    """Create or replace a table, definition and all, and return it as stored.
+
+    An earlier table goes only once the new rows have been computed, so a failure there leaves it in place.
+    """
+    if rows.sparkSession.catalog.tableExists(table):
+        rows = materialize(rows)
+        reset_table(rows, table)
+    return append_table(rows, table)
 
 
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -57,30 +79,22 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
 
     Each task writes a file per partition that it has rows for. Rebalance rows that are mixed over many.
     """
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
-        _in_table_order(rows, table).write.insertInto(table)
-    else:
-        rows.write.saveAsTable(table, partitionBy=list(partition_by))
-    return spark.table(table)
+    ensure_table(rows, table, partition_by)
+    _in_table_order(rows, table).write.insertInto(table)
+    return rows.sparkSession.table(table)
 
 
 def refresh_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace all rows but keep the table's definition and grants; the first run creates it."""
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        return append_table(rows, table)
+    ensure_table(rows, table)
     _in_table_order(rows, table).write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    return rows.sparkSession.table(table)
 
 
 def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in and keep all others. Safe to repeat."""
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        append_table(rows, table, partition_by)
-        return
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    ensure_table(rows, table, partition_by)
+    with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         _in_table_order(rows, table).write.insertInto(table, overwrite=True)
 
 
@@ -110,8 +124,7 @@ def fold_batch(changes: DataFrame, table: str, batch_id: int, merge: Callable[[D
     the table already and writes nothing.
     """
     spark, prefix = changes.sparkSession, f"batch-{batch_id}-"
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, source="parquet", schema=changes.schema)
+    ensure_table(changes, table)
     home, version = _home_and_version(spark, table)
     if version.startswith(prefix):
         return None
@@ -133,4 +146,4 @@ def _in_table_order(rows: DataFrame, table: str) -> DataFrame:
     stored = rows.sparkSession.table(table).columns
     if sorted(stored) != sorted(rows.columns):
         raise ValueError(f"{table} has the columns {stored}, but the rows have {rows.columns}")
-    return rows.select(*stored)
+    return rows.select(*(f"`{name}`" for name in stored))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from rosterlens.sources import folders
 from rosterlens.sources.csv_blocks import read_csv_blocks
 from rosterlens.sources.csv_files import infer_column_types, load_csv, read_extracts, read_inferred, write_csv
 from rosterlens.sources.schemas import parse_schema, read_schema
@@ -71,7 +72,9 @@ def test_export_and_load_lose_nothing(spark, tmp_path):
     assert_same_rows(loaded, [[None if cell == "" else cell for cell in row] for row in rows])
 
 
-def test_a_rerun_replaces_the_export_and_keeps_its_order(spark, tmp_path):
+@pytest.mark.parametrize("direct_moves", [32, 0])
+def test_a_rerun_replaces_the_export_and_keeps_its_order(spark, tmp_path, monkeypatch, direct_moves):
+    monkeypatch.setattr(folders, "DIRECT_MOVES", direct_moves)
     (tmp_path / "notes.txt").write_text("not ours")
     write_csv(spark.range(50, numPartitions=12), str(tmp_path))
     write_csv(spark.range(30).orderBy("id", ascending=False), str(tmp_path))

@@ -69,6 +69,22 @@ def test_writes_match_columns_by_name_and_refuse_others(spark, table_name):
     assert rows_of(refresh_table(literal_table(spark, [(6, 5)], "b int, a int"), table)) == [(5, 6)]
 
 
+def test_a_failed_computation_leaves_the_table_that_it_would_have_replaced(spark, table_name):
+    table, broken = table_name("ids"), spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id")
+    replace_table(spark.range(1), table)
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(broken, table)
+    assert rows_of(replace_table(spark.table(table).selectExpr("id + 1 AS `No. %`"), table)) == [(1,)]
+
+
+def test_what_a_killed_first_write_leaves_behind_does_not_block_the_rerun(spark):
+    workspace = Workspace(spark, "test")
+    with pytest.raises(Exception, match="broken row"):
+        append_table(spark.range(1).selectExpr("bigint(raise_error('broken row')) AS id"), workspace.table("ids"))
+    storage.write_bytes(workspace.path("tables/ids/_temporary/0/_temporary/attempt/part-0.parquet"), b"half")
+    assert rows_of(append_table(spark.range(1), workspace.table("ids"))) == [(0,)]
+
+
 def test_overwriting_partitions_keeps_the_others_and_the_session_setting(spark, table_name):
     table = table_name("weeks")
     for rows in ([(1, 1), (2, 2)], [(3, 2)], []):
@@ -83,6 +99,9 @@ def test_a_copy_replaces_rows_and_schema_of_its_destination(spark, table_name):
     replace_table(spark.range(9), destination)
     for _ in range(2):
         assert_same_rows(copy_table(spark, source, destination), [("",), ("",), (None,)])
+    with pytest.raises(Exception, match="UNSUPPORTED_OVERWRITE"):
+        copy_table(spark, source, source)
+    assert spark.table(source).count() == 3
 
 
 def test_a_rerun_replaces_the_samples(spark, table_name):
