@@ -99,7 +99,7 @@ def _heaviest(weighed: DataFrame) -> list[Row]:
 def _salted(rows: DataFrame, partners: DataFrame, key: str, salts: Mapping, name: str) -> tuple[DataFrame, DataFrame]:
     """Give each of ``rows`` one of its key's salts, and repeat each of ``partners`` for all of them."""
     count = _salt_count(key, salts)
-    # The partition parts exact copies of a row. Unlike a random salt, it is the same when a task is retried.
+    # The partition number separates exact copies of a row. Unlike a random salt, it survives a task's retry.
     draw = F.hash(F.spark_partition_id(), *rows.columns)
     return (
         rows.withColumn(name, F.pmod(draw, count)),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
@@ -80,7 +81,9 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
     Each task writes a file per partition that it has rows for. Rebalance rows that are mixed over many.
     """
     ensure_table(rows, table, partition_by)
-    _in_table_order(rows, table).write.insertInto(table)
+    # Hadoop commits all finished tasks of its attempt number, also those that a killed job left behind.
+    with setting(rows.sparkSession, "mapreduce.job.application.attempt.id", secrets.randbits(31)):
+        _in_table_order(rows, table).write.insertInto(table)
     return rows.sparkSession.table(table)
 
 

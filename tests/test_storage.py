@@ -2,6 +2,8 @@ import datetime as dt
 from types import SimpleNamespace
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rosterlens.sources import storage
@@ -77,11 +79,14 @@ def test_a_failed_computation_leaves_the_table_that_it_would_have_replaced(spark
     assert rows_of(replace_table(spark.table(table).selectExpr("id + 1 AS `No. %`"), table)) == [(1,)]
 
 
-def test_what_a_killed_first_write_leaves_behind_does_not_block_the_rerun(spark):
+def test_what_a_killed_write_leaves_behind_neither_blocks_the_rerun_nor_adds_rows(spark):
     workspace = Workspace(spark, "test")
     with pytest.raises(Exception, match="broken row"):
         append_table(spark.range(1).selectExpr("bigint(raise_error('broken row')) AS id"), workspace.table("ids"))
-    storage.write_bytes(workspace.path("tables/ids/_temporary/0/_temporary/attempt/part-0.parquet"), b"half")
+    # A job that is killed cannot withdraw the files of its finished tasks.
+    finished_task = workspace.path("tables/ids/_temporary/0/task_202401270000_0001_m_000000")
+    with storage.create_file(f"{finished_task}/part-00000.parquet") as stream:
+        pq.write_table(pa.table({"id": [0]}), stream)
     assert rows_of(append_table(spark.range(1), workspace.table("ids"))) == [(0,)]
 
 
