@@ -81,7 +81,8 @@ def check_reports(spark: SparkSession, args: Namespace) -> None:
     verdicts = judge_reports(parse_reports(spark, waiting_reports(spark, args.landing)))
     findings = verdicts.selectExpr("src_file_nm AS file_name", "status", "record_count", "reason")
     listed = manifest(file_table(spark, list_files(spark, args.landing)))
-    replace_table(listed.join(findings, "file_name", "left"), args.table).groupBy("status").count().show()
+    checked = listed.join(findings, "file_name", "left").fillna({"status": "not_a_report"})
+    replace_table(checked, args.table).groupBy("status").count().show()
 
 
 def weekly_load(spark: SparkSession, args: Namespace) -> None:
@@ -113,17 +114,18 @@ def attrition_study(spark: SparkSession, args: Namespace) -> None:
 
 def extracts(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of demographic CSV extracts."""
-    load_extracts(spark, args.landing, args.table)
+    load_extracts(spark, _with_files(spark, args.landing, "csv"), args.table)
 
 
 def pay_reviews(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of pay-review workbooks."""
-    load_pay_reviews(spark, args.landing, args.table)
+    load_pay_reviews(spark, _with_files(spark, args.landing, "xlsx"), args.table)
 
 
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of workbooks or CSV extracts into an input table of the attrition study."""
-    import_rows(spark, args.folder, args.format, read_schema(spark, args.schema), args.table)
+    folder = _with_files(spark, args.folder, args.format)
+    import_rows(spark, folder, args.format, read_schema(spark, args.schema), args.table)
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -243,5 +245,12 @@ def _inputs(spark: SparkSession, *sources: str) -> list[DataFrame]:
     return [open_table(spark, source) for source in sources]
 
 
+def _with_files(spark: SparkSession, folder: str, file_format: str) -> str:
+    """The folder, if it has files to load. A mistyped name must not replace a table by an empty one."""
+    if not list_files(spark, folder, f".{file_format}"):
+        raise SystemExit(f"rosterlens: {folder} holds no .{file_format} file")
+    return folder
+
+
 def _headcount_tables(args: Namespace) -> HeadcountTables:
     return HeadcountTables(args.history, args.snapshot, args.timekeeping, args.calendar)

@@ -11,7 +11,7 @@ from rosterlens.operators.cleaning import first_per_key
 from rosterlens.operators.positions import number_rows
 from rosterlens.sources.csv_files import read_extracts
 from rosterlens.sources.folders import REJECTED, file_away
-from rosterlens.sources.schemas import declared_headers
+from rosterlens.sources.schemas import check_filled, declared_headers
 from rosterlens.sources.tables import replace_table
 from rosterlens.sources.workbooks import all_readable, scan_workbooks
 from rosterlens.workspace import materialize
@@ -62,12 +62,14 @@ def import_rows(
 ) -> DataFrame:
     """Replace ``table`` by every row of a folder's files, as an input for the attrition study.
 
-    Nothing is cleaned or left out, and an unreadable file fails the import. ``row_no`` follows file name
-    and place in the file, which lets later jobs tell an employee's first row from the others.
+    Nothing is cleaned or left out. An unreadable file or a gap in a required column fails the import.
+    ``row_no`` follows file name and place in the file, which lets later jobs find an employee's first row.
     """
     if file_format == "csv":
         rows, place = read_extracts(spark, folder, schema, declared_headers(schema)), "record_no"
     else:
         rows, place = all_readable(scan_workbooks(spark, folder, schema, declared_headers(schema))), "sheet_row"
-    numbered = number_rows(materialize(rows), "row_no", order=["src_file_nm", place])
+    rows = materialize(rows)
+    check_filled(rows, schema, folder)
+    numbered = number_rows(rows, "row_no", order=["src_file_nm", place])
     return replace_table(numbered.select("row_no", *schema.names), table)

@@ -1,13 +1,17 @@
 """Schemas declared as JSON, and checks of tables against what a job needs."""
 
 import json
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlens.sources import storage
 
+log = logging.getLogger(__name__)
+
 # The type names a declaration may use.
 DECLARED_TYPES = {
     "STRING": T.StringType(),
@@ -57,3 +61,13 @@ def require_columns(rows: DataFrame, needed: Iterable[str], description: str) ->
     absent = [name for name in needed if name not in rows.columns]
     if absent:
         raise ValueError(f"{description} lacks the columns {', '.join(absent)}")
+
+
+def check_filled(rows: DataFrame, schema: T.StructType, description: str) -> None:
+    """Raise if a required column has gaps, and warn of one without any value: its header may be misspelt."""
+    total, *counts = rows.agg(F.count("*"), *map(F.count, schema.names)).first()
+    for field, present in zip(schema, counts):
+        if present < total and not field.nullable:
+            raise ValueError(f"{description}: the required column {field.name} is empty in {total - present} rows")
+        if total and not present:
+            log.warning("%s: no row has a value for %s; check its header and type", description, field.name)

@@ -107,7 +107,7 @@ def test_checking_reports_moves_nothing(spark, tmp_path, table_name):
     run("check-reports", landing=tmp_path, table=table_name("findings"))
     assert_same_rows(
         spark.table(table_name("findings")).select("place", "file_name", "status", "record_count"),
-        [(1, "a.csv", "ok", 2), (2, "b.csv", "bad_header", None), (3, "c.csv.tmp", None, None)],
+        [(1, "a.csv", "ok", 2), (2, "b.csv", "bad_header", None), (3, "c.csv.tmp", "not_a_report", None)],
     )
     assert files_in(tmp_path) == ["a.csv", "b.csv", "c.csv.tmp"]
 
@@ -138,3 +138,19 @@ def test_imported_files_give_the_cohort_of_the_tables_that_they_came_from(spark,
 
     original, imported = zip(through_files("past_adjustments", "xlsx"), through_files("colleagues", "csv"))
     assert_same_rows(past_cohort(*imported).drop("row_no"), rows_of(past_cohort(*original).drop("row_no")))
+
+
+def test_mistakes_in_an_import_are_reported_and_leave_the_table(spark, tmp_path, table_name, caplog):
+    def import_pay(folder, **field):
+        (tmp_path / "schema.json").write_text(json.dumps([{"name": "pay", "type": "FLOAT", **field}]))
+        run("import-files", folder=tmp_path / folder, format="csv", schema=tmp_path / "schema.json", table=table)
+
+    table = table_name("pay")
+    land(tmp_path / "files", {"a.csv": b"Base Pay\n1.5\nNA\n"})
+    import_pay("files", header="Base Pya")
+    assert "no row has a value for pay" in caplog.text
+    with pytest.raises(ValueError, match="required column pay is empty in 1 rows"):
+        import_pay("files", header="Base Pay", mode="REQUIRED")
+    with pytest.raises(SystemExit, match="holds no .csv file"):
+        import_pay("flies")
+    assert rows_of(spark.table(table).orderBy("row_no")) == [(1, None), (2, None)]
