@@ -15,6 +15,13 @@ HOT_KEY_ROWS = 20_000
 MOST_HOT_KEYS = 1_000
 # The share of the key column that is looked at to spot hot keys. It steers placement only, not results.
 PROBED_SHARE = 0.02
+# The most rows, of a few numbers each, that are sent to every executor.
+BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it is small. Else its join shuffles."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:

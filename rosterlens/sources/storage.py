@@ -7,8 +7,8 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -76,6 +76,20 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[Store
     )
 
 
+def create_folder(uri: str) -> Callable[[], None]:
+    """Make a folder that must be new, and return the function that removes it again with all that is in it."""
+    if exists(uri):
+        raise FileExistsError(uri)
+    filesystem, path = locate(uri)
+    filesystem.create_dir(path)
+
+    def remove() -> None:
+        with suppress(FileNotFoundError):
+            filesystem.delete_dir(path)
+
+    return remove
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """A seekable stream of the file's bytes."""
     filesystem, path = locate(uri)

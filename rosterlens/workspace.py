@@ -5,12 +5,16 @@ import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.session import run_together
 from rosterlens.sources import storage
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -25,30 +29,49 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _staging_folder(shared: str) -> str:
+def _process_folder(shared: str) -> str:
     """A new folder for this process's intermediate results. They hold staff data, so it goes at exit."""
     folder = f"{shared}/rosterlens-staging-{uuid.uuid4().hex}"
-    filesystem, path = storage.locate(folder)
-    filesystem.create_dir(path)
+    atexit.register(storage.create_folder(folder))
+    return folder
 
-    @atexit.register
-    def remove() -> None:
-        with contextlib.suppress(FileNotFoundError):
-            filesystem.delete_dir(path)
 
-    return folder
+def staging_folder(spark: SparkSession) -> str:
+    """Where intermediate files go now: the innermost :func:`scratch` block's folder, or else the process's."""
+    return _scratch_folder.get() or _process_folder(shared_folder(spark))
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose intermediate results are deleted when it ends.
+
+    It yields a function like :func:`materialize` for the results that have to outlive it.
+    """
+    outer = staging_folder(spark)
+    folder = f"{outer}/{uuid.uuid4().hex}"
+    remove = storage.create_folder(folder)
+    entered = _scratch_folder.set(folder)
+    try:
+        yield functools.partial(_materialize_in, outer)
+    finally:
+        _scratch_folder.reset(entered)
+        remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet on shared storage and read them from there.
 
-    The result survives the loss of executors and lasts until this process ends. Unlike a row
-    checkpoint it lets later passes read single columns, and gives the planner its true size.
+    The result survives the loss of executors and lasts until the enclosing :func:`scratch` block, or else
+    the process, ends. Unlike a row checkpoint it lets later passes read single columns, and gives the
+    planner its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{_staging_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    return _materialize_in(staging_folder(rows.sparkSession), rows)
+
+
+def _materialize_in(parent: str, rows: DataFrame) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_together(*results: DataFrame) -> list[DataFrame]:
