@@ -1,10 +1,10 @@
-"""Cumulative-link ordinal regression on sparse 0/1 features (McCullagh, "Regression Models for Ordinal Data", 1980).
+"""Cumulative-link ordinal regression on sparse features (McCullagh, "Regression Models for Ordinal Data", 1980).
 
-All grades share one score, the sum of the weights of an example's features, and differ in ordered thresholds:
+All grades share one score, the weighted sum of an example's features, and differ in ordered thresholds:
 P(grade <= k) = sigmoid(thresholds[k] - score).
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,29 +12,34 @@ MOST_SWEEPS = 200
 TOLERANCE = 1e-3
 
 
-def fit_cumulative_logit(
-    holders: Sequence[np.ndarray], levels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
+class SparseMatrix(NamedTuple):
+    """The features' values that are not zero, in order of feature. Examples and features are numbered from 0."""
+
+    features: np.ndarray
+    examples: np.ndarray
+    values: np.ndarray
+
+
+def fit_cumulative_logit(matrix: SparseMatrix, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, by Newton steps on one coordinate at a time.
 
-    ``holders`` lists for each feature the examples that have it. ``levels`` are the examples' grades, numbered from 0
-    without gaps. Weights are never negative and cost ``penalty`` per unit, which leaves most of them at zero.
+    ``levels`` are the examples' grades, numbered from 0 without gaps. Weights are never negative and cost ``penalty``
+    per unit, which leaves most of them at zero.
     """
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     cuts = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
-    weights, scores = np.zeros(len(holders)), np.zeros(len(levels))
-    features = np.repeat(np.arange(len(holders)), [len(rows) for rows in holders])
-    examples = np.concatenate([np.empty(0, int), *holders])
+    bounds = np.append(0, np.cumsum(np.bincount(matrix.features)))
+    weights, scores = np.zeros(len(bounds) - 1), np.zeros(len(levels))
 
     for _ in range(MOST_SWEEPS):
-        slopes = np.bincount(features, _derivatives(scores, levels, cuts)[0][examples], len(holders))
+        slopes = np.bincount(matrix.features, _derivatives(scores, levels, cuts)[0][matrix.examples] * matrix.values)
         steps = [0.0]
         for feature in np.flatnonzero((weights > 0) | (slopes < -penalty)):
-            rows = holders[feature]
+            rows, values = (column[bounds[feature] : bounds[feature + 1]] for column in matrix[1:])
             slope, curvature = _derivatives(scores[rows], levels[rows], cuts)
-            steps.append(max(_newton_step(slope.sum() + penalty, curvature.sum()), -weights[feature]))
+            steps.append(max(_newton_step(slope @ values + penalty, curvature @ values**2), -weights[feature]))
             weights[feature] += steps[-1]
-            scores[rows] += steps[-1]
+            scores[rows] += steps[-1] * values
         for cut in range(1, len(cuts) - 1):
             steps.append(_threshold_step(scores[levels == cut - 1], scores[levels == cut], *cuts[cut - 1 : cut + 2]))
             cuts[cut] += steps[-1]

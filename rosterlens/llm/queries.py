@@ -19,14 +19,12 @@ from rosterlens.sources.tables import read_table
 
 # The weights that sources get in turn, in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
-# The labels say only whether a document is toxic. One with this many abusive words or stems is taken as severe.
-SEVERE_FROM = 4
 
 
 def severity_model(docs: DataFrame, data_dir: str) -> toxicity.SeverityModel:
-    """The model of three grades (harmless, toxic, severe) that a data folder's labels give for ``docs``."""
+    """The model of three grades (harmless, toxic, severe) that a data folder's yes-or-no labels give for ``docs``."""
     labels = read_table(docs.sparkSession, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return toxicity.fit_severity(docs, labels, SEVERE_FROM)
+    return toxicity.fit_severity(docs, labels, split_toxic=True)
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:

@@ -1,8 +1,10 @@
 """Grading how toxic documents are, by ordinal regression on the words and word stems that they contain.
 
-The model is fitted on a bounded sample of labelled documents. Scoring is one expression, with no shuffle.
+A feature's value is log(1 + occurrences), so one stray word weighs little and a stream of abuse much. The model is
+fitted on a bounded sample of labelled documents. Scoring is one expression, with no shuffle.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
@@ -11,17 +13,17 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.columns import bind, terms
 from rosterlens.llm.documents import keyed
-from rosterlens.llm.ordinal import fit_cumulative_logit
+from rosterlens.llm.ordinal import SparseMatrix, fit_cumulative_logit
 from rosterlens.workspace import materialize, scratch
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1_000
-# Word beginnings of these lengths are features too, so that unseen forms of an insult count.
-STEM_LENGTHS = (4, 5)
-# A feature is considered only if the mean grade of its examples lies this many standard errors above the overall mean.
+# Beginnings of longer words are features too, so that unseen forms of an insult count.
+SHORTEST_STEM, LONGEST_STEM = 3, 8
+# A feature is considered only if its examples exceed some grade more often than usual, by this many standard errors.
 LEAST_EVIDENCE = 3.0
-# A feature is called abusive if it multiplies the odds of a higher grade by e or more.
-ABUSIVE_WEIGHT = 1.0
+# Training on a toxic document does more harm than losing a harmless one, so less than even odds reject it.
+CUTOFF = 0.3
 
 
 class SeverityModel(NamedTuple):
@@ -35,7 +37,7 @@ class SeverityModel(NamedTuple):
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
-    severe_from: int | None = None,
+    split_toxic: bool = False,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     penalty: float = 1.0,
@@ -44,7 +46,7 @@ def fit_severity(
 
     At most ``max_examples`` labelled ids are drawn, by hash, and at most ``max_features`` features are weighed.
     Weights are never negative, so padding a toxic text with harmless words cannot clear it. Where labels say only yes
-    or no, ``severe_from`` raises by one grade the toxic examples that have at least so many abusive features.
+    or no, ``split_toxic`` raises the more abusive half of the toxic examples by one grade, and fits again.
 
     Labels with a null id or grade are ignored, and of several for one id the highest counts. Copies of a text with
     the same grade are one example. Without examples, every document gets grade 0.
@@ -52,25 +54,25 @@ def fit_severity(
     with scratch(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_examples))
         features = _telling_features(examples, max_features)
-        held = F.filter("features", lambda feature: feature.isin(features))
-        rows = sorted(examples.select("text_key", "grade", held).collect())
+        rows = sorted(examples.select("text_key", "grade", _values(F.col("words"), features)).collect())
     if not rows:
         return SeverityModel({}, [0], [])
 
-    holders = {feature: [] for feature in features}
-    for example, (_, _, held_features) in enumerate(rows):
-        for feature in held_features:
-            holders[feature].append(example)
+    numbers = {feature: number for number, feature in enumerate(features)}
+    entries = sorted((numbers[feature], at, value) for at, (_, _, values) in enumerate(rows) for feature, value in values)
+    matrix = SparseMatrix(*(np.array([entry[at] for entry in entries], kind) for at, kind in enumerate((int, int, float))))
     grades = np.array([row["grade"] for row in rows])
-    model = _fitted(holders, grades, penalty)
-    if severe_from is None:
-        return model
-    abusive = {feature for feature, weight in model.weights.items() if weight >= ABUSIVE_WEIGHT}
-    severe = np.array([len(abusive.intersection(held_features)) >= severe_from for _, _, held_features in rows])
-    return _fitted(holders, grades + (severe & (grades > 0)), penalty)
+    if split_toxic and grades.max() > 0:
+        weights, _ = fit_cumulative_logit(matrix, np.unique(grades, return_inverse=True)[1], penalty)
+        scores = np.bincount(matrix.examples, weights[matrix.features] * matrix.values, len(grades))
+        grades += (grades > 0) & (scores > np.median(scores[grades > 0]))
+    known, levels = np.unique(grades, return_inverse=True)
+    weights, thresholds = fit_cumulative_logit(matrix, levels, penalty)
+    used = {feature: weight for feature, weight in zip(features, weights.tolist()) if weight > 0}
+    return SeverityModel(used, known.tolist(), thresholds.tolist())
 
 
-def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
     """Each row's ``doc_id``, ``expected_severity``, ``toxic_probability`` and verdict ``toxic``.
 
     The probability is that of any grade above 0, and the verdict says that it exceeds ``cutoff``. Every row is scored
@@ -86,38 +88,54 @@ def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
     )
 
 
-def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of ``docs`` that :func:`score_severity` does not call toxic."""
     return docs.where(_toxic_probability(_score(model), model) <= cutoff)
 
 
-def _features() -> Column:
-    """The words of ``text`` and their stems, which end in '*'. Stems may repeat."""
+def _features(words: Column) -> Column:
+    """Each word followed by its stems, which end in '*'."""
+
+    def with_stems(word: Column) -> Column:
+        count = F.greatest(F.length(word) - SHORTEST_STEM, F.lit(0))
+        lengths = F.slice(F.lit(list(range(SHORTEST_STEM, LONGEST_STEM + 1))), 1, count)
+        return F.concat(F.array(word), F.transform(lengths, lambda n: F.concat(F.substring(word, 1, n), F.lit("*"))))
+
+    return F.flatten(F.transform(words, with_stems))
+
+
+def _values(words: Column, wanted: Collection[str]) -> Column:
+    """The ``feature`` and ``value`` of each wanted feature that the words have."""
 
-    def with_stems(words: Column) -> Column:
-        def stems(length: int) -> Column:
-            return F.transform(words, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
+    def counted(found: Column) -> Column:
+        def entry(feature: Column) -> Column:
+            occurrences = F.size(found) - F.size(F.array_remove(found, feature))
+            return F.struct(feature.alias("feature"), F.log1p(occurrences).alias("value"))
 
-        return F.concat(words, *map(stems, STEM_LENGTHS))
+        return F.transform(F.array_distinct(found), entry)
 
-    return bind(F.array_distinct(terms(F.coalesce("text", F.lit("")))), with_stems)
+    beginnings = sorted({feature[:SHORTEST_STEM] for feature in wanted})
+    promising = F.filter(words, lambda word: F.substring(word, 1, SHORTEST_STEM).isin(beginnings))
+    return bind(F.filter(_features(promising), lambda feature: feature.isin(list(wanted))), counted)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     graded = labels.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     drawn = graded.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = keyed(docs).join(F.broadcast(drawn), "doc_id").select("text_key", "text", "grade").distinct()
-    return texts.select("text_key", "grade", F.array_distinct(_features()).alias("features"))
+    return texts.select("text_key", "grade", terms(F.col("text")).alias("words"))
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
     """The features that go most clearly with high grades, the clearest first."""
-    mean, deviation = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
-        return []
-    evidence = (F.avg("grade") - mean) / deviation * F.sqrt(F.count("*"))
+    counts = sorted(examples.groupBy("grade").count().collect())
+    shares_above = 1 - np.cumsum([count for _, count in counts])[:-1] / sum(count for _, count in counts)
+    evidence = F.lit(0.0)
+    for (grade, _), share in zip(counts, shares_above.tolist()):
+        excess = F.avg((F.col("grade") > grade).cast("int")) - share
+        evidence = F.greatest(evidence, excess * F.sqrt(F.count("*") / (share * (1 - share))))
     ranked = (
-        examples.select("grade", F.explode("features").alias("feature"))
+        examples.select("grade", F.explode(F.array_distinct(_features(F.array_distinct("words")))).alias("feature"))
         .groupBy("feature")
         .agg(evidence.alias("evidence"), F.count("*").alias("examples"))
         .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("examples") > 1))
@@ -137,8 +155,8 @@ def _score(model: SeverityModel) -> Column:
     if not model.weights:
         return F.lit(0.0)
     weights = F.map_from_arrays(F.lit(list(model.weights)), F.lit(list(model.weights.values())))
-    held = F.array_distinct(F.filter(_features(), lambda feature: feature.isin(list(model.weights))))
-    return F.aggregate(held, F.lit(0.0), lambda score, feature: score + weights[feature])
+    values = _values(terms(F.coalesce("text", F.lit(""))), model.weights)
+    return F.aggregate(values, F.lit(0.0), lambda score, entry: score + weights[entry["feature"]] * entry["value"])
 
 
 def _chance_above(score: Column, threshold: float) -> Column:
