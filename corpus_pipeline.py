@@ -19,7 +19,7 @@ from rosterlens.workspace import materialize, scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the severity model on the labelled documents, and drop those that are more likely toxic than not."""
+    """Fit the severity model on the labelled documents, and drop those that it calls toxic."""
     return drop_toxic(docs, severity_model(docs, sf_dir))
 
 
