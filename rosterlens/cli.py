@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.plans.attrition.study import run_study
-from rosterlens.plans.headcount.report_files import judge_reports, manifest, parse_reports, waiting_reports
+from rosterlens.plans.factors.publication import run_factor_study
+from rosterlens.plans.headcount.report_files import declared_layout, judge_reports, manifest, parse_reports, waiting_reports
 from rosterlens.plans.headcount.snapshot import backfill_snapshots
 from rosterlens.plans.headcount.talent import build_talent_metrics
 from rosterlens.plans.headcount.weekly import HeadcountTables, run_weekly_load
 from rosterlens.plans.loyalty.export import run_daily_export
 from rosterlens.plans.pay.cohort import PAST_ROUND_START
-from rosterlens.plans.staff.files import import_rows, load_extracts, load_pay_reviews
+from rosterlens.plans.staff.files import import_rows, load_extracts, load_inferred_workbooks, load_pay_reviews
 from rosterlens.session import start_session
 from rosterlens.sources import copies, csv_files
 from rosterlens.sources.folders import file_table
@@ -78,8 +79,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def check_reports(spark: SparkSession, args: Namespace) -> None:
     """List the files in the headcount landing folder and say which reports would load. Nothing is moved."""
-    verdicts = judge_reports(parse_reports(spark, waiting_reports(spark, args.landing)))
-    findings = verdicts.selectExpr("src_file_nm AS file_name", "status", "record_count", "reason")
+    reports = parse_reports(spark, waiting_reports(spark, args.landing), declared_layout(spark, args.schema))
+    findings = judge_reports(reports).selectExpr("src_file_nm AS file_name", "status", "record_count", "reason")
     listed = manifest(file_table(spark, list_files(spark, args.landing)))
     checked = listed.join(findings, "file_name", "left").fillna({"status": "not_a_report"})
     replace_table(checked, args.table).groupBy("status").count().show()
@@ -87,7 +88,7 @@ def check_reports(spark: SparkSession, args: Namespace) -> None:
 
 def weekly_load(spark: SparkSession, args: Namespace) -> None:
     """Load the landed headcount reports, rebuild the snapshot and archive the files."""
-    run_weekly_load(spark, args.landing, _headcount_tables(args), args.today, args.replace_redelivered)
+    run_weekly_load(spark, args.landing, _headcount_tables(args), args.today, args.replace_redelivered, args.schema)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +113,11 @@ def attrition_study(spark: SparkSession, args: Namespace) -> None:
     run_study(*inputs, args.output, args.leavers_since).show(truncate=False)
 
 
+def factor_study(spark: SparkSession, args: Namespace) -> None:
+    """Publish the tables on what drives attrition, and show their overview."""
+    run_factor_study(open_table(spark, args.colleagues), args.today, args.output).show(truncate=False)
+
+
 def extracts(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of demographic CSV extracts."""
     load_extracts(spark, _with_files(spark, args.landing, "csv"), args.table)
@@ -122,6 +128,12 @@ def pay_reviews(spark: SparkSession, args: Namespace) -> None:
     load_pay_reviews(spark, _with_files(spark, args.landing, "xlsx"), args.table)
 
 
+def import_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of workbooks under their own headers, and show the types that were inferred."""
+    for column in load_inferred_workbooks(spark, _with_files(spark, args.folder, "xlsx"), args.table):
+        print(f"{column.name}: {column.inferred_type}")
+
+
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of workbooks or CSV extracts into an input table of the attrition study."""
     folder = _with_files(spark, args.folder, args.format)
@@ -151,7 +163,8 @@ def prepare_reports(spark: SparkSession, args: Namespace) -> None:
 
 def follow_reports(spark: SparkSession, args: Namespace) -> None:
     """Load newly landed headcount reports in batches, rebuilding the snapshot after each."""
-    run_snapshot_refresh(spark, args.landing, _headcount_tables(args), args.checkpoint, args.today)
+    layout = declared_layout(spark, args.schema)
+    run_snapshot_refresh(spark, args.landing, _headcount_tables(args), args.checkpoint, args.today, layout=layout)
 
 
 def follow_departments(spark: SparkSession, args: Namespace) -> None:
@@ -198,8 +211,10 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=20, help="show this many rows")
 
     headcount = {"landing": FOLDER, "history": TABLE, "snapshot": TABLE, "timekeeping": INPUT, "calendar": INPUT}
-    add(check_reports, landing=FOLDER, table=TABLE)
+    own_schema = f"{SCHEMA}; default: the sixteen standard columns"
+    add(check_reports, landing=FOLDER, table=TABLE).add_argument("--schema", help=own_schema)
     command = add_dated(weekly_load, **headcount)
+    command.add_argument("--schema", help=own_schema)
     command.add_argument("--replace-redelivered", action="store_true", help="a file replaces the rows of its name")
     command = add(backfill, history=INPUT, timekeeping=INPUT, calendar=INPUT, snapshots=TABLE)
     command.add_argument("--weeks", nargs="+", help="the report dates to rebuild; default: all", **date)
@@ -207,8 +222,10 @@ def build_parser() -> argparse.ArgumentParser:
     add_dated(award_export, baskets=INPUT, scans=INPUT, identities=INPUT, cards=INPUT, destination=TABLE)
     command = add(attrition_study, past=INPUT, colleagues=INPUT, current=INPUT, subsidiary=INPUT, output=FOLDER)
     command.add_argument("--leavers-since", default=PAST_ROUND_START, help="the first exit date that counts", **date)
+    add_dated(factor_study, colleagues=INPUT, output=FOLDER)
     add(extracts, landing=FOLDER, table=TABLE)
     add(pay_reviews, landing=FOLDER, table=TABLE)
+    add(import_workbooks, folder=FOLDER, table=TABLE)
     command = add(import_files, folder=FOLDER, schema=f"{SCHEMA}, and header where that differs", table=TABLE)
     command.add_argument("--format", choices=["xlsx", "csv"], default="xlsx")
     add(load_csv, folder=FOLDER, schema=SCHEMA, table=TABLE)
@@ -219,9 +236,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(prepare_reports, landing=FOLDER, prepared=FOLDER, log=TABLE, checkpoint=FOLDER)
     command.add_argument(
-        "--wait-seconds", type=float, default=WAIT_SECONDS, help="fail if no report comes in this time"
+        "--wait-seconds", type=float, default=WAIT_SECONDS, help="fail if no new report comes in this time"
     )
-    add_dated(follow_reports, **headcount, checkpoint=FOLDER)
+    add_dated(follow_reports, **headcount, checkpoint=FOLDER).add_argument("--schema", help=own_schema)
     add(follow_departments, entries=FOLDER, table=TABLE, checkpoint=FOLDER)
     add(follow_awards, baskets=FOLDER, scans=FOLDER, identities=INPUT, table=TABLE, checkpoint=FOLDER)
     add(follow_scores, arrivals=FOLDER, model="the model file of a study", table=TABLE, checkpoint=FOLDER)

@@ -34,7 +34,8 @@ def apply_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Cast columns by a map, and tidy as free text the text columns that it does not name.
 
     Names that the table lacks are ignored. A cell that does not fit its type becomes null, so the
-    schema never depends on the data. Map a category to ``StringType`` to keep its case and spaces.
+    schema never depends on the data. A column mapped to ``StringType`` is a category: it keeps its
+    case and spaces, and is marked for :func:`category_columns`.
     """
     changes = {}
     for field in rows.schema:
@@ -44,7 +45,16 @@ def apply_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
         elif wanted not in (None, field.dataType):
             value = F.col(field.name)
             changes[field.name] = parse_as(F.trim(value), wanted) if is_text else value.try_cast(wanted)
-    return rows.withColumns(changes)
+    typed = rows.withColumns(changes)
+    for name in rows.columns:
+        if isinstance(types.get(name), StringType):
+            typed = typed.withMetadata(name, {"category": True})
+    return typed
+
+
+def category_columns(rows: DataFrame) -> list[str]:
+    """The columns that :func:`apply_types` has marked as categories."""
+    return [field.name for field in rows.schema if field.metadata.get("category")]
 
 
 def key_report(rows: DataFrame, key: str) -> KeyReport:

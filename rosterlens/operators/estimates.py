@@ -1,13 +1,16 @@
 """The numbers behind category charts: an estimate and an interval per attribute and category."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.operators.cleaning import category_columns
 from rosterlens.operators.distributions import QUARTILES, describe
+from rosterlens.operators.positions import running_totals
 from rosterlens.operators.reshaping import to_long
 
 # The normal quantile and the percentiles that bound a 95% interval.
@@ -17,6 +20,68 @@ PERCENTILES_95 = (2.5, 97.5)
 _CATEGORY = ("attribute", "category")
 
 
+class SortedValues(NamedTuple):
+    """A category's targets as an estimator sees them: a row per distinct ``value``, to aggregate over.
+
+    A row stands for ``copies`` targets, after ``below`` smaller ones. ``size`` and ``mean`` are the whole category's.
+    Estimators written on these are exact, yet no task has to hold a category.
+    """
+
+    value: Column
+    copies: Column
+    below: Column
+    size: Column
+    mean: Column
+
+    def mean_between(self, start: Column, stop: Column) -> Column:
+        """The mean of the targets at the sorted positions from ``start``, counted from 0, up to ``stop``."""
+        inside = F.greatest(F.least(self.below + self.copies, stop) - F.greatest(self.below, start), F.lit(0))
+        return F.try_divide(F.sum(self.value * inside), F.sum(inside))
+
+
+Estimator = Callable[[SortedValues], Column]
+
+
+def _sample_deviation(values: SortedValues) -> Column:
+    return F.sqrt(F.try_divide(F.sum(values.copies * (values.value - values.mean) ** 2), F.sum(values.copies) - 1))
+
+
+ESTIMATORS: dict[str, Estimator] = {
+    "mean": lambda values: F.max(values.mean),
+    "median": lambda values: values.mean_between(F.floor((values.size - 1) / 2), F.floor(values.size / 2) + 1),
+    "sum": lambda values: F.sum(values.value * values.copies),
+    "stddev": _sample_deviation,
+}
+
+
+def estimate_by_category(
+    rows: DataFrame,
+    target: str,
+    estimators: Sequence[str] | Mapping[str, Estimator] = ("mean",),
+    attributes: Sequence[str] = (),
+) -> DataFrame:
+    """Per attribute, non-null category and estimator: the ``employees`` with a target, and their ``estimate``.
+
+    ``estimators`` are names from :data:`ESTIMATORS`, or named functions of the caller's own. Without ``attributes``,
+    all columns that are marked as categories count.
+    """
+    if not isinstance(estimators, Mapping):
+        estimators = {name: ESTIMATORS[name] for name in estimators}
+    if not (attributes := attributes or [name for name in category_columns(rows) if name != target]):
+        raise ValueError("name the attributes: no column is marked as a category")
+    targets = rows.select(*attributes, F.col(target).cast("double").alias("_target")).where("_target IS NOT NULL")
+    counted = _by_category(targets, attributes, "_target").groupBy(*_CATEGORY, "_target").agg(F.count("*").alias("n"))
+    placed = running_totals(counted.withColumn("amount", F.expr("_target * n")), ["n", "amount"], ["_target"], _CATEGORY)
+    values = SortedValues(*map(F.expr, ("_target", "n", "n_before", "n_total", "amount_total / n_total")))
+    found = F.array(*(estimator(values).cast("double") for estimator in estimators.values()))
+    return (
+        placed.groupBy(*_CATEGORY)
+        .agg(F.sum("n").alias("employees"), F.map_from_arrays(F.lit(list(estimators)), found).alias("estimates"))
+        .select("*", F.explode("estimates").alias("estimator", "estimate"))
+        .select(*_CATEGORY, "estimator", "employees", "estimate")
+    )
+
+
 def _by_category(rows: DataFrame, attributes: Sequence[str], keep: str) -> DataFrame:
     return to_long(rows, attributes, _CATEGORY, "string", keep=[keep]).where("category IS NOT NULL")
 

@@ -55,7 +55,7 @@ def salted_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of two stored tables that may both have many rows per key.
+    """An inner or left join of two tables that may both have many rows per key. Both are read twice.
 
     Two moderate groups can make a vast number of pairs, which adaptive execution does not foresee. So
     keys are weighed by the rows that they read and produce, and a heavy key's larger side is dealt out.
@@ -76,7 +76,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "i
     hot_right = {row[key]: row["_salts"] for row in hot if row["_left"] < row["_right"]}
     left, right = _salted(left, right, key, hot_left, "_left_salt")
     right, left = _salted(right, left, key, hot_right, "_right_salt")
-    joined = left.join(right.withColumn("_is_match", F.lit(True)), [key, "_left_salt", "_right_salt"], how)
+    # Left to itself, adaptive execution would put the salts back into one task, because they are few bytes.
+    on, tasks = [key, "_left_salt", "_right_salt"], _most_salts(left)
+    joined = left.repartition(tasks, *on).join(right.withColumn("_is_match", F.lit(True)).repartition(tasks, *on), on, how)
     # A repeated left row is known to have partners, though perhaps not under each of its salts.
     is_wanted = F.col("_is_match") | (_salt_count(key, hot_right) == 1)
     return joined.where(is_wanted).drop("_left_salt", "_right_salt", "_is_match")
@@ -94,13 +96,16 @@ def join_with_suffixes(
     return many_to_many_join(left, right, key)
 
 
+def _most_salts(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _heaviest(weighed: DataFrame) -> list[Row]:
-    """The keys with the most ``_work``, each with its number of ``_salts``: at most four per partition."""
-    partitions = int(weighed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The keys with the most ``_work``, each with its number of ``_salts``."""
     # Powers of two leave few different numbers, so a row finds its own in a few set lookups.
     needed = F.pow(2, F.ceil(F.log2(F.col("_work") / HOT_KEY_ROWS)))
     hot = weighed.where(F.col("_work") > HOT_KEY_ROWS).orderBy(F.desc("_work"))
-    return hot.withColumn("_salts", F.least(needed, F.lit(4 * partitions)).cast("int")).take(MOST_HOT_KEYS)
+    return hot.withColumn("_salts", F.least(needed, F.lit(_most_salts(weighed))).cast("int")).take(MOST_HOT_KEYS)
 
 
 def _salted(rows: DataFrame, partners: DataFrame, key: str, salts: Mapping, name: str) -> tuple[DataFrame, DataFrame]:

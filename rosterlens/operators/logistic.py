@@ -5,16 +5,19 @@ penalised and inputs are not scaled. Rows with equal inputs contribute equal ter
 aggregation replaces the scan per iteration that a row-wise fit would need.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlens.functions.numbers import probability
+from rosterlens.operators.levels import Vocabulary, level_counts, with_places
 from rosterlens.workspace import materialize
 
 # Up to this many patterns and coefficients, the counts are solved for directly. Spark ML fits the rest.
@@ -22,15 +25,12 @@ DIRECT_PATTERNS, DIRECT_COEFFICIENTS = 100_000, 2_500
 NEWTON_STEPS = 100
 CONVERGED_STEP = 1e-10
 
-# The levels of each categorical feature that have a coefficient, in the coefficients' order.
-Vocabulary = Mapping[str, Sequence[str]]
-
 
 class LogisticFit(NamedTuple):
     """The optimum, and the number of rows behind it."""
 
     intercept: float
-    coefficients: list[float]
+    coefficients: np.ndarray
     training_rows: int
 
 
@@ -43,7 +43,7 @@ def fit_logistic(
     """
     vocabulary = vocabulary or {}
     patterns = rows.groupBy(*numeric, *vocabulary, F.col(outcome).alias("_label")).agg(F.count("*").alias("_rows"))
-    if len(numeric) + sum(map(len, vocabulary.values())) <= DIRECT_COEFFICIENTS:
+    if len(numeric) + sum(level_counts(vocabulary)) <= DIRECT_COEFFICIENTS:
         gathered = patterns.take(DIRECT_PATTERNS + 1)
         if len(gathered) <= DIRECT_PATTERNS:
             # Sorting fixes the order of the sums, so equal data gives bit-equal coefficients.
@@ -64,23 +64,34 @@ def _require_both_outcomes(outcomes: set) -> None:
 def _fit_distributed(patterns: DataFrame, numeric: Sequence[str], vocabulary: Vocabulary) -> LogisticFit:
     totals = dict(patterns.groupBy("_label").sum("_rows").collect())
     _require_both_outcomes(set(totals))
-    training_rows, inputs = sum(totals.values()), list(numeric)
-    if terms := [f"{name}={level}" for name, levels in vocabulary.items() for level in levels]:
-        own_terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in vocabulary)))
-        encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_indicators")
-        patterns = encoder.transform(patterns.withColumn("_terms", own_terms))
-        inputs.append("_indicators")
+    training_rows = sum(totals.values())
+    placed, places = with_places(patterns, vocabulary)
+    *offsets, size = accumulate(level_counts(vocabulary), initial=len(numeric))
+    slots = [*map(F.lit, range(len(numeric))), *(F.col(place) + offset for place, offset in zip(places, offsets))]
+    values = [*numeric, *(F.when(F.isnotnull(place), 1.0) for place in places)]
+    examples = materialize(placed.select("_label", "_rows", _sparse_vector(size, slots, values).alias("features")))
     # Spark ML minimises the mean loss, so the penalty is divided by the number of rows.
     estimator = LogisticRegression(
         labelCol="_label", weightCol="_rows", regParam=1 / training_rows, standardization=False, tol=1e-14, maxIter=1000
     )
-    model = estimator.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(patterns))
-    return LogisticFit(model.intercept, model.coefficients.toArray().tolist(), training_rows)
+    model = estimator.fit(examples)
+    return LogisticFit(model.intercept, model.coefficients.toArray(), training_rows)
+
+
+def _sparse_vector(size: int, slots: Sequence[Column], values: Sequence[Column | str]) -> Column:
+    """A Spark ML vector of the entries that are not null. Only a parser can produce that type in an expression."""
+    indices, entries = (F.array_compact(F.array(*parts)) for parts in (slots, values))
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), entries.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _listed(levels: Sequence[str] | DataFrame) -> Sequence[str]:
+    return sorted(row["level"] for row in levels.collect()) if isinstance(levels, DataFrame) else levels
 
 
 def _fit_directly(patterns: Sequence[Row], numeric: Sequence[str], vocabulary: Vocabulary) -> LogisticFit:
     _require_both_outcomes({pattern["_label"] for pattern in patterns})
-    terms = [(name, level) for name, levels in vocabulary.items() for level in levels]
+    terms = [(name, level) for name, levels in vocabulary.items() for level in _listed(levels)]
     slot_of = {term: slot for slot, term in enumerate(terms, start=1 + len(numeric))}
     slots, values = [], []
     for pattern in patterns:
@@ -90,7 +101,7 @@ def _fit_directly(patterns: Sequence[Row], numeric: Sequence[str], vocabulary: V
         values.append([1, *pattern[: len(numeric)], *(slot > 0 for slot in level_slots)])
     labels, counts = (np.array([pattern[name] for pattern in patterns]) for name in ("_label", "_rows"))
     weights = _newton(np.array(slots), np.array(values, float), labels, counts, size=1 + len(numeric) + len(terms))
-    return LogisticFit(float(weights[0]), weights[1:].tolist(), int(counts.sum()))
+    return LogisticFit(float(weights[0]), weights[1:], int(counts.sum()))
 
 
 def _newton(slots: np.ndarray, values: np.ndarray, labels: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

@@ -1,97 +1,85 @@
-"""A logistic model over categorical features: one coefficient per level."""
+"""A logistic model over categorical features: one coefficient per level, however many there are."""
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import probability
-from rosterlens.functions.text import recode
-from rosterlens.operators.logistic import Vocabulary, fit_logistic, with_odds
-from rosterlens.operators.reshaping import to_long
+from rosterlens.operators.levels import Vocabulary, level_counts, look_up
+from rosterlens.operators.logistic import fit_logistic, with_odds
 from rosterlens.sources import storage
+from rosterlens.sources.folders import publish_parquet
 from rosterlens.sources.tables import literal_table
+from rosterlens.workspace import materialize
 
-# Every executor gets a copy of a model. More levels than this are free text or an id, and are refused.
-MAX_LEVELS = 200_000
-# A feature with up to this many levels is looked up in an expression, any other through a join.
-INLINE_LEVELS = 64
 INTERCEPT = "intercept"
 
 
-def learn_vocabulary(rows: DataFrame, features: Sequence[str]) -> Vocabulary:
-    """The non-null levels of each feature, ascending by code point."""
-    levels = to_long(rows, features, ("feature", "level"), "string").where("level IS NOT NULL").distinct()
-    found = levels.take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(features)} have more than {MAX_LEVELS} levels; group them into bins first")
-    return {name: sorted(level for feature, level in found if feature == name) for name in features}
-
-
-def with_indicators(rows: DataFrame, vocabulary: Vocabulary, name: str) -> DataFrame:
-    """Add an array with a 0/1 value per vocabulary entry. A null or unknown level sets none of its feature's."""
-    places = {feature: {level: at for at, level in enumerate(levels)} for feature, levels in vocabulary.items()}
-    placed, columns = _look_up(rows, places, "int")
-    stretches = [
-        F.coalesce(
-            F.expr(f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {len(levels) - 1} - {place}))"),
-            F.expr(f"array_repeat(0, {len(levels)})"),
-        )
-        for place, levels in zip(columns, vocabulary.values())
-    ]
-    return placed.select(*rows.columns, F.concat(*stretches).alias(name))
-
-
-def _look_up(rows: DataFrame, by_feature: Mapping[str, Mapping], value_type: str) -> tuple[DataFrame, list[str]]:
-    """The rows with a further column per feature, holding their level's value or null, and these columns' names."""
-    columns = [f"_value_{index}" for index in range(len(by_feature))]
-    for column, (feature, values) in zip(columns, by_feature.items()):
-        if len(values) <= INLINE_LEVELS:
-            rows = rows.withColumn(column, recode(feature, values).cast(value_type))
-        else:
-            # A vocabulary has at most MAX_LEVELS entries.
-            table = literal_table(rows.sparkSession, values.items(), f"`{feature}` string, {column} {value_type}")
-            rows = rows.join(F.broadcast(table), feature, "left")
-    return rows, columns
-
-
 @dataclass(frozen=True)
 class Scorecard:
     """Log-odds as an intercept plus the coefficient of the row's level of each feature.
 
-    Scoring only looks levels up, so it needs no shuffle and works on streams.
+    A feature's coefficients are a dictionary or, where its levels are a table, a table of ``level`` and ``value``.
+    Scoring only looks levels up, so it works on streams.
     """
 
     intercept: float
-    coefficients: dict[str, dict[str, float]]
+    coefficients: dict[str, dict[str, float] | DataFrame]
 
     @classmethod
     def fit(cls, training: DataFrame, outcome: str, vocabulary: Vocabulary) -> "Scorecard":
         """Fit with an indicator for every level. A level that no training row has gets 0."""
         fit = fit_logistic(training, outcome, vocabulary=vocabulary)
-        values = iter(fit.coefficients)
-        return cls(fit.intercept, {name: dict(zip(levels, values)) for name, levels in vocabulary.items()})
+        coefficients, stretches = {}, np.split(fit.coefficients, np.cumsum(level_counts(vocabulary)))
+        for (name, levels), values in zip(vocabulary.items(), stretches):
+            if isinstance(levels, DataFrame):
+                fitted = training.sparkSession.createDataFrame(pa.table({"place": np.arange(len(values)), "value": values}))
+                coefficients[name] = materialize(levels.toDF("level", "place").join(fitted, "place").drop("place"))
+            else:
+                coefficients[name] = dict(zip(levels, values.tolist()))
+        return cls(fit.intercept, coefficients)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance of the outcome. Null and unknown levels contribute nothing, so it is never null."""
-        weighed, terms = _look_up(rows, self.coefficients, "double")
+        weighed, terms = look_up(rows, self.coefficients, "double")
         log_odds = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.intercept))
         return weighed.select(*rows.columns, probability(log_odds).alias(name))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """A row per feature and level, and one for the intercept: coefficient, odds and probability."""
-        rows = [(name, *entry) for name, levels in self.coefficients.items() for entry in levels.items()]
+        listed = {name: levels for name, levels in self.coefficients.items() if isinstance(levels, dict)}
+        rows = [(name, *entry) for name, levels in listed.items() for entry in levels.items()]
         rows.append((INTERCEPT, INTERCEPT, self.intercept))
-        return with_odds(literal_table(spark, rows, "feature string, level string, coefficient double"))
+        table = literal_table(spark, rows, "feature string, level string, coefficient double")
+        for name in self.coefficients.keys() - listed.keys():
+            table = table.union(self.coefficients[name].select(F.lit(name), "level", "value"))
+        return with_odds(table)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, levels included, as a JSON file that reloads to the same scores."""
-        storage.write_bytes(storage.qualify(spark, path), json.dumps(asdict(self), indent=2).encode())
+        """Write the model as a JSON file that reloads to the same scores. Its tables go beside it, as Parquet."""
+        path, coefficients = storage.qualify(spark, path), dict(self.coefficients)
+        for name, levels in self.coefficients.items():
+            if isinstance(levels, DataFrame):
+                publish_parquet(levels, _table_folder(path, name))
+                coefficients[name] = None
+        model = {"intercept": self.intercept, "coefficients": coefficients}
+        storage.write_bytes(path, json.dumps(model, indent=2).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
         """Read a saved model."""
         with storage.open_file(storage.qualify(spark, path)) as stream:
-            return cls(**json.loads(stream.read()))
+            model = json.loads(stream.read())
+        coefficients = {
+            name: spark.read.parquet(_table_folder(path, name)) if levels is None else levels
+            for name, levels in model["coefficients"].items()
+        }
+        return cls(model["intercept"], coefficients)
+
+
+def _table_folder(path: str, feature: str) -> str:
+    return f"{path.removesuffix('.json')}_{feature}"

@@ -9,8 +9,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.operators.levels import learn_vocabulary, with_indicators
 from rosterlens.operators.reshaping import stack_tables
-from rosterlens.operators.scorecard import Scorecard, learn_vocabulary, with_indicators
+from rosterlens.operators.scorecard import Scorecard
 from rosterlens.operators.sketches import approx_rank
 from rosterlens.plans.attrition import diagnostics, ranks, scenarios, study
 from rosterlens.plans.attrition.risk import FEATURES, RANKINGS, RISK_GROUPS, Cohort, RankedRounds, rank_rounds

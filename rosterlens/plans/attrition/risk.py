@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.operators.levels import learn_vocabulary
 from rosterlens.operators.positions import equal_count_rank, sort_key
 from rosterlens.operators.sampling import nested_split
-from rosterlens.operators.scorecard import Scorecard, learn_vocabulary
+from rosterlens.operators.scorecard import Scorecard
 from rosterlens.session import run_together
-from rosterlens.workspace import materialize
+from rosterlens.workspace import materialize_counted
 
 FEATURES = ("market_band", "adjustment_band", "potential_level", "performance")
 RISK_GROUPS = 5
@@ -27,8 +28,7 @@ class Cohort:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows = materialize(rows)
-        self.size = self.rows.count()
+        self.rows, self.size = materialize_counted(rows)
 
     @cached_property
     def split(self) -> Column:

@@ -16,7 +16,7 @@ from rosterlens.sources.csv_files import write_csv
 from rosterlens.sources.schemas import require_columns
 from rosterlens.sources.tables import literal_table
 from rosterlens.sources.workbooks import write_workbooks
-from rosterlens.workspace import materialize
+from rosterlens.workspace import materialize_counted
 
 MODEL_FILE = "attrition_model.json"
 
@@ -62,10 +62,9 @@ def publish(name: str, rows: DataFrame, output_dir: str) -> Published:
     """
     folder = f"{output_dir}/{name}"
     if name in SCORE_FILES:
-        write_csv(rows.orderBy(F.desc("p_terminate"), "employee_id"), folder)
-        return Published(rows, "csv", rows.count())
-    rows = materialize(rows)
-    return Published(rows, "xlsx", write_workbooks(rows, folder, **WORKBOOK_LAYOUTS[name]))
+        return Published(rows, "csv", write_csv(rows.orderBy(F.desc("p_terminate"), "employee_id"), folder))
+    rows, total = materialize_counted(rows)
+    return Published(rows, "xlsx", write_workbooks(rows, folder, **WORKBOOK_LAYOUTS[name], total=total))
 
 
 def run_study(

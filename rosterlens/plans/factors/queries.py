@@ -3,18 +3,24 @@
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import Bands
-from rosterlens.operators.distributions import auto_histogram
-from rosterlens.operators.estimates import bootstrap_rates
-from rosterlens.operators.optimal_bins import categorical_bin_table, categorical_bins, numeric_bins
-from rosterlens.operators.prebinning import tree_prebins
-from rosterlens.operators.reshaping import to_long
+from rosterlens.operators import estimates
+from rosterlens.operators.optimal_bins import categorical_bins, numeric_bins
 from rosterlens.operators.sketches import approx_cuts
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.factors import study
+from rosterlens.plans.factors.publication import run_factor_study
+from rosterlens.plans.staff.records import clean_staff
 from rosterlens.sources.tables import read_table
+from rosterlens.workspace import Workspace
+
+
+def driver_study_run(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
+    """Publish all ten tables of the study of attrition drivers, and return an overview with a row per attribute."""
+    return run_factor_study(read_table(spark, data_dir, "colleagues"), today, Workspace(spark, "factors").path("study"))
 
 
 def attrition_drivers(
@@ -48,8 +54,7 @@ def optimal_bins_turning(spark: SparkSession, data_dir: str, today: dt.date = EX
 
 def optimal_bins_tree(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """The best cut points, with one turn allowed, among those of a classification tree instead of quantiles."""
-    staff = _staff(spark, data_dir, today)
-    return numeric_bins(staff, study.NUMERIC_ATTRIBUTES, "terminated", trend="turning", prebinning=tree_prebins)
+    return study.tree_bins(_staff(spark, data_dir, today))
 
 
 def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +64,7 @@ def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimal_bins_categorical_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, attrition and evidence of each bin that the levels of six staff attributes are grouped into."""
-    return categorical_bin_table(_staff(spark, data_dir), study.CATEGORICAL_ATTRIBUTES, "terminated")
+    return study.category_bins(_staff(spark, data_dir))
 
 
 def optimal_bins_quality(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
@@ -74,13 +79,24 @@ def approx_prebin_cuts(spark: SparkSession, data_dir: str, today: dt.date = EXPO
 
 def histogram_auto(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """Histograms of age, tenure, pay and hours, with the number of bins chosen from the data."""
-    values = to_long(_staff(spark, data_dir, today), study.NUMERIC_ATTRIBUTES, ("feature", "value"), "double")
-    return auto_histogram(values, "feature")
+    return study.histograms(_staff(spark, data_dir, today))
 
 
 def category_bootstrap_intervals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The attrition rate per time type, employee type, gender and pay group, with a 95% interval."""
-    return bootstrap_rates(_staff(spark, data_dir), study.CODED_ATTRIBUTES, "terminated", seed=seed)
+    return estimates.bootstrap_rates(_staff(spark, data_dir), study.CODED_ATTRIBUTES, "terminated", seed=seed)
+
+
+def category_chosen_estimators(spark: SparkSession, data_dir: str, target: str = "base_pay") -> DataFrame:
+    """Mean, median, sum, deviation and trimmed mean of hourly pay, per category of every categorical column."""
+    staff = clean_staff(read_table(spark, data_dir, "colleagues"))
+    return estimates.estimate_by_category(staff, target, estimates.ESTIMATORS | {"trimmed_mean": _trimmed_mean})
+
+
+def _trimmed_mean(values: estimates.SortedValues) -> Column:
+    """The mean without the lowest and the highest tenth, which mistyped pay rates cannot move."""
+    tenth = F.floor(values.size / 10)
+    return values.mean_between(tenth, values.size - tenth)
 
 
 def _staff(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:

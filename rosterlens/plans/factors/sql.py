@@ -1,6 +1,6 @@
 """The study of staff attributes stated plainly in DuckDB SQL, as an independent check of the Spark code."""
 
-from rosterlens.plans.staff.sql import STAFF_SERVICE_SQL
+from rosterlens.plans.staff.sql import CLEAN_COLLEAGUES_SQL, STAFF_SERVICE_SQL
 
 STAFF_BANDS_SQL = """
 SELECT feature, band_no, lower_edge::DOUBLE AS lower_edge, upper_edge::DOUBLE AS upper_edge, label
@@ -104,3 +104,20 @@ SELECT feature, bins.bin_no::INT AS bin_no, lo + bins.bin_no * r / k AS lower_ed
 FROM (SELECT *, unnest(range(k)) AS bin_no FROM layout) bins LEFT JOIN placed USING (feature, bin_no)
 GROUP BY ALL
 """
+
+PAY_ESTIMATES_SQL = f"""
+WITH targets AS (
+    UNPIVOT (FROM ({CLEAN_COLLEAGUES_SQL}) WHERE base_pay IS NOT NULL)
+    ON terminated, termination_category, time_type, employee_type, gender, pay_group, meal_flag, on_leave,
+        supervisory_org_subtype
+    INTO NAME attribute VALUE category),
+placed AS (
+    SELECT attribute, category, base_pay, count(*) OVER (PARTITION BY attribute, category) AS n,
+        row_number() OVER (PARTITION BY attribute, category ORDER BY base_pay) AS place
+    FROM targets)
+SELECT attribute, category, unnest(['mean', 'median', 'sum', 'stddev', 'trimmed_mean']) AS estimator,
+    count(*) AS employees,
+    unnest([avg(base_pay), median(base_pay), sum(base_pay), stddev_samp(base_pay),
+        avg(base_pay) FILTER (place > n // 10 AND place <= n - n // 10)]) AS estimate
+FROM placed GROUP BY attribute, category
+"""

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import Bands
+from rosterlens.operators.distributions import auto_histogram
 from rosterlens.operators.evidence import level_counts, separation, woe_table
 from rosterlens.operators.optimal_bins import categorical_bin_table, numeric_bins
+from rosterlens.operators.prebinning import tree_prebins
 from rosterlens.operators.reshaping import to_long
 from rosterlens.plans.staff.records import clean_staff, with_service
 from rosterlens.sources.tables import literal_table
@@ -54,12 +56,26 @@ def attribute_separation(staff: DataFrame, bands: Mapping[str, Bands] = STAFF_BA
     return separation(level_counts(staff, attribute_levels(bands), "terminated").where("level IS NOT NULL"))
 
 
+def histograms(staff: DataFrame) -> DataFrame:
+    """A histogram of each numeric attribute, with the number of bins chosen from the data."""
+    return auto_histogram(to_long(staff, NUMERIC_ATTRIBUTES, ("feature", "value"), "double"), "feature")
+
+
+def tree_bins(staff: DataFrame) -> DataFrame:
+    """The best bins of each numeric attribute, with one turn allowed, among the cuts of a classification tree."""
+    return numeric_bins(staff, NUMERIC_ATTRIBUTES, "terminated", trend="turning", prebinning=tree_prebins)
+
+
+def category_bins(staff: DataFrame) -> DataFrame:
+    """The bins of similar attrition that the levels of each categorical attribute are grouped into."""
+    return categorical_bin_table(staff, CATEGORICAL_ATTRIBUTES, "terminated")
+
+
 def optimal_separation(staff: DataFrame) -> DataFrame:
     """How well the optimal bins of each attribute, the null bin included, separate leavers from stayers."""
     staff = materialize(staff.select("terminated", *NUMERIC_ATTRIBUTES, *CATEGORICAL_ATTRIBUTES))
     numeric = numeric_bins(staff, NUMERIC_ATTRIBUTES, "terminated")
-    categorical = categorical_bin_table(staff, CATEGORICAL_ATTRIBUTES, "terminated")
-    bins = numeric.unionByName(categorical, allowMissingColumns=True).withColumnRenamed("bin_no", "level")
+    bins = numeric.unionByName(category_bins(staff), allowMissingColumns=True).withColumnRenamed("bin_no", "level")
     return separation(materialize(bins))
 
 

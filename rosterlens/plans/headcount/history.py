@@ -1,33 +1,43 @@
 """Bringing report files into the headcount history, which is partitioned by report date.
 
-One job at a time may write a history. Every step can be repeated after a stop.
+One job at a time may write a history. Every step can be repeated after a stop. Files are taken on
+in batches of a bounded number, so their verdicts can be broadcast and no report's records meet in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.operators.joins import salted_join
-from rosterlens.plans.headcount.report_files import history_schema, judge_reports, parse_reports
-from rosterlens.sources.folders import PROCESSED, REJECTED, file_away
+from rosterlens.plans.headcount.report_files import (
+    AUDIT_COLUMNS,
+    STANDARD_LAYOUT,
+    ReportLayout,
+    judge_reports,
+    parse_reports,
+    waiting_reports,
+)
+from rosterlens.sources.folders import PROCESSED, REJECTED, file_away, in_batches
+from rosterlens.sources.partitions import among, finish_rewrite, rewrite_partitions
 from rosterlens.sources.storage import StoredFile
-from rosterlens.sources.tables import append_table, ensure_table, swap_date_partitions
-from rosterlens.workspace import materialize
+from rosterlens.sources.tables import add_new_columns, append_table, ensure_table
+from rosterlens.workspace import materialize, scratch
 
 REPORT_DATE = "report_effective_date"
 # What makes a delivery the same as an earlier one.
 DELIVERY = ["src_file_nm", "status", "fingerprint"]
 
 
-def read_history(spark: SparkSession, history: str) -> DataFrame:
+def read_history(spark: SparkSession, history: str, layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
     """The stored history, with its columns in their declared order."""
-    return spark.table(history).select(*history_schema().names)
+    return spark.table(history).select(*layout.schema.names, *AUDIT_COLUMNS)
 
 
 def add_to_history(rows: DataFrame, history: str) -> None:
-    """Append history rows, creating the table if needed."""
-    append_table(rows, history, partition_by=[REPORT_DATE])
+    """Append history rows, creating the table or giving it new columns if needed."""
+    _make_ready(rows, history)
+    append_table(rows, history)
 
 
 def load_log(history: str) -> str:
@@ -35,7 +45,15 @@ def load_log(history: str) -> str:
     return f"{history}_loads"
 
 
-def append_reports(spark: SparkSession, files: Sequence[StoredFile], history: str) -> DataFrame:
+def ingest_reports(spark: SparkSession, landing: str, history: str, layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Append all waiting reports, archive them or set them aside, and return the history as stored."""
+    archive_reports(append_reports(spark, waiting_reports(spark, landing), history, layout), landing)
+    return read_history(spark, history, layout)
+
+
+def append_reports(
+    spark: SparkSession, files: Sequence[StoredFile], history: str, layout: ReportLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Append the records of the acceptable reports exactly once, and return the verdicts.
 
     A delivery is entered in the load log, which fixes its load time, before its rows are appended.
@@ -43,46 +61,18 @@ def append_reports(spark: SparkSession, files: Sequence[StoredFile], history: st
     some or none, depending on where the earlier run stopped. New content under a known name is a new
     delivery, and is appended beside the old rows.
     """
-    records = materialize(parse_reports(spark, files))
-    verdicts, log = judge_reports(records), load_log(history)
-    if spark.catalog.tableExists(log):
-        verdicts = verdicts.join(spark.table(log).selectExpr(*DELIVERY, "rec_cre_tms AS logged_at"), DELIVERY, "left")
-    else:
-        verdicts = verdicts.withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
-    verdicts = materialize(verdicts.withColumn("rec_cre_tms", F.coalesce("logged_at", F.localtimestamp())))
-    append_table(verdicts.where("logged_at IS NULL").drop("logged_at"), log)
-
-    rows = _history_rows(records, verdicts)
-    begun = verdicts.where("status = 'ok' AND logged_at IS NOT NULL").select("src_file_nm", "rec_cre_tms")
-    if spark.catalog.tableExists(history) and not begun.isEmpty():
-        loaded = salted_join(spark.table(history), begun, "src_file_nm", "semi", also_on=["rec_cre_tms"])
-        rows = rows.exceptAll(loaded.select(*rows.columns))
-    add_to_history(rows, history)
-    return verdicts.drop("logged_at")
+    return _load(spark, files, history, layout, _append)
 
 
-def merge_reports(spark: SparkSession, files: Sequence[StoredFile], history: str) -> DataFrame:
+def merge_reports(
+    spark: SparkSession, files: Sequence[StoredFile], history: str, layout: ReportLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Let each acceptable report replace all history rows of its name, even if it has no records.
 
     Returns the verdicts, with ``action`` 'replaced' or 'inserted' for accepted files. Only the report
     dates that lose or gain rows are rewritten.
     """
-    records = materialize(parse_reports(spark, files))
-    verdicts = materialize(judge_reports(records).withColumn("rec_cre_tms", F.localtimestamp()))
-    incoming = _history_rows(records, verdicts)
-    ensure_table(incoming, history, partition_by=[REPORT_DATE])
-
-    stored, accepted = spark.table(history), verdicts.where("status = 'ok'").select("src_file_nm")
-    outgoing = materialize(stored.select("src_file_nm", REPORT_DATE).distinct().join(accepted, "src_file_nm", "semi"))
-    # The calendar bounds the number of dates.
-    dates = [date for (date,) in outgoing.select(REPORT_DATE).union(incoming.select(REPORT_DATE)).distinct().collect()]
-    touched = F.col(REPORT_DATE).isin([date for date in dates if date]) | (F.isnull(REPORT_DATE) & (None in dates))
-    kept = salted_join(stored.where(touched), accepted, "src_file_nm", "anti")
-    swap_date_partitions(kept.unionByName(incoming), history, REPORT_DATE, dates)
-
-    known = outgoing.selectExpr("src_file_nm", "'replaced' AS action").distinct()
-    action = F.expr("if(status = 'ok', coalesce(action, 'inserted'), NULL)")
-    return verdicts.join(known, "src_file_nm", "left").withColumn("action", action)
+    return _load(spark, files, history, layout, _merge)
 
 
 def archive_reports(verdicts: DataFrame, landing: str) -> None:
@@ -103,6 +93,64 @@ def contents_by_file(history: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _history_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    stamps = verdicts.where("status = 'ok'").select("src_file_nm", "rec_cre_tms")
-    return salted_join(records.where("record_no IS NOT NULL"), stamps, "src_file_nm").select(*history_schema().names)
+def _load(
+    spark: SparkSession,
+    files: Sequence[StoredFile],
+    history: str,
+    layout: ReportLayout,
+    store: Callable[[DataFrame, str, ReportLayout], DataFrame],
+) -> DataFrame:
+    """Parse and ``store`` one batch of files after the other, and return all their verdicts."""
+    finish_rewrite(spark, history)
+    *earlier, last = in_batches(files)
+    verdicts = []
+    for batch in earlier:
+        with scratch(spark) as keep:
+            verdicts.append(keep(store(materialize(parse_reports(spark, batch, layout)), history, layout)))
+    return reduce(DataFrame.union, verdicts, store(materialize(parse_reports(spark, last, layout)), history, layout))
+
+
+def _append(records: DataFrame, history: str, layout: ReportLayout) -> DataFrame:
+    spark, verdicts, log = records.sparkSession, judge_reports(records), load_log(history)
+    if spark.catalog.tableExists(log):
+        verdicts = verdicts.join(spark.table(log).selectExpr(*DELIVERY, "rec_cre_tms AS logged_at"), DELIVERY, "left")
+    else:
+        verdicts = verdicts.withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
+    verdicts = materialize(verdicts.withColumn("rec_cre_tms", F.coalesce("logged_at", F.localtimestamp())))
+    append_table(verdicts.where("logged_at IS NULL").drop("logged_at"), log)
+
+    rows = _history_rows(records, verdicts, layout)
+    begun = verdicts.where("status = 'ok' AND logged_at IS NOT NULL").select(*AUDIT_COLUMNS)
+    if spark.catalog.tableExists(history) and not begun.isEmpty():
+        loaded = spark.table(history).join(F.broadcast(begun), list(AUDIT_COLUMNS), "semi")
+        rows = rows.exceptAll(loaded.to(rows.schema))
+    add_to_history(rows, history)
+    return verdicts.select(*DELIVERY, "record_count", "reason", "rec_cre_tms")
+
+
+def _merge(records: DataFrame, history: str, layout: ReportLayout) -> DataFrame:
+    verdicts = materialize(judge_reports(records).withColumn("rec_cre_tms", F.localtimestamp()))
+    incoming = _history_rows(records, verdicts, layout)
+    _make_ready(incoming, history)
+
+    stored = records.sparkSession.table(history)
+    accepted = F.broadcast(verdicts.where("status = 'ok'").select("src_file_nm"))
+    outgoing = materialize(stored.join(accepted, "src_file_nm", "semi").select("src_file_nm", REPORT_DATE).distinct())
+    # The calendar bounds the number of dates.
+    dates = [date for (date,) in outgoing.select(REPORT_DATE).union(incoming.select(REPORT_DATE)).distinct().collect()]
+    kept = stored.where(among(REPORT_DATE, dates)).join(accepted, "src_file_nm", "anti")
+    rewrite_partitions(kept.unionByName(incoming), history, REPORT_DATE, cleared=dates)
+
+    known = outgoing.selectExpr("src_file_nm", "'replaced' AS action").distinct()
+    action = F.expr("if(status = 'ok', coalesce(action, 'inserted'), NULL)")
+    return verdicts.join(known, "src_file_nm", "left").withColumn("action", action)
+
+
+def _make_ready(rows: DataFrame, history: str) -> None:
+    ensure_table(rows, history, partition_by=[REPORT_DATE] if REPORT_DATE in rows.columns else [])
+    add_new_columns(rows, history)
+
+
+def _history_rows(records: DataFrame, verdicts: DataFrame, layout: ReportLayout) -> DataFrame:
+    stamps = F.broadcast(verdicts.where("status = 'ok'").select(*AUDIT_COLUMNS))
+    return records.where("record_no IS NOT NULL").join(stamps, "src_file_nm").select(*layout.schema.names, *AUDIT_COLUMNS)

@@ -17,7 +17,7 @@ def prepare_reports(spark: SparkSession, files: Sequence[StoredFile], folder: st
 
     A row gives the copy's ``header``, ``record_count`` and ``missing_cells``, or the ``reason`` why there
     is no copy. Values stay text, missing ones become empty, and the load time and file name are added.
-    Each block of a large report becomes a file of its own, 'NAME.part-00001.csv' following 'NAME.csv'.
+    A copy is a folder under the report's name, with a file per block: 'NAME.csv/part-00000.csv' and so on.
     Reports are read once to be judged and once to be copied, which spares shuffling their records.
     """
     outcomes = materialize(_judge(_kept_cells(spark, files)))
@@ -60,9 +60,8 @@ def _judge(blocks: DataFrame) -> DataFrame:
 def _as_csv(blocks: DataFrame) -> DataFrame:
     stamp = F.array(F.localtimestamp().cast("string"), "file_name")
     lines = F.transform("kept", lambda cells: _csv_line(F.concat(cells, stamp)))
-    part_name = F.regexp_replace("file_name", F.lit(r"\.csv\z"), F.format_string(".part-%05d.csv", "block_no"))
     return blocks.select(
-        F.when(F.col("block_no") == 0, F.col("file_name")).otherwise(part_name).alias("file_path"),
+        F.format_string("%s/part-%05d.csv", "file_name", "block_no").alias("file_path"),
         F.concat(_csv_line(F.col("columns")), F.array_join(lines, "")).alias("content"),
     )
 

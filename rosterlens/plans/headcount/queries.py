@@ -1,12 +1,14 @@
 """The headcount jobs and reports, run over a data folder into a fresh workspace."""
 
 import datetime as dt
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.headcount import history, snapshot, summaries
 from rosterlens.plans.headcount.report_files import (
+    declared_layout,
     history_schema,
     judge_reports,
     manifest,
@@ -15,6 +17,7 @@ from rosterlens.plans.headcount.report_files import (
 )
 from rosterlens.plans.headcount.talent import build_talent_metrics
 from rosterlens.plans.headcount.weekly import restore_tables, run_weekly_load
+from rosterlens.sources import storage
 from rosterlens.sources.copies import copy_table
 from rosterlens.sources.csv_files import load_csv, write_csv
 from rosterlens.sources.landing import landed_listing, restore_folder
@@ -22,6 +25,7 @@ from rosterlens.sources.tables import append_table, read_table, read_tables, rep
 from rosterlens.workspace import Workspace, materialize
 
 SNAPSHOT_INPUTS = ("headcount", "timekeeping", "fiscal_calendar")
+EXTENDED_SCHEMA = "extended_report_schema.json"
 
 
 def weekly_headcount(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
@@ -67,9 +71,20 @@ def headcount_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def headcount_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed reports into an empty history, set the faulty ones aside, and return the history."""
     workspace = Workspace(spark, "headcount")
-    landing, table = _landing(spark, data_dir, workspace), workspace.table("history")
-    history.archive_reports(history.append_reports(spark, waiting_reports(spark, landing), table), landing)
-    return history.read_history(spark, table)
+    return history.ingest_reports(spark, _landing(spark, data_dir, workspace), workspace.table("history"))
+
+
+def report_load_own_schema(spark: SparkSession, data_dir: str, schema_path: str | None = None) -> DataFrame:
+    """Load the landed reports against a JSON schema file, by default the extended layout, and return the history.
+
+    The extended layout has numeric employee ids, requires the report date, and allows seven further columns.
+    """
+    workspace = Workspace(spark, "headcount")
+    if schema_path is None:
+        schema_path = workspace.path(EXTENDED_SCHEMA)
+        storage.write_bytes(schema_path, resources.files(__package__).joinpath(EXTENDED_SCHEMA).read_bytes())
+    layout = declared_layout(spark, schema_path)
+    return history.ingest_reports(spark, _landing(spark, data_dir, workspace), workspace.table("history"), layout)
 
 
 def headcount_load_and_refresh(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:

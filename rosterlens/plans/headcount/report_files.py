@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from importlib import resources
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
-from rosterlens.functions.parsing import null_if_missing, parse_as
+from rosterlens.functions.parsing import WHOLE_NUMBER, null_if_missing, parse_as
 from rosterlens.functions.text import column_name, recode
 from rosterlens.operators.positions import number_rows
 from rosterlens.sources.csv_blocks import read_csv_blocks
 from rosterlens.sources.headers import cell_positions
-from rosterlens.sources.schemas import parse_schema
+from rosterlens.sources.schemas import parse_schema, read_schema
 from rosterlens.sources.storage import StoredFile, list_files
 
 # The lines of title and parameters that the HR system prints above a report's header.
@@ -28,9 +29,26 @@ def history_schema() -> StructType:
     return parse_schema(resources.files(__package__).joinpath("history_schema.json").read_bytes())
 
 
-def report_schema() -> StructType:
-    """The columns that a report must supply."""
-    return StructType([field for field in history_schema() if field.name not in AUDIT_COLUMNS])
+class ReportLayout(NamedTuple):
+    """The columns that reports may have. Unless they must be ``complete``, they need only have the required ones."""
+
+    schema: StructType
+    complete: bool = False
+
+
+def _without_audit(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name not in AUDIT_COLUMNS])
+
+
+STANDARD_LAYOUT = ReportLayout(_without_audit(history_schema()), complete=True)
+
+
+def declared_layout(spark: SparkSession, schema_path: str | None) -> ReportLayout:
+    """The layout in the caller's JSON schema file, under which older and newer reports load together.
+
+    Without a file it is the standard layout.
+    """
+    return ReportLayout(_without_audit(read_schema(spark, schema_path))) if schema_path else STANDARD_LAYOUT
 
 
 def waiting_reports(spark: SparkSession, landing: str) -> list[StoredFile]:
@@ -61,18 +79,19 @@ def report_blocks(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame
     )
 
 
-def parse_reports(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def parse_reports(spark: SparkSession, files: Sequence[StoredFile], layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
     """A typed row per record, with what is wrong with it or its file; sensitive cells are gone.
 
     A block without records gives a row with a null ``record_no``, so that every file appears.
     """
-    schema = report_schema()
-    kept = F.array_compact("names")
+    schema, kept = layout.schema, F.array_compact("names")
+    needed = F.lit([field.name for field in schema if layout.complete or not field.nullable]).cast("array<string>")
+    declared = F.array_intersect(kept, F.lit(schema.names))
     # The fault never quotes the header: under a short banner, that line is somebody's record.
     header_fault = F.coalesce(
         "header_fault",
-        _lacking(F.array_except(F.lit(schema.names), kept)),
-        F.when(F.size(kept) != len(schema), "the header has unknown or repeated columns"),
+        _lacking(F.array_except(needed, kept)),
+        F.when(F.size(kept) != F.size(declared), "the header has unknown or repeated columns"),
     )
     records = (
         report_blocks(spark, files)
@@ -96,7 +115,7 @@ def parse_reports(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame
         F.expr("records_before + index + 1 AS record_no"),
         F.xxhash64(F.expr("records_before + index"), *cells).alias("record_hash"),
     )
-    typed = {field.name: parse_as(F.col(field.name), field.dataType) for field in schema}
+    typed = {field.name: _typed(field) for field in schema}
     return texts.withColumns({**typed, "misfit_column": _first_misfit(schema, typed)})
 
 
@@ -106,7 +125,7 @@ def judge_reports(records: DataFrame) -> DataFrame:
     The status is the first that applies of 'bad_header', 'bad_record' and 'bad_date' ('bad_value' for a
     column of another type). An 'ok' file has a ``record_count``. ``fingerprint`` identifies the content.
     """
-    schema = report_schema()
+    schema = records.schema[: records.columns.index("src_file_nm")]
     findings = records.groupBy("src_file_nm", "header_fault").agg(
         F.expr("count(record_no) AS records"),
         F.expr("coalesce(bit_xor(record_hash) FILTER (WHERE record_no IS NOT NULL), 0) AS fingerprint"),
@@ -137,6 +156,14 @@ def judge_reports(records: DataFrame) -> DataFrame:
     )
 
 
+def _typed(field: StructField) -> Column:
+    """A report is machine-made, so a whole number has to be written in plain digits."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(field.dataType))
+    return parse_as(text, field.dataType)
+
+
 def _lacking(absent: Column) -> Column:
     return F.when(F.size(absent) > 0, F.concat(F.lit("the header lacks "), F.array_join(absent, ", ")))
 

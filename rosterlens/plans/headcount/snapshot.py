@@ -11,7 +11,8 @@ from rosterlens.functions.text import parent_segment, recode, strip_token, yes_o
 from rosterlens.operators.joins import hot_keys, salted_join
 from rosterlens.plans.fiscal import YEAR_AND_WEEK, with_fiscal
 from rosterlens.plans.headcount.history import REPORT_DATE
-from rosterlens.sources.tables import append_table, literal_table, swap_date_partitions
+from rosterlens.sources.partitions import finish_rewrite, rewrite_partitions
+from rosterlens.sources.tables import append_table, literal_table
 
 NOT_APPLICABLE = "Not applicable"
 # The category of each department code; all codes without one of their own are perishables.
@@ -107,12 +108,13 @@ def backfill_snapshots(
     """Store the snapshots of ``dates``, by default all, each as it stood on its date. Other weeks stay."""
     spark = history.sparkSession
     dates = report_dates(history) if dates is None else dates
-    # Otherwise every task would write a file into every week.
-    rows = snapshots(history, timekeeping, calendar, dates).hint("rebalance", REPORT_DATE)
+    rows = snapshots(history, timekeeping, calendar, dates)
     if spark.catalog.tableExists(table):
-        swap_date_partitions(rows, table, REPORT_DATE, dates)
+        finish_rewrite(spark, table)
+        rewrite_partitions(rows, table, REPORT_DATE, cleared=dates)
     else:
-        append_table(rows, table, partition_by=[REPORT_DATE])
+        # Unless the rows are rebalanced, every task writes a file into every week.
+        append_table(rows.hint("rebalance", REPORT_DATE), table, partition_by=[REPORT_DATE])
     return spark.table(table).select(*rows.columns)
 
 

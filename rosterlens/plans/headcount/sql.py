@@ -82,9 +82,9 @@ WITH reported AS (
     FROM headcount
     WHERE lower(active_status) = 'yes' AND employee_id IS NOT NULL AND report_effective_date IS NOT NULL),
 weeks AS (
-    SELECT employee_id, report_effective_date, min(site_division) AS own_division, min(hire_date) AS hired,
-        bool_or(on_leave = 'Yes') AS is_on_leave
-    FROM reported WHERE site_division IS NOT NULL GROUP BY ALL),
+    SELECT employee_id, report_effective_date, coalesce(min(site_division), 'unassigned') AS own_division,
+        min(hire_date) AS hired, bool_or(on_leave = 'Yes') AS is_on_leave
+    FROM reported GROUP BY ALL),
 careers AS (
     SELECT *, terminated = 'Yes' AND termination_date - report_effective_date BETWEEN 1 AND 7 AS is_leaving
     FROM weeks LEFT JOIN ({STAFF_SQL}) ON employee_id = id_win::VARCHAR)

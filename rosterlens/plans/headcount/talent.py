@@ -20,7 +20,8 @@ DIVISIONS = {
     "retail": ("retail",),
     "corporate": ("corporate",),
 }
-ALL_DIVISIONS = "all"
+# Staff at a site of another kind, or of none, and all staff together.
+UNASSIGNED, ALL_DIVISIONS = "unassigned", "all"
 
 _LEAVES_THAT_WEEK = f"terminated = 'Yes' AND datediff(termination_date, {REPORT_DATE}) BETWEEN 1 AND 7"
 _MOVED_THAT_YEAR = f"datediff({REPORT_DATE}, position_date) BETWEEN 0 AND {FIRST_YEAR_DAYS}"
@@ -40,7 +41,7 @@ RATES = {"new_hire_pct": "new_hires", "promotion_pct": "promoted", "turnover_pct
 def build_talent_metrics(
     history: DataFrame, colleagues: DataFrame, prefix: str, divisions: Mapping[str, tuple[str, ...]] = DIVISIONS
 ) -> DataFrame:
-    """Replace the tables ``<prefix><division>`` in turn, then ``<prefix>all``, which is returned.
+    """Replace the tables ``<prefix><division>`` in turn, ``<prefix>unassigned``, and ``<prefix>all``, which is returned.
 
     A division's table has a row per report date and cost centre. It counts active heads and, among
     them, hires of the last 90 days, staff on leave, staff promoted within a year, those who leave in
@@ -50,7 +51,7 @@ def build_talent_metrics(
     counts = materialize(_cost_center_counts(history, colleagues, divisions))
     tables = {
         name: replace_table(_with_rates(counts.where(F.col("division") == name).drop("division")), f"{prefix}{name}")
-        for name in divisions
+        for name in (*divisions, UNASSIGNED)
     }
     combined = (
         stack_tables(tables, "division")
@@ -66,16 +67,17 @@ def _cost_center_counts(
 ) -> DataFrame:
     """The counts per division, report date and cost centre.
 
-    An employee reported in several places in one week counts in the first by name, so counts add up.
+    An employee reported in several places in one week counts in the first by name, so counts add up,
+    and is unassigned only if none of them is in a division.
     """
     division = recode(tidy_text("cch_level_03"), {kind: name for name, kinds in divisions.items() for kind in kinds})
     employee_weeks = (
         history.where(is_active())
-        .withColumn("division", division)
-        .dropna(subset=["employee_id", REPORT_DATE, "division"])
+        .withColumns({"division": F.coalesce(division, F.lit(UNASSIGNED)), "is_unassigned": division.isNull()})
+        .dropna(subset=["employee_id", REPORT_DATE])
         .groupBy("employee_id", REPORT_DATE)
         .agg(
-            F.min(F.struct("division", "cost_center_id")).alias("place"),
+            F.min(F.struct("is_unassigned", "division", "cost_center_id")).alias("place"),
             F.min("hire_date").alias("hire_date"),
             F.expr("any(on_leave = 'Yes') AS is_on_leave"),
         )

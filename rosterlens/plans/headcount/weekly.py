@@ -4,9 +4,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.plans.headcount.history import add_to_history, append_reports, archive_reports, merge_reports
-from rosterlens.plans.headcount.report_files import waiting_reports
+from rosterlens.plans.headcount.report_files import declared_layout, waiting_reports
 from rosterlens.plans.headcount.snapshot import latest_snapshot
 from rosterlens.sources.tables import open_table, read_table, replace_table, table_path
 from rosterlens.workspace import Workspace
@@ -36,21 +37,28 @@ def restore_tables(spark: SparkSession, data_dir: str, workspace: Workspace) ->
 
 def refresh_snapshot(spark: SparkSession, tables: HeadcountTables, today: dt.date) -> DataFrame:
     """Create or replace the snapshot table from the history as it now stands."""
-    inputs = (open_table(spark, source) for source in (tables.history, tables.timekeeping, tables.calendar))
-    return replace_table(latest_snapshot(*inputs, today), tables.snapshot)
+    history, *others = (open_table(spark, source) for source in (tables.history, tables.timekeeping, tables.calendar))
+    # Time entries name employees by text, whatever type the reports' schema gives them.
+    history = history.withColumn("employee_id", F.col("employee_id").cast("string"))
+    return replace_table(latest_snapshot(history, *others, today), tables.snapshot)
 
 
 def run_weekly_load(
-    spark: SparkSession, landing: str, tables: HeadcountTables, today: dt.date, replace_redelivered: bool = False
+    spark: SparkSession,
+    landing: str,
+    tables: HeadcountTables,
+    today: dt.date,
+    replace_redelivered: bool = False,
+    schema_path: str | None = None,
 ) -> DataFrame:
     """Load every waiting report, refresh the snapshot, archive the files and return the stored snapshot.
 
     With ``replace_redelivered``, a report replaces the rows loaded earlier under its name instead of
-    joining them. Files leave the landing folder last, so running again after a stop finishes the work
-    and loads nothing twice.
+    joining them. ``schema_path`` names a JSON schema to load against instead of the standard one. Files
+    leave the landing folder last, so running again after a stop finishes the work and loads nothing twice.
     """
     load = merge_reports if replace_redelivered else append_reports
-    verdicts = load(spark, waiting_reports(spark, landing), tables.history)
+    verdicts = load(spark, waiting_reports(spark, landing), tables.history, declared_layout(spark, schema_path))
     snapshot = refresh_snapshot(spark, tables, today)
     archive_reports(verdicts, landing)
     return snapshot

@@ -66,11 +66,14 @@ def employee_totals(
         .where("is_shared")
         .selectExpr("pos_trans_id", "pos_trans_id AS shared_id")
     )
-    per_wallet = (
+    per_identity = (
         salted_join(visits, shared, "pos_trans_id", "left")
         .groupBy("identity_id", *period, "shared_id")
         .agg(*award_sums(), F.expr("count_if(shared_id IS NULL) AS unshared"))
-        .join(identities, "identity_id")
+    )
+    wallets = identities.select("identity_id", "cons_wallt_id")
+    per_wallet = (
+        salted_join(per_identity, wallets, "identity_id", hot=hot_keys(visits, "identity_id"))
         .groupBy("cons_wallt_id", *period, "shared_id")
         .agg(*award_sums(), F.sum("unshared").alias("unshared"))
     )

@@ -67,12 +67,12 @@ def card_links(employee_cards: DataFrame, identities: DataFrame, columns: Sequen
     """The distinct combinations of some identity ``columns`` with a declared ``emple_id`` and ``card_num``.
 
     A card matches an identity whose number ends in it. The comparison is exact, so a number that lost
-    its leading zeros or kept its prefix finds nothing. Both sides are made distinct and then shuffled
-    anew, which lets adaptive execution split a number that many employees or identities share.
+    its leading zeros or kept its prefix finds nothing. The pairs of a number that many employees and many
+    identities share are spread over tasks.
     """
     declared = employee_cards.select("emple_id", "card_num").distinct()
     issued = identities.select(*columns, card_number().alias("card_num")).distinct()
-    return issued.join(declared, "card_num").select(*columns, "emple_id", "card_num")
+    return many_to_many_join(issued, declared, "card_num").select(*columns, "emple_id", "card_num")
 
 
 def for_each_holder(amounts: DataFrame, holders: DataFrame, how: str = "inner") -> DataFrame:

@@ -51,6 +51,6 @@ def _fit(training: DataFrame, rows_per_class: int | None, seed: int) -> DataFram
     if rows_per_class is not None:
         training = sample_per_class(training, "terminated", "employee_id", rows_per_class, seed)
     fit = fit_logistic(training, "terminated", INPUTS)
-    terms = [*zip(INPUTS, fit.coefficients), (INTERCEPT, fit.intercept)]
+    terms = [*zip(INPUTS, fit.coefficients.tolist()), (INTERCEPT, fit.intercept)]
     coefficients = with_odds(literal_table(training.sparkSession, terms, "feature string, coefficient double"))
     return coefficients.selectExpr("*", f"{fit.training_rows}L AS training_rows")

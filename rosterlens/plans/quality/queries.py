@@ -3,15 +3,14 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlens.operators import profiling
 from rosterlens.operators.cleaning import repeated_key_rows, repeated_keys
-from rosterlens.operators.distributions import QUARTILES, describe
-from rosterlens.operators.reshaping import stack_tables, to_long
+from rosterlens.operators.reshaping import stack_tables
 from rosterlens.plans import EXPORT_DATE
+from rosterlens.plans.quality import service_dates
 from rosterlens.plans.staff import records
-from rosterlens.sources.tables import literal_table, read_table, replace_table
+from rosterlens.sources.tables import read_table, replace_table
 
 EMPLOYEE_KEYS = {"colleagues": "id_win", "past_adjustments": "employee_id", "current_adjustments": "employee_id"}
 CODED_COLUMNS = {
@@ -28,20 +27,6 @@ COUNTED_COLUMNS = (
     "gender",
     "pay_group",
 )
-OPTIONAL_DATES = (
-    "benefits_service_date",
-    "comp_change_date",
-    "first_day_of_leave",
-    "company_service_date",
-    "job_profile_start_date",
-)
-# Each service date, and the date that it might merely repeat.
-BASE_DATES = {
-    "benefits_service_date": "original_hire_date",
-    "job_profile_start_date": "original_hire_date",
-    "comp_change_date": "termination_date",
-    "first_day_of_leave": "termination_date",
-}
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,34 +71,22 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str, table: str = "colleag
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each optional service date is missing among staff."""
-    return profiling.missing_rates(_staff(spark, data_dir), OPTIONAL_DATES)
+    return service_dates.missing_dates(_staff(spark, data_dir))
 
 
 def date_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the days between related service dates. A narrow one marks a date as redundant."""
-    gaps = {name: F.datediff(name, base) for name, base in BASE_DATES.items()}
-    summaries = describe(to_long(_staff(spark, data_dir), gaps, ("column_name", "value"), "double"), ["column_name"])
-    pairs = literal_table(spark, BASE_DATES.items(), "column_name string, base_column string")
-    return pairs.join(summaries, "column_name", "left").selectExpr(
-        *pairs.columns,
-        "coalesce(n, 0) AS gaps",
-        "mean",
-        "stddev",
-        "int(lowest) AS min_days",
-        *QUARTILES,
-        "int(highest) AS max_days",
-    )
+    return service_dates.date_gaps(_staff(spark, data_dir))
 
 
 def tenure_agreement(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """How often the HR system's own service figures equal the tenure computed from dates."""
-    staff = records.with_service(_staff(spark, data_dir), today)
-    return profiling.agreement_rates(staff, ["time_in_position", "years_of_service"], expected="tenure")
+    return service_dates.agreement_with_tenure(records.with_service(_staff(spark, data_dir), today))
 
 
 def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the company service date differs from the original hire date."""
-    return profiling.mismatch_summary(_staff(spark, data_dir), "company_service_date", "original_hire_date")
+    return service_dates.service_date_mismatches(_staff(spark, data_dir))
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from rosterlens.operators.cleaning import first_per_key
 from rosterlens.operators.positions import number_rows
 from rosterlens.sources.csv_files import read_extracts
 from rosterlens.sources.folders import REJECTED, file_away
+from rosterlens.sources.inferred_workbooks import InferredColumn, infer_columns, typed_rows
 from rosterlens.sources.schemas import check_filled, declared_headers
 from rosterlens.sources.tables import replace_table
-from rosterlens.sources.workbooks import all_readable, scan_workbooks
+from rosterlens.sources.workbooks import all_readable, scan_workbooks, unpack_workbooks
 from rosterlens.workspace import materialize
 
 EXTRACT_SCHEMA = """
@@ -50,13 +51,22 @@ def load_pay_reviews(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     rows = materialize(scan_workbooks(spark, folder, StructType.fromDDL(PAY_REVIEW_SCHEMA), PAY_REVIEW_RENAMES))
     stored = replace_table(rows.where("employee_id IS NOT NULL").drop("error"), table)
-    unreadable = rows.where("error IS NOT NULL").select(
-        F.col("src_file_nm").alias("file_name"), F.lit(REJECTED).alias("subfolder"), F.col("error").alias("reason")
-    )
-    file_away(unreadable, folder)
+    _set_aside_unreadable(rows.withColumnRenamed("src_file_nm", "file_name"), folder)
     return stored
 
 
+def load_inferred_workbooks(spark: SparkSession, folder: str, table: str) -> list[InferredColumn]:
+    """Replace ``table`` by all rows of a folder's workbooks, under their own headers, and say what its columns are.
+
+    Totals and repeats stay. Unreadable workbooks move to ``Rejected``, with the reason beside them.
+    """
+    sheets = materialize(unpack_workbooks(spark, folder))
+    columns = infer_columns(sheets)
+    replace_table(typed_rows(sheets, columns), table)
+    _set_aside_unreadable(sheets, folder)
+    return columns
+
+
 def import_rows(
     spark: SparkSession, folder: str, file_format: Literal["csv", "xlsx"], schema: StructType, table: str
 ) -> DataFrame:
@@ -73,3 +83,8 @@ def import_rows(
     check_filled(rows, schema, folder)
     numbered = number_rows(rows, "row_no", order=["src_file_nm", place])
     return replace_table(numbered.select("row_no", *schema.names), table)
+
+
+def _set_aside_unreadable(scanned: DataFrame, folder: str) -> None:
+    unreadable = scanned.where("error IS NOT NULL").withColumnRenamed("error", "reason")
+    file_away(unreadable.withColumn("subfolder", F.lit(REJECTED)), folder)

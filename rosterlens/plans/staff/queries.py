@@ -11,6 +11,7 @@ from rosterlens.operators.cleaning import key_report
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.staff import files, records
 from rosterlens.sources.csv_files import infer_column_types, read_inferred
+from rosterlens.sources.inferred_workbooks import cell_by_cell
 from rosterlens.sources.landing import restore_folder
 from rosterlens.sources.tables import read_table
 from rosterlens.sources.workbooks import read_workbooks, write_workbooks
@@ -38,7 +39,7 @@ def clean_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenure_and_age(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
     """Each employee's leaver flag, tenure, age and promotion flag, at their exit or today."""
     staff = records.with_service(records.staff(read_table(spark, data_dir, "colleagues")), today)
-    return staff.select("id_win", "terminated", "reference_date", "tenure", "age", "promotion")
+    return staff.select(*records.SERVICE_COLUMNS)
 
 
 def recent_year_turnover(spark: SparkSession, data_dir: str, today: dt.date = EXPORT_DATE) -> DataFrame:
@@ -72,6 +73,14 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load_pay_reviews(spark, folder, workspace.table("pay_reviews"))
 
 
+def workbook_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed workbooks with no declared schema, and list the typed table cell by cell."""
+    workspace = Workspace(spark, "pay_reviews")
+    folder, table = restore_folder(spark, data_dir, "adjustments", workspace.path("landing")), workspace.table("sheets")
+    columns = files.load_inferred_workbooks(spark, folder, table)
+    return cell_by_cell(spark.table(table), columns)
+
+
 def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current pay round as workbooks per business area, and return what they hold."""
     current = read_table(spark, data_dir, "current_adjustments")

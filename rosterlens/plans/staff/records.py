@@ -46,6 +46,8 @@ COLLEAGUE_TYPES = {
     **dict.fromkeys(CATEGORY_COLUMNS, StringType()),
 }
 COLLEAGUE_RENAMES = {"org_subtype": "supervisory_org_subtype"}
+# An employee, and what is derived from their dates.
+SERVICE_COLUMNS = ("id_win", "terminated", "reference_date", "tenure", "age", "promotion")
 
 
 def staff(colleagues: DataFrame) -> DataFrame:

@@ -4,22 +4,24 @@ Reports from the HR system open with a banner, order their columns differently f
 and hold newlines in quoted cells. Here tasks only split text into cells; matching, checking and
 typing the cells is left to Spark expressions.
 
-A large file is shared between tasks in blocks of bytes. A newline ends a record if an even number
-of quotes precede it, so a first pass counts quotes per block and a running sum tells each block
-whether it starts inside a quoted cell. A block owns the records that start after its newlines.
+A large file is shared between tasks in blocks of bytes. A first pass surveys the lines that start in each
+block, once as if they began outside a quoted cell and once as if inside. Chaining the blocks tells which holds,
+and so where each block's first record starts. A block is then read from there to the next block's first
+record, so that every byte is read once, and must yield as many records as the survey counted.
 """
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlens.sources import storage
+from rosterlens.sources.csv_text import Lines, MalformedText
 from rosterlens.sources.folders import file_table, task_count
 from rosterlens.sources.storage import StoredFile
 
@@ -36,14 +38,9 @@ _BLOCK = pa.schema(
         "error": pa.string(),
     }
 )
-_BLOCK_COUNTS = pa.schema(
-    {
-        "uri": pa.string(),
-        "file_name": pa.string(),
-        "block_no": pa.int64(),
-        "quotes": pa.int64(),
-        "records_by_parity": pa.list_(pa.int64()),
-    }
+_FINDINGS = pa.struct({"ends_quoted": pa.bool_(), "record_count": pa.int64(), "start": pa.int64()})
+_SURVEY = pa.schema(
+    {"uri": pa.string(), "file_name": pa.string(), "block_no": pa.int64(), "outside": _FINDINGS, "inside": _FINDINGS}
 )
 
 
@@ -54,108 +51,110 @@ def read_csv_blocks(
 
     ``header`` is the file's first record after the banner, empty if there is none. ``records`` holds
     the block's records as arrays of text, blank lines left out, and ``records_before`` counts those
-    of the file's earlier blocks. Where text cannot be read, ``error`` says why and the records stop.
+    of the file's earlier blocks. A block that cannot be read has no records, and ``error`` says why;
+    a quoted cell that is never closed is such an error. The size of the blocks affects neither.
     """
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            with _BlockReader(block["uri"], block["block_no"], block_bytes, banner_lines) as reader:
-                yield pa.RecordBatch.from_pylist([block | reader.count()], _BLOCK_COUNTS)
-
-    def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            with _BlockReader(block["uri"], block["block_no"], block_bytes, banner_lines) as reader:
-                yield pa.RecordBatch.from_pylist([block | reader.parse(block["parity"])], _BLOCK)
-
     whole = file_table(spark, [file for file in files if file.size_bytes <= block_bytes])
-    blocks = whole.selectExpr("uri", "file_name", "0L AS block_no", "0 AS parity", "0L AS records_before")
+    blocks = whole.selectExpr("uri", "file_name", "0L AS block_no", "0L AS records_before", "0L AS start")
     if large := [file for file in files if file.size_bytes > block_bytes]:
-        counts = (
-            file_table(spark, large)
-            .selectExpr("uri", "file_name", f"explode(sequence(0L, (size_bytes - 1) DIV {block_bytes})) AS block_no")
-            .repartition(task_count(spark, large))
-            .mapInArrow(count_blocks, from_arrow_schema(_BLOCK_COUNTS))
+        numbered = file_table(spark, large).selectExpr(
+            "uri", "file_name", f"explode(sequence(0L, (size_bytes - 1) DIV {block_bytes})) AS block_no"
+        )
+        survey = partial(_survey, banner_lines=banner_lines, block_bytes=block_bytes)
+        surveyed = _for_each_block(numbered.repartition(task_count(spark, large)), survey, _SURVEY)
+        blocks = blocks.unionByName(_chained(surveyed), allowMissingColumns=True)
+    parse = partial(_parse, banner_lines=banner_lines)
+    return _for_each_block(blocks.repartition(task_count(spark, files)), parse, _BLOCK)
+
+
+def _chained(surveyed: DataFrame) -> DataFrame:
+    """Give each block its bytes from ``start`` to ``stop``, its ``record_count`` and the ``records_before`` it."""
+    in_file = Window.partitionBy("uri")
+    earlier, later = (
+        in_file.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in ("block_no", F.desc("block_no"))
+    )
+    # A block keeps or flips the state that it starts in, unless it ends the same way from either.
+    flips = F.coalesce(F.sum(F.col("outside.ends_quoted").cast("int")).over(earlier), F.lit(0))
+    undone = F.coalesce(F.max(F.expr("if(outside.ends_quoted = inside.ends_quoted, flips, 0)")).over(earlier), F.lit(0))
+    findings = F.when((F.col("flips") - undone) % 2 == 1, F.col("inside")).otherwise(F.col("outside"))
+    return (
+        surveyed.withColumn("flips", flips)
+        .withColumn("findings", findings)
+        .select(
+            "uri",
+            "file_name",
+            "block_no",
+            "findings.start",
+            "findings.record_count",
+            F.min("findings.start").over(later).alias("stop"),
+            F.coalesce(F.sum("findings.record_count").over(earlier), F.lit(0)).alias("records_before"),
+            F.max_by("findings.ends_quoted", "block_no").over(in_file).alias("is_unclosed"),
         )
-        blocks = blocks.union(_with_starting_state(counts).select(*blocks.columns))
-    return blocks.repartition(task_count(spark, files)).mapInArrow(parse_blocks, from_arrow_schema(_BLOCK))
-
-
-def _with_starting_state(counts: DataFrame) -> DataFrame:
-    """Give each block the parity of the quotes before it, and the number of records before it."""
-    earlier = Window.partitionBy("uri").orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
-    parity = F.coalesce(F.sum("quotes").over(earlier) % 2, F.lit(0)).cast("int")
-    records = F.get("records_by_parity", "parity")
-    return counts.withColumn("parity", parity).withColumn(
-        "records_before", F.coalesce(F.sum(records).over(earlier), F.lit(0))
     )
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-class _BlockReader:
-    """One block of one file, inside a task."""
+def _for_each_block(blocks: DataFrame, read: Callable[[io.BufferedReader, dict], dict], schema: pa.Schema) -> DataFrame:
+    """Extend each block's row by what ``read`` finds in its file: plain values, or Arrow columns of one row."""
 
-    def __init__(self, uri: str, block_no: int, block_bytes: int, banner_lines: int) -> None:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(_LONGEST_CELL)
-        self._stream = io.BufferedReader(storage.open_file(uri), buffer_size=1 << 18)
-        self._start, self._end = block_no * block_bytes, (block_no + 1) * block_bytes
-        self._position = sum(len(self._stream.readline()) for _ in range(banner_lines))
-
-    def __enter__(self) -> "_BlockReader":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._stream.close()
-
-    def count(self) -> dict:
-        """The block's quotes, and the records it owns if it starts outside or inside a quoted cell."""
-        try:
-            self._seek_past_header()
-        except (csv.Error, UnicodeDecodeError):
-            return {"quotes": 0, "records_by_parity": [0, 0]}
-        body = self._stream.read(max(self._end - self._position, 0))
-        # Two bytes of look-ahead tell whether the line after the block's last newline is blank.
-        data = np.frombuffer(body + self._stream.read(2) + b"\n\n", np.uint8)
-        quotes = np.flatnonzero(data[: len(body)] == ord('"'))
-        starts = np.flatnonzero(data[: len(body)] == ord("\n")) + 1
-        starts = starts[data[starts + (data[starts] == ord("\r"))] != ord("\n")]
-        by_parity = np.bincount(np.searchsorted(quotes, starts) % 2, minlength=2)
-        return {"quotes": len(quotes), "records_by_parity": by_parity.tolist()}
-
-    def parse(self, parity: int) -> dict:
-        """The file's header and the block's records, given the parity of the quotes before the block."""
-        header, records, error = [], [], None
-        try:
-            header = self._seek_past_header()
-            self._skip_to_record_start(parity)
-            reader = csv.reader(self._lines())
-            while self._position <= self._end and (record := next(reader, None)) is not None:
-                if record:
-                    records.append(record)
-        except UnicodeDecodeError:
-            error = "the text is not UTF-8"
-        except csv.Error:
-            error = "the text is not well-formed CSV"
-        return {"header": header, "records": records, "error": error}
-
-    def _lines(self) -> Iterator[str]:
-        for line in iter(self._stream.readline, b""):
-            encoding = "utf-8" if self._position else "utf-8-sig"
-            self._position += len(line)
-            yield line.decode(encoding)
-
-    def _seek_past_header(self) -> list[str]:
-        """Read the header, then go to the block's start or to the header's newline, whichever is later."""
-        header = next(filter(None, csv.reader(self._lines())), [])
-        self._position = self._stream.seek(max(self._start, self._position - 1))
-        return header
-
-    def _skip_to_record_start(self, parity: int) -> None:
-        for line in iter(self._stream.readline, b""):
-            self._position += len(line)
-            parity = (parity + line.count(b'"')) % 2
-            if parity == 0 or self._position > self._end:
-                return
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            with io.BufferedReader(storage.open_file(block["uri"]), buffer_size=1 << 16) as stream:
+                values = map((block | read(stream, block)).get, schema.names)
+            yield pa.record_batch([value if isinstance(value, pa.Array) else [value] for value in values], schema=schema)
+
+    return blocks.mapInArrow(read_all, from_arrow_schema(schema))
+
+
+def _survey(stream: io.BufferedReader, block: dict, banner_lines: int, block_bytes: int) -> dict:
+    first, end = block["block_no"] * block_bytes, (block["block_no"] + 1) * block_bytes
+    try:
+        _read_header(stream, banner_lines)
+    except (csv.Error, UnicodeDecodeError):
+        # Parsing meets the same fault, and reports it.
+        end = 0
+    if stream.tell() < first:
+        stream.seek(first - 1)
+        stream.readline(block_bytes + 1)
+    offset = stream.tell()
+    text = stream.read(end - 1 - offset) + stream.readline() if offset < end else b""
+
+    def findings(lines: Lines) -> dict:
+        starts = lines.record_starts() + offset
+        return {"ends_quoted": lines.ends_quoted, "record_count": len(starts), "start": next(iter(starts), None)}
+
+    return {"outside": findings(Lines(text)), "inside": findings(Lines(text, starts_quoted=True))}
+
+
+def _parse(stream: io.BufferedReader, block: dict, banner_lines: int) -> dict:
+    header, text = [], b""
+    try:
+        header = _read_header(stream, banner_lines)
+        if block.get("is_unclosed"):
+            raise MalformedText
+        if block["start"] is not None:
+            start = stream.seek(max(block["start"], stream.tell()))
+            text = stream.read(block["stop"] - start if block.get("stop") else -1)
+        records = Lines(text).records()
+        text.decode()
+        if block.get("record_count") not in (None, len(records)):
+            raise MalformedText
+    except UnicodeDecodeError:
+        return {"header": header, "records": [], "error": "the text is not UTF-8"}
+    except (csv.Error, MalformedText):
+        return {"header": header, "records": [], "error": "the text is not well-formed CSV"}
+    return {"header": header, "records": pa.ListArray.from_arrays([0, len(records)], records)}
+
+
+def _read_header(stream: io.BufferedReader, banner_lines: int) -> list[str]:
+    """The first record after the banner. The stream is left at the line after it."""
+    if stream.peek(3).startswith(b"\xef\xbb\xbf"):
+        stream.read(3)
+    for _ in range(banner_lines):
+        stream.readline()
+    start = stream.tell()
+    header = next(filter(None, csv.reader(map(bytes.decode, iter(stream.readline, b"")))), [])
+    length = stream.tell() - stream.seek(start)
+    if Lines(stream.read(length)).ends_quoted:
+        raise csv.Error("a quoted header is never closed")
+    return header

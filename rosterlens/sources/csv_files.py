@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StructType
 
 from rosterlens.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER, null_if_missing, parse_as
 from rosterlens.sources.csv_blocks import read_csv_blocks
 from rosterlens.sources.folders import publishing
 from rosterlens.sources.headers import cell_positions, header_names
 from rosterlens.sources.storage import list_files
+from rosterlens.workspace import counting
 
 # RFC 4180 quoting, with outer spaces and microseconds kept.
 DIALECT = {
@@ -28,10 +29,12 @@ _TIME_FORMATS = {
 RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Publish ``rows`` as CSV files with headers. Sorted rows stay sorted through the files, by name."""
+def write_csv(rows: DataFrame, folder: str) -> int:
+    """Publish ``rows`` as CSV files with headers and count them. Sorted rows stay sorted through the files, by name."""
+    rows, row_count = counting(rows)
     with publishing(rows.sparkSession, folder, ".csv") as draft:
         rows.write.options(**DIALECT, **_TIME_FORMATS, maxRecordsPerFile=RECORDS_PER_FILE).csv(draft, mode="append")
+    return row_count()
 
 
 def load_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -79,6 +82,11 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
     The types are bigint, double, date and string. ``present`` and ``missing`` count the cells.
     """
+    return _column_findings(spark, folder).drop("overflows")
+
+
+def _column_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The inferred types, and whether a column ``overflows``: it has a whole number beyond 64 bits."""
     cells = (
         _readable_blocks(spark, folder)
         .select("header", F.explode_outer("records").alias("cells"))
@@ -97,13 +105,17 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
         .when(parse_as(text, DateType()).isNotNull(), "date")
         .otherwise("string")
     )
-    kinds = cells.groupBy("column_name", kind.alias("kind")).agg(F.count("*").alias("cells"))
+    overflows = (F.length(text) > 18) & text.try_cast("bigint").isNull()
+    kinds = cells.groupBy("column_name", kind.alias("kind")).agg(
+        F.count("*").alias("cells"), F.bool_or(overflows).alias("overflows")
+    )
     return (
         kinds.groupBy("column_name")
         .agg(
             F.expr("sort_array(collect_set(kind) FILTER (WHERE kind != 'missing')) AS kinds"),
             F.expr("sum(if(kind != 'missing', cells, 0)) AS present"),
             F.expr("sum(if(kind = 'missing', cells, 0)) AS missing"),
+            F.expr("any(overflows AND kind = 'bigint') AS overflows"),
         )
         .select(
             "column_name",
@@ -113,14 +125,19 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
             .alias("inferred_type"),
             "present",
             "missing",
+            "overflows",
         )
     )
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder under their own headers, in name order, with types inferred from all rows."""
-    columns = sorted(infer_column_types(spark, folder).collect())
-    schema = StructType([StructField(row.column_name, DataType.fromDDL(row.inferred_type)) for row in columns])
+    """The CSV files of a folder under their own headers, in name order, with types inferred from all rows.
+
+    A column with a whole number beyond 64 bits, such as a long card number, stays text, which loses no digit.
+    """
+    schema = StructType()
+    for column in sorted(_column_findings(spark, folder).collect()):
+        schema.add(column.column_name, DataType.fromDDL("string" if column.overflows else column.inferred_type))
     return read_extracts(spark, folder, schema, renames={name: name for name in schema.names})
 
 

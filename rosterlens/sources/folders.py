@@ -1,10 +1,12 @@
 """Work on whole folders of files: spreading them over tasks, writing, moving and publishing them."""
 
 import math
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,13 @@ from pyspark.sql import functions as F
 from rosterlens.sources import storage
 from rosterlens.sources.storage import StoredFile
 from rosterlens.sources.tables import literal_table
+from rosterlens.workspace import shared_folder, staging_folder
 
 # Where files go, within their landing folder, once they have been dealt with.
 PROCESSED, REJECTED = "Processed", "Rejected"
 
+# The most files that one load takes on. Their names are part of its plan.
+FILES_PER_BATCH = 10_000
 # A task's worth of reading: this much text, or this many small files.
 BYTES_PER_TASK, FILES_PER_TASK = 64 << 20, 1_000
 # Up to this many files are moved without starting a job for it.
@@ -26,8 +31,13 @@ _JOB_ID = re.compile(r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 def file_table(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """A listing as a table of ``uri``, ``file_name`` and ``size_bytes``."""
-    return literal_table(spark, files, "uri string, file_name string, size_bytes bigint")
+    """A listing as a table of ``uri``, ``file_name``, ``size_bytes`` and ``modified_ms``."""
+    return literal_table(spark, files, "uri string, file_name string, size_bytes bigint, modified_ms bigint")
+
+
+def in_batches(files: Sequence[StoredFile], size: int = FILES_PER_BATCH) -> list[Sequence[StoredFile]]:
+    """A listing in parts of at most ``size`` files. No files are one empty part, so that a load creates its table."""
+    return list(batched(files, size)) or [()]
 
 
 def task_count(spark: SparkSession, files: Sequence[StoredFile], bytes_per_task: int = BYTES_PER_TASK) -> int:
@@ -86,27 +96,34 @@ def _on_all_cores(moves: DataFrame) -> DataFrame:
 def publishing(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
     """Yield a draft folder to write into; on success its ``suffix`` files become those of ``folder``.
 
-    Names are the same from run to run, so a rerun replaces the earlier files. Earlier files without
-    a successor are kept in ``_superseded``, and files of other kinds are left alone. If writing
-    fails, the earlier output stands.
+    Names are the same from run to run, so a rerun replaces the earlier files. Files of other kinds are left
+    alone, and if writing fails, the earlier output stands. The draft lies in the shared folder, and earlier
+    files without a successor are kept there under ``rosterlens-superseded``: ``folder`` holds nothing stale.
     """
-    folder = storage.qualify(spark, folder)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    filesystem, draft_path = storage.locate(draft)
-    filesystem.create_dir(draft_path)
+    draft = f"{staging_folder(spark)}/draft-{uuid.uuid4().hex}"
+    remove_draft = storage.create_folder(draft)
     try:
         yield draft
-        _promote(spark, draft, folder, suffix)
+        _promote(spark, draft, storage.qualify(spark, folder), suffix)
     finally:
-        filesystem.delete_dir(draft_path)
+        remove_draft()
+
+
+def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Publish ``rows`` as the Parquet files of a folder, and return them as stored."""
+    with publishing(rows.sparkSession, folder, ".parquet") as draft:
+        rows.write.parquet(draft, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _promote(spark: SparkSession, draft: str, folder: str, suffix: str) -> None:
+    superseded = f"{shared_folder(spark)}/rosterlens-superseded/{posixpath.basename(folder)}-{uuid.uuid4().hex}"
+
     def move(file_name: str, successor: str | None) -> None:
         place = f"{folder}/{file_name}"
         if successor is None:
             if storage.exists(place):
-                storage.move_file(place, storage.unused_name(f"{folder}/_superseded", file_name))
+                storage.move_file(place, f"{superseded}/{file_name}")
         elif storage.exists(successor):
             storage.move_file(successor, place)
 

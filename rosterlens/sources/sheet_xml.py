@@ -1,5 +1,6 @@
 """The cell values of one Office Open XML worksheet, read or written inside a task."""
 
+import lzma
 import posixpath
 import re
 import zipfile
@@ -12,8 +13,11 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# What a damaged or truncated workbook raises on the way to its cells.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError)
+# What a damaged, truncated or encrypted workbook raises on the way to its cells, once its bytes are in memory.
+_UNZIP_FAULTS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError)
+UNREADABLE = (*_UNZIP_FAULTS, ElementTree.ParseError, LookupError, ValueError)
+# The kinds of cell. A date is a number whose format shows it as one.
+TEXT, NUMBER, DATE = range(3)
 # Days from the spreadsheet epoch, 1899-12-30, to 1970-01-01.
 UNIX_EPOCH_SERIAL = 25569
 
@@ -61,31 +65,45 @@ _FIXED_PARTS = {
 # Characters that XML cannot hold are written as _xHHHH_, and so is an underscore that would look like one.
 _NEEDS_CODE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
 _CODED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+# The built-in number formats that show a date, and what in a custom format is not a placeholder.
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 
-def read_first_sheet(stream: BinaryIO) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
-    """Yield each row's number and its cells, as ``{column from 0: (text, is a number cell)}``.
+def read_first_sheet(stream: BinaryIO) -> Iterator[tuple[int, dict[int, tuple[str, int]]]]:
+    """Yield each row's number and its cells, as ``{column from 0: (text, kind)}``.
 
     The first sheet is the first in the workbook's own order. Empty and error cells are left out.
     """
     with zipfile.ZipFile(stream) as archive:
-        sheet_part, strings_part = _find_parts(archive)
+        sheet_part, strings_part, styles_part = _find_parts(archive)
+        date_styles = _date_styles(archive.read(styles_part)) if styles_part in archive.namelist() else set()
         strings = [_rich_text(item) for item in _children(archive, strings_part, "sst")] if strings_part else []
         row_no = 0
         for row in _children(archive, sheet_part, "sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            yield row_no, _row_cells(row, strings)
+            yield row_no, _row_cells(row, strings, date_styles)
 
 
-def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
-    """The archive members that hold the first sheet and the shared strings."""
+def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None, str | None]:
+    """The archive members that hold the first sheet, the shared strings and the styles."""
     by_id, by_kind = {}, {}
     for link in _children(archive, "xl/_rels/workbook.xml.rels", "Relationships"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         by_id[link.attrib["Id"]] = by_kind[posixpath.basename(link.attrib["Type"])] = part
     first_sheet, *_ = _children(archive, "xl/workbook.xml", "sheets")
     (link_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
-    return by_id[link_id], by_kind.get("sharedStrings")
+    return by_id[link_id], by_kind.get("sharedStrings"), by_kind.get("styles")
+
+
+def _date_styles(xml: bytes) -> set[str]:
+    """The numbers of the cell styles whose format shows a day, a month's name or a year."""
+    styles = ElementTree.fromstring(xml)
+    shows_date = dict.fromkeys(map(str, _DATE_FORMATS), True)
+    for custom in styles.iterfind("{*}numFmts/*"):
+        placeholders = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
+        shows_date[custom.get("numFmtId")] = bool(re.search("d|y|mmm", placeholders))
+    return {str(at) for at, style in enumerate(styles.iterfind("{*}cellXfs/*")) if shows_date.get(style.get("numFmtId"))}
 
 
 def _children(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -106,7 +124,7 @@ def _children(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
     yield from parent
 
 
-def _row_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int, tuple[str, bool]]:
+def _row_cells(row: ElementTree.Element, strings: Sequence[str], date_styles: set[str]) -> dict[int, tuple[str, int]]:
     namespace = row.tag.removesuffix("row")
     value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
     cells, column = {}, -1
@@ -115,15 +133,15 @@ def _row_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int, tu
         column = _column_index(address.rstrip("0123456789")) if address else column + 1
         if not stored:
             if (inline := cell.find(inline_tag)) is not None:
-                cells[column] = _rich_text(inline), False
+                cells[column] = _rich_text(inline), TEXT
         elif kind == "n":
-            cells[column] = stored, True
+            cells[column] = stored, DATE if cell.get("s", "0") in date_styles else NUMBER
         elif kind == "s":
-            cells[column] = strings[int(stored)], False
+            cells[column] = strings[int(stored)], TEXT
         elif kind == "b":
-            cells[column] = ("TRUE" if stored == "1" else "FALSE"), False
+            cells[column] = ("TRUE" if stored == "1" else "FALSE"), TEXT
         elif kind != "e":
-            cells[column] = _decode(stored), False
+            cells[column] = _decode(stored), TEXT
     return cells
 
 

@@ -3,9 +3,11 @@
 Built on Arrow's file systems, so it works inside tasks as well as in the job itself.
 """
 
+import errno
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
@@ -28,6 +30,7 @@ class StoredFile(NamedTuple):
     uri: str
     file_name: str
     size_bytes: int
+    modified_ms: int
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -70,7 +73,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[Store
     folder = qualify(spark, folder)
     filesystem, path = locate(folder)
     return sorted(
-        StoredFile(f"{folder}/{entry.base_name}", entry.base_name, entry.size)
+        StoredFile(f"{folder}/{entry.base_name}", entry.base_name, entry.size, (entry.mtime_ns or 0) // 10**6)
         for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
         if entry.is_file and entry.base_name.endswith(suffix)
     )
@@ -130,7 +133,16 @@ def unused_name(folder: str, file_name: str) -> str:
 
 
 def move_file(source: str, target: str) -> None:
-    """Move a file within one file system."""
-    filesystem, path = locate(target)
-    filesystem.create_dir(posixpath.dirname(path))
-    filesystem.move(locate(source)[1], path)
+    """Move a file. Between stores or devices it is copied, and appears under its new name only when complete."""
+    (origin, source_path), (filesystem, path) = locate(source), locate(target)
+    if origin.equals(filesystem):
+        filesystem.create_dir(posixpath.dirname(path))
+        try:
+            filesystem.move(source_path, path)
+            return
+        except OSError as error:
+            if error.errno != errno.EXDEV:
+                raise
+    with open_file(source) as original, create_file(target) as copy:
+        shutil.copyfileobj(original, copy)
+    origin.delete_file(source_path)

@@ -1,11 +1,9 @@
 """Reading tables, and the ways in which jobs write catalog tables."""
 
-import datetime as dt
 import json
 import secrets
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +13,6 @@ from pyspark.sql.types import StructType
 from rosterlens.session import setting
 from rosterlens.workspace import materialize
 
-# The folder name that Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Where rewritten rows go within a table's own folder. Reading that folder passes over the name.
-VERSIONS = "_versions"
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as a Parquet file or a folder of them."""
@@ -59,20 +52,33 @@ def ensure_table(like: DataFrame, table: str, partition_by: Sequence[str] = ())
     like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning}")
 
 
-def reset_table(like: DataFrame, table: str) -> None:
-    """Create or replace a table as an empty one with the columns of ``like``, which must not read from it."""
-    like.limit(0).write.saveAsTable(table, format="parquet", mode="overwrite")
+def add_new_columns(like: DataFrame, table: str) -> None:
+    """Give an existing table those columns of ``like`` that it lacks. Its earlier rows have null in them."""
+    stored = like.sparkSession.table(table).columns
+    if new := [field for field in like.schema.toNullable() if field.name not in stored]:
+        like.sparkSession.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(new).toDDL()})")
+
+
+def properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog has noted about a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
+def set_properties(spark: SparkSession, table: str, values: Mapping[str, str]) -> None:
+    """Note some values about a table, all in one change."""
+    if pairs := [" = ".join(json.dumps(text, ensure_ascii=False) for text in pair) for pair in values.items()]:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({', '.join(pairs)})")
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Create or replace a table, definition and all, and return it as stored.
 
-    An earlier table goes only once the new rows have been computed, so a failure there leaves it in place.
+    The rows are written once, under another name. An earlier table goes only when they are complete.
     """
-    if rows.sparkSession.catalog.tableExists(table):
-        rows = materialize(rows)
-        reset_table(rows, table)
-    return append_table(rows, table)
+    if not rows.sparkSession.catalog.tableExists(table):
+        return append_table(rows, table)
+    ensure_table(rows, successor := _unused_name(table))
+    return _fill_and_switch(rows, successor, table)
 
 
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -88,10 +94,22 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
 
 
 def refresh_table(rows: DataFrame, table: str) -> DataFrame:
-    """Replace all rows but keep the table's definition and grants; the first run creates it."""
-    ensure_table(rows, table)
-    _in_table_order(rows, table).write.insertInto(table, overwrite=True)
-    return rows.sparkSession.table(table)
+    """Replace all rows but keep the table's columns, format and properties; the first run creates it.
+
+    A failure leaves the earlier rows. Only an external or partitioned table, whose folders have to stay where they
+    are, is overwritten in place, once the new rows have been computed.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        return append_table(rows, table)
+    rows, described = _in_table_order(rows, table), spark.catalog.getTable(table)
+    if described.tableType == "EXTERNAL" or any(column.isPartition for column in spark.catalog.listColumns(table)):
+        materialize(rows.to(spark.table(table).schema)).write.insertInto(table, overwrite=True)
+        return spark.table(table)
+    spark.sql(f"CREATE TABLE {(successor := _unused_name(table))} LIKE {table}")
+    comment = {"comment": described.description} if described.description else {}
+    set_properties(spark, successor, properties(spark, table) | comment)
+    return _fill_and_switch(rows, successor, table)
 
 
 def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
@@ -101,47 +119,25 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
         _in_table_order(rows, table).write.insertInto(table, overwrite=True)
 
 
-def swap_date_partitions(rows: DataFrame, table: str, column: str, dates: Iterable[dt.date | None]) -> None:
-    """Make ``rows`` the content of the partitions for ``dates``; a date without rows becomes empty.
-
-    The rows go to a new folder first and the catalog is then pointed there, one partition at a time.
-    So ``rows`` may be derived from the table itself, and a stop at any moment leaves each partition
-    whole, in its old or its new state. The old files stay in place for readers still using them.
-    """
-    spark = rows.sparkSession
-    home, _ = _home_and_version(spark, table)
-    version = f"{home}/{VERSIONS}/{uuid.uuid4().hex}"
-    _in_table_order(rows, table).write.parquet(version, partitionBy=column)
-    for date in dates:
-        partition = f"PARTITION (`{column}` = {repr(date.isoformat()) if date else 'null'})"
-        folder = f"{version}/{column}={date or NULL_PARTITION}"
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {{folder}}", folder=folder)
-        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {{folder}}", folder=folder)
-
-
-def fold_batch(changes: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> str | None:
-    """Upsert a stream's batch exactly once: the table becomes ``merge`` of its rows plus ``changes``.
-
-    The result goes to a new folder named after the batch, which is returned, and one catalog change then
-    points the table there. So readers never see half a batch, and a replayed batch finds that it is in
-    the table already and writes nothing.
-    """
-    spark, prefix = changes.sparkSession, f"batch-{batch_id}-"
-    ensure_table(changes, table)
-    home, version = _home_and_version(spark, table)
-    if version.startswith(prefix):
-        return None
-    folder = f"{home}/{VERSIONS}/{prefix}{uuid.uuid4().hex}"
-    merge(spark.table(table).unionByName(changes)).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
-    return folder
-
-
-def _home_and_version(spark: SparkSession, table: str) -> tuple[str, str]:
-    """The folder in which a table was created, and the version within it that the table points to, if any."""
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0]
-    home, _, version = unquote(json.loads(description)["location"]).partition(f"/{VERSIONS}/")
-    return home, version
+def _unused_name(table: str) -> str:
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
+def _fill_and_switch(rows: DataFrame, successor: str, table: str) -> DataFrame:
+    """Write the empty table ``successor``, and then give it the place of ``table``."""
+    spark, predecessor = rows.sparkSession, _unused_name(table)
+    try:
+        append_table(rows, successor)
+        spark.sql(f"ALTER TABLE {table} RENAME TO {predecessor}")
+        try:
+            spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {predecessor} RENAME TO {table}")
+            raise
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {successor}")
+    spark.sql(f"DROP TABLE {predecessor}")
+    return spark.table(table)
 
 
 def _in_table_order(rows: DataFrame, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folders of Excel workbooks as tables. Spark assigns rows to workbooks; tasks pack and unpack them."""
 
 import hashlib
+import io
 import math
 import posixpath
 import re
@@ -33,13 +34,38 @@ _ROWS_PER_CHUNK = 500
 # A workbook unpacks to about ten times its size.
 _PACKED_BYTES_PER_TASK = 2 << 20
 
-_CELL = pa.struct({"text": pa.string(), "is_number": pa.bool_()})
+_CELL = pa.struct({"text": pa.string(), "kind": pa.int8()})
 _ROW = pa.struct({"sheet_row": pa.int32(), "cells": pa.list_(_CELL)})
 _CHUNK = pa.schema(
     {"file_name": pa.string(), "header": pa.list_(pa.string()), "rows": pa.list_(_ROW), "error": pa.string()}
 )
 
 
+def unpack_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sheets of a folder's workbooks in chunks: ``file_name``, row 1 as ``header``, and later ``rows``.
+
+    A row has its number and a cell for each header. An unreadable workbook gives one chunk, whose ``error`` says why.
+    """
+    # A workbook cannot be split. Dealing them out by falling size gives each large one a task of its own.
+    files = sorted(storage.list_files(spark, folder, ".xlsx"), key=attrgetter("size_bytes"), reverse=True)
+    tasks = task_count(spark, files, _PACKED_BYTES_PER_TASK)
+    dealt = [(file.uri, file.file_name, place % tasks) for place, file in enumerate(files)]
+    listing = literal_table(spark, dealt, "uri string, file_name string, task int")
+    return listing.repartitionById(tasks, "task").mapInArrow(_unpack_workbooks, from_arrow_schema(_CHUNK))
+
+
+def cells_under(sheets: DataFrame, names: Column, wanted: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """A row per sheet row or unreadable workbook, and its cell for each of the ``wanted`` among the header ``names``."""
+    cells = {f"cell_{index}": F.expr(f"get(cells, get(positions, {index}))") for index in range(len(wanted))}
+    rows = (
+        sheets.where("error IS NOT NULL OR size(rows) > 0")
+        .withColumn("names", names)
+        .withColumn("positions", cell_positions("names", wanted))
+        .select(F.col("file_name").alias("src_file_nm"), "error", "positions", F.inline_outer("rows"))
+    )
+    return rows.withColumns(cells), list(map(F.col, cells))
+
+
 def scan_workbooks(
     spark: SparkSession, folder: str, schema: StructType, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -48,28 +74,9 @@ def scan_workbooks(
     Rows carry ``src_file_nm``, ``sheet_row`` and ``error``. An unreadable workbook gives a single row,
     whose ``error`` says why. Absent cells, error cells and cells not of their column's type are null.
     """
-    # A workbook cannot be split. Dealing them out by falling size gives each large one a task of its own.
-    files = sorted(storage.list_files(spark, folder, ".xlsx"), key=attrgetter("size_bytes"), reverse=True)
-    tasks = task_count(spark, files, _PACKED_BYTES_PER_TASK)
-    dealt = [(file.uri, file.file_name, place % tasks) for place, file in enumerate(files)]
-    chunks = (
-        literal_table(spark, dealt, "uri string, file_name string, task int")
-        .repartitionById(tasks, "task")
-        .mapInArrow(_unpack_workbooks, from_arrow_schema(_CHUNK))
-        .withColumn("names", header_names("header", renames))
-        .withColumn("positions", cell_positions("names", schema.names))
-    )
-    cells = [f"cell_{index}" for index in range(len(schema))]
-    return (
-        chunks.select("file_name", "error", "positions", F.inline_outer("rows"))
-        .withColumns({cell: F.expr(f"get(cells, get(positions, {index}))") for index, cell in enumerate(cells)})
-        .select(
-            *(_typed_cell(F.col(cell), field.dataType).alias(field.name) for cell, field in zip(cells, schema)),
-            F.col("file_name").alias("src_file_nm"),
-            "sheet_row",
-            "error",
-        )
-    )
+    rows, cells = cells_under(unpack_workbooks(spark, folder), header_names("header", renames), schema.names)
+    values = (typed_cell(cell, field.dataType).alias(field.name) for cell, field in zip(cells, schema))
+    return rows.select(*values, "src_file_nm", "sheet_row", "error")
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -83,12 +90,13 @@ def all_readable(scanned: DataFrame) -> DataFrame:
     return scanned.where("if(error IS NULL, true, raise_error(src_file_nm || ': ' || error))").drop("error")
 
 
-def _typed_cell(cell: Column, data_type: DataType) -> Column:
+def typed_cell(cell: Column, data_type: DataType) -> Column:
+    """A cell as a value of ``data_type``, or null. A date is a number of days; text is never one."""
     if not isinstance(data_type, DateType):
         return parse_as(cell["text"], data_type)
     serial = F.floor(cell["text"].try_cast("double"))
     return F.when(
-        cell["is_number"] & serial.between(_FIRST_SERIAL, _LAST_SERIAL),
+        (cell["kind"] != sheet_xml.TEXT) & serial.between(_FIRST_SERIAL, _LAST_SERIAL),
         F.date_from_unix_date((serial - sheet_xml.UNIX_EPOCH_SERIAL).try_cast("int")),
     )
 
@@ -96,25 +104,25 @@ def _typed_cell(cell: Column, data_type: DataType) -> Column:
 def _unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
+            # A fault of the storage must fail the task, so that Spark tries again; only later ones are the file's.
+            with storage.open_file(file["uri"]) as stream:
+                content = stream.read()
             try:
                 # Damage may show only at the end of a sheet, and must not leave half of its rows behind.
-                chunks = list(_sheet_chunks(file))
+                chunks = list(_sheet_chunks(file["file_name"], content))
             except sheet_xml.UNREADABLE as problem:
                 reason = f"not a readable workbook ({type(problem).__name__}: {problem})"
                 chunks = [pa.RecordBatch.from_pylist([file | {"error": reason}], _CHUNK)]
             yield from chunks
 
 
-def _sheet_chunks(file: dict) -> Iterator[pa.RecordBatch]:
-    with storage.open_file(file["uri"]) as stream:
-        sheet = sheet_xml.read_first_sheet(stream)
-        header = {}
-        while chunk := list(islice(sheet, _ROWS_PER_CHUNK)):
-            header = next((cells for row_no, cells in chunk if row_no == 1), header)
-            if rows := [(row_no, cells) for row_no, cells in chunk if row_no > 1]:
-                titles = [text for text, _ in header.values()]
-                nested = pa.ListArray.from_arrays([0, len(rows)], _row_array(rows, list(header)))
-                yield pa.record_batch([[file["file_name"]], [titles], nested, [None]], schema=_CHUNK)
+def _sheet_chunks(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    sheet, header = sheet_xml.read_first_sheet(io.BytesIO(content)), {}
+    while chunk := list(islice(sheet, _ROWS_PER_CHUNK)):
+        header = next((cells for row_no, cells in chunk if row_no == 1), header)
+        rows = [(row_no, cells) for row_no, cells in chunk if row_no > 1]
+        nested = pa.ListArray.from_arrays([0, len(rows)], _row_array(rows, list(header)))
+        yield pa.record_batch([[file_name], [[text for text, _ in header.values()]], nested, [None]], schema=_CHUNK)
 
 
 def _row_array(rows: Sequence[tuple[int, dict]], columns: Sequence[int]) -> pa.StructArray:
@@ -132,15 +140,16 @@ def write_workbooks(
     by: str | None = None,
     order: Sequence[Column | str] = (),
     rows_per_sheet: int = ROWS_PER_SHEET,
+    total: int | None = None,
 ) -> int:
     """Publish ``rows`` as workbooks in ``folder`` and return the number of data rows written.
 
     Each value of ``by``, null included, has workbooks of its own. A group fills one sheet after
     another in ``order``, and each workbook is a separate piece of work, so a large group is written
-    by many tasks. ``rows`` is read more than once: materialize it if it is costly.
+    by many tasks. Unless their ``total`` is given, ``rows`` are read twice.
     """
     spark, columns, capacity = rows.sparkSession, rows.columns, rows_per_sheet - 1
-    groups, total = [by] if by else [], rows.count()
+    groups, total = [by] if by else [], rows.count() if total is None else total
     if total > capacity:
         # The hash lets rows that the order leaves tied be shared between tasks.
         hashed = rows.withColumn("_hash", F.xxhash64(*columns))
@@ -151,7 +160,7 @@ def write_workbooks(
     task = F.pmod(F.hash(F.lit(0), *groups).cast("bigint") + F.col("_number"), F.lit(tasks)).cast("int")
 
     with publishing(spark, folder, ".xlsx") as draft:
-        prefix = f"{draft}/{posixpath.basename(posixpath.dirname(draft))}"
+        prefix = f"{draft}/{posixpath.basename(folder.rstrip('/'))}"
         if total == 0:
             if not by:
                 with storage.create_file(_workbook_uri(prefix, "1", grouped=False)) as stream:
@@ -163,7 +172,7 @@ def write_workbooks(
             .select(F.concat_ws(":", "_number", *groups).alias("_workbook"), *columns)
             .mapInArrow(partial(_pack_workbooks, prefix, bool(by)), "data_rows bigint")
         )
-        return written.agg(F.sum("data_rows")).first()[0]
+        return sum(workbook.data_rows for workbook in written.collect())
 
 
 def _workbook_uri(prefix: str, workbook: str, grouped: bool) -> str:

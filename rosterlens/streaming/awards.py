@@ -2,7 +2,8 @@
 
 No row may be dropped for being late, so a stream-to-stream join could never release its state, and
 it would list every pair of a repeated transaction. Instead both streams go into a ledger table that
-is partitioned by week, and each batch recomputes the totals of only the weeks that it can affect.
+is partitioned by week. A batch looks up only its own transactions there, and adds the pairs that it
+completes to the totals of their weeks.
 """
 
 import datetime as dt
@@ -11,17 +12,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.operators.joins import broadcast_if_few
 from rosterlens.plans.loyalty.matching import AWARD_CODES, PURCHASE_COLUMNS, award_sums, awarded_within
-from rosterlens.sources.tables import overwrite_partitions
-from rosterlens.streaming.runner import arrivals, drain
+from rosterlens.sources.partitions import fold_batch
+from rosterlens.sources.tables import literal_table, overwrite_partitions
+from rosterlens.streaming.runner import arrivals, claim_table, drain
+from rosterlens.workspace import materialize
 
 BASKET_SCHEMA = (
     "pos_trans_id bigint, identity_id bigint, trans_dt date, drvd_trans_tm string, "
     "bskt_earn_pnt_qty bigint, rec_cre_tms timestamp_ntz"
 )
 SCAN_SCHEMA = "pos_trans_id bigint, trans_dt date, scan_cd string, rec_cre_tms timestamp_ntz"
+TOTALS_SCHEMA = "wallet_id bigint, trans_dt date, scan_cd string, awards bigint, points bigint, week date"
 # A basket and a scan belong together if their dates are at most a week apart, so in neighbouring weeks.
 MAX_DAYS_APART = 7
+_DAY = ("trans_dt", "scan_cd", "week")
 
 
 def run_award_points(
@@ -29,7 +35,7 @@ def run_award_points(
 ) -> None:
     """Bring the table ``totals`` up to date: awards and points per wallet, basket date and code.
 
-    A batch overwrites its own ledger partitions, and totals are a function of the ledger, so a replayed
+    A batch overwrites its own ledger partitions and is added to the totals exactly once, so a replayed
     batch counts no pair twice. The ledger is the table ``<totals>_ledger``.
     """
     ledger = f"{totals}_ledger"
@@ -37,35 +43,35 @@ def run_award_points(
     def apply(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ledger, ["week", "batch_id"])
         spark.catalog.refreshTable(ledger)
-        entries = spark.table(ledger)
-        arrived = entries.where(F.col("batch_id") == batch_id).select("week").distinct().collect()
-        affected = _with_neighbours(week for (week,) in arrived)
-        overwrite_partitions(_weekly_totals(entries, identities, affected), totals, ["week"])
+        gains = identities.join(broadcast_if_few(materialize(_gains(spark.table(ledger), batch_id))), "identity_id")
+        fold_batch(_per_wallet(gains.withColumnRenamed("cons_wallt_id", "wallet_id")), totals, "week", batch_id, _per_wallet)
 
     baskets = arrivals(spark, baskets_dir, BASKET_SCHEMA).where("identity_id IS NOT NULL")
     scans = arrivals(spark, scans_dir, SCAN_SCHEMA).where(F.col("scan_cd").isin(*AWARD_CODES))
     both = (
         baskets.unionByName(scans, allowMissingColumns=True)
         .where("trans_dt IS NOT NULL")
-        .select(*PURCHASE_COLUMNS, "scan_cd")
-        .withColumn("week", F.trunc("trans_dt", "week"))
+        .selectExpr(*PURCHASE_COLUMNS, "scan_cd", "trunc(trans_dt, 'week') AS week", "bigint(NULL) AS batch_id")
     )
+    claim_table(both, ledger, checkpoint, ["week", "batch_id"])
+    claim_table(literal_table(spark, [], TOTALS_SCHEMA), totals, checkpoint, ["week"])
     drain(both, checkpoint, apply)
 
 
-def _weekly_totals(entries: DataFrame, identities: DataFrame, weeks: list[dt.date]) -> DataFrame:
-    """The totals for baskets of the given weeks. Ledger rows without a code are baskets."""
-    baskets = entries.where(F.col("week").isin(weeks) & F.isnull("scan_cd")).select(*PURCHASE_COLUMNS, "week")
-    scans = entries.where(F.col("week").isin(_with_neighbours(weeks)))
-    day = ["trans_dt", "scan_cd", "week"]
-    return (
-        awarded_within(baskets, scans, MAX_DAYS_APART)
-        .groupBy("identity_id", *day)
-        .agg(*award_sums())
-        .join(identities, "identity_id")
-        .groupBy(F.col("cons_wallt_id").alias("wallet_id"), *day)
-        .agg(*award_sums())
-    )
+def _gains(ledger: DataFrame, batch_id: int) -> DataFrame:
+    """Per identity and day, the pairs of which at least one side came in the batch. Rows without a code are baskets."""
+    is_new = F.col("batch_id") == batch_id
+    weeks = _with_neighbours(week for (week,) in ledger.where(is_new).select("week").distinct().collect())
+    transactions = broadcast_if_few(ledger.where(is_new).select("pos_trans_id").distinct())
+    entries = materialize(ledger.where(F.col("week").isin(weeks)).join(transactions, "pos_trans_id", "semi"))
+    baskets = entries.where(F.isnull("scan_cd")).drop("scan_cd")
+    with_new_basket = awarded_within(baskets.where(is_new), entries, MAX_DAYS_APART)
+    with_new_scan = awarded_within(baskets.where(~is_new), entries.where(is_new), MAX_DAYS_APART)
+    return with_new_basket.unionByName(with_new_scan).groupBy("identity_id", *_DAY).agg(*award_sums())
+
+
+def _per_wallet(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("wallet_id", *_DAY).agg(*award_sums())
 
 
 def _with_neighbours(weeks: Iterable[dt.date]) -> list[dt.date]:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.plans.headcount.snapshot import department_code
-from rosterlens.sources import storage
-from rosterlens.sources.tables import fold_batch
-from rosterlens.streaming.runner import FILES_PER_BATCH, arrivals, drain
+from rosterlens.sources.folders import FILES_PER_BATCH
+from rosterlens.sources.partitions import fold_batch
+from rosterlens.streaming.runner import arrivals, claim_table, drain
 
 TIME_ENTRY_SCHEMA = "emple_id string, appl_dt date, bus_strc_path_desc string, rec_cre_tms timestamp_ntz"
+# The table is partitioned by a hash of the employee, into this many parts.
+BUCKETS = 32
 _ENTRY = ("emple_id", "department_code", "appl_dt")
 
 
@@ -18,32 +20,29 @@ def run_latest_department(
     """Upsert arrived time entries into ``table``: per employee, the departments of their newest day.
 
     A late entry for an older day changes nothing, and one for the newest day adds to its ``entries``.
-    The table is the only state, so state follows the number of employees and needs no watermark. A day's
-    entries concern most employees, which makes rewriting the table cheaper than finding the files to change.
+    The table is the only state, so state follows the number of employees and needs no watermark. A batch
+    reads and rewrites only the partitions, by ``bucket``, of the employees that it names.
     """
-    written_in_this_run: list[str] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if folder := fold_batch(batch, table, batch_id, _newest_day):
-            written_in_this_run.append(folder)
-        # A long catch-up keeps only the table's version and the one before, which may still have readers.
-        if len(written_in_this_run) > 2:
-            filesystem, path = storage.locate(written_in_this_run.pop(0))
-            filesystem.delete_dir(path)
+        fold_batch(_summed(batch), table, "bucket", batch_id, _newest_day)
 
     entries = (
         arrivals(spark, entries_dir, TIME_ENTRY_SCHEMA, maxFilesPerTrigger=files_per_batch)
         .dropna(subset=["emple_id", "appl_dt"])
         .withColumn("department_code", department_code())
-        .selectExpr(*_ENTRY, "1L AS entries")
+        .selectExpr(*_ENTRY, "1L AS entries", f"pmod(hash(emple_id), {BUCKETS}) AS bucket")
     )
+    claim_table(entries, table, checkpoint, ["bucket"])
     drain(entries, checkpoint, upsert)
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+    spark.catalog.refreshTable(table)
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_ENTRY, "bucket").agg(F.sum("entries").alias("entries"))
 
 
 def _newest_day(entries: DataFrame) -> DataFrame:
-    """Sum first, which leaves even the agency id one row per day and department, then keep the last day."""
+    """Keep each employee's last day. The entries come summed, so even the agency id has few of them."""
     recency = F.rank().over(Window.partitionBy("emple_id").orderBy(F.desc("appl_dt")))
-    summed = entries.groupBy(*_ENTRY).agg(F.sum("entries").alias("entries"))
-    return summed.withColumn("recency", recency).where("recency = 1").drop("recency")
+    return _summed(entries.withColumn("recency", recency).where("recency = 1"))

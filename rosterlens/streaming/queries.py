@@ -34,7 +34,7 @@ def stream_report_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     files = landed_files(spark, data_dir, "headcount").where(F.col("file_path").rlike(r"\Aheadcount/[^/]*\.csv\z"))
     for landing in _land_reports(files, workspace):
         reports.run_report_preparation(spark, landing, prepared, log, checkpoint, REPLAY_WAIT_SECONDS)
-    return spark.table(log).where("reason IS NULL").drop("reason")
+    return spark.table(log).where("reason IS NULL").select("src_file_nm", "header", "record_count", "missing_cells")
 
 
 def stream_headcount_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_latest_department(spark: SparkSession, data_dir: str) -> DataFrame:
     table = workspace.table("latest_department")
     for folder in _land_rows(spark, data_dir, "timekeeping", "rec_cre_tms", workspace):
         departments.run_latest_department(spark, folder, table, workspace.path("checkpoint"))
-    return spark.table(table)
+    return spark.table(table).drop("bucket")
 
 
 def stream_award_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def stream_cohort_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_reports(files: DataFrame, workspace: Workspace) -> Iterator[str]:
     """Restore the files one delivery at a time, yielding the headcount landing folder after each."""
     root = workspace.path("landing")
-    for delivery in deliveries(files, "arrived_at"):
+    first, *later = deliveries(files, "arrived_at")
+    for delivery in [first, *(delivery for delivery in later if not delivery.isEmpty())]:
         restore_files(delivery, root)
         yield f"{root}/headcount"
 

@@ -3,21 +3,27 @@
 import datetime as dt
 import posixpath
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.plans.headcount.history import append_reports, archive_reports
 from rosterlens.plans.headcount.preparing import prepare_reports
-from rosterlens.plans.headcount.report_files import waiting_reports
+from rosterlens.plans.headcount.report_files import STANDARD_LAYOUT, ReportLayout, waiting_reports
 from rosterlens.plans.headcount.weekly import HeadcountTables, refresh_snapshot
-from rosterlens.sources.folders import file_table
+from rosterlens.sources.folders import FILES_PER_BATCH, file_table, in_batches
 from rosterlens.sources.storage import StoredFile
 from rosterlens.sources.tables import append_table
-from rosterlens.streaming.runner import FILES_PER_BATCH, arrivals, drain, wait_for_files
+from rosterlens.streaming.runner import arrivals, drain, wait_for
+from rosterlens.workspace import scratch
 
 # How long to wait for the week's first report.
 WAIT_SECONDS = 30_000
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What tells a corrected file from the one that it has replaced.
+_VERSION = ("size_bytes", "modified_ms")
 
 ReportHandler = Callable[[Sequence[StoredFile]], None]
 
@@ -31,22 +37,25 @@ def run_report_preparation(
     wait_seconds: float = WAIT_SECONDS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Wait for reports, and write a prepared copy of each new one; landed files stay as they are.
+    """Wait for a new report, and write a prepared copy of each new one; landed files stay as they are.
 
-    The table ``log`` gets a row per file name once its copy is written or refused, and a name in the log
-    is not prepared again. Raises ``TimeoutError`` if the folder stays without a report.
+    The table ``log`` gets a row for every file once its copy is written or refused. A name that has been
+    prepared is never prepared again, and a refused file counts as new once it has changed. Raises
+    ``TimeoutError`` if no new report comes in time.
     """
 
+    def new_among(files: Sequence[StoredFile]) -> list[StoredFile]:
+        return [file for batch in in_batches(files, files_per_batch) for file in _not_in_log(spark, batch, log)]
+
     def prepare(files: Sequence[StoredFile]) -> None:
-        if spark.catalog.tableExists(log):
-            offered = file_table(spark, files).selectExpr("file_name AS src_file_nm")
-            logged = {row.src_file_nm for row in spark.table(log).join(offered, "src_file_nm", "semi").collect()}
-            files = [file for file in files if file.file_name not in logged]
-        if files:
-            append_table(prepare_reports(spark, files, prepared_dir), log)
-
-    wait_for_files(spark, landing, ".csv", wait_seconds)
+        if files := new_among(files):
+            versions = file_table(spark, files).selectExpr("file_name AS src_file_nm", *_VERSION)
+            append_table(prepare_reports(spark, files, prepared_dir).join(versions, "src_file_nm"), log)
+
+    wait_for(lambda: new_among(waiting_reports(spark, landing)), f"new report in {landing}", wait_seconds)
     _drain_reports(spark, landing, checkpoint, prepare, files_per_batch)
+    # Spark announces a path only once, so it is silent about corrections.
+    _work_off(spark, new_among(waiting_reports(spark, landing)), prepare, files_per_batch)
 
 
 def run_history_ingest(
@@ -56,6 +65,7 @@ def run_history_ingest(
     checkpoint: str,
     files_per_batch: int = FILES_PER_BATCH,
     after_append: Callable[[], object] = lambda: None,
+    layout: ReportLayout = STANDARD_LAYOUT,
 ) -> None:
     """Append each landed report to the history exactly once, and archive it or set it aside.
 
@@ -63,16 +73,15 @@ def run_history_ingest(
     """
 
     def load(files: Sequence[StoredFile]) -> None:
-        verdicts = append_reports(spark, files, history)
+        verdicts = append_reports(spark, files, history, layout)
         after_append()
         archive_reports(verdicts, landing)
 
     _drain_reports(spark, landing, checkpoint, load, files_per_batch)
-    # Spark announces a path only once. What is still in the folder came under a name that was used
-    # before, typically a corrected report under the name of a rejected one.
-    unannounced = waiting_reports(spark, landing)
-    if unannounced or not spark.catalog.tableExists(history):
-        load(unannounced)
+    # Spark announces a path only once, so a corrected report under the name of a rejected one is still waiting.
+    _work_off(spark, waiting_reports(spark, landing), load, files_per_batch)
+    if not spark.catalog.tableExists(history):
+        load([])
 
 
 def run_snapshot_refresh(
@@ -82,13 +91,29 @@ def run_snapshot_refresh(
     checkpoint: str,
     today: dt.date,
     files_per_batch: int = FILES_PER_BATCH,
+    layout: ReportLayout = STANDARD_LAYOUT,
 ) -> None:
     """Ingest landed reports, and rebuild the latest-week snapshot after every batch."""
-    run_history_ingest(
-        spark, landing, tables.history, checkpoint, files_per_batch, lambda: refresh_snapshot(spark, tables, today)
-    )
+    refresh = partial(refresh_snapshot, spark, tables, today)
+    run_history_ingest(spark, landing, tables.history, checkpoint, files_per_batch, refresh, layout)
     if not spark.catalog.tableExists(tables.snapshot):
-        refresh_snapshot(spark, tables, today)
+        refresh()
+
+
+def _not_in_log(spark: SparkSession, files: Sequence[StoredFile], log: str) -> Sequence[StoredFile]:
+    """The files that have neither been prepared, nor refused as they now are."""
+    if not files or not spark.catalog.tableExists(log):
+        return files
+    offered, logged = file_table(spark, files), spark.table(log)
+    is_unchanged = F.struct(*(offered[name] for name in _VERSION)) == F.struct(*(logged[name] for name in _VERSION))
+    is_settled = (offered.file_name == logged.src_file_nm) & (logged.reason.isNull() | is_unchanged)
+    return [StoredFile(*row) for row in offered.join(logged, is_settled, "anti").collect()]
+
+
+def _work_off(spark: SparkSession, files: Sequence[StoredFile], handle: ReportHandler, files_per_batch: int) -> None:
+    for batch in batched(files, files_per_batch):
+        with scratch(spark):
+            handle(batch)
 
 
 def _drain_reports(
@@ -96,21 +121,15 @@ def _drain_reports(
 ) -> None:
     """Stream the names of arriving reports; ``handle`` reads their content in blocks, on all executors.
 
-    Spark's file source passes over empty files and names that start with '_' or '.'. These go with the
-    first batch, or on their own if there is none.
+    Spark's file source passes over empty files and names that start with '_' or '.', so callers look at
+    the folder again afterwards.
     """
-    waiting = waiting_reports(spark, landing)
-    overlooked = {file.file_name: file for file in waiting if not file.size_bytes or file.file_name[0] in "_."}
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         # A batch has at most files_per_batch names.
-        announced = (StoredFile(path, posixpath.basename(path), length) for path, length in batch.collect())
-        if files := overlooked | {file.file_name: file for file in announced}:
-            handle(list(files.values()))
-        overlooked.clear()
+        if files := [StoredFile(path, posixpath.basename(path), *version) for path, *version in batch.collect()]:
+            handle(files)
 
     options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
-    names = arrivals(spark, landing, FILE_SCHEMA, "binaryFile", **options).select("path", "length")
-    drain(names, checkpoint, handle_batch)
-    if overlooked:
-        handle(list(overlooked.values()))
+    files = arrivals(spark, landing, FILE_SCHEMA, "binaryFile", **options)
+    drain(files.select("path", "length", F.unix_millis("modificationTime")), checkpoint, handle_batch)

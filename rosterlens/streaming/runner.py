@@ -1,7 +1,8 @@
 """What all incremental jobs share: reading arrivals, working off batches and waiting for files."""
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlens.session import setting
 from rosterlens.sources import storage
+from rosterlens.sources.folders import FILES_PER_BATCH
+from rosterlens.sources.tables import ensure_table, properties, set_properties
+from rosterlens.workspace import scratch
 
-FILES_PER_BATCH = 10_000
 POLL_SECONDS = 120
+# The name of a table property, and of a file in a checkpoint, that identify a stream.
+_STREAM = "rosterlens.stream"
 
 
 def arrivals(
@@ -26,14 +31,39 @@ def arrivals(
     return spark.readStream.format(file_format).schema(schema).options(**settings).load(folder)
 
 
+def claim_table(like: DataFrame, table: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
+    """Create a stream's table if needed, and raise ``ValueError`` if it was filled under another checkpoint.
+
+    A new checkpoint reads all files again and numbers its batches from 0, so it would skip or double rows.
+    """
+    spark = like.sparkSession
+    marker = f"{storage.qualify(spark, checkpoint)}/{_STREAM}"
+    if not storage.exists(marker):
+        storage.write_bytes(marker, uuid.uuid4().hex.encode())
+    with storage.open_file(marker) as file:
+        stream = file.read().decode()
+    ensure_table(like, table, partition_by)
+    owner = properties(spark, table).get(_STREAM)
+    if owner is None and not spark.table(table).inputFiles():
+        set_properties(spark, table, {_STREAM: stream})
+    elif owner != stream:
+        raise ValueError(f"{table} was not filled under the checkpoint {checkpoint}; use its own, or a new table")
+
+
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand every outstanding batch to ``handle``, then return. After a stop the last batch comes again."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
     with _coarse_file_checks(stream.sparkSession):
-        _catching_up(stream, checkpoint).foreachBatch(handle).start().awaitTermination()
+        _catching_up(stream, checkpoint).foreachBatch(handle_and_tidy).start().awaitTermination()
 
 
 def drain_into_table(stream: DataFrame, checkpoint: str, table: str) -> None:
     """Append all outstanding rows to a table, then return. Spark's file sink commits each batch once."""
+    claim_table(stream, table, checkpoint)
     with _coarse_file_checks(stream.sparkSession):
         _catching_up(stream, checkpoint).toTable(table, format="parquet").awaitTermination()
     stream.sparkSession.catalog.refreshTable(table)
@@ -49,13 +79,11 @@ def _coarse_file_checks(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
-def wait_for_files(
-    spark: SparkSession, folder: str, suffix: str, limit_seconds: float, poll_seconds: float = POLL_SECONDS
-) -> None:
-    """Return once the folder holds a file with the suffix; raise ``TimeoutError`` if none comes in time."""
+def wait_for(has_come: Callable[[], object], what: str, limit_seconds: float, poll_seconds: float = POLL_SECONDS) -> None:
+    """Return once ``has_come`` gives a true value; raise ``TimeoutError`` if that takes too long."""
     deadline = time.monotonic() + limit_seconds
-    while not storage.list_files(spark, folder, suffix):
+    while not has_come():
         remaining = deadline - time.monotonic()
         if remaining <= 0:
-            raise TimeoutError(f"no {suffix} file arrived in {folder} within {limit_seconds} seconds")
+            raise TimeoutError(f"no {what} within {limit_seconds} seconds")
         time.sleep(min(poll_seconds, remaining))

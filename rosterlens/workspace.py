@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.session import run_together
 from rosterlens.sources import storage
@@ -74,6 +75,18 @@ def _materialize_in(parent: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells their number once they have been written. That spares a job."""
+    observation = Observation()
+    return rows.observe(observation, F.count(F.lit(1)).alias("rows")), lambda: observation.get["rows"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows, and their number."""
+    rows, row_count = counting(rows)
+    return materialize(rows), row_count()
+
+
 def materialize_together(*results: DataFrame) -> list[DataFrame]:
     """Materialize independent results side by side."""
     return run_together(results[0].sparkSession, [functools.partial(materialize, rows) for rows in results])

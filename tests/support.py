@@ -31,6 +31,8 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample data: sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

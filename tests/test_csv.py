@@ -5,12 +5,16 @@ import json
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from rosterlens.plans.staff.files import load_extracts
 from rosterlens.sources import folders
-from rosterlens.sources.csv_blocks import read_csv_blocks
+from rosterlens.sources.csv_blocks import BLOCK_BYTES, read_csv_blocks
 from rosterlens.sources.csv_files import infer_column_types, load_csv, read_extracts, read_inferred, write_csv
+from rosterlens.sources.csv_text import Lines, MalformedText
 from rosterlens.sources.schemas import parse_schema, read_schema
 from rosterlens.sources.storage import list_files
 from rosterlens.sources.tables import literal_table
@@ -54,6 +58,49 @@ def test_blocks_of_any_size_give_every_record_once_and_in_place(spark, tmp_path,
     assert found == {name: csv_records(content, banner_lines) for name, content in contents.items()}
 
 
+def standard_records(text):
+    """The records that Python's reader finds; None if it fails, or if a quoted cell swallows a further line."""
+    try:
+        *records, last = filter(None, csv.reader(io.StringIO(text + "\nlast line", newline="\n")))
+    except csv.Error:
+        return None
+    return records if last == ["last line"] else None
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.text('"",\n\raé', max_size=14))
+def test_any_text_is_split_as_by_the_standard_reader(text):
+    if (expected := standard_records(text)) is None:
+        with pytest.raises(MalformedText):
+            Lines(text.encode()).records()
+    else:
+        assert Lines(text.encode()).records().to_pylist() == expected
+
+
+@pytest.mark.parametrize("block_bytes", [1, 3, 16, BLOCK_BYTES])
+def test_bare_and_unclosed_quotes_give_the_same_outcome_at_every_block_size(spark, tmp_path, block_bytes):
+    chance, pieces = random.Random(0), ['"', '48" fork', '"a\nb"', ',"', '",', ",", "\n", "\n", "\r\n", "é"]
+    texts = {f"{number}.csv": "".join(chance.choices(pieces, k=20)) for number in range(60)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    blocks, found = read_csv_blocks(spark, list_files(spark, str(tmp_path)), 0, block_bytes), {}
+    for block in blocks.orderBy("file_name", "block_no").collect():
+        records = found.setdefault(block.file_name, [block.header])
+        found[block.file_name] = None if block.error or records is None else records + block.records
+    assert found == {name: standard_records(text) for name, text in texts.items()}
+    assert 10 < list(found.values()).count(None) < 50
+
+
+def test_a_large_extract_with_a_bare_quote_loads_every_record(spark, tmp_path, table_name):
+    jobs = ['Picker 48" fork', *['"Night\nfill"', "Cashier"] * 70_000]
+    content = "ID - Win,Job Functions\n" + "".join(f"{number},{job}\n" for number, job in enumerate(jobs, start=1))
+    assert (tmp_path / "large.csv").write_text(content) > BLOCK_BYTES
+    loaded = load_extracts(spark, str(tmp_path), table_name("staff")).where("id_win = record_no")
+    counts = [('picker 48" fork', 1), ("night fill", 70_000), ("cashier", 70_000)]
+    assert_same_rows(loaded.groupBy("job_function").count(), counts)
+
+
 def test_export_and_load_lose_nothing(spark, tmp_path):
     chance, ddl = random.Random(5), "id bigint, a string, b string, day date, at timestamp_ntz, pay double"
     rows = [
@@ -81,7 +128,14 @@ def test_a_rerun_replaces_the_export_and_keeps_its_order(spark, tmp_path, monkey
     parts = [csv_records(path.read_bytes()) for path in sorted(tmp_path.glob("*.csv"))]
     assert all(header == ["id"] for header, _ in parts)
     assert [int(cell) for _, records in parts for (cell,) in records] == list(reversed(range(30)))
-    assert (tmp_path / "notes.txt").read_text() == "not ours"
+    assert [path.read_text() for path in tmp_path.iterdir() if path.suffix != ".csv"] == ["not ours"]
+
+
+def test_a_draft_never_lies_in_the_published_folder_and_exports_are_counted(spark, tmp_path):
+    with folders.publishing(spark, str(tmp_path), ".csv") as draft:
+        spark.range(3).write.csv(draft, mode="append")
+        assert list(tmp_path.iterdir()) == []
+    assert [write_csv(spark.range(size).orderBy("id"), str(tmp_path)) for size in (7, 0)] == [7, 0]
 
 
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
@@ -163,3 +217,10 @@ def test_one_odd_cell_in_any_file_decides_a_type(spark, tmp_path):
     typed = read_inferred(spark, str(tmp_path))
     assert typed.dtypes[:6] == [(name, facts[0]) for name, facts in expected.items()]
     assert_same_rows(typed.select("Whole", "Rate %"), [(1, 2.0), (-4, 5.0), (None, 0.5)])
+
+
+def test_a_number_beyond_64_bits_survives_the_inferred_scan(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Card,Widest\n60012345678901234567,9223372036854775807\n7,1\n")
+    assert_same_rows(infer_column_types(spark, str(tmp_path)).select("inferred_type"), [("bigint",)] * 2)
+    expected = [("60012345678901234567", 2**63 - 1), ("7", 1)]
+    assert_same_rows(read_inferred(spark, str(tmp_path)).select("Card", "Widest"), expected)

@@ -1,11 +1,13 @@
 import datetime as dt
+import json
+from functools import partial
 
 import pytest
 
 from rosterlens.plans.headcount import history, report_files, weekly
 from rosterlens.plans.headcount.report_files import judge_reports, parse_reports, waiting_reports
 from rosterlens.plans.headcount.weekly import HeadcountTables, run_weekly_load
-from rosterlens.sources import csv_blocks
+from rosterlens.sources import csv_blocks, folders, partitions
 from rosterlens.sources.tables import literal_table
 from rosterlens.streaming import reports as report_streams
 from rosterlens.streaming.reports import run_history_ingest, run_report_preparation, run_snapshot_refresh
@@ -145,18 +147,13 @@ def test_merge_replaces_by_name_across_dates_and_survives_a_stop(spark, landing,
     )
     files = waiting_reports(spark, str(landing))
 
-    run_sql, swaps = spark.sql, []
-
-    def stop_at_second_swap(statement, **values):
-        swaps.extend(["swap"] * ("SET LOCATION" in statement))
-        if len(swaps) == 2:
-            raise Stop
-        return run_sql(statement, **values)
+    def stop_with_partitions_emptied(rows, table, _partition_by):
+        spark.sql(f"TRUNCATE TABLE {table} PARTITION (report_effective_date = '2024-01-13')")
+        raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(spark, "sql", stop_at_second_swap)
+        patch.setattr(partitions, "overwrite_partitions", stop_with_partitions_emptied)
         history.merge_reports(spark, files, tables.history)
-    assert {3, 4} <= set(employees(spark, tables.history))
 
     for _ in range(2):
         history.merge_reports(spark, files, tables.history)
@@ -164,6 +161,56 @@ def test_merge_replaces_by_name_across_dates_and_survives_a_stop(spark, landing,
     land(landing / "next", {"x.csv": report(7, date="2024-01-06"), "y.csv": report(8, date="")})
     history.append_reports(spark, waiting_reports(spark, str(landing / "next")), tables.history)
     assert employees(spark, tables.history) == [3, 3, 4, 5, 6, 7, 8]
+    by_path = spark.read.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/{tables.history}")
+    assert_same_rows(by_path, spark.table(tables.history).collect())
+
+
+def test_a_large_report_with_a_bare_quote_is_loaded_whole(spark, landing, tables):
+    content = report(*range(12_000)).replace(b" Yard ", b'48" gate', 1)
+    land(landing, {"large.csv": content, "unclosed.csv": content + b'"never closed\n'})
+    stored = history.ingest_reports(spark, str(landing), tables.history)
+    assert len(content) > csv_blocks.BLOCK_BYTES and employees(spark, tables.history) == list(range(12_000))
+    assert stored.where("employee_id = '0'").first().location == '48" gate'
+    assert "well-formed" in (landing / "Rejected/unclosed.csv.reason.txt").read_text()
+
+
+def test_the_callers_schema_decides_what_loads_and_may_gain_columns(spark, landing, tables, tmp_path):
+    kinds = {"employee_id": "INTEGER", "report_effective_date": "DATE", "hire_date": "DATE"}
+    fields = [{"name": name, "type": kinds.get(name, "STRING")} for name in REPORT_COLUMNS]
+    fields[1]["mode"] = "REQUIRED"
+
+    def run(files, *more_fields):
+        (tmp_path / "schema.json").write_text(json.dumps([*fields, *more_fields]))
+        land(landing, files)
+        return run_weekly_load(spark, str(landing), tables, TODAY, schema_path=str(tmp_path / "schema.json"))
+
+    newer = report(1, header=[*RECORD, "City"], City="Ajax")
+    refused = {"newer.csv": newer, "undated.csv": report(3, date="NA"), "no date.csv": report(4, header=list(RECORD)[1::2])}
+    refused |= {f"id {number}.csv": report(text) for number, text in enumerate(["7.0", " 7", "9" * 19])}
+    run(refused | {"older.csv": report("+2", header=[title for title in RECORD if title != "Location"])})
+    assert {path.name for path in (landing / "Rejected").glob("*.csv")} == set(refused)
+
+    snapshot = run({"newer.csv": newer}, {"name": "city", "type": "STRING"})
+    assert_same_rows(snapshot.select("employee_id", "category"), [("1", "Frozen"), ("2", "Not applicable")])
+    stored = spark.table(tables.history).select("employee_id", "location", "city")
+    assert_same_rows(stored, [(1, " Yard ", "Ajax"), (2, None, None)])
+
+
+def test_a_backlog_and_files_that_spark_overlooks_are_loaded_in_batches(spark, landing, tables, tmp_path, monkeypatch):
+    sizes = []
+
+    def parse_and_note(spark, files, layout):
+        sizes.append(len(files))
+        return parse_reports(spark, files, layout)
+
+    monkeypatch.setattr(history, "parse_reports", parse_and_note)
+    land(landing, {f"_{number}.csv": report(number) for number in range(3)})
+    run_history_ingest(spark, str(landing), tables.history, str(tmp_path / "checkpoint"), files_per_batch=2)
+    monkeypatch.setattr(history, "in_batches", partial(folders.in_batches, size=2))
+    land(landing, {f"{number}.csv": report(number) for number in range(3, 6)})
+    run_weekly_load(spark, str(landing), tables, TODAY)
+    assert sizes == [2, 1, 2, 1] and employees(spark, tables.history) == list(range(6))
+    assert waiting_reports(spark, str(landing)) == []
 
 
 @pytest.fixture
@@ -233,22 +280,27 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
     stop_once(monkeypatch, report_streams, "append_table", after=True)
     with pytest.raises(Exception, match="stopped for the test"):
         run()
-    first_copy = (prepared / "a,b.csv").read_bytes()
-    land(landing, {"_large.csv": report(*range(30))})
+    first_copy = (prepared / "a,b.csv/part-00000.csv").read_bytes()
+    land(landing, {"_large.csv": report(*range(30)), "_large.part-00001.csv": report(1), "short banner.csv": report(1)})
     run()
+    with pytest.raises(TimeoutError):
+        run()
 
-    assert (prepared / "a,b.csv").read_bytes() == first_copy and b"Private" not in first_copy
+    assert (prepared / "a,b.csv/part-00000.csv").read_bytes() == first_copy and b"Private" not in first_copy
     header, (record,) = csv_records(first_copy)
     cells = dict(zip(header, record, strict=True))
     assert header == [*REPORT_COLUMNS, "rec_cre_tms", "src_file_nm"]
     assert (cells["job_profile"], cells["store_support_colleague"]) == (RECORD["Job Profile"], "")
     assert cells["src_file_nm"] == "a,b.csv"
-    parts = [csv_records(path.read_bytes()) for path in sorted(prepared.glob("_large*.csv"))]
+    parts = [csv_records(path.read_bytes()) for path in sorted(prepared.glob("_large.csv/*"))]
     assert len(parts) > 1 and [int(record[0]) for _, records in parts for record in records] == list(range(30))
-    assert not (prepared / "clash.csv").exists() and csv_records((prepared / "none.csv").read_bytes()) == (header, [])
+    assert not (prepared / "clash.csv").exists()
+    assert csv_records((prepared / "none.csv/part-00000.csv").read_bytes()) == (header, [])
     assert_same_rows(
         spark.table(log).where("reason IS NULL").select("src_file_nm", "record_count", "missing_cells"),
-        [("a,b.csv", 1, 3), ("none.csv", 0, 0), ("_large.csv", 30, 90)],
+        [("none.csv", 0, 0), ("_large.csv", 30, 90)]
+        + [(name, 1, 3) for name in ("a,b.csv", "_large.part-00001.csv", "short banner.csv")],
     )
+    assert spark.table(log).where("reason IS NOT NULL").count() == 2
     assert "private" not in str(spark.table(log).collect()).lower()
     assert all((landing / name).read_bytes() == content for name, content in arrived.items())

@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlens.operators import logistic, scorecard
+from rosterlens.operators import logistic
 from rosterlens.operators.evidence import separation, woe_table
+from rosterlens.operators.levels import learn_vocabulary, with_indicators
 from rosterlens.operators.logistic import fit_logistic
 from rosterlens.operators.optimal_bins import Prebins, best_sized_bounds, categorical_bins, numeric_bins
 from rosterlens.operators.prebinning import tree_prebins
-from rosterlens.operators.scorecard import Scorecard, learn_vocabulary, with_indicators
+from rosterlens.operators.scorecard import Scorecard
 from rosterlens.plans.attrition.diagnostics import confusion_by_split, strongest_levels
 from rosterlens.plans.attrition.risk import Cohort
 from rosterlens.sources.tables import literal_table
@@ -129,17 +130,16 @@ def test_training_needs_both_outcomes(spark, counts):
 
 @pytest.fixture(params=[64, 0], ids=["inline", "joined"])
 def either_lookup(request, monkeypatch):
-    monkeypatch.setattr(scorecard, "INLINE_LEVELS", request.param)
+    monkeypatch.setattr("rosterlens.operators.levels.LISTED_LEVELS", request.param)
 
 
 def test_unseen_and_null_levels_contribute_nothing(spark, tmp_path, either_lookup):
-    model = Scorecard.fit(
-        staff_with(spark, {"A": (9, 1), "B": (2, 5), None: (3, 3)}), "left", {"shift": ["A", "B", "C"]}
-    )
-    assert model.coefficients["shift"]["C"] == 0
+    vocabulary = learn_vocabulary(staff_with(spark, dict.fromkeys("ABC", (1, 0))), ["shift"])
+    model = Scorecard.fit(staff_with(spark, {"A": (9, 1), "B": (2, 5), None: (3, 3)}), "left", vocabulary)
+    assert model.table(spark).where("level = 'C'").first().coefficient == 0
     model.save(spark, str(tmp_path / "model.json"))
     reloaded = Scorecard.load(spark, str(tmp_path / "model.json"))
-    assert reloaded == model
+    assert sorted(reloaded.table(spark).collect()) == sorted(model.table(spark).collect())
     scores = reloaded.score(staff_with(spark, {"C": (1, 0), "new": (1, 0), None: (1, 0)}), "p").select("p")
     assert_same_rows(scores, [(1 / (1 + math.exp(-model.intercept)),)] * 3)
 
@@ -150,15 +150,26 @@ def test_a_model_without_levels_is_its_intercept(spark):
     assert_same_rows(model.score(rows, "p").select("p"), [(0.25,)] * 4)
 
 
-def test_vocabulary_is_ordered_by_code_point_and_bounded(spark, monkeypatch, either_lookup):
+def test_vocabulary_is_ordered_by_code_point(spark, either_lookup):
     rows = staff_with(spark, dict.fromkeys(["b", "𝒳", "ﬀ", "B", "", None], (1, 0)))
-    vocabulary = learn_vocabulary(rows, ["shift"])
-    assert vocabulary == {"shift": ["", "B", "b", "ﬀ", "𝒳"]}
-    expected = zip([*vocabulary["shift"], None], np.eye(6, 5, dtype=int).tolist())
-    assert_same_rows(with_indicators(rows, vocabulary, "indicators").drop("left"), expected)
-    monkeypatch.setattr(scorecard, "MAX_LEVELS", 4)
-    with pytest.raises(ValueError, match="more than 4 levels"):
-        learn_vocabulary(rows, ["shift"])
+    expected = zip(["", "B", "b", "ﬀ", "𝒳", None], np.eye(6, 5, dtype=int).tolist())
+    assert_same_rows(with_indicators(rows, learn_vocabulary(rows, ["shift"]), "indicators").drop("left"), expected)
+
+
+def test_a_model_with_very_many_levels_is_fitted_saved_and_scored_as_tables(spark, tmp_path):
+    rows = spark.range(210_000).selectExpr(
+        "string(id) AS rating", "string(id % 2) AS shift", "int(id % 2 + id % 5 > 3) AS left"
+    )
+    vocabulary = learn_vocabulary(rows, ["shift", "rating"])
+    assert vocabulary["shift"] == ["0", "1"] and vocabulary["rating"].count() == 210_000
+    Scorecard.fit(rows, "left", vocabulary).save(spark, str(tmp_path / "model.json"))
+    model = Scorecard.load(spark, str(tmp_path / "model.json"))
+
+    # At the optimum, a level's coefficient is the sum of its rows' residuals.
+    coefficients = model.table(spark).where("feature = 'rating'").withColumnRenamed("level", "rating")
+    scored = model.score(rows, "p").join(coefficients, "rating")
+    count, error = scored.selectExpr("count(*)", "max(abs(left - p - coefficient))").first()
+    assert count == 210_000 and error < 1e-5
 
 
 def test_tied_coefficients_are_placed_by_name_on_both_sides(spark):

@@ -76,14 +76,12 @@ def test_award_codes_are_filtered_in_the_scan_and_counted_before_the_shuffle(spa
     assert "In(scan_cd, [19277,8727])" in plan and "partial_count" in plan
 
 
-def test_adaptive_execution_can_split_a_card_that_many_employees_declare(spark, plan_of, settings):
+def test_the_pairs_of_a_number_that_both_sides_repeat_are_spread_over_tasks(spark, settings):
     settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1MB"}
     )
-    cards = spark.range(30_000).selectExpr("string(id) AS emple_id", "string(if(id < 500, id, 0)) AS card_num")
-    identities = spark.range(500).selectExpr("id AS cons_wallt_id", "string(id) AS identity_num")
-    links = card_links(cards, identities, ["cons_wallt_id"])
-    assert len(links.collect()) == 30_000 and "skew=true" in plan_of(links)
+    numbers = spark.range(2_500).selectExpr("id", "string(if(id < 2000, 0, id)) AS number")
+    cards = numbers.selectExpr("string(id) AS emple_id", "number AS card_num")
+    links = card_links(cards, numbers.toDF("cons_wallt_id", "identity_num"), ["cons_wallt_id"])
+    per_task = [count for _, count in links.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 2_000**2 + 500 and max(per_task) < sum(per_task) / 4

@@ -68,6 +68,7 @@ STATED_IN_SQL = {
     factors.binning_quality: factors_sql.BINNING_QUALITY_SQL,
     factors.band_dimension: factors_sql.BAND_DIMENSION_SQL,
     factors.histogram_auto: factors_sql.HISTOGRAM_AUTO_SQL,
+    factors.category_chosen_estimators: factors_sql.PAY_ESTIMATES_SQL,
     staff.clean_colleagues: staff_sql.CLEAN_COLLEAGUES_SQL,
     staff.clean_adjustments: staff_sql.CLEAN_ADJUSTMENTS_SQL,
     staff.tenure_and_age: staff_sql.TENURE_AND_AGE_SQL,

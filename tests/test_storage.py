@@ -5,12 +5,20 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 
 from rosterlens.sources import storage
 from rosterlens.sources.copies import copy_samples, copy_table
 from rosterlens.sources.folders import write_files
-from rosterlens.sources.tables import append_table, literal_table, overwrite_partitions, refresh_table, replace_table
-from rosterlens.workspace import Workspace, materialize, shared_folder
+from rosterlens.sources.tables import (
+    append_table,
+    literal_table,
+    overwrite_partitions,
+    properties,
+    refresh_table,
+    replace_table,
+)
+from rosterlens.workspace import Workspace, materialize, materialize_together, scratch, shared_folder
 from tests.support import assert_same_rows, rows_of
 
 
@@ -20,6 +28,22 @@ def test_working_data_goes_to_the_sessions_checkpoint_folder(spark):
     assert all(storage.locate(folder)[1] in unquote(uri) for rows in stored for uri in rows.inputFiles())
 
 
+def test_a_scratch_block_deletes_what_it_does_not_keep(spark):
+    with scratch(spark) as keep:
+        passing, _ = materialize_together(spark.range(3), spark.range(1))
+        files, kept = passing.inputFiles(), keep(passing)
+    assert kept.count() == 3 and not any(map(storage.exists, files))
+
+
+def test_a_file_is_moved_between_stores(tmp_path, monkeypatch):
+    (tmp_path / "store").mkdir()
+    store = fs.SubTreeFileSystem(str(tmp_path / "store"), fs.LocalFileSystem())
+    monkeypatch.setitem(storage._connections, "other://store/", (store, ""))
+    (tmp_path / "a.csv").write_text("content")
+    storage.move_file(str(tmp_path / "a.csv"), "other://store/new/a.csv")
+    assert {path: path.read_text() for path in tmp_path.rglob("*.*")} == {tmp_path / "store/new/a.csv": "content"}
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     folders = [None]
     context = SimpleNamespace(
@@ -104,9 +128,31 @@ def test_a_copy_replaces_rows_and_schema_of_its_destination(spark, table_name):
     replace_table(spark.range(9), destination)
     for _ in range(2):
         assert_same_rows(copy_table(spark, source, destination), [("",), ("",), (None,)])
-    with pytest.raises(Exception, match="UNSUPPORTED_OVERWRITE"):
-        copy_table(spark, source, source)
-    assert spark.table(source).count() == 3
+    assert copy_table(spark, source, source).count() == 3
+
+
+def test_a_failed_copy_leaves_the_destination_and_no_other_table(spark, tmp_path):
+    destination = Workspace(spark, "test").table("copy")
+    spark.range(1000, numPartitions=2).write.parquet(str(tmp_path / "source"))
+    copy_table(spark, str(tmp_path / "source"), destination)
+    # A deliberately corrupt file, made up for this test.
+    (tmp_path / "source" / "part-9.parquet").write_bytes(b"not Parquet at all")
+    with pytest.raises(Exception, match="part-9.parquet"):
+        copy_table(spark, str(tmp_path / "source"), destination)
+    assert spark.table(destination).count() == 1000
+    assert [table.name for table in spark.catalog.listTables(destination.split(".")[0]) if table.namespace] == ["copy"]
+
+
+@pytest.mark.parametrize("clause", ["", "PARTITIONED BY (part)", "LOCATION '{folder}'"])
+def test_a_refresh_keeps_the_definition_and_on_failure_the_rows(spark, tmp_path, table_name, clause):
+    table, notes = table_name("export"), "COMMENT 'for \\'payroll\\'' TBLPROPERTIES (team = 'pay')"
+    spark.sql(f"CREATE TABLE {table} (id int, part int) USING parquet {clause.format(folder=tmp_path)} {notes}")
+    refresh_table(spark.range(3).selectExpr("id", "1 AS part"), table)
+    with pytest.raises(Exception, match="broken row"):
+        refresh_table(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id", "1 AS part"), table)
+    assert_same_rows(spark.table(table), [(0, 1), (1, 1), (2, 1)])
+    assert rows_of(refresh_table(spark.range(1).selectExpr("2 AS part", "id"), table)) == [(0, 2)]
+    assert (properties(spark, table), spark.catalog.getTable(table).description) == ({"team": "pay"}, "for 'payroll'")
 
 
 def test_a_rerun_replaces_the_samples(spark, table_name):

@@ -1,15 +1,15 @@
 import datetime as dt
 import threading
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from rosterlens.operators.scorecard import Scorecard
+from rosterlens.sources import partitions
 from rosterlens.sources.tables import literal_table
 from rosterlens.streaming import awards, departments, scoring
 from rosterlens.streaming.replay import deliveries
-from rosterlens.streaming.runner import wait_for_files
+from rosterlens.streaming.runner import wait_for
+from rosterlens.workspace import Workspace
 from tests.reports import stop_once
 from tests.support import assert_same_rows, rows_of
 
@@ -22,34 +22,42 @@ def deliver(spark, folder, schema, *rows):
     literal_table(spark, rows, schema).write.parquet(str(folder), mode="append")
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_latest_department_bears_late_rows_and_a_replayed_batch(spark, tmp_path, table_name, monkeypatch, after):
+@pytest.mark.parametrize("step", ["materialize", "append_table", "overwrite_partitions", "rewrite_partitions"])
+def test_latest_department_bears_late_rows_and_a_replayed_batch(spark, tmp_path, table_name, monkeypatch, step):
     table = table_name("departments")
 
     def run(*entries):
         deliver(spark, tmp_path / "entries", departments.TIME_ENTRY_SCHEMA, *entries)
         departments.run_latest_department(spark, str(tmp_path / "entries"), table, str(tmp_path / "checkpoint"))
 
+    def stored():
+        return spark.table(table).drop("bucket")
+
     run(("a", day(5), "x/1/y"), ("b", day(5), "x/1/y"), ("c", day(5), "x/1/y"), (None, day(5), ""), ("d", None, ""))
-    assert_same_rows(spark.table(table), [(name, 1, day(5), 1) for name in "abc"])
-    stop_once(monkeypatch, departments, "fold_batch", after)
+    assert_same_rows(stored(), [(name, 1, day(5), 1) for name in "abc"])
+    stop_once(monkeypatch, partitions, step, after=True)
     with pytest.raises(Exception, match="stopped for the test"):
         run(("a", day(4), "x/2/y"), ("b", day(5), "x/1/y"), ("b", day(5), "none"))
     run(("c", day(6), "x/3/y"))
-    assert_same_rows(
-        spark.table(table), [("a", 1, day(5), 1), ("b", 1, day(5), 2), ("b", None, day(5), 1), ("c", 3, day(6), 1)]
-    )
+    assert_same_rows(stored(), [("a", 1, day(5), 1), ("b", 1, day(5), 2), ("b", None, day(5), 1), ("c", 3, day(6), 1)])
+
+
+def test_a_batch_rewrites_only_its_partitions_in_place_and_a_new_checkpoint_is_refused(spark, tmp_path):
+    workspace, entries = Workspace(spark, "test"), tmp_path / "entries"
+    table = workspace.table("departments")
 
+    def run(checkpoint, *rows):
+        deliver(spark, entries, departments.TIME_ENTRY_SCHEMA, *rows)
+        departments.run_latest_department(spark, str(entries), table, str(tmp_path / checkpoint))
+        return set(spark.table(table).inputFiles())
 
-def test_a_long_catch_up_keeps_two_of_its_versions_and_all_of_earlier_runs(spark, tmp_path, table_name):
-    table, entries = table_name("departments"), tmp_path / "entries"
-    for days in ([1], [2, 3, 3, 1]):
-        for number in days:
-            deliver(spark, entries, departments.TIME_ENTRY_SCHEMA, ("a", day(number), "x/1/y"))
-        departments.run_latest_department(spark, str(entries), table, str(tmp_path / "checkpoint"), files_per_batch=1)
-    assert rows_of(spark.table(table)) == [("a", 1, day(3), 2)]
-    versions = Path(urlparse(spark.table(table).inputFiles()[0]).path).parents[1]
-    assert sorted(folder.name.split("-")[1] for folder in versions.iterdir()) == ["0", "3", "4"]
+    before = run("own", *((str(number), day(1), "x/1/y") for number in range(200)))
+    after = run("own", ("7", day(2), "x/3/y"))
+    assert len(before - after) == 1 < len(before)
+    assert_same_rows(spark.read.parquet(workspace.path("tables/departments")), rows_of(spark.table(table)))
+    with pytest.raises(ValueError, match="not filled under the checkpoint"):
+        run("another", ("8", day(2), "x/3/y"))
+    assert spark.table(table).count() == 200
 
 
 def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, table_name, monkeypatch):
@@ -73,15 +81,17 @@ def test_award_points_pair_rows_in_either_order_however_late(spark, tmp_path, ta
     stop_once(monkeypatch, awards, "overwrite_partitions", after=True)
     with pytest.raises(Exception, match="stopped for the test"):
         run(baskets=[(2, 2, 8)], scans=[(1, 14), (1, 14), (3, 15)])
+    other_week = set(spark.table(totals).inputFiles())
     assert_same_rows(
         run(baskets=[(1, 1, 7)], scans=[]), [(10, day(7), 4, 20), (None, day(8), 1, 5), (10, day(200), 1, 5)]
     )
+    assert other_week < set(spark.table(totals).inputFiles())
 
 
-@pytest.mark.parametrize("ratings", [0, 500])
+@pytest.mark.parametrize("ratings", [0, 60_000])
 def test_scoring_appends_each_row_once_across_restarts(spark, tmp_path, table_name, ratings):
     model_path, table = str(tmp_path / "model.json"), table_name("scores")
-    performance = {f"rating {number}": 1.0 for number in range(ratings)}
+    performance = spark.range(ratings).selectExpr("string(id) AS level", "1D AS value") if ratings else {}
     Scorecard(0.0, {"potential_level": {"High Potential": 1000.0}, "performance": performance}).save(spark, model_path)
 
     def run():
@@ -94,6 +104,8 @@ def test_scoring_appends_each_row_once_across_restarts(spark, tmp_path, table_na
     deliver(spark, tmp_path / "rows", scoring.PAY_ROUND_SCHEMA, (3, 7, None, None, 9))
     run()
     assert_same_rows(spark.table(table), [(1, 7, 1.0, 1), (3, 7, 0.5, 0)])
+    with pytest.raises(ValueError, match="not filled under the checkpoint"):
+        scoring.run_cohort_scoring(spark, str(tmp_path / "rows"), model_path, table, str(tmp_path / "another"))
 
 
 @pytest.mark.parametrize("microseconds", [[], [5, 5, 5], list(range(30))])
@@ -103,9 +115,9 @@ def test_deliveries_hold_every_row_once_in_arrival_order(spark, microseconds):
     assert len(parts) == 3 and [row for part in parts for row in part] == times
 
 
-def test_waiting_ends_when_a_file_comes_and_fails_when_none_does(spark, tmp_path):
-    (tmp_path / "upload.csv.tmp").touch()
-    with pytest.raises(TimeoutError):
-        wait_for_files(spark, str(tmp_path), ".csv", limit_seconds=0.2, poll_seconds=0.05)
-    threading.Timer(0.2, (tmp_path / "report.csv").touch).start()
-    wait_for_files(spark, str(tmp_path), ".csv", limit_seconds=30, poll_seconds=0.05)
+def test_waiting_ends_when_a_file_comes_and_fails_when_none_does(tmp_path):
+    report = tmp_path / "report.csv"
+    with pytest.raises(TimeoutError, match="no report within"):
+        wait_for(report.exists, "report", limit_seconds=0.2, poll_seconds=0.05)
+    threading.Timer(0.2, report.touch).start()
+    wait_for(report.exists, "report", limit_seconds=30, poll_seconds=0.05)

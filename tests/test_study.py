@@ -1,10 +1,14 @@
 import pytest
 
+from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.attrition import queries, sql, study
-from rosterlens.sources.tables import read_tables
+from rosterlens.plans.factors import publication
+from rosterlens.plans.factors import queries as factors
+from rosterlens.sources.tables import read_table, read_tables
 from tests.plain_readers import csv_records, sheet_cells
 from tests.reports import Stop, files_in, stop_once
-from tests.support import assert_same_rows, sample_folder
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sample_folder
+from tests.test_queries_match_sql import STATED_IN_SQL
 
 OUTPUT_SQL = {
     "attrition_risk": sql.ATTRITION_RISK_SQL,
@@ -82,3 +86,35 @@ def test_the_needed_columns_are_enough(spark, tmp_path):
     )
     listing = study.run_study(past, colleagues, current, roster.limit(0), str(tmp_path))
     assert [row.output_name for row in listing.where("row_count = 0").collect()] == ["subsidiary_backtest"]
+
+
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_the_factor_study_publishes_each_table_once_and_sums_them_up(spark, data_dir, db, tmp_path, monkeypatch):
+    colleagues = read_table(spark, data_dir, "colleagues")
+    stop_once(monkeypatch, publication, "publish_parquet", after=False)
+    with pytest.raises(Stop):
+        publication.run_factor_study(colleagues.limit(50), EXPORT_DATE, str(tmp_path))
+    overview = publication.run_factor_study(colleagues, EXPORT_DATE, str(tmp_path))
+
+    stored = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+    statements = {query.__name__: statement for query, statement in STATED_IN_SQL.items()}
+    for name, rows in stored.items():
+        if name in statements:
+            assert_matches_sql(rows, db, statements[name])
+        else:
+            assert_same_rows(rows, rows_of(getattr(factors, name)(spark, data_dir)))
+
+    tables, expected = {name: rows.collect() for name, rows in stored.items() if "feature" in rows.columns}, []
+    for kind, name in {"numeric": "optimal_bins_tree", "categorical": "optimal_bins_categorical_table"}.items():
+        for feature in {row.feature for row in tables[name]}:
+            bins, bars, levels = (
+                [row for row in tables[table] if row.feature == feature]
+                for table in (name, "histogram_auto", "attrition_drivers")
+            )
+            missing = sum(row.employees for row in bins if row.bin_no == -1)
+            bins_iv, levels_iv = (sum((row.iv or 0 for row in rows), 0.0) for rows in (bins, levels))
+            _, riskiest = min(((-row.leavers / row.employees, row.level) for row in levels), default=(0, None))
+            counts = len(levels), sum(row.employees for row in levels)
+            expected.append((feature, kind, missing, len(bars), len(bins), bins_iv, *counts, levels_iv, riskiest))
+    assert len(stored) == len(expected) == 10
+    assert_same_rows(overview, expected)

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType
 from rosterlens.operators import joins, profiling
 from rosterlens.operators.cleaning import apply_types, first_per_key, key_report, repeated_keys
 from rosterlens.operators.distributions import auto_bin_count, auto_histogram, describe, fixed_histogram
+from rosterlens.operators.estimates import estimate_by_category
 from rosterlens.operators.joins import join_with_suffixes, many_to_many_join, salted_join
 from rosterlens.operators.reshaping import dense_counts, mean_matrix
 from rosterlens.operators.sketches import approx_cuts, approx_profile, frequent_values
@@ -203,3 +204,13 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     found = {code: count for code, count, _ in frequent_values(codes, "code", 0.0045).collect()}
     assert found.keys() == {"", "rare"} and all(abs(found[code] - exact[code]) <= 140 for code in found)
     assert approx_profile(codes).first().approx_distinct == pytest.approx(codes.distinct().count(), rel=0.03)
+
+
+def test_estimators_are_chosen_or_supplied_and_default_to_the_mean_of_all_categories(spark):
+    rows = [("Day", "x", pay) for pay in (1.0, 1.0, 3.0, 7.0, None)] + [("day ", "y", 5.0), (None, "z", 9.0)]
+    staff = apply_types(literal_table(spark, rows, "shift string, notes string, pay double"), {"shift": StringType()})
+    assert_same_rows(estimate_by_category(staff, "pay"), [("shift", "Day", "mean", 4, 3.0), ("shift", "day ", "mean", 1, 5.0)])
+    chosen = estimate_by_category(staff, "pay", ["median", "stddev"]).select("estimator", "estimate")
+    assert_same_rows(chosen, [("median", 2.0), ("stddev", 8**0.5), ("median", 5.0), ("stddev", None)])
+    own = estimate_by_category(staff, "pay", {"mode": lambda values: F.max_by(values.value, values.copies)}, ["notes"])
+    assert_same_rows(own.select("category", "estimate"), [("x", 1.0), ("y", 5.0), ("z", 9.0)])

@@ -4,6 +4,7 @@ import math
 import zipfile
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,10 +12,13 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from rosterlens.plans.staff.files import load_pay_reviews
-from rosterlens.sources.sheet_xml import read_first_sheet, write_sheet
+from rosterlens.plans.staff.files import load_inferred_workbooks, load_pay_reviews
+from rosterlens.sources import storage
+from rosterlens.sources.inferred_workbooks import cell_by_cell
+from rosterlens.sources.sheet_xml import TEXT, UNREADABLE, read_first_sheet, write_sheet
 from rosterlens.sources.tables import literal_table
 from rosterlens.sources.workbooks import read_workbooks, write_workbooks
+from rosterlens.workspace import shared_folder
 from tests.plain_readers import sheet_cells
 from tests.support import assert_same_rows, rows_of
 
@@ -31,10 +35,14 @@ def handmade_workbook(rows_xml, shared_xml=""):
         "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{PACKAGE_LINKS}">
             <Relationship Id="a" Type="{LINKS}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
-            <Relationship Id="c" Type="{LINKS}/sharedStrings" Target="strings.xml"/></Relationships>""",
+            <Relationship Id="c" Type="{LINKS}/sharedStrings" Target="strings.xml"/>
+            <Relationship Id="d" Type="{LINKS}/styles" Target="styles.xml"/></Relationships>""",
         "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{rows_xml}</sheetData></worksheet>",
         "xl/strings.xml": f"<sst {MAIN}>{shared_xml}</sst>",
+        "xl/styles.xml": f"""<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy"/>
+            <numFmt numFmtId="165" formatCode='[Red]0 "days"'/></numFmts>
+            <cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -69,7 +77,7 @@ def test_columns_beyond_z_are_addressed_in_order():
     write_sheet(content, names, [])
     letters = list(sheet_cells(content.getvalue())[1])
     assert letters[25:28] + letters[-1:] == ["Z", "AA", "AB", "BB"]
-    assert list(read_first_sheet(content)) == [(1, {index: (name, False) for index, name in enumerate(names)})]
+    assert list(read_first_sheet(content)) == [(1, {index: (name, TEXT) for index, name in enumerate(names)})]
 
 
 def test_each_type_gets_its_kind_of_cell_and_comes_back(spark, tmp_path):
@@ -107,7 +115,8 @@ def test_a_rerun_replaces_workbooks_and_sets_obsolete_ones_aside(spark, tmp_path
     second = literal_table(spark, [("kept", 3)], "area string, id int")
     write_workbooks(second, str(tmp_path), by="area")
     assert rows_of(read_workbooks(spark, str(tmp_path), second.schema)) == [("kept", 3)]
-    assert [data_rows(path) for path in (tmp_path / "_superseded").iterdir()] == [[["gone", "1"]]]
+    superseded = Path(storage.locate(shared_folder(spark))[1]).glob(f"rosterlens-superseded/{tmp_path.name}-*/*")
+    assert len(list(tmp_path.rglob("*"))) == 1 and list(map(data_rows, superseded)) == [[["gone", "1"]]]
 
 
 def test_an_empty_report_is_a_workbook_with_a_header(spark, tmp_path):
@@ -132,6 +141,7 @@ def test_pay_reviews_bear_odd_cells_and_set_damaged_files_aside(spark, tmp_path,
     damaged = {
         "cut.xlsx": sound[:400],
         "empty.xlsx": b"",
+        "encrypted.xlsx": sound.replace(b"PK\x01\x02\x14\x03\x14\x00\x00", b"PK\x01\x02\x14\x03\x14\x00\x01"),
         "late fault.xlsx": handmade_workbook(rows_xml + "<row>", rich_text),
     }
     for name, content in damaged.items():
@@ -149,3 +159,55 @@ def test_pay_reviews_bear_odd_cells_and_set_damaged_files_aside(spark, tmp_path,
     )
     assert {path.name: path.read_bytes() for path in (tmp_path / "Rejected").glob("*.xlsx")} == damaged
     assert "not a readable workbook" in (tmp_path / "Rejected" / "cut.xlsx.reason.txt").read_text()
+
+
+def test_no_flipped_bit_raises_anything_but_a_known_fault():
+    sound = handmade_workbook(f"<row>{text_cell('a')}</row>")
+    for place in range(sound.index(b"PK\x01\x02"), len(sound)):
+        for bit in range(8):
+            try:
+                list(read_first_sheet(io.BytesIO(sound[:place] + bytes([sound[place] ^ 1 << bit]) + sound[place + 1 :])))
+            except UNREADABLE:
+                continue
+
+
+def test_types_are_inferred_from_the_cells_of_all_workbooks(spark, tmp_path, table_name):
+    def number(text, style=0):
+        return f'<c s="{style}"><v>{text}</v></c>'
+
+    def workbook(name, titles, *rows):
+        rows_xml = "".join(f"<row>{''.join(cells)}</row>" for cells in [map(text_cell, titles), *rows])
+        (tmp_path / name).write_bytes(handmade_workbook(rows_xml))
+
+    workbook(
+        "a.xlsx",
+        ["Id", "Rate", "Day", "No. 1", ""],
+        [number("1.0"), number("2", 3), number("45318.5", 1), number("45318", 2)],
+        [text_cell("2e1"), text_cell(""), number("45319", 2), number("1E+20")],
+        [text_cell(""), '<c t="e"><v>#N/A</v></c>', "<c/>", "<c/>", text_cell("under no header")],
+    )
+    workbook("b.xlsx", ["No. 1", "Rate"], [text_cell("7.0"), text_cell("0.5")], [number("7.0")], [number("0.10")])
+    workbook("c.xlsx", ["id"])
+    (tmp_path / "d.xlsx").write_bytes(b"")
+
+    columns = load_inferred_workbooks(spark, str(tmp_path), table_name("sheets"))
+    table = spark.table(table_name("sheets"))
+    kinds = {"Day": "date", "Id": "bigint", "No. 1": "string", "Rate": "double", "id (2)": "string"}
+    assert table.dtypes[2:] == list(kinds.items()) and (tmp_path / "Rejected/d.xlsx.reason.txt").exists()
+    assert_same_rows(
+        table,
+        [
+            ("a.xlsx", 2, dt.date(2024, 1, 27), 1, "2024-01-27", 2.0, None),
+            ("a.xlsx", 3, dt.date(2024, 1, 28), 20, "100000000000000000000", None, None),
+            ("b.xlsx", 2, None, None, "7.0", 0.5, None),
+            ("b.xlsx", 3, None, None, "7", None, None),
+            ("b.xlsx", 4, None, None, "0.10", None, None),
+        ],
+    )
+    cells = rows_of(cell_by_cell(table, columns))
+    assert len(cells) == 25 and ("b.xlsx", 2, "Rate", "double", None, 0.5, None, None) in cells
+
+
+def test_a_folder_without_workbooks_gives_a_table_without_cells(spark, tmp_path, table_name):
+    columns = load_inferred_workbooks(spark, str(tmp_path), table_name("sheets"))
+    assert cell_by_cell(spark.table(table_name("sheets")), columns).collect() == []
