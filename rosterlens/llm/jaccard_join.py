@@ -2,78 +2,72 @@
 
 No single tree holds a large corpus, so Spark first cuts it into neighbourhoods that no link can leave:
 
-1. A census counts the sets' signatures. Each set points to a witness of each of its rarest shared ones, and two similar
-   sets are certain to have a witness in common. Equal sets go on as one.
-2. The connected components of these pointers are the neighbourhoods. Each is cut, in order of size, into pages of
-   bounded weight, and every two pages whose sizes allow a link are one unit of work.
+1. Equal sets go on as one. Each points to a few witnesses, and similar sets have one in common (:mod:`set_profiles`).
+2. The connected components of these pointers are the neighbourhoods. They are cut into pages of bounded weight, and
+   a unit of work is one page or two (:mod:`set_pages`).
 3. A task builds the R-trees of its pages, joins them under the count-vector bound, and verifies the surviving pairs.
    It returns a forest that spans its links, never the pairs, and the components of all forests are the result.
 """
 
 import functools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.llm import set_pages
 from rosterlens.llm.arrays import changes, joined_bytes, ranges
-from rosterlens.llm.blocks import BLOCK_BYTES, Blocks, Census, node_id
+from rosterlens.llm.blocks import BLOCK_BYTES, Blocks
 from rosterlens.llm.components import connected_components
 from rosterlens.llm.count_tree import CountTree, count_vectors, is_similar
 from rosterlens.llm.documents import KEY, drop_documents
-from rosterlens.llm.shingle_sets import Signatures, shingle_set, signatures
+from rosterlens.llm.set_pages import PAGE_PAIR, PAGE_WEIGHT
+from rosterlens.llm.set_profiles import set_profiles
 from rosterlens.operators.joins import broadcast_if_few
-from rosterlens.operators.positions import running_totals
 from rosterlens.workspace import materialize, scratch
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-# A set weighs its shingles and _SET_WEIGHT, so a page has at most 1,000 sets.
-PAGE_WEIGHT = 500_000
-_SET_WEIGHT = 500
-_BYTES_PER_WORD = 6
 
 
 def similarity_classes(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = SIMILAR_PERCENT,
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     page_weight: int = PAGE_WEIGHT,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are separated by ASCII white space, and A to Z count as lower case. Shingles are compared by 64-bit hashes.
-    The result has a row per document: its key, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
-    lead to, its own included) and ``n_links`` (the other documents that it is similar to).
+    The result has a row per document: its key, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
+    links lead to, its own included. ``count_links`` adds ``n_links``, the other documents that it is similar to. That
+    takes every link to be verified, whereas classes need only enough to connect them.
 
     A text with fewer words than a shingle has them all as its one shingle. A null text, or one without words, links
     with nothing. Repeated rows give one result. A component has a null id only if none of its documents has an id.
-    ``block_bytes`` and ``page_weight`` affect only speed.
+    Other columns are ignored, and no rows give none. ``block_bytes`` and ``page_weight`` affect only speed.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must lie above 0 and not above 100, not at {percent}")
     with scratch(docs.sparkSession) as keep:
-        profiles = materialize(_profiles(Blocks(docs, block_bytes), width, percent))
+        profiles = materialize(set_profiles(Blocks(docs, block_bytes), width, percent))
         linkable = profiles.where(F.isnotnull("digest"))
-        sets = materialize(
-            linkable.groupBy("digest", "n_shingles", "witnesses").agg(
-                F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-            )
-        )
-        work = materialize(_page_pairs(_pages(sets, page_weight), percent))
-        forests = materialize(
-            linkable.select("node", "shingles")
-            .join(broadcast_if_few(work), "node")
-            .groupBy("neighbourhood", "low_page", "high_page")
-            .applyInArrow(lambda pages: _join_pages(pages, percent), "node long, root long, partners long")
-        )
-        classes = _classes(sets, forests)
+        shingles = linkable.select("node", "shingles")
+        sets = materialize(set_pages.with_crowding(_distinct_sets(linkable), page_weight))
+        join = functools.partial(_forests, shingles, percent, count_links)
+        forests = join(set_pages.single_page_work(sets.where("NOT is_crowded")))
+        if not sets.where("is_crowded").isEmpty():
+            crowd = set_pages.with_slack(sets.where("is_crowded"), shingles, percent)
+            forests = forests.union(_crowded_forests(crowd, join, page_weight, percent, count_links))
+
         columns = [*KEY, "doc_id", "n_shingles"]
         alone = profiles.where(F.isnull("digest")).select(*columns, "doc_id", F.lit(0))
-        return keep(linkable.join(classes, "digest").select(*columns, "component_id", "n_links").union(alone))
+        found = linkable.join(_classes(sets, forests), "digest").select(*columns, "component_id", "n_links")
+        return keep(found.union(alone) if count_links else found.union(alone).drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -82,101 +76,67 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return drop_documents(docs, classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _profiles(blocks: Blocks, width: int, percent: int) -> DataFrame:
-    """A row per document. ``digest``, ``witnesses`` and ``shingles`` are null if nothing can be similar to it."""
-    return blocks.after_census(
-        lambda docs: _flattened(_signed(_shingle_sets(docs, width), percent)),
-        2 * (101 - percent) / percent / _BYTES_PER_WORD,
-        functools.partial(_profile_block, width=width, percent=percent),
-        "doc_key long, text_key long, doc_id long, node long, n_shingles long, "
-        "digest binary, witnesses array<long>, shingles binary",
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """A row per distinct set, in its ``neighbourhood`` and so far in a ``class`` of its own."""
+    sets = materialize(
+        profiles.groupBy("digest", "n_shingles", "witnesses").agg(
+            F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        )
     )
+    pointers = sets.select("node", F.explode("witnesses"))
+    return _in_components(sets.drop("witnesses").withColumn("class", F.col("node")), pointers, "neighbourhood")
 
 
-def _shingle_sets(docs: pa.Table, width: int) -> list[np.ndarray]:
-    return [shingle_set(text, width) for text in docs["text"].cast(pa.large_binary()).to_pylist()]
-
-
-def _signed(sets: list[np.ndarray], percent: int) -> list[tuple[int, Signatures]]:
-    return [(slot, found) for slot, shingles in enumerate(sets) for found in signatures(shingles, percent)]
-
-
-def _flattened(signed: list[tuple[int, Signatures]]) -> tuple[np.ndarray, np.ndarray]:
-    values = [found.values for _, found in signed]
-    slots = np.repeat(np.array([slot for slot, _ in signed], np.int64), [len(part) for part in values])
-    return np.concatenate([np.empty(0, np.uint64), *values]), slots
-
+def _in_components(sets: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    """Store the sets with their connected component as the column ``name``."""
+    labelled = sets.join(connected_components(edges), "node", "left")
+    return materialize(labelled.withColumn(name, F.coalesce("component", "node")).drop("component"))
 
-def _profile_block(docs: pa.Table, census: Census, width: int, percent: int) -> pa.Table:
-    sets = _shingle_sets(docs, width)
-    signed = _signed(sets, percent)
-    sharing = census(_flattened(signed)[0])
-    witnesses, start = [set() for _ in sets], 0
-    for slot, (values, spare) in signed:
-        shared = np.flatnonzero(sharing.holders[start : start + len(values)] > 1)
-        if len(shared) > spare:
-            # Passing over the most common ones keeps boilerplate from tying unrelated documents together.
-            by_rarity = shared[np.lexsort([values[shared], sharing.holders[start + shared]])]
-            witnesses[slot].update(sharing.witness[start + by_rarity[: len(shared) - spare]].tolist())
-        start += len(values)
 
-    packed = [shingles.tobytes() if nodes else None for shingles, nodes in zip(sets, witnesses)]
-    return pa.table(
-        {
-            **{name: docs[name] for name in (*KEY, "doc_id")},
-            "node": node_id(docs["block"].to_numpy(), np.arange(len(sets))),
-            "n_shingles": [len(shingles) for shingles in sets],
-            "digest": pa.array([data and xxhash.xxh3_128_digest(data) for data in packed], pa.binary()),
-            "witnesses": pa.array([sorted(nodes) or None for nodes in witnesses], pa.list_(pa.int64())),
-            "shingles": pa.array(packed, pa.binary()),
-        }
+def _crowded_forests(
+    sets: DataFrame, join: Callable[[DataFrame], DataFrame], page_weight: int, percent: int, count_links: bool
+) -> DataFrame:
+    if count_links:
+        return join(set_pages.closing_work(sets, page_weight, percent))
+    gathered = join(set_pages.gathering_work(sets, page_weight))
+    sets = _in_components(sets, gathered.select("node", "root"), "class")
+    return gathered.union(join(set_pages.closing_work(sets, page_weight, percent)))
+
+
+def _forests(shingles: DataFrame, percent: int, count_links: bool, work: DataFrame) -> DataFrame:
+    return materialize(
+        shingles.join(broadcast_if_few(materialize(work)), "node")
+        .groupBy(*PAGE_PAIR)
+        .applyInArrow(lambda sets: _join_pages(sets, percent, count_links), "node long, root long, partners long")
     )
 
 
-def _in_components(sets: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    labelled = sets.join(connected_components(edges), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node")).withColumnRenamed("component", name)
-
-
-def _pages(sets: DataFrame, page_weight: int) -> DataFrame:
-    """Every set's ``neighbourhood`` and its ``page`` in it."""
-    members = sets.select("node", "n_shingles", "copies", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
-    members = materialize(_in_components(members, sets.select("node", F.explode("witnesses")), "neighbourhood"))
-    placed = running_totals(members, ["weight"], ["n_shingles", "node"], ["neighbourhood"])
-    page = F.expr(f"weight_before div {page_weight}").alias("page")
-    return materialize(placed.select("neighbourhood", page, "node", "n_shingles", "copies"))
-
-
-def _page_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Every set once for each pair of pages that it takes part in."""
-    pages = members.groupBy("neighbourhood", "page").agg(F.min("n_shingles"), F.max("n_shingles"), F.count("*"))
-    low = pages.toDF("neighbourhood", "low_page", "low_smallest", "low_largest", "low_sets")
-    high = pages.toDF("neighbourhood", "high_page", "high_smallest", "high_largest", "high_sets")
-    pairs = (
-        low.join(high, "neighbourhood")
-        .where("low_page < high_page OR (low_page = high_page AND low_sets > 1)")
-        .where(100 * F.col("low_largest") >= percent * F.col("high_smallest"))
-        .select("neighbourhood", "low_page", "high_page")
-        .withColumn("page", F.explode(F.array_distinct(F.array("low_page", "high_page"))))
-    )
-    return members.join(pairs, ["neighbourhood", "page"]).drop("n_shingles")
+def _classes(sets: DataFrame, forests: DataFrame) -> DataFrame:
+    """Each set's ``digest``, ``component_id`` and, as far as they were verified, its ``n_links``."""
+    partners = forests.groupBy("node").agg(F.sum("partners").alias("partners"))
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    sets = sets.join(partners, "node", "left").select("node", "digest", "first_id", n_links.alias("n_links"))
+    sets = _in_components(sets, forests.select("node", "root"), "class")
+    return sets.join(sets.groupBy("class").agg(F.min("first_id").alias("component_id")), "class")
 
 
-def _join_pages(sets: pa.Table, percent: int) -> pa.Table:
+def _join_pages(sets: pa.Table, percent: int, count_links: bool) -> pa.Table:
     """For each linked set of two pages, the ``root`` of its tree of links and the number of its ``partners``."""
     sets = sets.sort_by([("page", "ascending"), ("node", "ascending")])
-    nodes, copies, pages = (sets[name].to_numpy() for name in ("node", "copies", "page"))
+    nodes, classes, copies, pages = (sets[name].to_numpy() for name in ("node", "class", "copies", "page"))
     data, bounds = joined_bytes(sets["shingles"])
-    shingles, starts, sizes = data.view(np.uint64), bounds[:-1] // 8, np.diff(bounds) // 8
+    shingles, sizes = data.view(np.uint64), np.diff(bounds) // 8
     points, high_start = count_vectors(shingles, sizes), pages.searchsorted(pages[-1])
     high = CountTree(points[high_start:])
     low = CountTree(points[:high_start]) if high_start else high
 
     tokens = np.unique(shingles, return_inverse=True)[1]
-    roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    _, firsts, places = np.unique(classes, return_index=True, return_inverse=True)
+    roots, partners = firsts[places], np.zeros(len(nodes), np.int64)
     for left, right in low.join(high, percent):
-        right = right + high_start
-        linked = is_similar(_overlaps(tokens, starts, sizes, left, right), sizes[left] + sizes[right], percent)
+        wanted = count_links | (roots[left] != roots[right + high_start])
+        left, right = left[wanted], right[wanted] + high_start
+        linked = is_similar(_overlaps(tokens, sizes, left, right), sizes[left] + sizes[right], percent)
         left, right = left[linked], right[linked]
         np.add.at(partners, left, copies[right])
         np.add.at(partners, right, copies[left])
@@ -184,10 +144,10 @@ def _join_pages(sets: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "partners": partners}).filter(partners > 0)
 
 
-def _overlaps(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _overlaps(tokens: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact overlap of pairs of sets: mark a left set's tokens, and count the marks in each of its partners."""
     overlaps, marked = np.zeros(len(left), np.int64), np.zeros(len(tokens), bool)
-    order = np.argsort(left)
+    order, starts = np.argsort(left), np.cumsum(sizes) - sizes
     for pairs in np.split(order, np.flatnonzero(changes(left[order])))[1:]:
         own, lengths = tokens[starts[left[pairs[0]]] :][: sizes[left[pairs[0]]]], sizes[right[pairs]]
         marked[own] = True
@@ -204,12 +164,3 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
         while (roots[roots] != roots).any():
             roots = roots[roots]
     return roots
-
-
-def _classes(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """Each set's ``digest``, ``component_id`` and ``n_links``."""
-    partners = forests.groupBy("node").agg(F.sum("partners").alias("partners"))
-    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
-    sets = _in_components(sets.join(partners, "node", "left"), forests.select("node", "root"), "class")
-    sets = materialize(sets.select("digest", "class", "first_id", n_links.alias("n_links")))
-    return sets.join(sets.groupBy("class").agg(F.min("first_id").alias("component_id")), "class")

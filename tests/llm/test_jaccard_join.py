@@ -4,13 +4,13 @@ import random
 import numpy as np
 import pytest
 
-from rosterlens.llm import queries
+from rosterlens.llm import jaccard_join, queries
 from rosterlens.llm.components import connected_components
 from rosterlens.llm.count_tree import CountTree, count_vectors
 from rosterlens.llm.documents import KEY
 from rosterlens.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from rosterlens.llm.shingle_sets import signatures
-from rosterlens.sources.tables import literal_table
+from rosterlens.sources.tables import literal_table, read_table
 from tests.llm.corpora import distinct_documents, documents, edited, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -32,18 +32,41 @@ def brute_force(rows, width, percent):
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, corpus):
     folder, rows = corpus
-    assert_same_rows(queries.similar_documents(spark, folder), brute_force(rows, 3, 90))
+    expected = brute_force(rows, 3, 90)
+    assert_same_rows(queries.similar_documents(spark, folder), [row[:3] for row in expected])
+    with_links = similarity_classes(read_table(spark, folder, "documents"), 3, 90, count_links=True)
+    assert_same_rows(with_links.drop(*KEY), expected)
 
 
-def test_a_hot_group_and_a_chain_are_joined_across_blocks_and_pages(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_hot_group_and_a_chain_are_joined_across_blocks_and_pages(spark, count_links):
     draw = random.Random(8)
     original, chain = prose(draw, 125), [prose(draw, 200)]
     for _ in range(40):
         chain.append(edited(draw, chain[-1], 2) + " " + prose(draw, 4))
     texts = [edited(draw, original, draw.randint(0, 4)) for _ in range(150)] + chain
     rows = odd_rows() + list(zip(draw.sample(range(1000, 2000), len(texts)), texts))
-    classes = similarity_classes(documents(spark, rows), block_bytes=30_000, page_weight=15_000)
-    assert_same_rows(classes.drop(*KEY), brute_force(rows, 5, 80))
+    sizes = {"block_bytes": 30_000, "page_weight": 15_000}
+    classes = similarity_classes(documents(spark, rows), count_links=count_links, **sizes)
+    assert_same_rows(classes.drop(*KEY), [row[: 3 + count_links] for row in brute_force(rows, 5, 80)])
+
+
+def test_the_work_on_near_copies_and_on_fillings_of_a_template_does_not_grow_with_their_pairs(spark, monkeypatch):
+    draw, forests, rows_joined = random.Random(9), jaccard_join._forests, []
+
+    def counted_forests(*arguments):
+        rows_joined.append(arguments[-1].count())
+        return forests(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_forests", counted_forests)
+    original, template = prose(draw, 90), prose(draw, 100)
+    texts = [edited(draw, original, 1) for _ in range(600)]
+    texts += [f"{template} {prose(draw, draw.randint(5, 40))}" for _ in range(600)]
+    rows = list(enumerate(texts))
+    classes = similarity_classes(documents(spark, rows), page_weight=12_000)
+    assert_same_rows(classes.drop(*KEY), [row[:3] for row in brute_force(rows, 5, 80)])
+    # Each group fills 30 pages, so all pairs of pages would read every set 30 times.
+    assert sum(rows_joined) < 4 * len(rows)
 
 
 def test_the_smallest_id_of_each_class_stays_with_all_its_columns(spark):
