@@ -54,6 +54,17 @@ def salted_join(
     return dealt.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to a ``table`` of narrow rows with few for each key.
+
+    The table is counted, and broadcast if it is small; else the join is salted. Adaptive execution would not split a
+    hot key where the table is an aggregate by that key. The table is read twice, so store one that is costly.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of two tables that may both have many rows per key. Both are read twice.
 
@@ -78,7 +89,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "i
     right, left = _salted(right, left, key, hot_right, "_right_salt")
     # Left to itself, adaptive execution would put the salts back into one task, because they are few bytes.
     on, tasks = [key, "_left_salt", "_right_salt"], _most_salts(left)
-    joined = left.repartition(tasks, *on).join(right.withColumn("_is_match", F.lit(True)).repartition(tasks, *on), on, how)
+    right = right.withColumn("_is_match", F.lit(True))
+    joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on), on, how)
     # A repeated left row is known to have partners, though perhaps not under each of its salts.
     is_wanted = F.col("_is_match") | (_salt_count(key, hot_right) == 1)
     return joined.where(is_wanted).drop("_left_salt", "_right_salt", "_is_match")

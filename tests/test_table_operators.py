@@ -9,7 +9,7 @@ from rosterlens.operators import joins, profiling
 from rosterlens.operators.cleaning import apply_types, first_per_key, key_report, repeated_keys
 from rosterlens.operators.distributions import auto_bin_count, auto_histogram, describe, fixed_histogram
 from rosterlens.operators.estimates import estimate_by_category
-from rosterlens.operators.joins import join_with_suffixes, many_to_many_join, salted_join
+from rosterlens.operators.joins import join_with_suffixes, lookup_join, many_to_many_join, salted_join
 from rosterlens.operators.reshaping import dense_counts, mean_matrix
 from rosterlens.operators.sketches import approx_cuts, approx_profile, frequent_values
 from rosterlens.sources.tables import literal_table
@@ -44,6 +44,16 @@ def test_salted_join_spreads_hot_and_null_keys(spark, facts, columns):
     assert largest_share(salted_join(rows, other, "card", "left")) < 1 / 4
 
 
+@pytest.mark.parametrize("broadcast_rows, join_node", [(1_000_000, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_lookup_in_an_aggregate_spreads_hot_keys_at_any_size(facts, monkeypatch, capsys, broadcast_rows, join_node):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    holders = facts.groupBy("card").agg(F.min("id").alias("holder"))
+    joined = lookup_join(facts, holders, "card", "left")
+    joined.explain()
+    assert join_node in capsys.readouterr().out and largest_share(joined) < 1 / 4
+    assert_same_rows(joined, rows_of(facts.join(holders, "card", "left")))
+
+
 def cards_of(spark, sizes, column):
     rows = [(card, number) for card, size in sizes.items() for number in range(size)]
     return literal_table(spark, rows, f"card bigint, {column} int")
