@@ -1,53 +1,58 @@
 """Removing repeated passages by sliding spans of sentences, as in the C4 corpus (Raffel et al., 2020)."""
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.columns import windows, without_positions
+from rosterlens.llm.columns import bind, windows, without_positions
 from rosterlens.llm.documents import KEY, keyed
+from rosterlens.operators.joins import lookup_join
 from rosterlens.workspace import materialize, scratch
 
 SPAN_SENTENCES = 3
 # Shorter spans, such as "Yes. No. Why?", repeat by chance.
 MIN_SPAN_CHARS = 50
-# Up to a line break, or to end marks followed by white space, and all white space after that.
-SENTENCE = r"(?!\z)\s*+[^.!?\n]*+(?:[.!?]++(?=\S)[^.!?\n]*+)*+[.!?]*+\s*+"
+# Fewer sentences are a span too if they are this long, so that a passage with few full stops is not overlooked.
+LONG_SPAN_CHARS = 150
+# A line break, an end mark before white space with perhaps some quotes or brackets between, or a full-width end mark.
+SENTENCE_END = r"\n|[.!?][^\s\p{L}\p{N}]{0,4}\s|[。！？]+"
+_SENTENCE = rf"(?s)(?!\z)\s*+[^\n.!?。！？]*+.*?(?:{SENTENCE_END}|\z)\s*+"
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_span_chars: int = MIN_SPAN_CHARS
+    docs: DataFrame,
+    span_sentences: int = SPAN_SENTENCES,
+    min_span_chars: int = MIN_SPAN_CHARS,
+    long_span_chars: int = LONG_SPAN_CHARS,
 ) -> DataFrame:
-    """Remove each sentence that lies in a run of ``span_sentences`` which has occurred before.
+    """Remove each sentence that lies in a span, a run of ``span_sentences``, which has occurred before.
 
     Earlier means in a document with a smaller id, or further up in the same one. Sentences are compared without
-    regard to case and white space, and a span counts only if it has ``min_span_chars`` other characters. What remains
-    of a text is unchanged, white space included.
+    regard to case and white space. A span counts only if it has ``min_span_chars`` other characters, and a shorter
+    run counts too if it has ``long_span_chars``. What remains of a text is unchanged, white space included.
 
     The result has ``doc_id``, ``n_sentences``, ``n_removed_sentences``, ``n_removed_chars`` and the remaining
-    ``text``. Every row gets one, and a repeated row is no earlier occurrence of itself. A null text comes back empty,
-    and a text with fewer sentences than a span stays whole.
+    ``text``. Every row gets one, and a repeated row is no earlier occurrence of itself. A null id comes after all
+    others. A null text comes back empty, one without a span stays whole, and a very long one is searched to its end.
+    Other columns are ignored, and no rows give none.
     """
     docs = keyed(docs)
+    least_chars = dict.fromkeys(range(1, span_sentences), long_span_chars) | {span_sentences: min_span_chars}
     with scratch(docs.sparkSession) as keep:
-        spans = materialize(_spans(docs, span_sentences, min_span_chars))
-        place = F.struct("doc_key", "first_sentence")
+        spans = materialize(_spans(docs, least_chars))
+        place = F.struct("doc_key", "first")
         repeated = spans.groupBy("span_key").agg(F.min(place).alias("original"), F.count("*").alias("occurrences"))
         copies = keep(
-            spans.join(repeated.where("occurrences > 1"), "span_key")
+            lookup_join(spans, materialize(repeated.where("occurrences > 1")), "span_key")
             .where(place > F.col("original"))
             .groupBy(*KEY)
-            .agg(F.collect_set("first_sentence").alias("starts"))
+            .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("removed"))
         )
 
-    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + (span_sentences - 1))))
     marked = docs.join(copies, KEY, "left").select(
         "doc_id",
         "text",
         _sentences(F.col("text")).alias("sentences"),
-        F.coalesce(F.array_distinct(covered), F.array()).alias("removed"),
+        F.coalesce("removed", F.array()).alias("removed"),
     )
     shortened = F.array_join(without_positions(F.col("sentences"), F.col("removed")), "")
     return marked.withColumn("rest", F.when(F.size("removed") > 0, shortened).otherwise(F.col("text"))).select(
@@ -61,14 +66,23 @@ def remove_repeated_sentences(
 
 def _sentences(text: Column) -> Column:
     """The sentences of a text. Put together, they are the text again."""
-    return F.regexp_extract_all(text, F.lit(SENTENCE), 0)
+    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+
+
+def _spans(docs: DataFrame, least_chars: dict[int, int]) -> DataFrame:
+    """The hash and the ``first`` and ``last`` sentence of every run that has the ``least_chars`` for its length."""
+
+    def span(*sentences: Column) -> Column:
+        chars = sum(sentence["chars"] for sentence in sentences)
+        key = F.xxhash64(*(sentence["hash"] for sentence in sentences))
+        fields = key.alias("span_key"), sentences[0]["number"].alias("first"), sentences[-1]["number"].alias("last")
+        return F.when(chars >= least_chars[len(sentences)], F.struct(*fields))
 
+    def all_spans(sentences: Column) -> Column:
+        return F.array_compact(F.concat(*(windows(sentences, width, span) for width in least_chars)))
 
-def _spans(docs: DataFrame, span_sentences: int, min_span_chars: int) -> DataFrame:
-    def span_key(*sentences: Column) -> Column:
-        length = functools.reduce(operator.add, map(F.length, sentences))
-        return F.when(length >= min_span_chars, F.xxhash64(*sentences))
+    def described(squeezed: Column, number: Column) -> Column:
+        return F.struct(F.xxhash64(squeezed).alias("hash"), F.length(squeezed).alias("chars"), number.alias("number"))
 
     squeezed = F.transform(_sentences(F.lower("text")), lambda sentence: F.regexp_replace(sentence, r"\s+", ""))
-    spans = F.posexplode(windows(squeezed, span_sentences, span_key)).alias("first_sentence", "span_key")
-    return docs.select(*KEY, spans).where(F.isnotnull("span_key"))
+    return docs.select(*KEY, F.inline(bind(F.transform(squeezed, described), all_spans)))

@@ -1,5 +1,7 @@
 import re
 
+import regex
+
 from rosterlens.llm import queries
 from rosterlens.llm.sentence_dedup import remove_repeated_sentences
 from tests.llm.corpora import distinct_documents, documents, rank
@@ -7,13 +9,15 @@ from tests.support import assert_same_rows
 
 
 def sentences_of(text):
-    ends = [match.end() for match in re.finditer(r"[.!?]\s+|\S[^\S\n]*\n\s*", text, re.ASCII)]
+    ending = r"(?:[.!?][^ \t-\r\p{L}\p{N}]{0,4}[ \t-\r]|[。！？]+|[^ \t-\r][ \t\v\f\r]*\n)[ \t-\r]*"
+    ends = [match.end() for match in regex.finditer(ending, text)]
     return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)]) if start < end]
 
 
 def spans_of(text):
     squeezed = [re.sub(r"\s", "", sentence.lower(), flags=re.ASCII) for sentence in sentences_of(text)]
-    return [(at, span) for at, span in enumerate(zip(squeezed, squeezed[1:], squeezed[2:])) if len("".join(span)) >= 50]
+    runs = [(at, tuple(squeezed[at : at + width])) for width in (1, 2, 3) for at in range(len(squeezed) - width + 1)]
+    return [(at, run) for at, run in runs if len("".join(run)) >= (50 if len(run) == 3 else 150)]
 
 
 def brute_force(rows):
@@ -23,8 +27,8 @@ def brute_force(rows):
             places.setdefault(span, []).append((rank(doc_id), at))
     for doc_id, text, _ in rows:
         text = text or ""
-        copies = [at for at, span in spans_of(text) if min(places[span]) < (rank(doc_id), at)]
-        removed, sentences = {at + step for at in copies for step in range(3)}, sentences_of(text)
+        copies = [(at, span) for at, span in spans_of(text) if min(places[span]) < (rank(doc_id), at)]
+        removed, sentences = {at + step for at, span in copies for step in range(len(span))}, sentences_of(text)
         rest = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
         yield doc_id, len(sentences), len(removed), len(text) - len(rest), rest
 
@@ -48,6 +52,13 @@ def test_only_later_occurrences_of_whole_spans_go(spark):
     assert dict(result.collect()) == dict(rows) | {2: "Before it. After it.", 4: " One. Two. Three. Four. "}
 
 
+def test_long_sentences_quoted_ends_and_full_width_marks(spark):
+    long, quoted, wide = "word " * 40 + "end. ", '"Go." (He went.) "Why?!" ', "春天来了。花开了！你来吗？"
+    rows = [(1, long), (2, f"So. {long}Done."), (3, quoted), (4, quoted + "Well"), (5, wide), (6, wide + "好")]
+    result = remove_repeated_sentences(documents(spark, rows), min_span_chars=10).select("doc_id", "text")
+    assert dict(result.collect()) == dict(rows) | {2: "So. Done.", 4: "Well", 6: "好"}
+
+
 def test_a_very_long_sentence_and_an_empty_table(spark):
     text = "a.b" * 200_000
     assert remove_repeated_sentences(documents(spark, [(1, text)])).collect() == [(1, 1, 0, 0, text)]
