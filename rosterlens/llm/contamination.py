@@ -1,7 +1,8 @@
 """Finding benchmark items inside training documents, by MinHash containment search over size partitions.
 
 An item of 15 words inside a document of 20,000 has a Jaccard similarity near zero, so signatures of one fixed length
-would never meet. Here their length follows the size of the set:
+would never meet. Here their length follows the size of the set, as in Zhu et al., "LSH Ensemble" (2016), and the
+larger side is screened against the smaller one's sketches, as in Ondov et al., "Mash Screen" (2019):
 
 1. Items are partitioned by size, in powers of two. A partition's upper bound gives the length k of its bottom-k
    MinHash signatures: one more than the number of shingles that a containing document may lack.
@@ -30,7 +31,8 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Shingles are ``width`` consecutive words, without regard to case or
     punctuation. The result has the document's key, ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles``
     and ``containment``. An item or a document with fewer words than one shingle, a null text included, matches
-    nothing. Repeated rows on either side count once, and null ids are reported as null.
+    nothing. Repeated rows on either side count once, and null ids are reported as null. A very long text is searched
+    whole. Other columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must lie above 0 and not above 100, not at {percent}")
@@ -38,7 +40,7 @@ def find_leaks(
     with scratch(docs.sparkSession) as keep:
         items = materialize(_items(benchmark, width, percent))
         candidates = materialize(_candidates(docs, materialize(_signatures(items, percent)), width))
-        return keep(_verified(docs, candidates, items, width))
+        return keep(_verified(docs, candidates, items, width).distinct())
 
 
 def drop_contaminated(

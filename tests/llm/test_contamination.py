@@ -38,6 +38,7 @@ def test_no_pair_is_lost_near_the_threshold(spark, monkeypatch, percent, broadca
     leaks = [edited(draw, text, edits) for _, text in items for edits in (0, 1, 2, 5)]
     rows = odd_rows() + [(1000 + at, f"{prose(draw, 200)} {text}") for at, text in enumerate(leaks)]
     rows += [(None, prose(draw, 20_000) + "\n" + " -- ".join(text.title() for _, text in items))]
+    rows += rows[-5:]
     items += [items[0], (None, items[1][1]), (90, None), (91, ""), (92, "ka")]
     expected = list(brute_force(rows, items, percent))
     assert sum(containment < 1 for *_, containment in expected) > 20
