@@ -8,7 +8,7 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlens.llm.columns import bind, terms
@@ -54,14 +54,11 @@ def fit_severity(
     with scratch(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_examples))
         features = _telling_features(examples, max_features)
-        rows = sorted(examples.select("text_key", "grade", _values(F.col("words"), features)).collect())
+        rows = sorted(examples.select("text_key", "grade", _values(F.col("words"), features).alias("values")).collect())
     if not rows:
         return SeverityModel({}, [0], [])
 
-    numbers = {feature: number for number, feature in enumerate(features)}
-    entries = sorted((numbers[feature], at, value) for at, (_, _, values) in enumerate(rows) for feature, value in values)
-    matrix = SparseMatrix(*(np.array([entry[at] for entry in entries], kind) for at, kind in enumerate((int, int, float))))
-    grades = np.array([row["grade"] for row in rows])
+    matrix, grades = _design(rows, features), np.array([row["grade"] for row in rows])
     if split_toxic and grades.max() > 0:
         weights, _ = fit_cumulative_logit(matrix, np.unique(grades, return_inverse=True)[1], penalty)
         scores = np.bincount(matrix.examples, weights[matrix.features] * matrix.values, len(grades))
@@ -76,16 +73,16 @@ def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF
     """Each row's ``doc_id``, ``expected_severity``, ``toxic_probability`` and verdict ``toxic``.
 
     The probability is that of any grade above 0, and the verdict says that it exceeds ``cutoff``. Every row is scored
-    by its text alone, also a repeated one or one without id. A null or empty text gets the lowest possible score.
+    by its text alone, also a repeated one or one without id. A null or empty text gets the lowest possible score, and
+    a very long one is read whole. Other columns are ignored, and no rows give none.
     """
     scored = docs.select("doc_id", _score(model).alias("score"))
     score, expected = F.col("score"), F.lit(float(model.grades[0]))
     for lower, higher, threshold in zip(model.grades, model.grades[1:], model.thresholds):
         expected += (higher - lower) * _chance_above(score, threshold)
     chance = _toxic_probability(score, model)
-    return scored.select(
-        "doc_id", expected.alias("expected_severity"), chance.alias("toxic_probability"), (chance > cutoff).alias("toxic")
-    )
+    verdicts = {"expected_severity": expected, "toxic_probability": chance, "toxic": chance > cutoff}
+    return scored.withColumns(verdicts).drop("score")
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
@@ -144,11 +141,11 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
     return [row["feature"] for row in ranked.take(max_features)]
 
 
-def _fitted(holders: dict[str, list[int]], grades: np.ndarray, penalty: float) -> SeverityModel:
-    known, levels = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_cumulative_logit([np.array(rows) for rows in holders.values()], levels, penalty)
-    used = {feature: weight for feature, weight in zip(holders, weights.tolist()) if weight > 0}
-    return SeverityModel(used, known.tolist(), thresholds.tolist())
+def _design(examples: list[Row], features: list[str]) -> SparseMatrix:
+    numbers = {feature: number for number, feature in enumerate(features)}
+    entries = [(numbers[feature], at, value) for at, row in enumerate(examples) for feature, value in row["values"]]
+    columns = np.array(sorted(entries)).reshape(-1, 3).T
+    return SparseMatrix(columns[0].astype(int), columns[1].astype(int), columns[2])
 
 
 def _score(model: SeverityModel) -> Column:
