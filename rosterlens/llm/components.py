@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.operators.joins import lookup_join
 from rosterlens.workspace import materialize
 
 
@@ -11,18 +12,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two integer columns. In each step every node merges into the node within two edges of it that draws
     the lowest lot, so the expected number of steps is logarithmic. A node's edges are only aggregated and joined,
-    never gathered.
+    and those of a hub are spread over tasks.
     """
     edges, merges = _simplified(edges), []
     while not edges.isEmpty():
         merges.append(materialize(_leaders(edges, len(merges))))
         for end in edges.columns:
-            edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+            led = lookup_join(edges, merges[-1].toDF(end, "leader"), end)
+            edges = led.drop(end).withColumnRenamed("leader", end)
         edges = _simplified(edges)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        followed = earlier.join(components.toDF("component", "later"), "component", "left")
+        followed = lookup_join(earlier, components.toDF("component", "later"), "component", "left")
         components = followed.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
@@ -34,9 +36,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def lowest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("node").agg(F.min_by("component", F.xxhash64(F.lit(step), "component")).alias("component"))
+        lot = F.xxhash64(F.lit(step), "component")
+        return offers.groupBy("node").agg(F.min_by("component", lot).alias("component"))
 
-    pairs = [(one, other) for one in edges.columns for other in edges.columns]
-    near = edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in pairs))))
+    ends = F.array(*edges.columns)
+    near = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("other"))
     within_one = lowest(near.toDF("node", "component"))
-    return lowest(near.join(within_one.toDF("other", "component"), "other"))
+    return lowest(lookup_join(near, within_one.toDF("other", "component"), "other"))

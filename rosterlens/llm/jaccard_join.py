@@ -25,7 +25,7 @@ from rosterlens.llm.count_tree import CountTree, count_vectors, is_similar
 from rosterlens.llm.documents import KEY, drop_documents
 from rosterlens.llm.set_pages import PAGE_PAIR, PAGE_WEIGHT
 from rosterlens.llm.set_profiles import set_profiles
-from rosterlens.operators.joins import broadcast_if_few
+from rosterlens.operators.joins import broadcast_if_few, lookup_join
 from rosterlens.workspace import materialize, scratch
 
 SHINGLE_WORDS = 5
@@ -66,8 +66,9 @@ def similarity_classes(
 
         columns = [*KEY, "doc_id", "n_shingles"]
         alone = profiles.where(F.isnull("digest")).select(*columns, "doc_id", F.lit(0))
-        found = linkable.join(_classes(sets, forests), "digest").select(*columns, "component_id", "n_links")
-        return keep(found.union(alone) if count_links else found.union(alone).drop("n_links"))
+        found = lookup_join(linkable.select(*columns, "digest"), _classes(sets, forests), "digest")
+        found = found.select(*columns, "component_id", "n_links").union(alone)
+        return keep(found if count_links else found.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -117,7 +118,7 @@ def _classes(sets: DataFrame, forests: DataFrame) -> DataFrame:
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     sets = sets.join(partners, "node", "left").select("node", "digest", "first_id", n_links.alias("n_links"))
     sets = _in_components(sets, forests.select("node", "root"), "class")
-    return sets.join(sets.groupBy("class").agg(F.min("first_id").alias("component_id")), "class")
+    return lookup_join(sets, sets.groupBy("class").agg(F.min("first_id").alias("component_id")), "class")
 
 
 def _join_pages(sets: pa.Table, percent: int, count_links: bool) -> pa.Table:

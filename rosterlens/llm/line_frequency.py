@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.columns import WORD, bind, windows, without_positions, words
 from rosterlens.llm.documents import KEY, keyed
-from rosterlens.operators.joins import broadcast_if_few
+from rosterlens.operators.joins import lookup_join
 from rosterlens.workspace import materialize, scratch
 
 SYMBOL = r"[#*$%&|<>]"
@@ -38,14 +38,14 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     - ``n_removed_lines``, ``removed_share`` and ``depleted`` tell what boilerplate took, and ``text`` what it left.
 
     Every row gets a result, and a repeated row counts as one document. A null or empty text has all measures at 0 and
-    is rejected.
+    is rejected. A very long text is measured whole. Other columns are ignored, and no rows give none.
     """
     docs = keyed(docs, F.xxhash64(host).alias("host_key"))
     with scratch(docs.sparkSession) as keep:
         lines = materialize(_lines(docs))
         boilerplate = materialize(_boilerplate(lines, limits))
         removals = keep(
-            lines.join(broadcast_if_few(boilerplate), "line_key", "semi")
+            lookup_join(lines, boilerplate, "line_key", "semi")
             .groupBy(*KEY, "host_key")
             .agg(F.collect_set(F.struct("line_no", "share")).alias("removed"))
         )
@@ -89,14 +89,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     hosts = lines.groupBy("host_key").agg(F.count_distinct(*KEY).alias("host_documents"))
-    return (
-        lines.groupBy("host_key", "line_key")
-        .agg(F.count_distinct(*KEY).alias("documents"))
-        .where(F.col("documents") > limits.max_documents)
-        .join(hosts, "host_key")
-        .where(F.col("documents") > limits.max_share_of_host * F.col("host_documents"))
-        .select("line_key")
-    )
+    counted = lines.groupBy("host_key", "line_key").agg(F.count_distinct(*KEY).alias("documents"))
+    common = lookup_join(counted.where(F.col("documents") > limits.max_documents), materialize(hosts), "host_key")
+    return common.where(F.col("documents") > limits.max_share_of_host * F.col("host_documents")).select("line_key")
 
 
 def _measures(text: Column) -> Column:

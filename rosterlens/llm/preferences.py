@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm.columns import running
+from rosterlens.operators.joins import lookup_join
+from rosterlens.workspace import materialize
 
 TURNS_PER_PART = 1024
+_SIDES = ("chosen", "rejected")
 
 
 class ChatTemplate(NamedTuple):
@@ -40,38 +43,53 @@ def format_preferences(
 
     Repeated rows count once. Turns with the same number are ordered by role and text, and a null number counts as 0.
     A null role is "unknown" and a null text is empty. Rows without ``conv_id`` belong to no pair and are left out. A
-    side that is missing, or ends with the prompt, has an empty completion. Other columns are ignored.
+    side that is missing, or ends with the prompt, has an empty completion. Other columns are ignored, and empty
+    tables give no rows.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    parts = (
-        turns.groupBy("conv_id", F.expr(f"turn.number div {turns_per_part}").alias("part"))
-        .agg(*(_side(side) for side in ("chosen", "rejected")))
-        .withColumn("first_difference", _first_difference(F.col("chosen"), F.col("rejected")))
-    )
-    difference = F.when(F.col("first_difference") > 0, F.struct("part", F.col("first_difference").alias("at")))
-    pairs = parts.groupBy("conv_id").agg(
-        F.min(difference).alias("fork"),
-        F.min(F.struct("part", F.lit(1).alias("at"))).alias("opening"),
-        *(F.max(_last_trained(side, template)).alias(f"last_{side}") for side in ("chosen", "rejected")),
-    )
+    turns = turns.withColumn("part", F.expr(f"turn.number div {turns_per_part}"))
+    parts = lookup_join(_parts(turns, template), _marks_of_long_pairs(turns, template), "conv_id", "left")
+    parts = parts.withColumn("marks", F.coalesce("pair_marks", "marks")).select("*", "marks.*")
     common = (
         F.when(F.col("part") > F.col("fork.part"), 0)
         .when(F.col("part") == F.col("fork.part"), F.col("fork.at") - 1)
         .otherwise(F.size("chosen"))
     )
     usable = F.expr("coalesce(fork > opening AND last_chosen >= fork AND last_rejected >= fork, false)")
-    rest = {side: F.slice(side, common + 1, F.size(side)) for side in ("chosen", "rejected")}
-    return parts.join(pairs, "conv_id").select(
+    rest = {side: F.slice(side, common + 1, F.size(side)) for side in _SIDES}
+    return parts.select(
         "conv_id",
         "part",
         common.alias("n_prompt_turns"),
         _rendered(F.slice("chosen", 1, common), template).alias("prompt"),
-        *(_rendered(rest[side], template).alias(side) for side in rest),
-        *(_mask(rest[side], template).alias(f"{side}_mask") for side in rest),
+        *(_rendered(rest[side], template).alias(side) for side in _SIDES),
+        *(_mask(rest[side], template).alias(f"{side}_mask") for side in _SIDES),
         usable.alias("usable"),
     )
 
 
+def _parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Both sides of each part, and as ``marks`` where it opens, where it forks, and each side's last trained turn."""
+    marks = {
+        "opening": F.lit(1),
+        "fork": _first_difference(F.col("chosen"), F.col("rejected")),
+        **{f"last_{side}": _last_trained(side, template) for side in _SIDES},
+    }
+    places = (F.when(at > 0, F.struct("part", at.alias("at"))).alias(name) for name, at in marks.items())
+    return turns.groupBy("conv_id", "part").agg(*map(_side, _SIDES)).withColumn("marks", F.struct(*places))
+
+
+def _marks_of_long_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``pair_marks``, taken over all parts, for the pairs that have any part but 0."""
+    long_pairs = materialize(turns.where("part != 0").select("conv_id").distinct())
+    overall = F.struct(
+        *(F.min(f"marks.{name}").alias(name) for name in ("opening", "fork")),
+        *(F.max(f"marks.last_{side}").alias(f"last_{side}") for side in _SIDES),
+    )
+    parts = _parts(lookup_join(turns, long_pairs, "conv_id", "semi"), template)
+    return materialize(parts.groupBy("conv_id").agg(overall.alias("pair_marks")))
+
+
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
     turn = F.struct(
         F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("number"),
@@ -92,8 +110,7 @@ def _first_difference(left: Column, right: Column) -> Column:
 
 
 def _last_trained(side: str, template: ChatTemplate) -> Column:
-    last = F.array_max(F.transform(side, lambda turn, at: F.when(turn["role"] == template.trained_role, at + 1)))
-    return F.when(last.isNotNull(), F.struct("part", last.alias("at")))
+    return F.array_max(F.transform(side, lambda turn, at: F.when(turn["role"] == template.trained_role, at + 1)))
 
 
 def _rendered_turn(turn: Column, template: ChatTemplate) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm.arrays import joined_bytes
-from rosterlens.operators.joins import broadcast_if_few, many_to_many_join
+from rosterlens.operators.joins import broadcast_if_few, lookup_join, many_to_many_join
 from rosterlens.operators.positions import running_totals
 from rosterlens.workspace import materialize
 
@@ -37,7 +37,7 @@ _SMALL_CLASSES, _LARGEST_CLASS = -1, 2**63 - 1
 def with_crowding(members: DataFrame, page_weight: int) -> DataFrame:
     """Add ``is_crowded``: the member's neighbourhood does not fit in one page."""
     crowding = members.groupBy("neighbourhood").agg((F.sum(_weight()) > page_weight).alias("is_crowded"))
-    return members.join(crowding, "neighbourhood")
+    return lookup_join(members, crowding.where("is_crowded"), "neighbourhood", "left").fillna(False)
 
 
 def single_page_work(members: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def with_slack(members: DataFrame, shingles: DataFrame, percent: int) -> DataFra
     members = members.join(own, "node", "left").where(100 * n_own <= allowed)
     members = materialize(members.withColumn("slack", allowed - (100 + percent) * n_own))
     best = members.groupBy("neighbourhood").agg(F.max("slack").alias("most_slack"))
-    return members.join(best, "neighbourhood").where("slack + most_slack >= 0").drop("n_own", "most_slack")
+    return lookup_join(members, best, "neighbourhood").where("slack + most_slack >= 0").drop("n_own", "most_slack")
 
 
 def gathering_work(members: DataFrame, page_weight: int) -> DataFrame:
@@ -79,7 +79,7 @@ def closing_work(members: DataFrame, page_weight: int, percent: int) -> DataFram
     largest = large.groupBy("neighbourhood").agg(F.max(F.struct("weight", "class"))["class"].alias("largest"))
     stretch = F.when(F.col("class") == F.col("largest"), _LARGEST_CLASS).otherwise(F.col("class"))
     stretches = large.join(largest, "neighbourhood").select("class", stretch.alias("stretch"))
-    members = members.join(stretches, "class", "left").fillna(_SMALL_CLASSES, ["stretch"])
+    members = lookup_join(members, stretches, "class", "left").fillna(_SMALL_CLASSES, ["stretch"])
     members = _in_pages(members, ["stretch"], F.expr(f"weight_before div {page_weight}"))
 
     summary = F.struct(

@@ -9,7 +9,8 @@ OPENING = [("system", "Be brief."), ("user", "Héllo 😀")]
 
 
 def formatted(spark, chosen, rejected, **options):
-    sides = (literal_table(spark, rows, "conv_id long, turn long, role string, text string") for rows in (chosen, rejected))
+    layout = "conv_id long, turn long, role string, text string"
+    sides = (literal_table(spark, rows, layout) for rows in (chosen, rejected))
     sides = (side.withColumns({"part": F.lit(7), "side": F.lit("x"), "chosen": F.lit(1)}) for side in sides)
     return sorted(format_preferences(*sides, TEMPLATE, **options).collect(), key=lambda row: row[:2])
 
@@ -29,7 +30,8 @@ def test_the_prompt_ends_at_the_first_difference_and_masks_cover_the_assistant(s
     (row,) = formatted(spark, chosen[::-1] + chosen[:2], rejected)
     assert (row.n_prompt_turns, row.prompt, row.usable) == (2, "<system>Be brief.|<user>Héllo 😀|", True)
     assert row.chosen == "<assistant>Hi 😀|<user>More|<assistant><user>no||"
-    assert trained(row, "chosen") == ["Hi 😀|", "<user>no||"] and trained(row, "rejected") == ["Go away|", "<user>no||"]
+    assert trained(row, "chosen") == ["Hi 😀|", "<user>no||"]
+    assert trained(row, "rejected") == ["Go away|", "<user>no||"]
 
 
 def test_pairs_with_nothing_to_compare_are_formatted_but_not_usable(spark):
