@@ -78,7 +78,11 @@ class Blocks:
         return together.applyInArrow(lambda docs, others: function(_in_slots(docs), others), schema)
 
     def after_census(
-        self, fingerprints: Fingerprinter, per_byte: float, function: Callable[[pa.Table, Census], pa.Table], schema: str
+        self,
+        fingerprints: Fingerprinter,
+        per_byte: float,
+        function: Callable[[pa.Table, Census], pa.Table],
+        schema: str,
     ) -> DataFrame:
         """Count all ``fingerprints``, about ``per_byte`` to a byte of text; then apply ``function`` to every block."""
         buckets = math.ceil(self.total_bytes * per_byte / FINGERPRINTS_PER_BUCKET)
@@ -86,7 +90,8 @@ class Blocks:
             lambda docs: _report(docs["block"][0].as_py(), *fingerprints(_in_slots(docs)), buckets),
             "bucket long, entries binary, sender long",
         )
-        answers = dealt(reports, "bucket", buckets).groupBy("bucket").applyInArrow(_answer, "block long, entries binary")
+        by_bucket = dealt(reports, "bucket", buckets).groupBy("bucket")
+        answers = by_bucket.applyInArrow(_answer, "block long, entries binary")
         return self.meet(answers, lambda docs, own: function(docs, functools.partial(_look_up, own, buckets)), schema)
 
 
@@ -131,9 +136,10 @@ def _answer(reports: pa.Table) -> pa.Table:
     _, firsts, groups = np.unique(entries["print"], return_index=True, return_inverse=True)
     holders = np.minimum(np.bincount(groups, entries["holders"]), 2**32 - 1)[groups]
     shared = holders > 1
-    witnesses = firsts[groups[shared]]
+    earliest = firsts[groups[shared]]
+    witnesses = node_id(senders[earliest], entries["slot"][earliest])
     keys = entries["print"][shared].astype(np.int64) | reports["bucket"][0].as_py() << 32
-    answers = np.rec.fromarrays([keys, holders[shared], node_id(senders[witnesses], entries["slot"][witnesses])], _ANSWER)
+    answers = np.rec.fromarrays([keys, holders[shared], witnesses], _ANSWER)
     return _packed("block", senders[shared], np.asarray(answers))
 
 

@@ -60,7 +60,8 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     too, which finds a notice under an article. Nothing else matches: one changed word makes another licence.
 
     Repeated rows give one result. A null or empty text has the digest of the empty string and no licence. Catalogue
-    entries without an id, or without a letter or digit, are ignored.
+    entries without an id, or without a letter or digit, are ignored, and entries with one canonical form all match.
+    A very long text is digested whole. Other columns are ignored, and no rows give none.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("license_id", _unbroken(_stripped(F.col("text"))).alias("unit")).dropna()

@@ -51,7 +51,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing; of several weights the highest
     counts. Documents without words are never picked, and a repeated row counts once. Equal finish times are ordered by
-    source.
+    source. A document is taken whole or not at all, however long. Other columns are ignored, and no rows give an empty
+    mix.
     """
     sized = keyed(docs, _origin()).select(*_DOCUMENT, "doc_id", F.size(words(F.col("text"))).cast("long").alias("size"))
     with scratch(docs.sparkSession) as keep:

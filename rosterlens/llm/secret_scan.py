@@ -34,8 +34,10 @@ class Rule(NamedTuple):
     min_length: int = 1
 
 
+# A value that is given to a name which speaks of a credential.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -71,7 +73,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     only on the documents that its trigram query selects; one that implies no trigram is run on all. Pass a stored
     :func:`trigram_index` of ``docs`` as ``index`` to scan a corpus again with new rules.
 
-    Every row gets a result, also a repeated one or one without id. A null or empty text has no secrets.
+    Every row gets a result, also a repeated one or one without id. A null or empty text has no secrets, and a very
+    long one is scanned whole. Other columns are ignored, and no rows give none.
     """
     suspects = _with_suspicions(keyed(docs), rules, index)
     return suspects.select("doc_id", _secrets(rules, F.length).alias("secrets"))
@@ -161,6 +164,7 @@ def _between(data: Column, spans: Column) -> Column:
     ends = F.concat(spans["start"], F.array(F.length(data).cast("long")))
 
     def stretch(start: Column, end: Column) -> Column:
-        return F.when(start <= end, F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string"))
+        piece = F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+        return F.when(start <= end, piece.cast("string"))
 
     return F.zip_with(starts, ends, stretch)

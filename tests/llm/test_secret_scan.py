@@ -14,7 +14,8 @@ from tests.support import assert_same_rows
 
 # All credentials in this file are made up for the tests.
 ACCESS, HEX = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
-FRAGMENTS = ("token", "PassWord", "API_key", "apikey", "=", " : ", '"', "'", "abc", "İ😀é ", "\n", "AKIA", ACCESS, HEX)
+NAMES = ("token", "PassWord", "API_key", "apikey")
+FRAGMENTS = (*NAMES, "=", " : ", '"', "'", "abc", "İ😀é ", "\n", "AKIA", ACCESS, HEX)
 PLAIN_RULES = (
     ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
