@@ -7,12 +7,19 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.plans.attrition.study import run_study
 from rosterlens.plans.factors.publication import run_factor_study
-from rosterlens.plans.headcount.report_files import declared_layout, judge_reports, manifest, parse_reports, waiting_reports
+from rosterlens.plans.headcount.report_files import (
+    declared_layout,
+    judge_reports,
+    manifest,
+    parse_reports,
+    waiting_reports,
+)
 from rosterlens.plans.headcount.snapshot import backfill_snapshots
 from rosterlens.plans.headcount.talent import build_talent_metrics
 from rosterlens.plans.headcount.weekly import HeadcountTables, run_weekly_load
@@ -51,17 +58,22 @@ FOLDER = "a folder on shared storage"
 SCHEMA = "a JSON file that lists the fields with name, type and mode"
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    modules = [importlib.import_module(f"rosterlens.{package}.queries") for package in QUERY_PACKAGES]
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions that take a session and a data folder, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all packages, by name."""
+    modules = [importlib.import_module(f"rosterlens.{package}.queries") for package in QUERY_PACKAGES]
+    return {name: function for module in modules for name, function in queries_in(module).items()}
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a data folder, and show or store its result."""
     function = available_queries()[args.name]
@@ -98,7 +110,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def talent_metrics(spark: SparkSession, args: Namespace) -> None:
     """Build the talent metrics of each division, then the combined table."""
-    build_talent_metrics(*_inputs(spark, args.history, args.colleagues), args.prefix)
+    build_talent_metrics(*_inputs(spark, args.history, args.colleagues, args.divisions), args.prefix)
 
 
 def award_export(spark: SparkSession, args: Namespace) -> None:
@@ -218,7 +230,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--replace-redelivered", action="store_true", help="a file replaces the rows of its name")
     command = add(backfill, history=INPUT, timekeeping=INPUT, calendar=INPUT, snapshots=TABLE)
     command.add_argument("--weeks", nargs="+", help="the report dates to rebuild; default: all", **date)
-    add(talent_metrics, history=INPUT, colleagues=INPUT, prefix="the start of the names of the tables to write")
+    divisions, prefix = f"the division of each cost centre: {INPUT}", "the start of the names of the tables to write"
+    add(talent_metrics, history=INPUT, colleagues=INPUT, divisions=divisions, prefix=prefix)
     add_dated(award_export, baskets=INPUT, scans=INPUT, identities=INPUT, cards=INPUT, destination=TABLE)
     command = add(attrition_study, past=INPUT, colleagues=INPUT, current=INPUT, subsidiary=INPUT, output=FOLDER)
     command.add_argument("--leavers-since", default=PAST_ROUND_START, help="the first exit date that counts", **date)

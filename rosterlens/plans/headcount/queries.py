@@ -53,7 +53,7 @@ def headcount_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def talent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each division's weekly hiring, promotion and turnover table, and return the combined one."""
     prefix = Workspace(spark, "talent").table("talent_metrics_")
-    return build_talent_metrics(*read_tables(spark, data_dir, "headcount", "colleagues"), prefix)
+    return build_talent_metrics(*read_tables(spark, data_dir, "headcount", "colleagues", "cost_centers"), prefix)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

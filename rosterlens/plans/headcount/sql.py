@@ -75,14 +75,15 @@ GROUP BY report_effective_date, cost_center_id, yr_num, wk_of_yr_num, previous
 """
 
 TALENT_METRICS_SQL = f"""
-WITH reported AS (
-    SELECT *, CASE trim(regexp_replace(lower(cch_level_03), '[[:space:]]+', ' ', 'g'), ' ')
-        WHEN 'distribution center' THEN 'distribution' WHEN 'distribution centre' THEN 'distribution'
-        WHEN 'retail' THEN 'retail' WHEN 'corporate' THEN 'corporate' END AS site_division
-    FROM headcount
+WITH listed AS (
+    SELECT cost_center_id, trim(regexp_replace(lower(division), '[[:space:]]+', ' ', 'g'), ' ') AS assigned
+    FROM cost_centers QUALIFY row_number() OVER (PARTITION BY cost_center_id ORDER BY row_no) = 1),
+reported AS (
+    SELECT * FROM headcount
+    LEFT JOIN (FROM listed WHERE assigned IN ('distribution', 'retail', 'pharmacy')) USING (cost_center_id)
     WHERE lower(active_status) = 'yes' AND employee_id IS NOT NULL AND report_effective_date IS NOT NULL),
 weeks AS (
-    SELECT employee_id, report_effective_date, coalesce(min(site_division), 'unassigned') AS own_division,
+    SELECT employee_id, report_effective_date, coalesce(min(assigned), 'unassigned') AS own_division,
         min(hire_date) AS hired, bool_or(on_leave = 'Yes') AS is_on_leave
     FROM reported GROUP BY ALL),
 careers AS (

@@ -1,12 +1,14 @@
 """Weekly talent metrics: a table for each business division, then one that sets them side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import percent
-from rosterlens.functions.text import recode, tidy_text
+from rosterlens.functions.text import tidy_text
+from rosterlens.operators.cleaning import first_per_key
+from rosterlens.operators.joins import salted_join
 from rosterlens.operators.reshaping import stack_tables
 from rosterlens.plans.headcount.history import REPORT_DATE
 from rosterlens.plans.headcount.snapshot import FIRST_YEAR_DAYS, THREE_MONTHS_DAYS, is_active
@@ -14,13 +16,9 @@ from rosterlens.plans.staff.records import staff
 from rosterlens.sources.tables import replace_table
 from rosterlens.workspace import materialize
 
-# The divisions in the order they are built, each with the kinds of site that belong to it.
-DIVISIONS = {
-    "distribution": ("distribution center", "distribution centre"),
-    "retail": ("retail",),
-    "corporate": ("corporate",),
-}
-# Staff at a site of another kind, or of none, and all staff together.
+# The business divisions, in the order in which their tables are built.
+DIVISIONS = ("distribution", "retail", "pharmacy")
+# Staff whose cost centre is in none of them, such as those at head office, and all staff together.
 UNASSIGNED, ALL_DIVISIONS = "unassigned", "all"
 
 _LEAVES_THAT_WEEK = f"terminated = 'Yes' AND datediff(termination_date, {REPORT_DATE}) BETWEEN 1 AND 7"
@@ -39,16 +37,20 @@ RATES = {"new_hire_pct": "new_hires", "promotion_pct": "promoted", "turnover_pct
 
 
 def build_talent_metrics(
-    history: DataFrame, colleagues: DataFrame, prefix: str, divisions: Mapping[str, tuple[str, ...]] = DIVISIONS
+    history: DataFrame,
+    colleagues: DataFrame,
+    cost_centers: DataFrame,
+    prefix: str,
+    divisions: Sequence[str] = DIVISIONS,
 ) -> DataFrame:
-    """Replace the tables ``<prefix><division>`` in turn, ``<prefix>unassigned``, and ``<prefix>all``, which is returned.
+    """Replace ``<prefix><division>`` in turn, then ``<prefix>unassigned``, and ``<prefix>all``, which is returned.
 
     A division's table has a row per report date and cost centre. It counts active heads and, among
     them, hires of the last 90 days, staff on leave, staff promoted within a year, those who leave in
     the following week, and those whom the demographic extract does not know. The combined table is
     rolled up from the stored division tables, so a failure leaves it and all later tables untouched.
     """
-    counts = materialize(_cost_center_counts(history, colleagues, divisions))
+    counts = materialize(_cost_center_counts(history, colleagues, _assignments(cost_centers, divisions)))
     tables = {
         name: replace_table(_with_rates(counts.where(F.col("division") == name).drop("division")), f"{prefix}{name}")
         for name in (*divisions, UNASSIGNED)
@@ -62,19 +64,25 @@ def build_talent_metrics(
     return replace_table(_with_rates(combined), f"{prefix}{ALL_DIVISIONS}")
 
 
-def _cost_center_counts(
-    history: DataFrame, colleagues: DataFrame, divisions: Mapping[str, tuple[str, ...]]
-) -> DataFrame:
+def _assignments(cost_centers: DataFrame, divisions: Sequence[str]) -> DataFrame:
+    """The cost centres whose first row names one of the divisions, in any case and spacing."""
+    listed = first_per_key(cost_centers, "cost_center_id")
+    return listed.select("cost_center_id", tidy_text("division").alias("division")).where(
+        F.col("division").isin(list(divisions))
+    )
+
+
+def _cost_center_counts(history: DataFrame, colleagues: DataFrame, assignments: DataFrame) -> DataFrame:
     """The counts per division, report date and cost centre.
 
     An employee reported in several places in one week counts in the first by name, so counts add up,
     and is unassigned only if none of them is in a division.
     """
-    division = recode(tidy_text("cch_level_03"), {kind: name for name, kinds in divisions.items() for kind in kinds})
+    active = history.where(is_active()).dropna(subset=["employee_id", REPORT_DATE])
+    active = active.select("employee_id", REPORT_DATE, "cost_center_id", "hire_date", "on_leave")
     employee_weeks = (
-        history.where(is_active())
-        .withColumns({"division": F.coalesce(division, F.lit(UNASSIGNED)), "is_unassigned": division.isNull()})
-        .dropna(subset=["employee_id", REPORT_DATE])
+        salted_join(active, assignments, "cost_center_id", "left")
+        .withColumns({"division": F.coalesce("division", F.lit(UNASSIGNED)), "is_unassigned": F.isnull("division")})
         .groupBy("employee_id", REPORT_DATE)
         .agg(
             F.min(F.struct("is_unassigned", "division", "cost_center_id")).alias("place"),

@@ -19,6 +19,7 @@ TABLES = (
     "current_adjustments",
     "subsidiary_roster",
     "headcount",
+    "cost_centers",
     "landing_files",
     "timekeeping",
     "fiscal_calendar",

@@ -55,7 +55,8 @@ def test_headcount_jobs_build_on_each_other(spark, tmp_path, table_name):
     land(landing, {"b.csv": report(3)})
     run("follow-reports", landing=landing, snapshot=table_name("latest"), checkpoint=tmp_path / "two", **inputs)
     run("backfill", snapshots=table_name("weeks"), weeks="2024-01-27", **inputs)
-    run("talent-metrics", history=history, colleagues=source("colleagues"), prefix=table_name("talent_"))
+    staff = {"colleagues": source("colleagues"), "divisions": source("cost_centers")}
+    run("talent-metrics", history=history, prefix=table_name("talent_"), **staff)
     assert (tmp_path / "out" / "a.csv").exists()
     sizes = [spark.table(table_name(name)).count() for name in ("history", "latest", "weeks", "talent_all")]
     assert sizes == [3, 3, 3, 2]
