@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from rosterlens.sources import storage
 from rosterlens.sources.storage import StoredFile
 from rosterlens.sources.tables import literal_table
-from rosterlens.workspace import shared_folder, staging_folder
+from rosterlens.workspace import materialize, shared_folder, staging_folder
 
 # Where files go, within their landing folder, once they have been dealt with.
 PROCESSED, REJECTED = "Processed", "Rejected"
 
-# The most files that one load takes on. Their names are part of its plan.
+# The most files that one load takes on, and the most whose names may be part of a plan.
 FILES_PER_BATCH = 10_000
 # A task's worth of reading: this much text, or this many small files.
 BYTES_PER_TASK, FILES_PER_TASK = 64 << 20, 1_000
@@ -30,9 +31,17 @@ DIRECT_MOVES = 32
 _JOB_ID = re.compile(r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
+def listing_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A row about each of some files, as a table. A long listing is stored batch by batch, to keep it out of plans."""
+    if len(rows) <= FILES_PER_BATCH:
+        return literal_table(spark, rows, schema)
+    batches = (materialize(literal_table(spark, batch, schema)) for batch in batched(rows, FILES_PER_BATCH))
+    return reduce(DataFrame.union, batches)
+
+
 def file_table(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
     """A listing as a table of ``uri``, ``file_name``, ``size_bytes`` and ``modified_ms``."""
-    return literal_table(spark, files, "uri string, file_name string, size_bytes bigint, modified_ms bigint")
+    return listing_table(spark, files, "uri string, file_name string, size_bytes bigint, modified_ms bigint")
 
 
 def in_batches(files: Sequence[StoredFile], size: int = FILES_PER_BATCH) -> list[Sequence[StoredFile]]:
@@ -130,7 +139,8 @@ def _promote(spark: SparkSession, draft: str, folder: str, suffix: str) -> None:
     successors = dict.fromkeys(file.file_name for file in storage.list_files(spark, folder, suffix))
     successors |= {_JOB_ID.sub("", file.file_name): file.uri for file in storage.list_files(spark, draft, suffix)}
     if len(successors) > DIRECT_MOVES:
-        _for_each_row(_on_all_cores(literal_table(spark, successors.items(), "name string, successor string")), move)
+        moves = listing_table(spark, list(successors.items()), "name string, successor string")
+        _for_each_row(_on_all_cores(moves), move)
     else:
         for file_name, successor in successors.items():
             move(file_name, successor)

@@ -21,9 +21,8 @@ from pyspark.sql.types import DataType, DateType, StructType
 from rosterlens.functions.parsing import parse_as
 from rosterlens.operators.positions import number_rows
 from rosterlens.sources import sheet_xml, storage
-from rosterlens.sources.folders import publishing, task_count
+from rosterlens.sources.folders import listing_table, publishing, task_count
 from rosterlens.sources.headers import cell_positions, header_names
-from rosterlens.sources.tables import literal_table
 
 # The format's limit, header included. It also bounds what one task reads or writes for a workbook.
 ROWS_PER_SHEET = 1_048_576
@@ -50,12 +49,12 @@ def unpack_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     files = sorted(storage.list_files(spark, folder, ".xlsx"), key=attrgetter("size_bytes"), reverse=True)
     tasks = task_count(spark, files, _PACKED_BYTES_PER_TASK)
     dealt = [(file.uri, file.file_name, place % tasks) for place, file in enumerate(files)]
-    listing = literal_table(spark, dealt, "uri string, file_name string, task int")
+    listing = listing_table(spark, dealt, "uri string, file_name string, task int")
     return listing.repartitionById(tasks, "task").mapInArrow(_unpack_workbooks, from_arrow_schema(_CHUNK))
 
 
 def cells_under(sheets: DataFrame, names: Column, wanted: Sequence[str]) -> tuple[DataFrame, list[Column]]:
-    """A row per sheet row or unreadable workbook, and its cell for each of the ``wanted`` among the header ``names``."""
+    """A row per sheet row or unreadable workbook, and its cell for each ``wanted`` one of the header ``names``."""
     cells = {f"cell_{index}": F.expr(f"get(cells, get(positions, {index}))") for index in range(len(wanted))}
     rows = (
         sheets.where("error IS NOT NULL OR size(rows) > 0")
