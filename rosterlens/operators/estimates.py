@@ -71,7 +71,8 @@ def estimate_by_category(
         raise ValueError("name the attributes: no column is marked as a category")
     targets = rows.select(*attributes, F.col(target).cast("double").alias("_target")).where("_target IS NOT NULL")
     counted = _by_category(targets, attributes, "_target").groupBy(*_CATEGORY, "_target").agg(F.count("*").alias("n"))
-    placed = running_totals(counted.withColumn("amount", F.expr("_target * n")), ["n", "amount"], ["_target"], _CATEGORY)
+    counted = counted.withColumn("amount", F.expr("_target * n"))
+    placed = running_totals(counted, ["n", "amount"], ["_target"], _CATEGORY)
     values = SortedValues(*map(F.expr, ("_target", "n", "n_before", "n_total", "amount_total / n_total")))
     found = F.array(*(estimator(values).cast("double") for estimator in estimators.values()))
     return (

@@ -81,7 +81,8 @@ def _fit_distributed(patterns: DataFrame, numeric: Sequence[str], vocabulary: Vo
 def _sparse_vector(size: int, slots: Sequence[Column], values: Sequence[Column | str]) -> Column:
     """A Spark ML vector of the entries that are not null. Only a parser can produce that type in an expression."""
     indices, entries = (F.array_compact(F.array(*parts)) for parts in (slots, values))
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), entries.alias("values"))
+    layout = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": entries}
+    fields = F.struct(*(value.alias(name) for name, value in layout.items()))
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 

@@ -37,7 +37,8 @@ class Scorecard:
         coefficients, stretches = {}, np.split(fit.coefficients, np.cumsum(level_counts(vocabulary)))
         for (name, levels), values in zip(vocabulary.items(), stretches):
             if isinstance(levels, DataFrame):
-                fitted = training.sparkSession.createDataFrame(pa.table({"place": np.arange(len(values)), "value": values}))
+                by_place = pa.table({"place": np.arange(len(values)), "value": values})
+                fitted = training.sparkSession.createDataFrame(by_place)
                 coefficients[name] = materialize(levels.toDF("level", "place").join(fitted, "place").drop("place"))
             else:
                 coefficients[name] = dict(zip(levels, values.tolist()))

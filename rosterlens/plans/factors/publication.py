@@ -64,4 +64,6 @@ def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("min(struct(-leavers / employees, level)).level AS riskiest_level"),
     )
     joined = binned.join(histograms, "feature", "left").join(levels, "feature", "left").fillna(0)
-    return joined.select("feature", "kind", "missing", "histogram_bins", "optimal_bins", "optimal_iv", *levels.columns[1:])
+    return joined.select(
+        "feature", "kind", "missing", "histogram_bins", "optimal_bins", "optimal_iv", *levels.columns[1:]
+    )

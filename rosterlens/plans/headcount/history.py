@@ -45,7 +45,9 @@ def load_log(history: str) -> str:
     return f"{history}_loads"
 
 
-def ingest_reports(spark: SparkSession, landing: str, history: str, layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
+def ingest_reports(
+    spark: SparkSession, landing: str, history: str, layout: ReportLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Append all waiting reports, archive them or set them aside, and return the history as stored."""
     archive_reports(append_reports(spark, waiting_reports(spark, landing), history, layout), landing)
     return read_history(spark, history, layout)
@@ -153,4 +155,5 @@ def _make_ready(rows: DataFrame, history: str) -> None:
 
 def _history_rows(records: DataFrame, verdicts: DataFrame, layout: ReportLayout) -> DataFrame:
     stamps = F.broadcast(verdicts.where("status = 'ok'").select(*AUDIT_COLUMNS))
-    return records.where("record_no IS NOT NULL").join(stamps, "src_file_nm").select(*layout.schema.names, *AUDIT_COLUMNS)
+    stamped = records.where("record_no IS NOT NULL").join(stamps, "src_file_nm")
+    return stamped.select(*layout.schema.names, *AUDIT_COLUMNS)

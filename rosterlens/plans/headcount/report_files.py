@@ -79,7 +79,9 @@ def report_blocks(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame
     )
 
 
-def parse_reports(spark: SparkSession, files: Sequence[StoredFile], layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
+def parse_reports(
+    spark: SparkSession, files: Sequence[StoredFile], layout: ReportLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """A typed row per record, with what is wrong with it or its file; sensitive cells are gone.
 
     A block without records gives a row with a null ``record_no``, so that every file appears.

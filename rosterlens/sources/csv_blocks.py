@@ -101,7 +101,8 @@ def _for_each_block(blocks: DataFrame, read: Callable[[io.BufferedReader, dict],
         for block in (row for batch in batches for row in batch.to_pylist()):
             with io.BufferedReader(storage.open_file(block["uri"]), buffer_size=1 << 16) as stream:
                 values = map((block | read(stream, block)).get, schema.names)
-            yield pa.record_batch([value if isinstance(value, pa.Array) else [value] for value in values], schema=schema)
+            columns = [value if isinstance(value, pa.Array) else [value] for value in values]
+            yield pa.record_batch(columns, schema=schema)
 
     return blocks.mapInArrow(read_all, from_arrow_schema(schema))
 

@@ -103,7 +103,8 @@ def _date_styles(xml: bytes) -> set[str]:
     for custom in styles.iterfind("{*}numFmts/*"):
         placeholders = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
         shows_date[custom.get("numFmtId")] = bool(re.search("d|y|mmm", placeholders))
-    return {str(at) for at, style in enumerate(styles.iterfind("{*}cellXfs/*")) if shows_date.get(style.get("numFmtId"))}
+    cell_styles = enumerate(styles.iterfind("{*}cellXfs/*"))
+    return {str(at) for at, style in cell_styles if shows_date.get(style.get("numFmtId"))}
 
 
 def _children(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:

@@ -44,7 +44,8 @@ def run_award_points(
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ledger, ["week", "batch_id"])
         spark.catalog.refreshTable(ledger)
         gains = identities.join(broadcast_if_few(materialize(_gains(spark.table(ledger), batch_id))), "identity_id")
-        fold_batch(_per_wallet(gains.withColumnRenamed("cons_wallt_id", "wallet_id")), totals, "week", batch_id, _per_wallet)
+        gains = _per_wallet(gains.withColumnRenamed("cons_wallt_id", "wallet_id"))
+        fold_batch(gains, totals, "week", batch_id, _per_wallet)
 
     baskets = arrivals(spark, baskets_dir, BASKET_SCHEMA).where("identity_id IS NOT NULL")
     scans = arrivals(spark, scans_dir, SCAN_SCHEMA).where(F.col("scan_cd").isin(*AWARD_CODES))

@@ -79,7 +79,9 @@ def _coarse_file_checks(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
-def wait_for(has_come: Callable[[], object], what: str, limit_seconds: float, poll_seconds: float = POLL_SECONDS) -> None:
+def wait_for(
+    has_come: Callable[[], object], what: str, limit_seconds: float, poll_seconds: float = POLL_SECONDS
+) -> None:
     """Return once ``has_come`` gives a true value; raise ``TimeoutError`` if that takes too long."""
     deadline = time.monotonic() + limit_seconds
     while not has_come():

@@ -185,7 +185,11 @@ def test_the_callers_schema_decides_what_loads_and_may_gain_columns(spark, landi
         return run_weekly_load(spark, str(landing), tables, TODAY, schema_path=str(tmp_path / "schema.json"))
 
     newer = report(1, header=[*RECORD, "City"], City="Ajax")
-    refused = {"newer.csv": newer, "undated.csv": report(3, date="NA"), "no date.csv": report(4, header=list(RECORD)[1::2])}
+    refused = {
+        "newer.csv": newer,
+        "undated.csv": report(3, date="NA"),
+        "no date.csv": report(4, header=list(RECORD)[1::2]),
+    }
     refused |= {f"id {number}.csv": report(text) for number, text in enumerate(["7.0", " 7", "9" * 19])}
     run(refused | {"older.csv": report("+2", header=[title for title in RECORD if title != "Location"])})
     assert {path.name for path in (landing / "Rejected").glob("*.csv")} == set(refused)

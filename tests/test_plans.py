@@ -83,5 +83,6 @@ def test_the_pairs_of_a_number_that_both_sides_repeat_are_spread_over_tasks(spar
     numbers = spark.range(2_500).selectExpr("id", "string(if(id < 2000, 0, id)) AS number")
     cards = numbers.selectExpr("string(id) AS emple_id", "number AS card_num")
     links = card_links(cards, numbers.toDF("cons_wallt_id", "identity_num"), ["cons_wallt_id"])
-    per_task = [count for _, count in links.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    tasks = links.selectExpr("spark_partition_id() AS task")
+    per_task = [count for _, count in tasks.groupBy("task").count().collect()]
     assert sum(per_task) == 2_000**2 + 500 and max(per_task) < sum(per_task) / 4

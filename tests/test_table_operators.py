@@ -219,7 +219,8 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
 def test_estimators_are_chosen_or_supplied_and_default_to_the_mean_of_all_categories(spark):
     rows = [("Day", "x", pay) for pay in (1.0, 1.0, 3.0, 7.0, None)] + [("day ", "y", 5.0), (None, "z", 9.0)]
     staff = apply_types(literal_table(spark, rows, "shift string, notes string, pay double"), {"shift": StringType()})
-    assert_same_rows(estimate_by_category(staff, "pay"), [("shift", "Day", "mean", 4, 3.0), ("shift", "day ", "mean", 1, 5.0)])
+    means = [("shift", "Day", "mean", 4, 3.0), ("shift", "day ", "mean", 1, 5.0)]
+    assert_same_rows(estimate_by_category(staff, "pay"), means)
     chosen = estimate_by_category(staff, "pay", ["median", "stddev"]).select("estimator", "estimate")
     assert_same_rows(chosen, [("median", 2.0), ("stddev", 8**0.5), ("median", 5.0), ("stddev", None)])
     own = estimate_by_category(staff, "pay", {"mode": lambda values: F.max_by(values.value, values.copies)}, ["notes"])

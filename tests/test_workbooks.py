@@ -166,7 +166,8 @@ def test_no_flipped_bit_raises_anything_but_a_known_fault():
     for place in range(sound.index(b"PK\x01\x02"), len(sound)):
         for bit in range(8):
             try:
-                list(read_first_sheet(io.BytesIO(sound[:place] + bytes([sound[place] ^ 1 << bit]) + sound[place + 1 :])))
+                flipped = sound[:place] + bytes([sound[place] ^ 1 << bit]) + sound[place + 1 :]
+                list(read_first_sheet(io.BytesIO(flipped)))
             except UNREADABLE:
                 continue
 
