@@ -6,6 +6,7 @@ One suffix array cannot hold a large corpus, so Spark cuts it into shards such t
 2. A census finds the anchors that several documents hold. No other window can be a repeat.
 3. Runs of windows with such anchors go, as passages, to a shard that depends on the anchor alone. An anchor of few
    documents takes the shard of one of them, which keeps a copied passage in one piece; widespread anchors are spread.
+   The windows of a hot anchor, such as a footer's, differ in what surrounds it, so each goes by its own hash.
 4. Each shard sorts its suffixes. Among neighbours that share ``min_length`` bytes, all but the earliest document lose.
 
 Of passages that are equal as a whole, only the earliest document's is shuffled and sorted.
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ SHARD_BYTES = 8 << 20
 SORT_MEMORY_BYTES = 256 << 20
 # An anchor that more documents hold is placed on its own, so that no shard gets all of a large group of copies.
 WIDESPREAD = 256
+# An anchor that more documents hold than this would fill a shard by itself.
+HOT = 20_000
 # Longer passages are cut, which bounds the steps that sorting spends on a run of one byte.
 _PASSAGE_WINDOWS = 1024
 _HASHED_AT_ONCE = 1 << 15
@@ -64,7 +68,8 @@ def remove_repeated_bytes(
     Strings are judged on the input, never cross documents, and repeats within one document stay. The result has a
     row per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (start, end excluded) and the ``kept``
     bytes, which may end or resume inside a character. A null text is empty. Repeated rows give one result, and
-    different texts under one id take nothing from each other.
+    different texts under one id take nothing from each other. A null id comes after all others. Other columns are
+    ignored, and no rows give none.
 
     The three sizes affect only speed. A shard that needs more than ``memory_bytes`` spills to the shared folder.
     """
@@ -80,7 +85,7 @@ def remove_repeated_bytes(
     passages = blocks.after_census(
         lambda block: _segments(*joined_bytes(block["text"]), min_length)[:2],
         2 / (min_length - _anchor_length(min_length) + 2),
-        functools.partial(_passages, min_length=min_length, shards=shards),
+        functools.partial(_passages, min_length=min_length, shards=shards, widespread=WIDESPREAD, hot=HOT),
         f"shard long, doc_key long, {_SPAN}, passage binary",
     )
     is_earliest = F.col("doc_key") == F.min("doc_key").over(Window.partitionBy("shard", "passage"))
@@ -131,25 +136,61 @@ def _segments(data: np.ndarray, bounds: np.ndarray, min_length: int) -> _Segment
     return _Segments(anchors[picked], slots, *clipped)
 
 
-def _passages(docs: pa.Table, census: Census, min_length: int, shards: int) -> pa.Table:
-    """The passages of a block that may be repeats. Those that certainly are go without their bytes."""
+def _passages(docs: pa.Table, census: Census, min_length: int, shards: int, widespread: int, hot: int) -> pa.Table:
+    """The passages of a block that may be repeats, each addressed to its shard."""
     data, bounds = joined_bytes(docs["text"])
     segments = _segments(data, bounds, min_length)
     holders, witnesses = census(segments.anchors)
-    homes = scrambled(np.where(holders > WIDESPREAD, segments.anchors, witnesses.astype(np.uint64))) % np.uint64(shards)
-    homes, slots, starts, stops = (column[holders > 1] for column in (homes, *segments[1:]))
-    begins = changes(homes) | changes(slots) | (starts != np.roll(stops, 1))
-    runs = zip(*(column.tolist() for column in (homes[begins], slots[begins], starts[begins], stops[np.roll(begins, -1)])))
-
-    block, doc_keys, offsets = docs["block"][0].as_py(), docs["doc_key"].to_pylist(), bounds.tolist()
-    rows, earliest, text = [], {}, data.tobytes()
-    for shard, slot, first, stop in runs:
+    homes = scrambled(np.where(holders > widespread, segments.anchors, witnesses.astype(np.uint64))) % np.uint64(shards)
+    homes, is_hot, slots, starts, stops = (column[holders > 1] for column in (homes, holders > hot, *segments[1:]))
+    begins = changes(homes) | changes(is_hot) | changes(slots) | (starts != np.roll(stops, 1))
+    runs = (*(column[begins] for column in (homes, is_hot, slots, starts)), stops[np.roll(begins, -1)])
+
+    outbox = _Outbox(docs, data.tobytes(), bounds.tolist(), shards)
+    for shard, by_window, slot, first, stop in zip(*(column.tolist() for column in runs)):
         for start in range(first, stop, _PASSAGE_WINDOWS):
-            end = min(start + _PASSAGE_WINDOWS, stop) + min_length - 1
-            place = (doc_keys[slot], block, slot, start - offsets[slot], end - offsets[slot])
-            is_copy = earliest.setdefault(passage := text[start:end], doc_keys[slot]) < doc_keys[slot]
-            rows.append((block % shards, *place, None) if is_copy else (shard, *place, passage))
-    return pa.table(list(map(list, zip(*rows))), _PASSAGE) if rows else _PASSAGE.empty_table()
+            windows = range(start, min(start + _PASSAGE_WINDOWS, stop))
+            if not outbox.is_new(slot, start, windows[-1] + min_length):
+                continue
+            if not by_window:
+                outbox.send(slot, start, windows[-1] + min_length, shard)
+                continue
+            for at in windows:
+                if outbox.is_new(slot, at, at + min_length):
+                    outbox.send(slot, at, at + min_length)
+    return outbox.table()
+
+
+class _Outbox:
+    """What a block sends to the shards. Its documents must be gone through in order; positions are the block's."""
+
+    def __init__(self, docs: pa.Table, text: bytes, bounds: list[int], shards: int) -> None:
+        self._block, self._doc_keys = docs["block"][0].as_py(), docs["doc_key"].to_pylist()
+        self._text, self._bounds, self._shards = text, bounds, shards
+        self._earliest, self._rows, self._copies = {}, [], []
+
+    def is_new(self, slot: int, start: int, end: int) -> bool:
+        """Whether no earlier document of the block has offered this passage. Else it is a repeat for certain."""
+        if self._earliest.setdefault(self._text[start:end], self._doc_keys[slot]) == self._doc_keys[slot]:
+            return True
+        if self._copies and self._copies[-1][0] == slot and self._copies[-1][2] >= start:
+            start = self._copies.pop()[1]
+        self._copies.append((slot, start, end))
+        return False
+
+    def send(self, slot: int, start: int, end: int, shard: int | None = None) -> None:
+        """Address a passage to a shard, by default to the one that its bytes hash to."""
+        passage = self._text[start:end]
+        shard = xxhash.xxh3_64_intdigest(passage) % self._shards if shard is None else shard
+        self._rows.append((shard, *self._place(slot, start, end), passage))
+
+    def table(self) -> pa.Table:
+        """All passages. The certain repeats go without their bytes."""
+        rows = self._rows + [(self._block % self._shards, *self._place(*copy), None) for copy in self._copies]
+        return pa.table(list(map(list, zip(*rows))), _PASSAGE) if rows else _PASSAGE.empty_table()
+
+    def _place(self, slot: int, start: int, end: int) -> tuple[int, ...]:
+        return self._doc_keys[slot], self._block, slot, start - self._bounds[slot], end - self._bounds[slot]
 
 
 def _repeated_spans(batches: Iterable[pa.RecordBatch], min_length: int, space: Space) -> Iterator[pa.RecordBatch]:

@@ -45,15 +45,31 @@ def test_the_query_matches_a_table_of_all_windows(spark, corpus):
     assert_same_rows(queries.repeated_bytes(spark, folder), expected)
 
 
-@pytest.mark.parametrize("length, widespread", [(50, 2), (11, 256), (1, 256)])
-def test_small_blocks_shards_and_memory_change_nothing(spark, monkeypatch, length, widespread):
+@pytest.mark.parametrize("length, widespread, hot", [(50, 2, 4), (11, 256, 20_000), (1, 256, 20_000)])
+def test_small_blocks_shards_and_memory_change_nothing(spark, monkeypatch, length, widespread, hot):
     monkeypatch.setattr(suffix_dedup, "WIDESPREAD", widespread)
+    monkeypatch.setattr(suffix_dedup, "HOT", hot)
     rows = [row for row in odd_rows(length) if len(row[1] or "") < 2000]
     result = suffix_dedup.remove_repeated_bytes(documents(spark, rows), length, 5000, 9000, memory_bytes=1 << 19)
     actual = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect()]
     assert_same_rows(actual, brute_force(rows, length))
 
 
+def test_the_surroundings_of_a_phrase_in_every_document_are_spread_over_the_shards(spark, monkeypatch):
+    draw, deal, shard_rows = random.Random(6), suffix_dedup.dealt, []
+
+    def counted(passages, *arguments, **options):
+        shard_rows.extend(count for _, count in passages.dropna().groupBy("shard").count().collect())
+        return deal(passages, *arguments, **options)
+
+    monkeypatch.setattr(suffix_dedup, "dealt", counted)
+    monkeypatch.setattr(suffix_dedup, "HOT", 300)
+    rows = [(at, f"{prose(draw, 8)} Subscribe to our weekly newsletter today {prose(draw, 8)}") for at in range(600)]
+    result = suffix_dedup.remove_repeated_bytes(documents(spark, rows), block_bytes=50_000, shard_bytes=10_000)
+    assert_same_rows(result.select("doc_id", "kept"), [(row[0], row[3]) for row in brute_force(rows)])
+    assert len(shard_rows) == 15 and max(shard_rows) < sum(shard_rows) / 10
+
+
 def test_strings_never_cross_documents_and_need_their_full_length(spark):
     text = "".join(map(chr, range(48, 123)))
     rows = [(1, text[:30]), (2, text[30:]), (3, text), (4, text[:49]), (5, text[1:51])]
