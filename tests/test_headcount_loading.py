@@ -285,7 +285,8 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
     with pytest.raises(Exception, match="stopped for the test"):
         run()
     first_copy = (prepared / "a,b.csv/part-00000.csv").read_bytes()
-    land(landing, {"_large.csv": report(*range(30)), "_large.part-00001.csv": report(1), "short banner.csv": report(1)})
+    later = {"_large.csv": report(*range(30)), "_large.part-00001.csv": report(1), "short banner.csv": report(1)}
+    land(landing, later)
     run()
     with pytest.raises(TimeoutError):
         run()
@@ -307,4 +308,4 @@ def test_reports_are_prepared_once_and_left_in_place(spark, landing, tmp_path, t
     )
     assert spark.table(log).where("reason IS NOT NULL").count() == 2
     assert "private" not in str(spark.table(log).collect()).lower()
-    assert all((landing / name).read_bytes() == content for name, content in arrived.items())
+    assert all((landing / name).read_bytes() == content for name, content in (arrived | later).items())
