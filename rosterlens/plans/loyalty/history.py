@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.operators.joins import hot_keys, salted_join
@@ -54,26 +54,26 @@ def employee_totals(
 
     An award counts in full for each employee who holds its wallet. Awards are summed per wallet before
     they are repeated for its holders. A transaction of one identity can simply be counted along; only
-    one that was sent under several identities keeps its id, to be counted once per employee at the end.
+    one that is hot, or was sent under several identities, keeps its id to be counted once per employee at the end.
     """
     period = [*YEAR_AND_PERIOD, "scan_cd"]
-    purchases = baskets.select(*PURCHASE_COLUMNS)
-    awarded = with_fiscal(awarded_baskets(purchases, award_scans(scans)), calendar, "trans_dt", YEAR_AND_PERIOD)
-    visits = materialize(awarded.groupBy("pos_trans_id", "identity_id", *period).agg(*award_sums()))
-    shared = (
-        visits.groupBy("pos_trans_id")
-        .agg(F.expr("min(identity_id) < max(identity_id) AS is_shared"))
-        .where("is_shared")
-        .selectExpr("pos_trans_id", "pos_trans_id AS shared_id")
-    )
+    hot = hot_keys(baskets, "pos_trans_id")
+    awarded = awarded_baskets(baskets.select(*PURCHASE_COLUMNS), award_scans(scans), hot=hot)
+    # The join has left the rows partitioned by transaction, which serves the grouping and the window too.
+    is_hot = F.col("pos_trans_id").isin(list(hot))
+    transaction = Window.partitionBy("pos_trans_id", F.when(is_hot, F.col("identity_id")))
+    is_shared = is_hot | (F.min("identity_id").over(transaction) < F.max("identity_id").over(transaction))
     per_identity = (
-        salted_join(visits, shared, "pos_trans_id", "left")
+        with_fiscal(awarded, calendar, "trans_dt", YEAR_AND_PERIOD)
+        .groupBy("pos_trans_id", "identity_id", *period)
+        .agg(*award_sums())
+        .withColumn("shared_id", F.when(is_shared, F.col("pos_trans_id")))
         .groupBy("identity_id", *period, "shared_id")
         .agg(*award_sums(), F.expr("count_if(shared_id IS NULL) AS unshared"))
     )
     wallets = identities.select("identity_id", "cons_wallt_id")
     per_wallet = (
-        salted_join(per_identity, wallets, "identity_id", hot=hot_keys(visits, "identity_id"))
+        salted_join(per_identity, wallets, "identity_id", hot=hot_keys(baskets, "identity_id"))
         .groupBy("cons_wallt_id", *period, "shared_id")
         .agg(*award_sums(), F.sum("unshared").alias("unshared"))
     )

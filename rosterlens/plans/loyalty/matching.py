@@ -1,6 +1,6 @@
 """The links from a scanned award code to a basket, and from an employee's card to a wallet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +22,19 @@ def award_scans(scans: DataFrame, codes: Sequence[str] = AWARD_CODES, dated: boo
     return scans.where(F.col("scan_cd").isin(*codes)).groupBy(*keys).agg(F.count("*").alias("awards"))
 
 
-def awarded_baskets(baskets: DataFrame, counted_scans: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def awarded_baskets(
+    baskets: DataFrame, counted_scans: DataFrame, also_on: Sequence[str] = (), hot: Mapping | None = None
+) -> DataFrame:
     """Baskets beside their counted award scans, with the ``awards`` and ``points`` that they add up to.
 
     Every pair of a basket row and an award scan is an award worth the basket's points. Pairs are
     multiplied out as a weight and never listed, however often a transaction was sent or scanned.
+    ``hot`` are the baskets' hot transactions, if the caller has looked for them already.
     """
     purchases = baskets.withColumnRenamed("bskt_earn_pnt_qty", "points").withColumn("sent", F.lit(1))
+    hot = hot_keys(baskets, "pos_trans_id") if hot is None else hot
     # Summing repeats costs a shuffle, which pays only for the transactions that have very many.
-    if hot := hot_keys(baskets, "pos_trans_id"):
+    if hot:
         is_hot = F.col("pos_trans_id").isin([key for key in hot if key is not None])
         repeats = purchases.where(is_hot).groupBy(*purchases.drop("points", "sent").columns)
         summed = repeats.agg(F.sum("points").alias("points"), F.sum("sent").alias("sent"))

@@ -9,7 +9,9 @@ from rosterlens.operators.sampling import sample_per_class
 from rosterlens.plans.attrition.risk import Cohort
 from rosterlens.plans.headcount.history import add_to_history
 from rosterlens.plans.headcount.snapshot import latest_snapshot
+from rosterlens.plans.loyalty import history
 from rosterlens.plans.loyalty.matching import award_scans, card_links
+from rosterlens.plans.loyalty.queries import employee_award_totals
 from rosterlens.plans.pay.cohort import past_cohort
 from rosterlens.plans.pay.queries import talent_matrix
 from rosterlens.plans.staff.records import staff
@@ -76,6 +78,15 @@ def test_award_codes_are_filtered_in_the_scan_and_counted_before_the_shuffle(spa
     assert "In(scan_cd, [19277,8727])" in plan and "partial_count" in plan
 
 
+def test_employee_totals_shuffle_baskets_and_scans_by_transaction_only_for_their_join(
+    spark, sample, plan_of, monkeypatch
+):
+    monkeypatch.setattr(history, "for_each_holder", lambda amounts, holders: amounts.join(holders, "cons_wallt_id"))
+    plan = plan_of(employee_award_totals(spark, sample))
+    after_join = plan[: plan.index("SortMergeJoin [pos_trans_id")]
+    assert "Window" in after_join and "hashpartitioning(pos_trans_id" not in after_join
+
+
 def test_the_pairs_of_a_number_that_both_sides_repeat_are_spread_over_tasks(spark, settings):
     settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1MB"}
