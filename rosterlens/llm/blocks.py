@@ -97,7 +97,8 @@ class Blocks:
 
 def _tasks(rows: DataFrame, groups: int, per_task: int) -> int:
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(groups, usual), math.ceil(groups / per_task))
+    # Groups go to tasks by hash, so a few groups get spare tasks and seldom meet in one.
+    return max(min(2 * groups, usual), math.ceil(groups / per_task))
 
 
 def _in_slots(docs: pa.Table) -> pa.Table:
