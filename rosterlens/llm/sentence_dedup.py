@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.columns import bind, windows, without_positions
 from rosterlens.llm.documents import KEY, keyed
-from rosterlens.operators.joins import lookup_join
+from rosterlens.operators.joins import salted_join
 from rosterlens.workspace import materialize, scratch
 
 SPAN_SENTENCES = 3
@@ -42,7 +42,7 @@ def remove_repeated_sentences(
         place = F.struct("doc_key", "first")
         repeated = spans.groupBy("span_key").agg(F.min(place).alias("original"), F.count("*").alias("occurrences"))
         copies = keep(
-            lookup_join(spans, materialize(repeated.where("occurrences > 1")), "span_key")
+            salted_join(spans, repeated.where("occurrences > 1"), "span_key")
             .where(place > F.col("original"))
             .groupBy(*KEY)
             .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("removed"))
