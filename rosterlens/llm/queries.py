@@ -88,7 +88,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three sentences that have occurred before."""
+    """Every document without the runs of three or more sentences that have occurred before."""
     return remove_repeated_sentences(_documents(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ from rosterlens.operators.joins import salted_join
 from rosterlens.workspace import materialize, scratch
 
 SPAN_SENTENCES = 3
-# Shorter spans, such as "Yes. No. Why?", repeat by chance.
+# Shorter runs, such as "Yes. No. Why?", repeat by chance, so they take in more sentences until they are this long.
 MIN_SPAN_CHARS = 50
 # Fewer sentences are a span too if they are this long, so that a passage with few full stops is not overlooked.
 LONG_SPAN_CHARS = 150
@@ -24,7 +24,7 @@ def remove_repeated_sentences(
     min_span_chars: int = MIN_SPAN_CHARS,
     long_span_chars: int = LONG_SPAN_CHARS,
 ) -> DataFrame:
-    """Remove each sentence that lies in a span, a run of ``span_sentences``, which has occurred before.
+    """Remove each sentence that lies in a span, a run of ``span_sentences`` or more, which has occurred before.
 
     Earlier means in a document with a smaller id, or further up in the same one. Sentences are compared without
     regard to case and white space. A span counts only if it has ``min_span_chars`` other characters, and a shorter
@@ -70,7 +70,11 @@ def _sentences(text: Column) -> Column:
 
 
 def _spans(docs: DataFrame, least_chars: dict[int, int]) -> DataFrame:
-    """The hash and the ``first`` and ``last`` sentence of every run that has the ``least_chars`` for its length."""
+    """The hash and the ``first`` and ``last`` sentence of every run that has the ``least_chars`` for its length.
+
+    A run of the greatest length that has too few characters is extended until it has enough.
+    """
+    widest = max(least_chars)
 
     def span(*sentences: Column) -> Column:
         chars = sum(sentence["chars"] for sentence in sentences)
@@ -79,10 +83,55 @@ def _spans(docs: DataFrame, least_chars: dict[int, int]) -> DataFrame:
         return F.when(chars >= least_chars[len(sentences)], F.struct(*fields))
 
     def all_spans(sentences: Column) -> Column:
-        return F.array_compact(F.concat(*(windows(sentences, width, span) for width in least_chars)))
+        extended = _extended_spans(sentences, widest, least_chars[widest])
+        return F.array_compact(F.concat(*(windows(sentences, width, span) for width in least_chars), extended))
 
     def described(squeezed: Column, number: Column) -> Column:
         return F.struct(F.xxhash64(squeezed).alias("hash"), F.length(squeezed).alias("chars"), number.alias("number"))
 
     squeezed = F.transform(_sentences(F.lower("text")), lambda sentence: F.regexp_replace(sentence, r"\s+", ""))
     return docs.select(*KEY, F.inline(bind(F.transform(squeezed, described), all_spans)))
+
+
+def _extended_spans(sentences: Column, width: int, least_chars: int) -> Column:
+    """For each run of ``width`` sentences under ``least_chars``, the shortest spans that start and that end with it.
+
+    Extending only forwards would miss the end of a repeated passage. An entry is null where there is no span to add.
+    """
+    # In a text that is not blank every sentence has a character, so this many are always enough.
+    reach = max(least_chars, width)
+
+    def tally(count: Column, chars: Column) -> Column:
+        return F.struct(count.alias("count"), chars.alias("chars"))
+
+    def take(taken: Column, chars: Column) -> Column:
+        return F.when(taken["chars"] < least_chars, tally(taken["count"] + 1, taken["chars"] + chars)).otherwise(taken)
+
+    def span(first: Column, count: Column) -> Column:
+        key = F.xxhash64(F.slice(sentences, first + 1, count)["hash"])
+        return F.struct(key.alias("span_key"), first.alias("first"), (first + count - 1).alias("last"))
+
+    def starting_with(sentence: Column) -> Column:
+        def finish(taken: Column) -> Column:
+            return F.when(taken["chars"] >= least_chars, span(sentence["number"], taken["count"]))
+
+        following = F.slice(sentences, sentence["number"] + 1, reach)
+        return F.aggregate(following["chars"], tally(F.lit(0), F.lit(0)), take, finish)
+
+    def ending_with(sentence: Column) -> Column:
+        stop = sentence["number"] + 1
+
+        def finish(taken: Column) -> Column:
+            # A span that needs its last sentence to be long enough is also found from its start.
+            is_new = taken["chars"] - sentence["chars"] >= least_chars
+            return F.when(is_new, span(stop - taken["count"], taken["count"]))
+
+        count = F.least(stop, F.lit(reach))
+        preceding = F.slice(sentences, stop - count + 1, count)
+        return F.aggregate(F.reverse(preceding["chars"]), tally(F.lit(0), F.lit(0)), take, finish)
+
+    def extend(*run: Column) -> Column:
+        is_short = sum(sentence["chars"] for sentence in run) < least_chars
+        return F.when(is_short, F.array(starting_with(run[0]), ending_with(run[-1])))
+
+    return F.flatten(F.array_compact(windows(sentences, width, extend)))

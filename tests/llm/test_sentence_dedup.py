@@ -1,3 +1,4 @@
+import random
 import re
 
 import regex
@@ -16,8 +17,10 @@ def sentences_of(text):
 
 def spans_of(text):
     squeezed = [re.sub(r"\s", "", sentence.lower(), flags=re.ASCII) for sentence in sentences_of(text)]
-    runs = [(at, tuple(squeezed[at : at + width])) for width in (1, 2, 3) for at in range(len(squeezed) - width + 1)]
-    return [(at, run) for at, run in runs if len("".join(run)) >= (50 if len(run) == 3 else 150)]
+    # Any 50 sentences have 50 characters, so a wider span is covered by the spans within it.
+    widths = range(1, 51)
+    runs = [(at, tuple(squeezed[at : at + width])) for width in widths for at in range(len(squeezed) - width + 1)]
+    return [(at, run) for at, run in runs if len("".join(run)) >= (50 if len(run) >= 3 else 150)]
 
 
 def brute_force(rows):
@@ -52,6 +55,23 @@ def test_only_later_occurrences_of_whole_spans_go(spark):
     assert dict(result.collect()) == dict(rows) | {2: "Before it. After it.", 4: " One. Two. Three. Four. "}
 
 
+def test_a_copied_passage_of_very_short_sentences_goes_whole(spark):
+    # The shouted passage of 60 words is made up for the test.
+    passage = "".join(f"Go{at}!! Stop now{at}.\n" for at in range(19)) + "Quite unmistakably. O! "
+    rows = [(1, passage), (2, passage), (3, f"Before it. {passage}After it."), (4, "Go0!! Stop now0.\nGo1!! So.")]
+    result = remove_repeated_sentences(documents(spark, rows)).select("doc_id", "text")
+    assert dict(result.collect()) == dict(rows) | {2: "", 3: "Before it. After it."}
+
+
+def test_excerpts_of_short_lines_match_a_table_of_all_spans(spark):
+    draw = random.Random(5)
+    lines = [draw.choice("abcdef") * draw.choice([1, 1, 2, 3, 8, 30]) + "\n" for _ in range(1500)]
+    texts = ["".join(lines[at : at + draw.randint(1, 40)]) for at in draw.choices(range(len(lines)), k=120)]
+    texts += ["x\n" * 49, "x\n" * 49, "y\n" * 50, "y\n" * 50]
+    rows = [(at, text, "web") for at, text in enumerate(texts)]
+    assert_same_rows(remove_repeated_sentences(documents(spark, rows)), brute_force(rows))
+
+
 def test_long_sentences_quoted_ends_and_full_width_marks(spark):
     long, quoted, wide = "word " * 40 + "end. ", '"Go." (He went.) "Why?!" ', "春天来了。花开了！你来吗？"
     rows = [(1, long), (2, f"So. {long}Done."), (3, quoted), (4, quoted + "Well"), (5, wide), (6, wide + "好")]
