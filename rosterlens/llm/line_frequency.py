@@ -17,13 +17,15 @@ REPEAT_WORDS = 3
 class QualityLimits(NamedTuple):
     """When a line is boilerplate, and when a document is rejected."""
 
-    # A line is boilerplate if it is in more documents of a host than both of these allow.
+    # A line is boilerplate if it is in more documents of a host than this. A short one must also exceed the share.
     max_documents: int = 5
     max_share_of_host: float = 0.001
     # A document is depleted if boilerplate takes more than this share of its letters and digits.
     max_removed_share: float = 0.5
     min_words: int = 50
     max_repeated_percent: int = 50
+    # A line with no more letters and digits than this is short: in a large host, it may repeat by chance.
+    short_line_chars: int = 30
 
 
 def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -31,6 +33,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
 
     Lines are compared by their letters and digits in lower case, with all numbers alike. Lines with neither stay.
     The column named by ``host`` tells where a document comes from; null is a host like any other.
+    The limit on a line's documents holds for hosts of every size; only for short lines does it grow with the host.
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line) and
       ``n_repeat_words`` (words in three-word windows that occur more than once) describe the original text.
@@ -42,7 +45,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     """
     docs = keyed(docs, F.xxhash64(host).alias("host_key"))
     with scratch(docs.sparkSession) as keep:
-        lines = materialize(_lines(docs))
+        lines = materialize(_lines(docs, limits.short_line_chars))
         boilerplate = materialize(_boilerplate(lines, limits))
         removals = keep(
             lookup_join(lines, boilerplate, "line_key", "semi")
@@ -71,14 +74,15 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """A row per line with a letter or digit: its hash within the host, and its ``share`` of the document."""
+def _lines(docs: DataFrame, short_line_chars: int) -> DataFrame:
+    """A row per line with a letter or digit: its hash in the host, its ``share`` of the document and ``is_long``."""
     normalised = F.regexp_replace(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", ""), "[0-9]+", "0")
 
     def described(lines: Column) -> Column:
         def describe(line: Column, total: Column) -> Column:
             share = F.try_divide(F.length(line), total)
-            return F.struct(F.xxhash64("host_key", line).alias("line_key"), share.alias("share"))
+            is_long = (F.length(line) > short_line_chars).alias("is_long")
+            return F.struct(F.xxhash64("host_key", line).alias("line_key"), share.alias("share"), is_long)
 
         total = F.length(F.array_join(lines, ""))
         return bind(total, lambda total: F.transform(lines, lambda line: describe(line, total)))
@@ -89,9 +93,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     hosts = lines.groupBy("host_key").agg(F.count_distinct(*KEY).alias("host_documents"))
-    counted = lines.groupBy("host_key", "line_key").agg(F.count_distinct(*KEY).alias("documents"))
+    counted = lines.groupBy("host_key", "line_key", "is_long").agg(F.count_distinct(*KEY).alias("documents"))
     common = lookup_join(counted.where(F.col("documents") > limits.max_documents), materialize(hosts), "host_key")
-    return common.where(F.col("documents") > limits.max_share_of_host * F.col("host_documents")).select("line_key")
+    is_widespread = F.col("documents") > limits.max_share_of_host * F.col("host_documents")
+    return common.where(F.col("is_long") | is_widespread).select("line_key")
 
 
 def _measures(text: Column) -> Column:

@@ -52,5 +52,20 @@ def test_boilerplate_is_counted_per_host_and_per_document(spark):
     assert lenient.where("doc_id = 0").first().text == f"Page 0 -- HOME\n{bodies[0]}\n"
 
 
+def test_long_lines_have_the_same_limit_in_a_large_host(spark):
+    draw = random.Random(3)
+    footer, rare = (prose(draw, 60).replace("\n", " ") for _ in range(2))
+    # Text, documents, lines removed and kept. The share of this host of 20,000 documents is 20.
+    cases = [(footer, 6, 1, False), (rare, 5, 0, True), ("a" * 31, 6, 1, False), ("b" * 30, 6, 0, False)]
+    cases += [("Thank you", 20, 0, False), ("Home", 21, 1, False)]
+    pages = [(text, removed, kept) for text, count, removed, kept in cases for _ in range(count)]
+    others = spark.range(len(pages), 20_000).selectExpr(
+        "id AS doc_id", "translate(string(id), '0123456789', 'klmnopqrst') AS text", "'web' AS source"
+    )
+    docs = documents(spark, [(at, page[0]) for at, page in enumerate(pages)]).select(others.columns).union(others)
+    expected = [(at, *page[1:]) for at, page in enumerate(pages)] + [(at, 0, False) for at in range(len(pages), 20_000)]
+    assert_same_rows(judge_documents(docs).select("doc_id", "n_removed_lines", "kept"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_documents(documents(spark, [])).collect() == []
