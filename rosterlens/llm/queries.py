@@ -84,7 +84,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard similarity of 90% on three-word shingles."""
-    return similarity_classes(_documents(spark, data_dir), width=3, percent=90).drop(*KEY)
+    return similarity_classes(_documents(spark, data_dir), width=3, percent=90, count_links=True).drop(*KEY)
 
 
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

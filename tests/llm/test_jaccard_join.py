@@ -33,9 +33,11 @@ def brute_force(rows, width, percent):
 def test_the_query_matches_a_comparison_of_all_pairs(spark, corpus):
     folder, rows = corpus
     expected = brute_force(rows, 3, 90)
-    assert_same_rows(queries.similar_documents(spark, folder), [row[:3] for row in expected])
-    with_links = similarity_classes(read_table(spark, folder, "documents"), 3, 90, count_links=True)
-    assert_same_rows(with_links.drop(*KEY), expected)
+    with_links = queries.similar_documents(spark, folder)
+    assert with_links.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same_rows(with_links, expected)
+    without_links = similarity_classes(read_table(spark, folder, "documents"), 3, 90)
+    assert_same_rows(without_links.drop(*KEY), [row[:3] for row in expected])
 
 
 @pytest.mark.parametrize("count_links", [False, True])
