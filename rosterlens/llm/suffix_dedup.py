@@ -2,17 +2,22 @@
 
 One suffix array cannot hold a large corpus, so Spark cuts it into shards such that equal strings meet in the same one:
 
-1. A window of ``min_length`` bytes is anchored at its substring with the lowest hash. Equal windows have equal anchors.
+1. A window of ``min_length`` bytes is anchored at a long substring that its bytes pick. Equal windows pick alike.
 2. A census finds the anchors that several documents hold. No other window can be a repeat.
 3. Runs of windows with such anchors go, as passages, to a shard that depends on the anchor alone. An anchor of few
-   documents takes the shard of one of them, which keeps a copied passage in one piece; widespread anchors are spread.
-   The windows of a hot anchor, such as a footer's, differ in what surrounds it, so each goes by its own hash.
-4. Each shard sorts its suffixes. Among neighbours that share ``min_length`` bytes, all but the earliest document lose.
+   documents takes the shard of one of them, which keeps a copied passage in one piece.
+4. Each shard trims off the windows whose hash it holds only once. They share an anchor with others, but no more.
+5. It sorts the suffixes of the rest. Among neighbours that share ``min_length`` bytes, only the earliest document wins.
 
 Of passages that are equal as a whole, only the earliest document's is shuffled and sorted.
+
+Text that many documents hold must be spread, in pieces that overlap and so multiply its size. Its passages therefore
+first meet their equals, and only the distinct ones are split and sorted in a second pass. There a widespread anchor
+goes by its hash. The windows of a hot anchor, such as a footer's, differ in what surrounds it, so each goes by its own.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -39,12 +44,25 @@ WIDESPREAD = 256
 HOT = 20_000
 # Longer passages are cut, which bounds the steps that sorting spends on a run of one byte.
 _PASSAGE_WINDOWS = 1024
+# Widespread text is cut at one anchor in so many, the same in all copies, so that an edit alters only one passage.
+_PASSAGE_ANCHORS = 16
 _HASHED_AT_ONCE = 1 << 15
+# A queue keeps a run of so many batches of integers in memory.
+_SORTED_AT_ONCE = 8
+# A window's seeds, which are six to eight bytes long, start within so many strides.
+_STRIDES = 3
+_SHORTEST_SEED = 6
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# How a passage is yet to be split before it is sorted.
+_WHOLE, _BY_ANCHOR, _BY_WINDOW = range(3)
+# Stands for the shard that a passage's bytes hash to.
+_BY_BYTES = -1
 
-_PASSAGE = pa.schema(
-    [(name, pa.int64()) for name in ("shard", "doc_key", "block", "slot", "start", "end")] + [("passage", pa.binary())]
-)
-_SPAN = "block long, slot long, start long, end long"
+# A row without its ``passage`` is a repeat for certain.
+_NUMBERS = ("shard", "split", "doc_key", "block", "slot", "start", "end")
+_PASSAGE = pa.schema([(name, pa.int64()) for name in _NUMBERS] + [("passage", pa.binary())])
+_PASSAGE_COLUMNS = ", ".join([f"{name} long" for name in _NUMBERS] + ["passage binary"])
 
 
 class _Segments(NamedTuple):
@@ -80,24 +98,29 @@ def remove_repeated_bytes(
     space = Space(staging_folder(docs.sparkSession), memory_bytes)
 
     def sort_shard(passages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeated_spans(passages, min_length, space)
+        return _repeats_and_pieces(passages, min_length, shards, space)
+
+    def sort_shards(passages: DataFrame) -> DataFrame:
+        is_earliest = F.col("doc_key") == F.min("doc_key").over(Window.partitionBy("shard", "passage"))
+        distinct = passages.withColumn("passage", F.when(is_earliest, F.col("passage")))
+        return distinct.groupBy("shard").applyInArrow(sort_shard, _PASSAGE_COLUMNS)
 
     passages = blocks.after_census(
         lambda block: _segments(*joined_bytes(block["text"]), min_length)[:2],
-        2 / (min_length - _anchor_length(min_length) + 2),
+        (_STRIDES + 1) / (_STRIDES * _stride(min_length) + 1),
         functools.partial(_passages, min_length=min_length, shards=shards, widespread=WIDESPREAD, hot=HOT),
-        f"shard long, doc_key long, {_SPAN}, passage binary",
+        _PASSAGE_COLUMNS,
     )
-    is_earliest = F.col("doc_key") == F.min("doc_key").over(Window.partitionBy("shard", "passage"))
-    passages = dealt(passages, "shard", shards, per_task=1).withColumn("passage", F.when(is_earliest, F.col("passage")))
-    spans = passages.groupBy("shard").applyInArrow(sort_shard, _SPAN)
+    # The first pass sorts most of the text, so it has a task for each shard. In the second, several share one.
+    pieces = sort_shards(passages.repartition(max(shards, 2), "shard"))
+    spans = sort_shards(dealt(pieces, "shard", shards)).select("block", "slot", "start", "end")
     result = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return blocks.meet(spans, _cut, result)
 
 
-def _anchor_length(min_length: int) -> int:
-    """Longer anchors repeat less often by chance, but change more often from one window to the next."""
-    return math.ceil(min_length * 0.55)
+def _stride(min_length: int) -> int:
+    """At how many places of a window its anchor may start. The anchor is as long as the last of them allows."""
+    return max((min_length - _SHORTEST_SEED + 1) // _STRIDES, 1)
 
 
 def _over_windows(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
@@ -110,21 +133,44 @@ def _over_windows(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarr
 
 
 def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * np.uint64(0x9E3779B97F4A7C15)
+    mixed = left * _MULTIPLIER
     mixed ^= mixed >> np.uint64(29)
     mixed += right
     return mixed
 
 
+def _anchors(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of windows with one anchor, the anchor's hash and the first window.
+
+    Anchors are mod-minimizers (Groot Koerkamp and Pibiri, 2024): from the window's seed with the lowest hash, go back
+    by whole strides as far as the window reaches. They cover over two thirds of it, so that even a large corpus seldom
+    repeats them by chance, yet they change about as rarely as the lowest-hashed half of a window would.
+    """
+    stride = _stride(min_length)
+    seed_length = max(min_length - _STRIDES * stride + 1, 1)
+    words = np.ndarray(len(data) - seed_length + 1, "<u8", np.append(data, np.zeros(7, np.uint8)), strides=(1,))
+    seeds = words * (_MULTIPLIER << np.uint64(64 - 8 * seed_length))
+
+    # A seed's hash goes above its position, so that the leftmost of equal ones is the lowest.
+    positions = np.arange(len(seeds), dtype=np.uint32)
+    mask = np.uint32((1 << (_HASHED_AT_ONCE + min_length).bit_length()) - 1)
+    ranked = (seeds >> np.uint64(32)).astype(np.uint32) & ~mask | positions
+    lowest = _over_windows(ranked, min_length - seed_length + 1, np.minimum) & mask
+    places = lowest - (lowest - positions[: len(lowest)]) // stride * stride
+
+    firsts = np.flatnonzero(changes(places))
+    places, last_seed = places[firsts].astype(np.int64), min_length - stride + 1 - seed_length
+    hashes = functools.reduce(_chained, (seeds[at:][places] for at in [*range(0, last_seed, seed_length), last_seed]))
+    begins = changes(hashes)
+    return hashes[begins], firsts[begins]
+
+
 def _segments(data: np.ndarray, bounds: np.ndarray, min_length: int) -> _Segments:
-    length = _anchor_length(min_length)
     anchors, starts = [np.empty(0, np.uint64)], []
     for offset in range(0, len(data) - min_length + 1, _HASHED_AT_ONCE):
-        piece = data[offset : offset + _HASHED_AT_ONCE + min_length - 1].astype(np.uint64)
-        lowest = _over_windows(_over_windows(piece, length, _chained), min_length - length + 1, np.minimum)
-        begins = np.flatnonzero(changes(lowest))
-        anchors.append(lowest[begins])
-        starts.append(begins + offset)
+        hashes, firsts = _anchors(data[offset : offset + _HASHED_AT_ONCE + min_length - 1], min_length)
+        anchors.append(hashes)
+        starts.append(firsts + offset)
     anchors, starts = np.concatenate(anchors), np.concatenate([*starts, [len(data)]])
 
     # Keep what belongs to windows that lie within one document.
@@ -136,90 +182,198 @@ def _segments(data: np.ndarray, bounds: np.ndarray, min_length: int) -> _Segment
     return _Segments(anchors[picked], slots, *clipped)
 
 
+def _homes(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (scrambled(keys) % np.uint64(shards)).astype(np.int64)
+
+
 def _passages(docs: pa.Table, census: Census, min_length: int, shards: int, widespread: int, hot: int) -> pa.Table:
     """The passages of a block that may be repeats, each addressed to its shard."""
     data, bounds = joined_bytes(docs["text"])
     segments = _segments(data, bounds, min_length)
-    holders, witnesses = census(segments.anchors)
-    homes = scrambled(np.where(holders > widespread, segments.anchors, witnesses.astype(np.uint64))) % np.uint64(shards)
-    homes, is_hot, slots, starts, stops = (column[holders > 1] for column in (homes, holders > hot, *segments[1:]))
-    begins = changes(homes) | changes(is_hot) | changes(slots) | (starts != np.roll(stops, 1))
-    runs = (*(column[begins] for column in (homes, is_hot, slots, starts)), stops[np.roll(begins, -1)])
-
-    outbox = _Outbox(docs, data.tobytes(), bounds.tolist(), shards)
-    for shard, by_window, slot, first, stop in zip(*(column.tolist() for column in runs)):
+    sharing = census(segments.anchors)
+    shared = np.flatnonzero(sharing.holders > 1)
+    holders, witnesses, anchors, slots, starts, stops = (column[shared] for column in (*sharing, *segments))
+    splits = np.select([holders > hot, holders > widespread], [_BY_WINDOW, _BY_ANCHOR], _WHOLE)
+    homes = np.where(splits == _WHOLE, _homes(witnesses, shards), _BY_BYTES)
+    begins = changes(homes) | changes(splits) | changes(slots) | (starts != np.roll(stops, 1))
+
+    # A run's outermost windows reach into the text around it. Without them, it is the same in all copies.
+    numbers = np.cumsum(begins) - 1
+    margins = np.minimum(starts - starts[begins][numbers], stops[np.roll(begins, -1)][numbers] - stops)
+    begins |= (splits != _WHOLE) & (changes(margins < _stride(min_length)) | (_homes(anchors, _PASSAGE_ANCHORS) == 0))
+    runs = (*(column[begins] for column in (homes, splits, slots, starts)), stops[np.roll(begins, -1)])
+
+    places = np.column_stack([docs["doc_key"], docs["block"], np.arange(len(docs)), -bounds[:-1]])
+    outbox = _Outbox(data, places, shards)
+    for shard, split, slot, first, stop in zip(*(column.tolist() for column in runs)):
         for start in range(first, stop, _PASSAGE_WINDOWS):
-            windows = range(start, min(start + _PASSAGE_WINDOWS, stop))
-            if not outbox.is_new(slot, start, windows[-1] + min_length):
-                continue
-            if not by_window:
-                outbox.send(slot, start, windows[-1] + min_length, shard)
-                continue
-            for at in windows:
-                if outbox.is_new(slot, at, at + min_length):
-                    outbox.send(slot, at, at + min_length)
+            end = min(start + _PASSAGE_WINDOWS, stop) + min_length - 1
+            if outbox.is_new(slot, start, end):
+                outbox.send(slot, start, end, shard, split)
+    return outbox.table()
+
+
+def _pieces(passages: pa.RecordBatch, min_length: int, shards: int) -> pa.Table:
+    """Split passages of widespread text, and address each piece to its shard."""
+    passages = passages.sort_by("doc_key")
+    data, bounds = joined_bytes(passages["passage"])
+    anchors, numbers, starts, stops = _segments(data, bounds, min_length)
+    runs = (_homes(anchors, shards), passages["split"].to_numpy()[numbers], numbers, starts, stops)
+
+    outbox = _Outbox(data, np.column_stack([_owners(passages), passages["start"].to_numpy() - bounds[:-1]]), shards)
+    for shard, split, number, start, stop in zip(*(column.tolist() for column in runs)):
+        if not outbox.is_new(number, start, stop + min_length - 1):
+            continue
+        if split == _BY_ANCHOR:
+            outbox.send(number, start, stop + min_length - 1, shard)
+            continue
+        for at in range(start, stop):
+            if outbox.is_new(number, at, at + min_length):
+                outbox.send(number, at, at + min_length, _BY_BYTES)
     return outbox.table()
 
 
+def _owners(passages: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([passages[name] for name in ("doc_key", "block", "slot")])
+
+
 class _Outbox:
-    """What a block sends to the shards. Its documents must be gone through in order; positions are the block's."""
+    """What goes to the shards from texts that lie end to end. They must be gone through in their documents' order.
+
+    ``places`` has each text's document key, block and slot, and what to add to a position to get the document's own.
+    """
 
-    def __init__(self, docs: pa.Table, text: bytes, bounds: list[int], shards: int) -> None:
-        self._block, self._doc_keys = docs["block"][0].as_py(), docs["doc_key"].to_pylist()
-        self._text, self._bounds, self._shards = text, bounds, shards
-        self._earliest, self._rows, self._copies = {}, [], []
+    def __init__(self, data: np.ndarray, places: np.ndarray, shards: int) -> None:
+        self._text, self._places, self._shards = data.tobytes(), places, shards
+        self._doc_keys = places[:, 0].tolist()
+        self._earliest, self._rows, self._passages, self._copies = {}, [], [], []
 
-    def is_new(self, slot: int, start: int, end: int) -> bool:
-        """Whether no earlier document of the block has offered this passage. Else it is a repeat for certain."""
-        if self._earliest.setdefault(self._text[start:end], self._doc_keys[slot]) == self._doc_keys[slot]:
+    def is_new(self, number: int, start: int, end: int) -> bool:
+        """Whether no earlier document has offered this passage here. Else it is a repeat for certain."""
+        if self._earliest.setdefault(self._text[start:end], self._doc_keys[number]) == self._doc_keys[number]:
             return True
-        if self._copies and self._copies[-1][0] == slot and self._copies[-1][2] >= start:
+        if self._copies and self._copies[-1][0] == number and self._copies[-1][2] >= start:
             start = self._copies.pop()[1]
-        self._copies.append((slot, start, end))
+        self._copies.append((number, start, end))
         return False
 
-    def send(self, slot: int, start: int, end: int, shard: int | None = None) -> None:
-        """Address a passage to a shard, by default to the one that its bytes hash to."""
+    def send(self, number: int, start: int, end: int, shard: int, split: int = _WHOLE) -> None:
+        """Address a passage to a shard."""
         passage = self._text[start:end]
-        shard = xxhash.xxh3_64_intdigest(passage) % self._shards if shard is None else shard
-        self._rows.append((shard, *self._place(slot, start, end), passage))
+        shard = xxhash.xxh3_64_intdigest(passage) % self._shards if shard == _BY_BYTES else shard
+        self._rows.append((shard, split, number, start, end))
+        self._passages.append(passage)
 
     def table(self) -> pa.Table:
         """All passages. The certain repeats go without their bytes."""
-        rows = self._rows + [(self._block % self._shards, *self._place(*copy), None) for copy in self._copies]
-        return pa.table(list(map(list, zip(*rows))), _PASSAGE) if rows else _PASSAGE.empty_table()
+        homes, splits, numbers, starts, ends = np.array(self._rows, np.int64).reshape(-1, 5).T
+        located = _located(self._places[numbers], starts, ends)
+        sent = pa.record_batch([homes, splits, *located, self._passages], _PASSAGE)
+        numbers, starts, ends = np.array(self._copies, np.int64).reshape(-1, 3).T
+        return pa.Table.from_batches([sent, _repeats(self._places[numbers], starts, ends, self._shards)])
 
-    def _place(self, slot: int, start: int, end: int) -> tuple[int, ...]:
-        return self._doc_keys[slot], self._block, slot, start - self._bounds[slot], end - self._bounds[slot]
 
+def _located(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    doc_keys, blocks, slots, shifts = places.T
+    return [doc_keys, blocks, slots, starts + shifts, ends + shifts]
+
+
+def _repeats(places: np.ndarray, starts: np.ndarray, ends: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Rows for spans that are known to be repeats. Shards only hand them on."""
+    address = [places[:, 1] % shards, np.full(len(places), _WHOLE)]
+    return pa.record_batch([*address, *_located(places, starts, ends), pa.nulls(len(places), pa.binary())], _PASSAGE)
+
+
+class _Shard:
+    """Passages laid end to end. Positions count from the start of the first.
+
+    ``passage_at`` has the number of the passage for each position where a window starts, else -1. ``places`` has each
+    passage's document key, block and slot, and what to add to a position to get the one in its document.
+    """
 
-def _repeated_spans(batches: Iterable[pa.RecordBatch], min_length: int, space: Space) -> Iterator[pa.RecordBatch]:
-    """The spans of a shard's passages that an earlier document has too."""
-    names = ["block", "slot", "start", "end"]
-    text, passage_at, places = Tape(space), Tape(space), Tape(space)
+    def __init__(self, min_length: int, space: Space) -> None:
+        self._min_length, self._space = min_length, space
+        self.text, self.passage_at, self.places = Tape(space), Tape(space), Tape(space, [np.empty((0, 4), np.int64)])
+
+    def append(self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> None:
+        """Add passages, with their document's key, block and slot as ``owners``, and where they start in it."""
+        ends = np.cumsum(lengths)
+        numbers = np.repeat(np.arange(len(self.places), len(self.places) + len(lengths), dtype=np.int32), lengths)
+        numbers[(ends[:, None] - np.arange(1, self._min_length)).ravel()] = -1
+        self.places.append(np.column_stack([owners, starts - (ends - lengths) - len(self.text)]))
+        self.passage_at.append(numbers)
+        self.text.append(symbols)
+
+    def trimmed(self) -> "_Shard":
+        """Only the stretches with windows that may have an equal here. Hashes that collide merely keep more."""
+        rest = _Shard(self._min_length, self._space)
+        for places, starts, ends in self._stretches(self._windows_with_company()):
+            symbols = self.text.take(ranges(starts, ends - starts))
+            rest.append(symbols, ends - starts, places[:, :3], starts + places[:, 3])
+        return rest
+
+    def repeats(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """End the text and sort its suffixes, to find the stretches that an earlier document has too."""
+        self.text.append(np.zeros(1, np.uint16))
+        self.passage_at.append(np.full(1, -1, np.int32))
+        suffixes = descending_suffixes(self.text, self._min_length, self._space)
+        return self._stretches(_later_windows(suffixes, self.passage_at, self.places, self._min_length))
+
+    def _windows_with_company(self) -> Iterator[np.ndarray]:
+        """The windows whose hash is another's too, each once."""
+        bits = len(self.text).bit_length()
+        last_key, last_has_company = np.empty(0, np.int64), False
+        for keys in _in_order(self._hashed_windows(bits), self._space):
+            keys = np.concatenate([last_key, keys])
+            follows = ~changes(keys >> bits)
+            has_company = follows | np.roll(follows, -1)
+            has_company[0] &= not last_has_company
+            yield keys[has_company] & (1 << bits) - 1
+            last_key, last_has_company = keys[-1:], follows[-1]
+
+    def _hashed_windows(self, bits: int) -> Iterator[np.ndarray]:
+        """Every window's hash, with its position in the lowest ``bits``."""
+        step = self._space.batch_rows
+        for offset in range(0, len(self.text) - self._min_length + 1, step):
+            piece = self.text.read(offset, offset + step + self._min_length - 1).astype(np.uint64)
+            windows = np.flatnonzero(self.passage_at.read(offset, offset + step) >= 0)
+            hashes = scrambled(_over_windows(piece, self._min_length, _chained)[windows])
+            yield hashes.view(np.int64) << bits | windows + offset
+
+    def _stretches(self, windows: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """What some windows cover: the ``places`` of their passages, and the starts and ends."""
+        for positions in _in_order(windows, self._space):
+            numbers = self.passage_at.take(positions)
+            begins = changes(numbers) | (positions - np.roll(positions, 1) > self._min_length)
+            ends = positions[np.roll(begins, -1)] + self._min_length
+            yield self.places.take(numbers[begins]), positions[begins], ends
+
+
+def _in_order(batches: Iterable[np.ndarray], space: Space) -> Iterator[np.ndarray]:
+    """Distinct integers in rising order. Several batches are sorted at once, which leaves the queue little to merge."""
+    queue = PriorityQueue(space)
+    for several in itertools.batched(batches, _SORTED_AT_ONCE):
+        queue.push_sorted([np.sort(np.concatenate(several))[:, None]])
+    return (rows[:, 0] for rows in queue.drain())
+
+
+def _repeats_and_pieces(
+    batches: Iterable[pa.RecordBatch], min_length: int, shards: int, space: Space
+) -> Iterator[pa.RecordBatch]:
+    """The spans of a shard's passages that an earlier document has too, and the pieces of those yet to be split."""
+    shard = _Shard(min_length, space)
     for batch in batches:
-        yield batch.filter(batch["passage"].is_null()).select(names)
+        yield batch.filter(batch["passage"].is_null())
         batch = batch.drop_null()
+        is_whole = batch["split"].to_numpy() == _WHOLE
+        if not is_whole.all():
+            yield from _pieces(batch.filter(~is_whole), min_length, shards).to_batches()
+            batch = batch.filter(is_whole)
         data, bounds = joined_bytes(batch["passage"])
-        numbers = np.repeat(np.arange(len(places), len(places) + len(batch), dtype=np.int32), np.diff(bounds))
-        numbers[(bounds[1:, None] - np.arange(1, min_length)).ravel()] = -1
-        doc_keys, blocks, slots, starts = (batch[name].to_numpy() for name in ("doc_key", "block", "slot", "start"))
-        places.append(np.column_stack([doc_keys, blocks, slots, starts - bounds[:-1] - len(text)]))
-        passage_at.append(numbers)
-        text.append(data.astype(np.uint16) + 1)
-    text.append(np.zeros(1, np.uint16))
-    passage_at.append(np.full(1, -1, np.int32))
-
-    repeats = PriorityQueue(space)
-    for positions in _later_windows(descending_suffixes(text, min_length, space), passage_at, places, min_length):
-        repeats.push(positions[:, None])
-    for rows in repeats.drain():
-        positions = rows[:, 0]
-        numbers = passage_at.take(positions)
-        begins = changes(numbers) | (positions - np.roll(positions, 1) > min_length)
-        _, blocks, slots, shifts = np.ascontiguousarray(places.take(numbers[begins]).T)
-        starts, ends = positions[begins] + shifts, positions[np.roll(begins, -1)] + min_length + shifts
-        yield pa.record_batch([blocks, slots, starts, ends], names=names)
+        shard.append(data.astype(np.uint16) + 1, np.diff(bounds), _owners(batch), batch["start"].to_numpy())
+    shard = shard.trimmed()
+    for stretches in shard.repeats():
+        yield _repeats(*stretches, shards)
 
 
 def _later_windows(

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from rosterlens.llm import queries, suffix_dedup
 from rosterlens.llm.external_memory import PriorityQueue, Space, Tape
 from rosterlens.llm.induced_sorting import descending_suffixes
-from tests.llm.corpora import distinct_documents, documents, odd_rows, prose, rank
+from tests.llm.corpora import distinct_documents, documents, edited, odd_rows, prose, rank
 from tests.support import assert_same_rows
 
 
@@ -70,6 +70,53 @@ def test_the_surroundings_of_a_phrase_in_every_document_are_spread_over_the_shar
     assert len(shard_rows) == 15 and max(shard_rows) < sum(shard_rows) / 10
 
 
+@pytest.mark.parametrize("hot", [20, 20_000])
+def test_a_large_group_of_near_copies_is_not_multiplied_on_its_way_to_the_shards(spark, monkeypatch, hot):
+    draw, after_census, sent = random.Random(7), suffix_dedup.Blocks.after_census, []
+
+    def measured(*arguments):
+        passages = after_census(*arguments)
+        sent.extend(len(row.passage) for row in passages.dropna().collect())
+        return passages
+
+    monkeypatch.setattr(suffix_dedup.Blocks, "after_census", measured)
+    monkeypatch.setattr(suffix_dedup, "WIDESPREAD", 10)
+    monkeypatch.setattr(suffix_dedup, "HOT", hot)
+    text = prose(draw, 250)
+    rows = [(at, edited(draw, text, at % 3)) for at in range(40)] + [(-1, text[700:760]), (40, text[300:360])]
+    result = suffix_dedup.remove_repeated_bytes(documents(spark, rows), block_bytes=1000, shard_bytes=20_000)
+    assert_same_rows(result.select("doc_id", "kept"), [(row[0], row[3]) for row in brute_force(rows)])
+    assert 0 < sum(sent) < 2 * sum(len(text.encode()) for _, text in rows)
+
+
+@pytest.mark.parametrize("memory", [500, 1 << 22])
+def test_only_windows_with_an_equal_are_sorted(tmp_path, memory):
+    draw = random.Random(8)
+    phrase, repeat = draw.randbytes(45), draw.randbytes(60)
+    texts = [bytes([at]) * 9 + (phrase if at % 10 else repeat) + bytes([at]) * 9 for at in range(30)]
+    shard = suffix_dedup._Shard(50, Space(str(tmp_path), memory))
+    for at, text in enumerate(texts):
+        shard.append(np.array(list(text), np.uint16) + 1, np.array([len(text)]), np.array([[at, 0, at]]), np.array([0]))
+    rest = shard.trimmed()
+    assert len(rest.text) < len(shard.text) / 3
+    removed = {
+        (doc_key, at + shift)
+        for stretches in rest.repeats()
+        for (doc_key, _, _, shift), start, end in zip(*stretches)
+        for at in range(start, end)
+    }
+    assert removed == set(itertools.product([10, 20], range(9, 69)))
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 8, 10, 11, 50, 51, 52, 300])
+def test_a_window_has_the_same_anchor_wherever_it_lies(length):
+    data = (prose(random.Random(9), 900) + "a" * 400 + "ab " * 200).encode() * 6
+    segments = suffix_dedup._segments(np.frombuffer(data, np.uint8), np.array([0, len(data)]), length)
+    anchors, known = np.repeat(segments.anchors, segments.stops - segments.starts).tolist(), {}
+    assert len(anchors) == len(data) - length + 1
+    assert all(known.setdefault(data[at : at + length], anchor) == anchor for at, anchor in enumerate(anchors))
+
+
 def test_strings_never_cross_documents_and_need_their_full_length(spark):
     text = "".join(map(chr, range(48, 123)))
     rows = [(1, text[:30]), (2, text[30:]), (3, text), (4, text[:49]), (5, text[1:51])]
