duplicate_keys: shuffle only the rows of ids that repeat

Symptom: duplicate_keys shuffled 111.6 MB for 26 MB of input, to report 15,468 ids out of 986,216 rows.
Evidence: Every row was grouped by all its columns before single ids were dropped; the colleagues scan alone sent on 400,243 of its 403,377 rows, 56 MB.
Fix: Count the ids first, and let Spark's runtime Bloom filter, capped at 8 MB, drop the rows of single ids at the scan. Versions are still compared exactly. The counts and the report are stored, so a cluster needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 199 s, shuffle 1.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.32 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 193 -> 68 MB; at 6 GB of input CPU 580 -> 372 s, shuffle 6.79 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.88 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 537 -> 168 MB; with hot keys, at 1 GB of input CPU 231 -> 180 s, shuffle 1.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.31 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 193 -> 68 MB.

@@ -9,7 +9,8 @@ from pyspark.sql.types import DataType, StringType
 
 from rosterlens.functions.parsing import parse_as
 from rosterlens.functions.text import tidy_text
-from rosterlens.operators.joins import salted_join
+from rosterlens.operators.joins import salted_join, screened_join
+from rosterlens.workspace import materialize
 
 
 class KeyReport(NamedTuple):
@@ -57,6 +58,12 @@ def category_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if field.metadata.get("category")]
 
 
+def irregular_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A stored table of the keys that repeat or are null, each with its ``row_count``. Only keys are shuffled."""
+    per_key = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return materialize(per_key.where(F.isnull(key) | (F.col("row_count") > 1)))
+
+
 def key_report(rows: DataFrame, key: str) -> KeyReport:
     """Count the rows without a key, the keys that repeat, and the rows after a key's first."""
     per_key = rows.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
@@ -71,22 +78,19 @@ def key_report(rows: DataFrame, key: str) -> KeyReport:
 def repeated_keys(rows: DataFrame, key: str, order: str = "row_no") -> DataFrame:
     """Non-null keys with several rows: ``row_count``, different ``versions``, first and last ``order``.
 
-    Versions compare every column but ``order``. Grouping by version first spreads a key with many rows.
+    Versions compare every column but ``order``, which takes a shuffle of full rows. So the keys are counted first,
+    and the rows of those that occur once are screened out. Grouping by version first spreads a key with many rows.
     """
     first, last = f"first_{order}", f"last_{order}"
-    return (
+    repeated = irregular_keys(rows, key).where("row_count > 1")
+    versions = (
         rows.dropna(subset=[key])
         .groupBy(*(name for name in rows.columns if name != order))
-        .agg(F.count("*").alias("_copies"), F.min(order).alias(first), F.max(order).alias(last))
+        .agg(F.min(order).alias(first), F.max(order).alias(last))
         .groupBy(key)
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.min(first).alias(first),
-            F.max(last).alias(last),
-        )
-        .where("row_count > 1")
+        .agg(F.count("*").alias("versions"), F.min(first).alias(first), F.max(last).alias(last))
     )
+    return screened_join(versions, repeated, key).select(key, "row_count", "versions", first, last)
 
 
 def repeated_key_rows(rows: DataFrame, key: str) -> DataFrame:

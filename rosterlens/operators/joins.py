@@ -4,11 +4,15 @@ The rows of a hot key are dealt out over several salts, and its partners on the
 for each salt. The result is always that of a plain join.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rosterlens.session import setting
+from rosterlens.workspace import materialize
+
 # A key that brings a task more rows than this, read or produced, is spread.
 HOT_KEY_ROWS = 20_000
 # Only the heaviest keys are spread. Any other has less than one part in this many of the work.
@@ -17,6 +21,8 @@ MOST_HOT_KEYS = 1_000
 PROBED_SHARE = 0.02
 # The most rows, of a few numbers each, that are sent to every executor.
 BROADCAST_ROWS = 250_000
+# A Bloom filter with this many bits for each of its keys lets about one in 2,000 other keys pass.
+FILTER_BITS_PER_KEY = 16
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
@@ -65,6 +71,23 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return salted_join(rows, table, key, how)
 
 
+def screened_join(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
+    """The stored inner join of ``rows`` to a ``selection``, made by ``where`` on a stored table, of few of their keys.
+
+    Spark screens ``rows`` with a Bloom filter of the selected keys as it reads them, ahead of any grouping by key.
+    It caps the filter, by default at 8 MB, so unlike a broadcast table it stays small. Left to itself it does this
+    only for a scan of 10 GB or more and a table under 10 MB, so the join is run here with those limits lifted.
+    """
+    spark, prefix, keys = rows.sparkSession, "spark.sql.optimizer.runtime.bloomFilter", max(selection.count(), 1)
+    with (
+        setting(spark, f"{prefix}.applicationSideScanSizeThreshold", 0),
+        setting(spark, f"{prefix}.creationSideThreshold", sys.maxsize),
+        setting(spark, f"{prefix}.expectedNumItems", keys),
+        setting(spark, f"{prefix}.numBits", keys * FILTER_BITS_PER_KEY),
+    ):
+        return materialize(rows.join(selection, key))
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of two tables that may both have many rows per key. Both are read twice.
 

@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from rosterlens.operators import joins
+from rosterlens.operators.cleaning import repeated_keys
 from rosterlens.operators.sampling import sample_per_class
 from rosterlens.plans.attrition.risk import Cohort
 from rosterlens.plans.headcount.history import add_to_history
@@ -42,6 +44,15 @@ def test_first_rows_and_class_samples_are_chosen_before_the_shuffle(spark, sampl
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(rows))
 
 
+def test_keys_that_occur_once_are_screened_out_before_full_rows_are_shuffled(spark, sample, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(joins, "materialize", lambda rows: plans.append(plan_of(rows)) or rows, raising=False)
+    repeated_keys(read_table(spark, sample, "colleagues"), "id_win")
+    plan = "".join(plans)
+    assert re.search(r"Exchange hashpartitioning.*hire_date.*\n.*HashAggregate.*\n.*Filter .*might_contain", plan)
+    assert "Broadcast" not in plan
+
+
 def test_the_outcome_join_reuses_the_shuffles_of_deduplication(spark, sample, plan_of):
     plan = plan_of(past_cohort(*read_tables(spark, sample, "past_adjustments", "colleagues")))
     assert plan.count("Exchange") == 2

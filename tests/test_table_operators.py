@@ -9,10 +9,11 @@ from rosterlens.operators import joins, profiling
 from rosterlens.operators.cleaning import apply_types, first_per_key, key_report, repeated_keys
 from rosterlens.operators.distributions import auto_bin_count, auto_histogram, describe, fixed_histogram
 from rosterlens.operators.estimates import estimate_by_category
-from rosterlens.operators.joins import join_with_suffixes, lookup_join, many_to_many_join, salted_join
+from rosterlens.operators.joins import join_with_suffixes, lookup_join, many_to_many_join, salted_join, screened_join
 from rosterlens.operators.reshaping import dense_counts, mean_matrix
 from rosterlens.operators.sketches import approx_cuts, approx_profile, frequent_values
 from rosterlens.sources.tables import literal_table
+from rosterlens.workspace import materialize
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,6 +55,15 @@ def test_a_lookup_in_an_aggregate_spreads_hot_keys_at_any_size(facts, monkeypatc
     assert_same_rows(joined, rows_of(facts.join(holders, "card", "left")))
 
 
+@pytest.mark.parametrize("bits_per_key", [1, 16], ids=["overfull filter", "roomy filter"])
+def test_screened_join_equals_a_plain_join_and_restores_the_settings(spark, facts, monkeypatch, bits_per_key):
+    monkeypatch.setattr(joins, "FILTER_BITS_PER_KEY", bits_per_key)
+    holders = materialize(spark.range(500).selectExpr("id AS card", "-id AS holder")).where("holder > -64")
+    before = spark.conf.getAll
+    assert_same_rows(screened_join(facts, holders, "card"), rows_of(facts.join(holders, "card")))
+    assert spark.conf.getAll == before
+
+
 def cards_of(spark, sizes, column):
     rows = [(card, number) for card, size in sizes.items() for number in range(size)]
     return literal_table(spark, rows, f"card bigint, {column} int")
@@ -116,6 +126,38 @@ def test_repeats_are_counted_and_compared(repeats):
     assert_same_rows(repeated_keys(repeats, "id"), [(1, 3, 2, 2, 7), (2, 2, 1, 4, 6)])
 
 
+@pytest.fixture
+def odd_repeats(spark):
+    # Made up for the tests: rows that are easily mistaken for equal or for different, and faulty row numbers.
+    rows = [
+        (1, 1, "a", None, 0.0),
+        (2, 1, None, "a", 0.0),
+        (3, 1, "", "a", 0.0),
+        (4, 2, None, None, float("nan")),
+        (5, 2, None, None, float("nan")),
+        (7, 3, "a", "a", 0.0),
+        (6, 3, "a", "a", -0.0),
+        (8, 4, "b", "b", 1.0),
+        (8, 4, "b", "b", 1.0),
+        (9, 5, "c", "c", 1.0),
+        (None, 5, "C", "c", 1.0),
+        (10, 6, None, None, None),
+        (11, None, "a", "a", 1.0),
+        (12, None, "a", "a", 1.0),
+    ]
+    return materialize(literal_table(spark, rows, "row_no int, id int, job string, plan string, pay double"))
+
+
+def test_versions_of_odd_rows_are_compared_exactly(odd_repeats):
+    expected = [(1, 3, 3, 1, 3), (2, 2, 1, 4, 5), (3, 2, 1, 6, 7), (4, 2, 1, 8, 8), (5, 2, 2, 9, 9)]
+    assert_same_rows(repeated_keys(odd_repeats, "id"), expected)
+
+
+@pytest.mark.parametrize("kept", ["false", "id IS NULL", "id = 6"])
+def test_no_key_repeats_among_no_rows_null_keys_or_single_rows(odd_repeats, kept):
+    assert_same_rows(repeated_keys(odd_repeats.where(kept), "id"), [])
+
+
 def test_type_map_casts_keeps_categories_and_tidies_the_rest(spark):
     cells = [(" 0.5 ", " Yes", " Front  END", 2**40), ("tbd", None, None, 3)]
     rows = literal_table(spark, cells, "fte string, flag string, job string, n bigint")
