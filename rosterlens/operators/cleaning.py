clean_colleagues: let employees with one row skip the shuffle

Symptom: clean_colleagues shuffled 55.4 MB for 13 MB of input, to remove 11,392 of 403,377 rows.
Evidence: The window that picks each id's first row moved 398,780 full rows, 53 MB, though nearly all were their id's only row; counting the ids for the log took just 3 MB.
Fix: Keep the repeated ids from that count, and send only rows that pass their Bloom filter, Spark's own and capped at 8 MB, through the window. No table is broadcast. The counts are stored, so a cluster needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 240 -> 204 s, shuffle 0.55 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 50 MB; at 6 GB of input CPU 597 -> 518 s, shuffle 3.30 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.68 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 470 -> 168 MB; with hot keys, at 1 GB of input CPU 230 -> 221 s, shuffle 0.55 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 50 MB.

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType
 
 from rosterlens.functions.parsing import parse_as
 from rosterlens.functions.text import tidy_text
-from rosterlens.operators.joins import salted_join, screened_join
+from rosterlens.operators.joins import maybe_among, salted_join, screened_join
 from rosterlens.workspace import materialize
 
 
@@ -60,13 +60,24 @@ def category_columns(rows: DataFrame) -> list[str]:
 
 def irregular_keys(rows: DataFrame, key: str) -> DataFrame:
     """A stored table of the keys that repeat or are null, each with its ``row_count``. Only keys are shuffled."""
-    per_key = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return materialize(per_key.where(F.isnull(key) | (F.col("row_count") > 1)))
+    return materialize(_row_counts(rows, key).where(F.isnull(key) | (F.col("row_count") > 1)))
 
 
-def key_report(rows: DataFrame, key: str) -> KeyReport:
-    """Count the rows without a key, the keys that repeat, and the rows after a key's first."""
-    per_key = rows.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
+def split_off_singles(rows: DataFrame, key: str, irregular: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Given a table's :func:`irregular_keys`, the rows that are certainly their key's only one, and all the others.
+
+    The others are the rows of repeated and null keys, and by chance a few more. Each part reads ``rows``.
+    """
+    is_doubtful = maybe_among(irregular, key)
+    return rows.where(~is_doubtful), rows.where(is_doubtful)
+
+
+def key_report(rows: DataFrame, key: str, irregular: DataFrame | None = None) -> KeyReport:
+    """Count the rows without a key, the keys that repeat, and the rows after a key's first.
+
+    Passing the table's :func:`irregular_keys` spares counting its keys again.
+    """
+    per_key = (_row_counts(rows, key) if irregular is None else irregular).toDF("key", "n")
     counts = per_key.selectExpr(
         "sum(n) FILTER (WHERE key IS NULL)",
         "count_if(key IS NOT NULL AND n > 1)",
@@ -98,3 +109,7 @@ def repeated_key_rows(rows: DataFrame, key: str) -> DataFrame:
     keyed = rows.where(F.col(key).isNotNull())
     repeated = keyed.groupBy(key).count().where("count > 1").select(key)
     return salted_join(keyed, repeated, key, "semi").select(*rows.columns)
+
+
+def _row_counts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("row_count"))

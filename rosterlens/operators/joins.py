@@ -7,7 +7,7 @@ for each salt. The result is always that of a plain join.
 import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.session import setting
@@ -88,6 +88,19 @@ def screened_join(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
         return materialize(rows.join(selection, key))
 
 
+def maybe_among(stored: DataFrame, key: str) -> Column:
+    """True where ``key`` is one of a stored table's keys, and false for nearly all others. It is never null.
+
+    This is the capped Bloom filter of :func:`screened_join` as a condition, for callers who also need the rows
+    that it rules out.
+    """
+    spark, hashed, keys = stored.sparkSession, F.xxhash64(key), F.lit(max(stored.count(), 1)).cast("long")
+    bloom = _spark_expression(spark, "aggregate.BloomFilterAggregate", hashed, keys, keys * FILTER_BITS_PER_KEY)
+    found = _spark_expression(spark, "BloomFilterMightContain", stored.select(bloom).scalar(), hashed)
+    # The filter of an empty table is null.
+    return F.coalesce(found, F.lit(False))
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of two tables that may both have many rows per key. Both are read twice.
 
@@ -131,6 +144,13 @@ def join_with_suffixes(
     return many_to_many_join(left, right, key)
 
 
+def _spark_expression(spark: SparkSession, name: str, *arguments: Column) -> Column:
+    """A built-in expression by its class name, for those that neither SQL nor ``pyspark.sql.functions`` offers."""
+    sql = spark._jvm.org.apache.spark.sql
+    inputs = [spark._jsparkSession.expression(argument._jc) for argument in arguments]
+    return Column(sql.classic.ExpressionUtils.column(getattr(sql.catalyst.expressions, name)(*inputs)))
+
+
 def _most_salts(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

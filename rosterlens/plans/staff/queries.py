@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from rosterlens.operators.cleaning import key_report
+from rosterlens.operators.cleaning import irregular_keys, key_report
 from rosterlens.plans import EXPORT_DATE
 from rosterlens.plans.staff import files, records
 from rosterlens.sources.csv_files import infer_column_types, read_inferred
@@ -25,8 +25,9 @@ def clean_colleagues(
 ) -> DataFrame:
     """The demographic extract as one typed, tidy row per employee. Null and repeated ids are logged."""
     colleagues = read_table(spark, data_dir, "colleagues")
-    _report_keys(colleagues, "id_win", "colleagues")
-    return records.clean_staff(colleagues, types)
+    irregular = irregular_keys(colleagues, "id_win")
+    _report_keys(colleagues, "id_win", "colleagues", irregular)
+    return records.clean_staff(colleagues, types, irregular)
 
 
 def clean_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,8 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_workbooks(spark, folder, current.schema)
 
 
-def _report_keys(rows: DataFrame, key: str, table: str) -> None:
-    report = key_report(rows, key)
+def _report_keys(rows: DataFrame, key: str, table: str, irregular: DataFrame | None = None) -> None:
+    report = key_report(rows, key, irregular)
     log.log(
         logging.WARNING if any(report) else logging.INFO,
         "%s: %d rows have no id; %d ids repeat, in %d further rows",

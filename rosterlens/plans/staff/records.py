@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 
 from rosterlens.functions.dates import whole_years
 from rosterlens.functions.text import yes_flag
-from rosterlens.operators.cleaning import apply_types, first_per_key
+from rosterlens.operators.cleaning import apply_types, first_per_key, split_off_singles
 
 # The columns of the demographic extract by kind. Text columns that are not listed are free text.
 DATE_COLUMNS = (
@@ -55,9 +55,20 @@ def staff(colleagues: DataFrame) -> DataFrame:
     return first_per_key(colleagues, "id_win")
 
 
-def clean_staff(colleagues: DataFrame, types: Mapping[str, DataType] = COLLEAGUE_TYPES) -> DataFrame:
-    """Each employee's first row, typed and with tidy free text. Later rows never fill its gaps."""
-    return apply_types(staff(colleagues).withColumnsRenamed(COLLEAGUE_RENAMES), types)
+def clean_staff(
+    colleagues: DataFrame, types: Mapping[str, DataType] = COLLEAGUE_TYPES, irregular: DataFrame | None = None
+) -> DataFrame:
+    """Each employee's first row, typed and with tidy free text. Later rows never fill its gaps.
+
+    Given the extract's ``irregular_keys``, employees with a single row skip the shuffle. That takes a second scan,
+    and pays where most columns are kept.
+    """
+    if irregular is None:
+        first_rows = staff(colleagues)
+    else:
+        singles, others = split_off_singles(colleagues, "id_win", irregular)
+        first_rows = singles.unionByName(staff(others))
+    return apply_types(first_rows.withColumnsRenamed(COLLEAGUE_RENAMES), types)
 
 
 def pay_round(adjustments: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rosterlens.plans.loyalty.matching import award_scans, card_links
 from rosterlens.plans.loyalty.queries import employee_award_totals
 from rosterlens.plans.pay.cohort import past_cohort
 from rosterlens.plans.pay.queries import talent_matrix
+from rosterlens.plans.staff.queries import clean_colleagues
 from rosterlens.plans.staff.records import staff
 from rosterlens.sources.tables import read_table, read_tables
 from tests.support import sample_folder
@@ -53,6 +54,12 @@ def test_keys_that_occur_once_are_screened_out_before_full_rows_are_shuffled(spa
     assert "Broadcast" not in plan
 
 
+def test_cleaning_shuffles_only_employees_who_may_repeat_and_broadcasts_nothing(spark, sample, plan_of):
+    plan = plan_of(clean_colleagues(spark, sample))
+    assert re.search(r"Exchange hashpartitioning.*\n.*Partial\n.*Sort .*\n.*Filter .*might_contain", plan)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Broadcast" not in plan
+
+
 def test_the_outcome_join_reuses_the_shuffles_of_deduplication(spark, sample, plan_of):
     plan = plan_of(past_cohort(*read_tables(spark, sample, "past_adjustments", "colleagues")))
     assert plan.count("Exchange") == 2

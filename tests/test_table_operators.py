@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType
 
 from rosterlens.operators import joins, profiling
-from rosterlens.operators.cleaning import apply_types, first_per_key, key_report, repeated_keys
+from rosterlens.operators.cleaning import apply_types, first_per_key, irregular_keys, key_report, repeated_keys
 from rosterlens.operators.distributions import auto_bin_count, auto_histogram, describe, fixed_histogram
 from rosterlens.operators.estimates import estimate_by_category
 from rosterlens.operators.joins import join_with_suffixes, lookup_join, many_to_many_join, salted_join, screened_join
 from rosterlens.operators.reshaping import dense_counts, mean_matrix
 from rosterlens.operators.sketches import approx_cuts, approx_profile, frequent_values
-from rosterlens.sources.tables import literal_table
+from rosterlens.plans.staff.queries import clean_colleagues
+from rosterlens.plans.staff.records import clean_staff
+from rosterlens.sources.tables import literal_table, table_path
 from rosterlens.workspace import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -64,6 +66,14 @@ def test_screened_join_equals_a_plain_join_and_restores_the_settings(spark, fact
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("bits_per_key", [16, 2**40], ids=["usual size", "beyond the cap"])
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark, monkeypatch, bits_per_key):
+    monkeypatch.setattr(joins, "FILTER_BITS_PER_KEY", bits_per_key)
+    keys = materialize(spark.range(0, 10_000, 50, numPartitions=1))
+    passed = {row.id for row in spark.range(10_000).where(joins.maybe_among(keys, "id")).collect()}
+    assert passed >= set(range(0, 10_000, 50)) and len(passed) < 250
+
+
 def cards_of(spark, sizes, column):
     rows = [(card, number) for card, size in sizes.items() for number in range(size)]
     return literal_table(spark, rows, f"card bigint, {column} int")
@@ -158,6 +168,31 @@ def test_no_key_repeats_among_no_rows_null_keys_or_single_rows(odd_repeats, kept
     assert_same_rows(repeated_keys(odd_repeats.where(kept), "id"), [])
 
 
+@pytest.mark.parametrize(
+    ("kept", "counts"),
+    [("true", (2, 5, 6)), ("false", (0, 0, 0)), ("id = 6", (0, 0, 0)), ("row_no IN (10, 11)", (1, 0, 0))],
+    ids=["odd rows", "no rows", "no repeats", "one null id"],
+)
+def test_cleaning_gives_the_same_rows_and_report_when_singles_skip_the_shuffle(
+    spark, odd_repeats, tmp_path, caplog, kept, counts
+):
+    colleagues = odd_repeats.where(kept).withColumnRenamed("id", "id_win").drop("pay")
+    colleagues.write.parquet(table_path(str(tmp_path), "colleagues"))
+    with caplog.at_level("INFO", "rosterlens"):
+        cleaned, expected = clean_colleagues(spark, str(tmp_path)), clean_staff(colleagues)
+    assert cleaned.schema == expected.schema
+    assert_same_rows(cleaned, rows_of(expected))
+    assert "colleagues: %d rows have no id; %d ids repeat, in %d further rows" % counts in caplog.messages
+
+
+def test_an_overfull_key_filter_neither_loses_nor_repeats_an_employee(facts, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_BITS_PER_KEY", 1)
+    colleagues = facts.selectExpr("id AS row_no", "if(id % 2 = 0, card, id) AS id_win", "'F' AS gender")
+    cleaned, expected = clean_staff(colleagues, irregular=irregular_keys(colleagues, "id_win")), clean_staff(colleagues)
+    assert cleaned.schema == expected.schema
+    assert_same_rows(cleaned, rows_of(expected))
+
+
 def test_type_map_casts_keeps_categories_and_tidies_the_rest(spark):
     cells = [(" 0.5 ", " Yes", " Front  END", 2**40), ("tbd", None, None, 3)]
     rows = literal_table(spark, cells, "fte string, flag string, job string, n bigint")
